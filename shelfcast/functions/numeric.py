@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+WIDE_INTEGER = DecimalType(38, 0)
+
 
 def round_scaled(value: Column, places: int) -> Column:
     """Scale the double, round half to even, and unscale, as NumPy does.
@@ -20,8 +22,8 @@ def total(value: Column | str) -> Column:
 
 
 def hundredths(name: str) -> Column:
-    """A two-place decimal column as a whole number, which sums exactly and faster than a wide decimal."""
-    return (F.col(name) * 100).cast("long")
+    """A two-place decimal of up to 15 digits as a whole number, which sums exactly and faster than a decimal."""
+    return F.rint(F.col(name).cast("double") * 100).cast("long")
 
 
 def mean_of_hundredths(summed: Column, count: Column, data_type: DecimalType) -> Column:
@@ -38,6 +40,12 @@ def exact_mean(name: str, data_type: DecimalType) -> Column:
     return mean_of_hundredths(F.sum(hundredths(name)), F.count(name), data_type)
 
 
+def sample_deviation(count: Column, summed: Column, squares: Column) -> Column:
+    """The sample standard deviation of whole numbers from their exact sums, so equal values give exactly 0."""
+    spread = count * squares - summed.cast(WIDE_INTEGER) * summed
+    return F.sqrt(F.try_divide(spread.cast("double"), count * (count - 1)))
+
+
 def earliest(name: str, order: Column) -> Column:
     """Aggregate: the non-null value that comes first in `order`."""
     return F.min_by(name, F.when(F.col(name).isNotNull(), order))

@@ -3,16 +3,19 @@
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import percentage_error
 from shelfcast.models.forest import Forest
 from shelfcast.models.registry import DemandModel
 from shelfcast.models.scoring import feature_vector
+from shelfcast.operators import splits
 from shelfcast.operators.demand import FOUR_WEEKS, WEEK
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.replenishment import order_terms
 from shelfcast.schemas import FEATURES
+from shelfcast.sources.scratch import materialize
 
 HORIZON_DAYS = 21
 
@@ -22,11 +25,35 @@ def score(rows: DataFrame, model: DemandModel) -> DataFrame:
     return model.predict(rows).withColumn("residual", F.col("target") - F.col("prediction"))
 
 
-def error_profile(scores: DataFrame, is_train: Column) -> DataFrame:
-    """Per category, the spread of the training residuals and the percentage error on the other rows."""
-    return scores.groupBy("category").agg(
-        F.stddev_samp(F.when(is_train, F.col("residual"))).alias("residual_std"),
-        F.avg(F.when(~is_train, percentage_error(F.col("target"), F.col("prediction")))).alias("model_mape"),
+def error_profile(rows: DataFrame, model: DemandModel) -> DataFrame:
+    """Per category, the spread of the residuals on the training days and the percentage error on the later ones.
+
+    Scores are summed per day first. The split is found from those sums, so `rows` is computed only once.
+    """
+    residual = F.col("target") - F.col("prediction")
+    error = percentage_error(F.col("target"), F.col("prediction"))
+    days = materialize(
+        model.predict(rows, keep_unmodelled=True)
+        .groupBy("category", "sale_date")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(residual).alias("mean"),
+            F.var_pop(residual).alias("variance"),
+            F.sum(error).alias("errors"),
+            F.count(error).alias("n_errors"),
+        )
+    )
+    is_train = splits.is_train(days, weight="n_rows")
+    n_train, category = F.when(is_train, F.col("n_rows")), Window.partitionBy("category")
+    offset = F.col("mean") - F.sum(n_train * F.col("mean")).over(category) / F.sum(n_train).over(category)
+    later_errors, n_later_errors = (F.sum(F.when(~is_train, F.col(name))) for name in ("errors", "n_errors"))
+    return (
+        days.withColumn("squares", n_train * (F.col("variance") + F.pow(offset, 2)))
+        .groupBy("category")
+        .agg(
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum(n_train) - 1)).alias("residual_std"),
+            F.try_divide(later_errors, n_later_errors).alias("model_mape"),
+        )
     )
 
 
@@ -38,10 +65,10 @@ def over_lead_time(next_day: DataFrame, suppliers: DataFrame, errors: DataFrame)
     lead_times = order_terms(suppliers).select("product_id", F.col("lead_time_days").alias("period_days"))
     demand, spread = F.col("daily_demand") * F.col("period_days"), F.col("residual_std")
     return (
-        next_day.withColumnRenamed("prediction", "daily_demand")
-        .join(errors, "category", "left")
-        .join(lead_times, "product_id", "left")
-        .withColumns({"predicted_demand": demand, "confidence_low": demand - spread, "confidence_high": demand + spread})
+        join_lookup(next_day.join(lead_times, "product_id", "left"), errors, "category", "left")
+        .withColumnRenamed("prediction", "daily_demand")
+        .withColumn("predicted_demand", demand)
+        .withColumns({"confidence_low": demand - spread, "confidence_high": demand + spread})
     )
 
 

@@ -31,13 +31,18 @@ class DemandModel:
     trees: TreeModels
     encode: Callable[[DataFrame], DataFrame]
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        return self.trees.predict(self.encode(rows))
+    def predict(self, rows: DataFrame, keep_unmodelled: bool = False) -> DataFrame:
+        return self.trees.predict(self.encode(rows), keep_unmodelled)
 
     def explain(self, rows: DataFrame) -> DataFrame:
         return self.trees.explain(self.encode(rows))
 
 
+def encode_for_imported(rows: DataFrame) -> DataFrame:
+    """Add the codes that the `model_trees` input table expects."""
+    return encoders.encode_by_place(rows, {name: F.lit(list(labels)) for name, labels in IMPORTED_MODEL_LABELS.items()})
+
+
 def load_trained(version: Version) -> DemandModel:
     """Models that this library trained. Products without a category use the model named 'unknown'."""
     codes = encoders.load(version, MODEL_ENCODERS)
@@ -51,7 +56,7 @@ def load(tables: Tables, model_dir: str | None = None) -> DemandModel:
     """The models published in `model_dir`, or else the imported ones in the `model_trees` table."""
     if model_dir:
         return load_trained(Store(tables.spark, model_dir).current())
-    return DemandModel(TreeModels(tables.model_trees), lambda rows: encoders.encode_fixed(rows, IMPORTED_MODEL_LABELS))
+    return DemandModel(TreeModels(tables.model_trees), encode_for_imported)
 
 
 def publish(version: Version, results: DataFrame, params: BoostingParams) -> None:

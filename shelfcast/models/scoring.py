@@ -16,17 +16,20 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from shelfcast.models.forest import Forest
 from shelfcast.models.shapley import explainer
+from shelfcast.operators.joins import join_lookup
 from shelfcast.schemas import DOUBLE, FEATURES
 from shelfcast.settings import BROADCAST_NODES, SCORING_ROWS
 
 # Given a model, a kernel returns a function from a matrix of inputs to a matrix of outputs.
 Kernel = Callable[[Forest], Callable[[np.ndarray], np.ndarray]]
 
+ATTRIBUTION_COLUMNS = ("prediction", "base_value", *[f"c_{name}" for name in FEATURES])
 PREPARED_MODELS_PER_TASK = 8
 NUMBERS = ArrayType(DOUBLE)
 
 
 def feature_vector() -> Column:
+    """The ten features as one array of doubles, in the order that models expect."""
     return F.array([F.col(name).cast("double") for name in FEATURES])
 
 
@@ -35,78 +38,84 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def _to_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
+def _run(prepared: Callable[[np.ndarray], np.ndarray] | None, inputs: np.ndarray) -> pa.ListArray:
+    if prepared is None:
+        return pa.nulls(len(inputs), pa.list_(pa.float64()))
+    outputs = prepared(inputs)
+    return pa.ListArray.from_arrays(np.arange(0, outputs.size + 1, outputs.shape[1], dtype=np.int32), outputs.ravel())
 
 
-def _rows_by_key(keys: pa.Array) -> dict[str, np.ndarray]:
-    encoded = keys.dictionary_encode()
+def _rows_by_key(keys: pa.Array) -> dict[str | None, np.ndarray]:
+    encoded = keys.dictionary_encode(null_encoding="encode")
     codes = encoded.indices.to_numpy()
     groups = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
     return dict(zip(encoded.dictionary.to_pylist(), groups))
 
 
+def _predictor(forest: Forest) -> Callable[[np.ndarray], np.ndarray]:
+    return lambda inputs: forest.predict(inputs)[:, None]
+
+
 class TreeModels:
-    """One model for each value of `key`. Rows whose key has no model are left out of every result."""
+    """One model for each value of `key`. Rows whose key has no model are left out, unless asked to be kept."""
 
     def __init__(self, trees: DataFrame, key: str = "category"):
         self.key, self._trees, self._broadcast = key, trees.select("tree_id", key, "nodes"), None
         spark = trees.sparkSession
         if (trees.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= BROADCAST_NODES.of(spark):
-            table = self._trees.toArrow()
-            groups = _rows_by_key(table[key].combine_chunks())
-            self._keys = list(groups)
-            arrays = {name: tuple(Forest.from_table(table.take(rows))) for name, rows in groups.items()}
-            self._broadcast = spark.sparkContext.broadcast(arrays)
+            table = self._trees.toArrow().combine_chunks()
+            trees_of_key = _rows_by_key(table[key].combine_chunks())
+            self._n_models = len(trees_of_key)
+            self._broadcast = spark.sparkContext.broadcast((table, trees_of_key))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, keep_unmodelled: bool = False) -> DataFrame:
         """Add `prediction` to rows that have the ten features."""
-        scored = self.apply(rows, feature_vector(), lambda forest: lambda inputs: forest.predict(inputs)[:, None])
+        scored = self.apply(rows, feature_vector(), _predictor, keep_unmodelled)
         return scored.select(*rows.columns, F.col("outputs")[0].alias("prediction"))
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, and the `base_value` and `c_<feature>` columns that add up to it."""
-        names = ["prediction", "base_value", *[f"c_{name}" for name in FEATURES]]
-        outputs = [F.col("outputs")[index].alias(name) for index, name in enumerate(names)]
+        outputs = [F.col("outputs")[index].alias(name) for index, name in enumerate(ATTRIBUTION_COLUMNS)]
         return self.apply(rows, feature_vector(), explainer).select(*rows.columns, *outputs)
 
-    def apply(self, rows: DataFrame, inputs: Column, kernel: Kernel) -> DataFrame:
+    def apply(self, rows: DataFrame, inputs: Column, kernel: Kernel, keep_unmodelled: bool = False) -> DataFrame:
         """Add `outputs`: what `kernel` makes of each row's array of `inputs` under the row's model."""
-        if self._broadcast is None:
-            return self._apply_shuffled(rows, inputs, kernel)
-        return self._apply_in_place(rows, inputs, kernel)
+        route = self._apply_shuffled if self._broadcast is None else self._apply_in_place
+        scored = route(rows, inputs, kernel)
+        return scored if keep_unmodelled else scored.where(F.col("outputs").isNotNull())
 
     def _apply_in_place(self, rows: DataFrame, inputs: Column, kernel: Kernel) -> DataFrame:
         broadcast = self._broadcast
 
         @F.arrow_udf(NUMBERS)
         def run_models(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            prepared = lru_cache(PREPARED_MODELS_PER_TASK)(lambda key: kernel(Forest(*broadcast.value[key])))
+            trees, trees_of_key = broadcast.value
+
+            @lru_cache(PREPARED_MODELS_PER_TASK)
+            def prepared(key: str | None) -> Callable[[np.ndarray], np.ndarray] | None:
+                return kernel(Forest.from_table(trees.take(trees_of_key[key]))) if key in trees_of_key else None
+
             for keys, vectors in batches:
                 matrix, groups = to_matrix(vectors), _rows_by_key(keys)
-                outputs = pa.concat_arrays([_to_lists(prepared(key)(matrix[at])) for key, at in groups.items()])
+                outputs = pa.concat_arrays([_run(prepared(key), matrix[at]) for key, at in groups.items()])
                 yield outputs.take(np.argsort(np.concatenate(list(groups.values()))))
 
-        modelled = rows.where(F.col(self.key).isin(self._keys))
-        if len(self._keys) > PREPARED_MODELS_PER_TASK:
-            modelled = modelled.sortWithinPartitions(self.key)
+        if self._n_models > PREPARED_MODELS_PER_TASK:
+            rows = rows.sortWithinPartitions(self.key)
         # Marking the call non-deterministic stops the optimizer from evaluating it a second time in a filter.
-        return modelled.withColumn("outputs", run_models.asNondeterministic()(self.key, inputs))
+        return rows.withColumn("outputs", run_models.asNondeterministic()(self.key, inputs))
 
     def _apply_shuffled(self, rows: DataFrame, inputs: Column, kernel: Kernel) -> DataFrame:
         def run_model(group: pa.Table, trees: pa.Table) -> pa.Table:
             if group.num_rows == 0:
                 return pa.table({})
-            outputs = kernel(Forest.from_table(trees))(to_matrix(group["_inputs"].combine_chunks()))
-            return group.drop_columns(["_inputs", "_part"]).append_column("outputs", _to_lists(outputs))
+            prepared = kernel(Forest.from_table(trees)) if trees.num_rows else None
+            outputs = _run(prepared, to_matrix(group["_inputs"].combine_chunks()))
+            return group.drop_columns(["_inputs", "_part"]).append_column("outputs", outputs)
 
         key, n_parts = self.key, F.col("_n_parts")
-        parts = (
-            rows.groupBy(key)
-            .agg(F.ceil(F.count("*") / SCORING_ROWS.of(rows.sparkSession)).alias("_n_parts"))
-            .join(self._trees.select(key).distinct(), key)
-        )
-        salted_rows = rows.join(parts, key).select(
+        parts = rows.groupBy(key).agg(F.ceil(F.count("*") / SCORING_ROWS.of(rows.sparkSession)).alias("_n_parts"))
+        salted_rows = join_lookup(rows, parts, key).select(
             *rows.columns, inputs.alias("_inputs"), F.pmod(F.xxhash64(*rows.columns), n_parts).alias("_part")
         )
         salted_trees = self._trees.join(parts, key).select(

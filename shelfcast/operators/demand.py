@@ -6,13 +6,14 @@ averages count rows, so repeated days stay separate and missing days aren't fill
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import MONTH_NAMES, calendar_months_between, latest_date, month_name, months_to_reach
 from shelfcast.functions.numeric import percent_change, round_scaled
+from shelfcast.functions.windows import moving_mean
 from shelfcast.operators.ordering import number_rows
-from shelfcast.operators.series import TIME_ORDER, first_rows, of_product, with_running_sums, with_trailing_columns
+from shelfcast.operators.series import TIME_ORDER, ProductSeries, first_rows, of_product
 
 HISTORY_MONTHS = 6
 TREND_MONTHS = 3
@@ -64,15 +65,13 @@ def _second_half_rows(n_rows: Column) -> Column:
 
 def demand_trend(sales: DataFrame, n_months: int = TREND_MONTHS, product_id: str | None = None) -> DataFrame:
     """Compare the later half of each product's recent rows with the earlier half."""
-    recent = recent_sales(sales, n_months, product_id)
-    sizes = recent.groupBy("product_id").agg(F.count("*").alias("n_rows"))
-    aged = with_running_sums(recent, {"age": F.lit(1)}, newest_first=True, lengths_from=of_product(sales, product_id))
-    quantity, age = F.col("qty_sold"), F.col("age")
-    is_later = age <= _second_half_rows(F.col("n_rows"))
+    quantity, from_end, n_rows = F.col("qty_sold"), F.col("position"), F.col("n_rows")
+    is_later = from_end <= _second_half_rows(n_rows)
     first_half, second_half = F.avg(F.when(~is_later, quantity)), F.avg(F.when(is_later, quantity))
-    last_week = F.avg(F.when((age <= WEEK) & (F.col("n_rows") >= WEEK), quantity))
+    last_week = F.avg(F.when((from_end <= WEEK) & (n_rows >= WEEK), quantity))
     return (
-        aged.join(sizes, "product_id")
+        ProductSeries.of(recent_sales(sales, n_months, product_id))
+        .counted_back()
         .groupBy("product_id")
         .agg(
             F.lit(n_months).alias("n_months"),
@@ -88,36 +87,34 @@ def demand_by_window(sales: DataFrame, product_ids: DataFrame) -> DataFrame:
     """Total and growth rate of the given products for every window length at once.
 
     There is a row for each `n_months` at which a product's window gains sales; it holds until the next.
-    One running sum from the newest row backwards serves all lengths, so no sale is copied per window.
+    One running total from the newest row backwards serves all lengths, so no sale is copied per window.
     """
-    running = with_running_sums(
-        sales.join(product_ids, "product_id", "left_semi"),
-        {"age": F.lit(1), "sold_since": F.col("qty_sold")},
-        newest_first=True,
-        lengths_from=sales,
-    )
+    shorter_windows = Window.partitionBy("product_id").orderBy("n_months")
     windows = (
-        running.withColumn("latest", latest_date(sales))
+        sales.withColumn("latest", latest_date(sales))
         .groupBy("product_id", months_to_reach(F.col("sale_date"), F.col("latest")).alias("n_months"))
-        .agg(F.max("age").alias("n_rows"), F.max_by("sold_since", "age").alias("total_sold"))
-        .withColumn("age", _second_half_rows(F.col("n_rows")))
+        .agg(F.count("*").alias("window_rows"), F.sum("qty_sold").alias("total_sold"))
+        .join(product_ids, "product_id")
+        .withColumns({name: F.sum(name).over(shorter_windows) for name in ("window_rows", "total_sold")})
+        .withColumn("position", _second_half_rows(F.col("window_rows")))
     )
-    first_half = F.try_divide(F.col("total_sold") - F.col("sold_since"), F.col("n_rows") - F.col("age"))
-    growth_rate = _growth_rate(first_half, F.col("sold_since") / F.col("age"))
-    return windows.join(running, ["product_id", "age"]).select(
-        "product_id", "n_months", "total_sold", growth_rate.alias("growth_rate")
+    later_rows, later_sold = F.col("position"), F.col("running_total")
+    first_half = F.try_divide(F.col("total_sold") - later_sold, F.col("window_rows") - later_rows)
+    counted = ProductSeries.of(sales).join_products(product_ids).counted_back()
+    return counted.join(windows, ["product_id", "position"]).select(
+        "product_id", "n_months", "total_sold", _growth_rate(first_half, later_sold / later_rows).alias("growth_rate")
     )
 
 
-def moving_average(sales: DataFrame, n_months: int = TREND_MONTHS) -> DataFrame:
-    """Recent sales with the mean of each row and the six before it. Rows before the window don't count."""
+def _with_moving_mean(sales: DataFrame, name: str, n_rows: int) -> DataFrame:
+    return ProductSeries.of(sales).with_trailing_columns(
+        n_rows - 1, lambda rows, series: rows.withColumn(name, moving_mean("qty_sold", n_rows, series))
+    )
 
-    def average(series: WindowSpec) -> dict[str, Column]:
-        has_full_week = F.lag("qty_sold", WEEK - 1).over(series).isNotNull()
-        return {"ma7": F.when(has_full_week, F.avg("qty_sold").over(series.rowsBetween(1 - WEEK, 0)))}
 
-    averaged = with_trailing_columns(recent_sales(sales, n_months), WEEK - 1, average, lengths_from=sales)
-    return averaged.select(*sales.columns, "ma7")
+def moving_average(sales: DataFrame, n_months: int = TREND_MONTHS) -> DataFrame:
+    """Recent sales with the mean of each row and the six before it. Rows before the window don't count."""
+    return _with_moving_mean(recent_sales(sales, n_months), "ma7", WEEK)
 
 
 def monthly_demand(sales: DataFrame, product_id: str | None = None) -> DataFrame:
@@ -162,24 +159,12 @@ def seasonality_profile(
 
 def monthly_growth(sales: DataFrame) -> DataFrame:
     """Monthly totals with growth over the calendar month before, and the 28-row mean at each month's end."""
-    rows = of_product(sales).withColumn("month_start", F.trunc("sale_date", "month"))
-
-    # A mean taken at a month's end reaches no further than the last 28 rows of any month.
-    series = Window.partitionBy("product_id").orderBy(*TIME_ORDER)
-    sold_so_far = F.sum("qty_sold").over(series.rowsBetween(Window.unboundedPreceding, 0))
-    four_week_sum = F.col("sold_so_far") - F.lag("sold_so_far", FOUR_WEEKS, 0).over(series)
-    month_ends = (
-        first_rows(rows, FOUR_WEEKS, "age", newest_first=True, per=("month_start",))
-        .withColumn("sold_so_far", sold_so_far)
-        .withColumn("ma_4w", F.when(F.row_number().over(series) >= FOUR_WEEKS, four_week_sum / FOUR_WEEKS))
-        .where("age = 1")
-    )
-
-    totals = rows.groupBy("product_id", "month_start").agg(F.sum("qty_sold").alias("total_sold"))
     months = Window.partitionBy("product_id").orderBy("month_start")
     follows_on = F.lag("month_start").over(months) == F.add_months("month_start", -1)
     return (
-        totals.join(month_ends, ["product_id", "month_start"])
+        _with_moving_mean(sales, "ma_4w", FOUR_WEEKS)
+        .groupBy("product_id", F.trunc("sale_date", "month").alias("month_start"))
+        .agg(F.sum("qty_sold").alias("total_sold"), F.max_by("ma_4w", F.struct(*TIME_ORDER)).alias("ma_4w"))
         .withColumn("previous_total", F.when(follows_on, F.lag("total_sold").over(months)))
         .withColumn("growth_pct", percent_change(F.col("previous_total"), F.col("total_sold")))
         .select("product_id", "month_start", "total_sold", "previous_total", "growth_pct", "ma_4w")
@@ -218,23 +203,27 @@ def monthly_change(sales: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def calendar_gaps(sales: DataFrame) -> DataFrame:
-    """The runs of days without a row, from each product's first sale to the table's latest date."""
-    next_day_sold = F.lead("sale_date").over(Window.partitionBy("product_id").orderBy("sale_date"))
-    gap_end = F.coalesce(F.date_sub("next_day_sold", 1), F.col("latest"))
+    """The runs of days without a row, from each product's first sale to the table's latest date.
+
+    A product's distinct days are gathered into one set, whose size the calendar bounds.
+    """
+
+    def gap_after(day: Column, index: Column) -> Column:
+        next_day_sold = F.get("days", index + 1)
+        gap_end = F.coalesce(F.date_sub(next_day_sold, 1), F.col("latest"))
+        return F.struct(
+            F.date_add(day, 1).alias("gap_start"),
+            gap_end.alias("gap_end"),
+            F.datediff(gap_end, day).alias("n_days"),
+            next_day_sold.isNull().alias("is_open"),
+        )
+
     return (
         of_product(sales)
-        .select("product_id", "sale_date")
-        .distinct()
-        .withColumn("next_day_sold", next_day_sold)
+        .groupBy("product_id")
+        .agg(F.sort_array(F.collect_set("sale_date")).alias("days"))
         .withColumn("latest", latest_date(sales))
-        .select(
-            "product_id",
-            F.date_add("sale_date", 1).alias("gap_start"),
-            gap_end.alias("gap_end"),
-            F.datediff(gap_end, "sale_date").alias("n_days"),
-            F.col("next_day_sold").isNull().alias("is_open"),
-        )
-        .where("n_days > 0")
+        .select("product_id", F.inline(F.filter(F.transform("days", gap_after), lambda gap: gap.n_days > 0)))
     )
 
 
@@ -246,7 +235,7 @@ def leaderboard(sales: DataFrame) -> DataFrame:
 
 def context_preview(sales: DataFrame, context: DataFrame, n_rows: int = 5) -> DataFrame:
     """Each product's first sales beside their context."""
-    return first_rows(sales.join(context, "sale_id"), n_rows, "row_no").select(
+    return first_rows(sales.join(context, "sale_id"), n_rows).select(
         "sale_id", "product_id", "row_no", "sale_date", "qty_sold", "weather_condition", "is_holiday_promo"
     )
 

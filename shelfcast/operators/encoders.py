@@ -4,12 +4,12 @@ Encoders are a table of `column_name`, `label` and `code`. They are applied by a
 one JSON document that maps each column to its `classes` and their `mapping`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.sources.scratch import broadcast_if_small
+from shelfcast.operators.joins import broadcast_if_small, join_lookup
 from shelfcast.sources.store import Version
 
 ENCODED_COLUMNS = {"weather_condition": "weather_encoded", "category": "category_encoded"}
@@ -18,6 +18,7 @@ ENCODERS = "encoders"
 
 
 def label(name: str) -> Column:
+    """A label column as the encoders see it, with null read as 'unknown'."""
     return F.coalesce(name, F.lit(UNKNOWN))
 
 
@@ -29,39 +30,59 @@ def _row_per_column(**fields: Mapping[str, Column]) -> Column:
     return F.inline(F.array(*rows))
 
 
-def fit(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Number each column's distinct labels from 0 in code point order, separately for every `per` key."""
-    labels = rows.select(*per, _row_per_column(label={name: label(name) for name in ENCODED_COLUMNS})).distinct()
-    code = F.row_number().over(Window.partitionBy(*per, "column_name").orderBy("label")) - 1
+def _labels_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's distinct weather beside its category. Sales are reduced before they meet the catalogue."""
+    return sales.select("product_id", "weather_condition").distinct().join(products, "product_id")
+
+
+def fit(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Number the labels of the listed products' sales, which have their context, from 0 in code point order."""
+    by_column = _row_per_column(label={name: label(name) for name in ENCODED_COLUMNS})
+    labels = _labels_by_product(sales, products).select(by_column).distinct()
+    code = F.row_number().over(Window.partitionBy("column_name").orderBy("label")) - 1
     return broadcast_if_small(labels.withColumn("code", code))
 
 
-def encode(rows: DataFrame, encoders: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def encode(rows: DataFrame, encoders: DataFrame) -> DataFrame:
     """Add both codes. A label that the encoders lack gets a null code."""
     for name, encoded in ENCODED_COLUMNS.items():
-        codes = encoders.where(F.col("column_name") == name).select(*per, "label", F.col("code").alias(encoded))
-        rows = rows.withColumn("label", label(name)).join(codes, [*per, "label"], "left").drop("label")
+        codes = encoders.where(F.col("column_name") == name).select("label", F.col("code").alias(encoded))
+        rows = join_lookup(rows.withColumn("label", label(name)), codes, "label", "left").drop("label")
     return rows
 
 
 def decode(rows: DataFrame, encoders: DataFrame, name: str) -> DataFrame:
     """Add the label column `name` back from its code."""
     encoded = ENCODED_COLUMNS[name]
-    labels = encoders.where(F.col("column_name") == name).select(F.col("code").alias(encoded), F.col("label").alias(name))
-    return rows.join(labels, encoded)
+    labels = encoders.where(F.col("column_name") == name).select("code", "label").toDF(encoded, name)
+    return join_lookup(rows, labels, encoded)
 
 
-def encode_fixed(rows: DataFrame, classes: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add both codes from short, known lists of labels, which needs no join."""
+def encode_by_place(rows: DataFrame, classes: Mapping[str, Column]) -> DataFrame:
+    """Add both codes as places in arrays of labels, which needs no join."""
 
     def code(name: str) -> Column:
-        place = F.array_position(F.lit(list(classes[name])), label(name))
+        place = F.array_position(classes[name], label(name))
         return F.when(place > 0, place - 1).cast("int")
 
     return rows.withColumns({encoded: code(name) for name, encoded in ENCODED_COLUMNS.items()})
 
 
+def fit_per_product(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product's own encoders: `classes` holds its sorted labels for each encoded column."""
+    classes = [F.sort_array(F.collect_set(label(name))).alias(name) for name in ENCODED_COLUMNS]
+    labels = _labels_by_product(sales, products)
+    return labels.groupBy("product_id", "category").agg(F.struct(*classes).alias("classes"))
+
+
+def encode_per_product(rows: DataFrame) -> DataFrame:
+    """Replace the `classes` that rows got from `fit_per_product` with both codes."""
+    return encode_by_place(rows, {name: F.col("classes")[name] for name in ENCODED_COLUMNS}).drop("classes")
+
+
 def save(version: Version, encoders: DataFrame) -> None:
+    """Write the encoders to `version` as one JSON document."""
+
     def entry(name: str) -> Column:
         pairs = F.sort_array(F.collect_list(F.when(F.col("column_name") == name, F.struct("code", "label"))))
         return F.struct(pairs.label.alias("classes"), F.map_from_arrays(pairs.label, pairs.code).alias("mapping"))
@@ -76,5 +97,6 @@ def read_document(version: Version, table: str = ENCODERS) -> DataFrame:
 
 
 def load(version: Version, table: str = ENCODERS) -> DataFrame:
+    """The saved encoders, ready for `encode` and `decode`."""
     codes = read_document(version, table).select("column_name", F.explode("mapping").alias("label", "code"))
     return broadcast_if_small(codes)

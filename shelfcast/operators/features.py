@@ -3,49 +3,75 @@
 Lags and rolling values count rows, not days, and never include a row's own quantity.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_features
+from shelfcast.functions.numeric import WIDE_INTEGER, sample_deviation
+from shelfcast.functions.windows import frame_sum, frame_sum_of_squares
 from shelfcast.operators.demand import FOUR_WEEKS, WEEK, demand_totals
-from shelfcast.operators.series import TIME_ORDER, first_rows, with_trailing_columns
+from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.series import TIME_ORDER, ProductSeries, first_rows
 from shelfcast.schemas import FEATURES
 
 CONTEXT_COLUMNS = ("weather_condition", "is_holiday_promo", "price_at_sale")
 MATRIX_COLUMNS = ("sale_id", "product_id", "sale_date", *FEATURES, "target")
 
 
+def with_context(sales: DataFrame, context: DataFrame) -> DataFrame:
+    """The sales that have a context, with its weather, promotion flag and price."""
+    return sales.join(context.select("sale_id", *CONTEXT_COLUMNS), "sale_id")
+
+
+def categories(products: DataFrame) -> DataFrame:
+    return products.select("product_id", "category")
+
+
 def enrich(sales: DataFrame, context: DataFrame, products: DataFrame) -> DataFrame:
     """The sales that have both a context and a product, with the weather, promotion, price and category."""
-    linked = sales.join(context, "sale_id").join(products, "product_id")
-    return linked.select(*sales.columns, *CONTEXT_COLUMNS, "category")
+    return join_lookup(with_context(sales, context), categories(products), "product_id")
 
 
-def _lag_columns(series: WindowSpec) -> dict[str, Column]:
-    week_ago = F.lag("qty_sold", WEEK).over(series)
-    four_weeks = series.rowsBetween(-FOUR_WEEKS, -1)
+def _rolling_columns(n_rows: Column, summed: Column, squares: Column) -> dict[str, Column]:
+    has_week = n_rows >= WEEK
     return {
-        "lag_1_week": week_ago,
+        "rolling_avg_4w": F.when(has_week, summed / n_rows),
+        "rolling_std_4w": F.when(has_week, sample_deviation(n_rows, summed, squares)),
+    }
+
+
+def _add_lags(sales: DataFrame, series: WindowSpec) -> DataFrame:
+    lags = {
+        "lag_1_week": F.lag("qty_sold", WEEK).over(series),
         "lag_4_week": F.lag("qty_sold", FOUR_WEEKS).over(series),
-        "rolling_avg_4w": F.when(week_ago.isNotNull(), F.avg("qty_sold").over(four_weeks)),
-        "rolling_std_4w": F.when(week_ago.isNotNull(), F.stddev_samp("qty_sold").over(four_weeks)),
+        "_n_rows": F.least(F.row_number().over(series) - 1, F.lit(FOUR_WEEKS)),
     }
+    frame = F.col("qty_sold"), F.zeroifnull("lag_4_week"), series.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sales.withColumns(lags)
+        .withColumns({"_sum": frame_sum(*frame), "_squares": frame_sum_of_squares(*frame)})
+        .withColumns(_rolling_columns(F.col("_n_rows"), F.col("_sum"), F.col("_squares")))
+        .drop("_n_rows", "_sum", "_squares")
+    )
 
 
-def with_lags(sales: DataFrame, lengths_from: DataFrame | None = None) -> DataFrame:
-    """Add calendar columns, lags, and rolling values. The last need a week of earlier rows."""
-    dated = sales.withColumns(calendar_features(F.col("sale_date")))
-    lagged = with_trailing_columns(dated, FOUR_WEEKS, _lag_columns, lengths_from)
-    return lagged.select(*dated.columns, *lagged.drop(*dated.columns).columns)
+def with_lags(series: ProductSeries) -> DataFrame:
+    """Every row with its lags, rolling values and calendar columns. Rolling values need a week of earlier rows."""
+    return series.with_trailing_columns(FOUR_WEEKS, _add_lags).withColumns(calendar_features(F.col("sale_date")))
+
+
+def series_with_context(sales: DataFrame, context: DataFrame) -> ProductSeries:
+    """Products are sized before the join, which needs only one column of the sales."""
+    return ProductSeries.of(sales).transform(lambda rows: with_context(rows, context))
 
 
 def lagged_history(sales: DataFrame, context: DataFrame, products: DataFrame) -> DataFrame:
     """Every enriched sale with its lags, warm-up rows included."""
-    return with_lags(enrich(sales, context, products), lengths_from=sales)
+    return with_lags(series_with_context(sales, context).join_products(categories(products)))
 
 
 def complete_rows(history: DataFrame) -> DataFrame:
-    """The rows that a model can learn from: past the warm-up and with a price. Labels aren't coded yet."""
+    """The rows that a model can learn from: past the warm-up and with a price."""
     complete = history.where(F.col("lag_4_week").isNotNull() & F.col("price_at_sale").isNotNull())
     priced = complete.withColumn("price", F.col("price_at_sale").cast("double")).drop("price_at_sale")
     return priced.withColumnRenamed("qty_sold", "target")
@@ -67,46 +93,55 @@ def drop_report(sales: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def rows_after(enriched: DataFrame, cutoff: Column, lengths_from: DataFrame | None = None) -> DataFrame:
-    """The complete feature rows of the sales after `cutoff`. Only 28 earlier rows per product enter the window."""
+def history_after(sales: DataFrame, products: DataFrame, cutoff: Column) -> DataFrame:
+    """The lagged history after `cutoff` of sales that have their context.
+
+    Of the earlier sales, only each product's last 28 enter the window.
+    """
     is_new = F.col("sale_date") > cutoff
-    run_up = first_rows(enriched.where(~is_new), FOUR_WEEKS, "age", newest_first=True).drop("age")
-    return complete_rows(with_lags(run_up.unionByName(enriched.where(is_new)), lengths_from)).where(is_new)
+    run_up = first_rows(sales.where(~is_new), FOUR_WEEKS, newest_first=True).drop("row_no")
+    series = ProductSeries.of(run_up.unionByName(sales.where(is_new)), sized_by=sales.where(is_new))
+    return with_lags(series.join_products(categories(products))).where(is_new)
 
 
-def last_rows(sales: DataFrame) -> DataFrame:
-    """Each product's 28 newest rows, with `age` counting from 1."""
-    return first_rows(sales, FOUR_WEEKS, "age", newest_first=True)
+def newest_four_weeks(sales: Column) -> Column:
+    """The last 28 of an array of sales that begin with their date and id, oldest first."""
+    return F.reverse(F.slice(F.sort_array(sales, asc=False), 1, FOUR_WEEKS))
 
 
-def upcoming_lags() -> list[Column]:
-    """Aggregates over `last_rows`: the lags and rolling values of the row that would come next."""
-    quantity, has_week = F.col("qty_sold"), F.count("*") >= WEEK
-    return [
-        F.max(F.when(F.col("age") == WEEK, quantity)).alias("lag_1_week"),
-        F.max(F.when(F.col("age") == FOUR_WEEKS, quantity)).alias("lag_4_week"),
-        F.when(has_week, F.avg(quantity)).alias("rolling_avg_4w"),
-        F.when(has_week, F.stddev_samp(quantity)).alias("rolling_std_4w"),
-    ]
+def upcoming_lags(quantities: Column) -> dict[str, Column]:
+    """The lags and rolling values of the row that would follow an array of up to 28 quantities."""
+    summed = F.aggregate(quantities, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
+    squares = F.aggregate(
+        quantities, F.lit(0).cast(WIDE_INTEGER), lambda so_far, value: so_far + value.cast(WIDE_INTEGER) * value
+    )
+    return {
+        "lag_1_week": F.try_element_at(quantities, F.lit(-WEEK)),
+        "lag_4_week": F.try_element_at(quantities, F.lit(-FOUR_WEEKS)),
+        **_rolling_columns(F.size(quantities), summed, squares),
+    }
 
 
-def next_day_rows(enriched: DataFrame, last_day: Column) -> DataFrame:
-    """The uncoded feature row for the day after `last_day`, for products with four weeks of rows.
+def next_day_rows(sales: DataFrame, products: DataFrame, last_day: Column) -> DataFrame:
+    """The uncoded feature row for the day after `last_day`, from sales that have their context.
 
-    Tomorrow's context is unknown, so the last weather, promotion flag and known price are carried
-    forward. `recent` holds the last 28 quantities, oldest first.
+    Only products with four weeks of rows get one. Tomorrow's context is unknown, so the last weather,
+    promotion flag and known price are carried forward. `recent` holds the last 28 quantities, oldest first.
     """
-    latest = [F.min_by(name, "age").alias(name) for name in ("category", "weather_condition", "is_holiday_promo")]
-    recent = F.sort_array(F.collect_list(F.struct("age", "qty_sold")), asc=False).qty_sold
-    tails = last_rows(enriched).groupBy("product_id").agg(*latest, *upcoming_lags(), recent.alias("recent"))
-    prices = (
-        enriched.where(F.col("price_at_sale").isNotNull())
-        .groupBy("product_id")
-        .agg(F.max_by("price_at_sale", F.struct(*TIME_ORDER)).cast("double").alias("price"))
-    )
+    has_price, when_sold = F.col("price_at_sale").isNotNull(), F.struct(*TIME_ORDER)
+    # Limiting rows with and without a price separately keeps the last price, however far back it lies.
+    tails = first_rows(sales, FOUR_WEEKS, newest_first=True, per=[has_price])
     return (
-        tails.where(F.col("lag_4_week").isNotNull())
-        .join(prices, "product_id", "left")
-        .withColumn("forecast_date", F.date_add(last_day, 1))
+        tails.groupBy("product_id")
+        .agg(
+            *[F.max_by(name, when_sold).alias(name) for name in ("weather_condition", "is_holiday_promo")],
+            F.max_by("price_at_sale", F.when(has_price, when_sold)).cast("double").alias("price"),
+            newest_four_weeks(F.collect_list(F.struct(*TIME_ORDER, "qty_sold"))).qty_sold.alias("recent"),
+            F.count("*").alias("n_rows"),
+        )
+        .where(F.col("n_rows") >= FOUR_WEEKS)
+        .drop("n_rows")
+        .join(categories(products), "product_id")
+        .withColumns({"forecast_date": F.date_add(last_day, 1), **upcoming_lags(F.col("recent"))})
         .withColumns(calendar_features(F.col("forecast_date")))
     )

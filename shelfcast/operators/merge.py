@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import fixed_date
 from shelfcast.functions.numeric import total
 from shelfcast.operators import normalize
 from shelfcast.operators.constraints import is_too_long
@@ -27,27 +28,24 @@ def merge_sales(stored: DataFrame, feed: DataFrame) -> DataFrame:
     A restated day keeps its lowest id and loses its repeats. History from before the feed's first day
     is passed through without a shuffle.
     """
-    totals = materialize(normalize.daily_totals(feed).select(*DAY_KEY, "qty_sold"))
-    first_day = totals.select(F.min("sale_date")).scalar()
-    may_change = F.col("product_id").isNotNull() & (F.col("sale_date") >= first_day)
-
+    may_change = F.col("product_id").isNotNull() & (F.col("sale_date") >= fixed_date(feed, F.min("sale_date")))
     stored_days = (
         stored.where(may_change)
         .groupBy(*DAY_KEY)
         .agg(F.min("sale_id").alias("sale_id"), F.min_by("qty_sold", "sale_id").alias("stored_qty"))
     )
-    restated = totals.join(stored_days, DAY_KEY).withColumn(
-        "outcome", F.when(F.col("qty_sold") != F.col("stored_qty"), "updated").otherwise("kept")
+    is_stored = F.col("sale_id").isNotNull()
+    reported = materialize(
+        normalize.daily_totals(feed)
+        .join(stored_days, DAY_KEY, "left")
+        .select(*SALES.schema.names, _outcome(is_stored, F.col("qty_sold") != F.col("stored_qty")))
     )
+    restated = reported.where(is_stored)
     last_id = stored.select(F.zeroifnull(F.max("sale_id"))).scalar()
-    inserted = normalize.with_sale_ids(totals.join(stored_days, DAY_KEY, "left_anti")).withColumns(
-        {"sale_id": F.col("sale_id") + last_id, "outcome": F.lit("inserted")}
-    )
-    unreported = stored.where(may_change).join(totals, DAY_KEY, "left_anti")
+    inserted = normalize.with_sale_ids(reported.where(~is_stored)).withColumn("sale_id", F.col("sale_id") + last_id)
+    unreported = stored.where(may_change).join(restated, DAY_KEY, "left_anti")
     untouched = stored.where(~may_change.eqNullSafe(True)).unionByName(unreported).withColumn("outcome", F.lit("kept"))
-
-    columns = [*SALES.schema.names, "outcome"]
-    return untouched.select(columns).union(restated.select(columns)).union(inserted.select(columns))
+    return untouched.unionByName(restated).unionByName(inserted)
 
 
 def merge_products(stored: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Row numbers and running sums over orders too long for one task.
+"""Row numbers and running totals over orders too long for one task.
 
 Rows are range-partitioned into sorted slices. Each slice counts by itself, and only the slices'
 totals are carried across. The slices are written out first, because range bounds are sampled and
@@ -6,21 +6,16 @@ would differ between the pass that totals them and the pass that uses the totals
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.windows import place_in_partition
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.sources.scratch import materialize
 
-# `monotonically_increasing_id` keeps a row's place within its partition in its low 33 bits.
-PLACE_BITS = 33
-
-
-def place_in_partition() -> Column:
-    return F.monotonically_increasing_id().bitwiseAND((1 << PLACE_BITS) - 1)
-
 
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -30,19 +25,26 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add `name`, counting from 1 without gaps. `order` must tell all rows apart."""
     slices = _sorted_slices(rows, order)
+    # One count per shuffle partition comes back, and goes out again as a single array constant.
     size_of_slice = dict(slices.groupBy("_slice").count().collect())
     sizes = [size_of_slice.get(index, 0) for index in range(max(size_of_slice, default=0))]
     first_numbers = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=1)))), "array<bigint>")
     return slices.withColumn(name, F.get(first_numbers, "_slice") + F.col("_place")).drop("_slice", "_place")
 
 
-def running_sums(rows: DataFrame, key: str, order: Sequence[Column | str], sums: Mapping[str, Column]) -> DataFrame:
-    """Add running sums of non-null values within each non-null `key`, however many rows one key has."""
-    slices = _sorted_slices(rows.withColumns(dict(sums)), [key, *order])
+def running_totals(rows: DataFrame, key: str, order: Sequence[Column | str], value: str) -> DataFrame:
+    """Add `position`, the `running_total` of `value` and `n_rows` within each non-null `key`, however large."""
+    slices = _sorted_slices(rows, [key, *order])
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.groupBy(key, "_slice").agg(
-        *[F.sum(F.sum(name)).over(earlier_slices).alias(f"_carried_{name}") for name in sums]
+        (F.zeroifnull(F.sum(F.count("*")).over(earlier_slices)) - F.min("_place") + 1).alias("position"),
+        F.zeroifnull(F.sum(F.sum(value)).over(earlier_slices)).alias("running_total"),
+        F.sum(F.count("*")).over(Window.partitionBy(key)).alias("n_rows"),
+    )
+    in_slice = Window.partitionBy(key, "_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    return slices.join(broadcast_if_small(carried), [key, "_slice"]).select(
+        *rows.columns,
+        (F.col("position") + F.col("_place")).alias("position"),
+        (F.col("running_total") + F.sum(value).over(in_slice)).alias("running_total"),
+        "n_rows",
     )
-    so_far = Window.partitionBy(key, "_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    running = [(F.sum(name).over(so_far) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums]
-    return slices.join(carried, [key, "_slice"]).select(*rows.columns, *running)

@@ -1,22 +1,18 @@
-"""Windows over each product's sales in time order, safe for products of any size.
+"""Windows over each product's sales in time order, safe for products of any size."""
 
-A product normally has one row per day, so a plain window suits it. Nothing enforces that, though.
-The rows per product are therefore counted first, and the products above `SERIES_ROWS` take a second
-route that spreads them over many tasks. Both routes give the same values.
-"""
-
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ordering import running_sums
+from shelfcast.operators.joins import broadcast_if_small, join_lookup
+from shelfcast.operators.ordering import number_rows, running_totals
 from shelfcast.settings import SERIES_ROWS
-from shelfcast.sources.scratch import broadcast_if_small
 
 TIME_ORDER = ("sale_date", "sale_id")
 
-Route = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def of_product(rows: DataFrame, product_id: str | None = None) -> DataFrame:
@@ -28,68 +24,90 @@ def _time_order(newest_first: bool) -> list[Column]:
     return [F.desc(name) if newest_first else F.asc(name) for name in TIME_ORDER]
 
 
-def _route_by_length(rows: DataFrame, lengths_from: DataFrame | None, usual: Route, oversized: Route) -> DataFrame:
-    rows = of_product(rows)
-    lengths = (rows if lengths_from is None else of_product(lengths_from)).groupBy("product_id").count()
-    long_series = lengths.where(F.col("count") > SERIES_ROWS.of(rows.sparkSession)).select("product_id")
-    if long_series.isEmpty():
-        return usual(rows)
-    long_series = broadcast_if_small(long_series)
-    return usual(rows.join(long_series, "product_id", "left_anti")).unionByName(
-        oversized(rows.join(long_series, "product_id", "left_semi"))
-    )
+def first_rows(sales: DataFrame, n: int, newest_first: bool = False, per: Sequence[Column] = ()) -> DataFrame:
+    """Keep each product's first or last `n` rows, numbered from 1 in `row_no`.
+
+    Spark applies a small rank limit before the shuffle too, so a large product sends only `n` rows per task.
+    """
+    window = Window.partitionBy("product_id", *per).orderBy(*_time_order(newest_first))
+    return of_product(sales).withColumn("row_no", F.row_number().over(window)).where(F.col("row_no") <= n)
 
 
-def with_running_sums(
-    sales: DataFrame, sums: Mapping[str, Column], newest_first: bool = False, lengths_from: DataFrame | None = None
-) -> DataFrame:
-    """Add running sums over each product's rows. The sum of a constant 1 is the row's position.
+@dataclass(frozen=True)
+class ProductSeries:
+    """Sales rows, divided into those of ordinary products and those of products too large for one task.
 
-    `lengths_from` names a table that is cheaper to count and has at least as many rows per product.
-    """
-    order = _time_order(newest_first)
-    so_far = Window.partitionBy("product_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return _route_by_length(
-        sales,
-        lengths_from,
-        usual=lambda rows: rows.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()}),
-        oversized=lambda rows: running_sums(rows, "product_id", order, sums),
-    )
-
-
-def with_trailing_columns(
-    sales: DataFrame,
-    lookback: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    lengths_from: DataFrame | None = None,
-) -> DataFrame:
-    """Add window columns that look at most `lookback` rows into a product's past.
-
-    An oversized series is cut into blocks, each of which borrows the last rows of the block before.
+    A product normally has one row per day, so a plain window suits it. Nothing enforces that, though.
+    The rows per product are therefore counted first, and products above `SERIES_ROWS` take a second
+    route on which no step gathers them by product. Both routes give the same values.
     """
-    block_rows = max(SERIES_ROWS.of(sales.sparkSession), lookback)
 
-    def whole(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(columns(Window.partitionBy("product_id").orderBy(*TIME_ORDER)))
-
-    def in_blocks(rows: DataFrame) -> DataFrame:
+    ordinary: DataFrame
+    oversized: DataFrame | None = None
+    oversized_ids: DataFrame | None = None
+
+    @classmethod
+    def of(cls, sales: DataFrame, sized_by: DataFrame | None = None) -> "ProductSeries":
+        """Count the rows per product now, in `sales` or in a cheaper table of about the same sizes."""
+        sales = of_product(sales)
+        lengths = (sales if sized_by is None else of_product(sized_by)).groupBy("product_id").count()
+        ids = lengths.where(F.col("count") > SERIES_ROWS.of(sales.sparkSession)).select("product_id")
+        if ids.isEmpty():
+            return cls(sales)
+        ids = broadcast_if_small(ids)
+        return cls(*(join_lookup(sales, ids, "product_id", how) for how in ("left_anti", "left_semi")), ids)
+
+    def transform(self, step: Step, oversized_step: Step | None = None) -> "ProductSeries":
+        """Apply a step that adds no rows, such as a filter or a join on `sale_id`."""
+        if self.oversized is None:
+            return ProductSeries(step(self.ordinary))
+        return ProductSeries(step(self.ordinary), (oversized_step or step)(self.oversized), self.oversized_ids)
+
+    def join_products(self, lookup: DataFrame) -> "ProductSeries":
+        """Keep the products in `lookup` and add its columns. For ordinary ones the next window reuses the shuffle."""
+
+        def join_oversized(rows: DataFrame) -> DataFrame:
+            needed = broadcast_if_small(lookup.join(self.oversized_ids, "product_id", "left_semi"))
+            return join_lookup(rows, needed, "product_id")
+
+        return self.transform(lambda rows: rows.join(lookup, "product_id"), join_oversized)
+
+    def with_trailing_columns(
+        self, lookback: int, add_columns: Callable[[DataFrame, WindowSpec], DataFrame]
+    ) -> DataFrame:
+        """All rows, with window columns that look at most `lookback` rows into a product's past.
+
+        Oversized series are cut into blocks, each of which borrows the last rows of the block before.
+        """
+        whole = add_columns(self.ordinary, Window.partitionBy("product_id").orderBy(*TIME_ORDER))
+        if self.oversized is None:
+            return whole
+        block_rows = max(SERIES_ROWS.of(whole.sparkSession), lookback)
         own_block = F.expr(f"_position div {block_rows}")
-        last_block_reached = F.expr(f"(_position + {lookback}) div {block_rows}")
-        return (
-            running_sums(rows, "product_id", TIME_ORDER, {"_position": F.lit(1)})
-            .withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))
-            .withColumns(columns(Window.partitionBy("product_id", "_block").orderBy("_position")))
+        blocks_reached = F.sequence(own_block, F.expr(f"(_position + {lookback}) div {block_rows}"))
+        in_blocks = (
+            number_rows(self.oversized, ["product_id", *TIME_ORDER], "_position")
+            .withColumn("_block", F.explode(blocks_reached))
+            .transform(add_columns, Window.partitionBy("product_id", "_block").orderBy("_position"))
             .where(F.col("_block") == own_block)
-            .drop("_position", "_block")
         )
-
-    return _route_by_length(sales, lengths_from, whole, in_blocks)
-
-
-def first_rows(sales: DataFrame, n: int, name: str, newest_first: bool = False, per: tuple[str, ...] = ()) -> DataFrame:
-    """Keep each product's first or last `n` rows, numbered from 1 in `name`.
-
-    Spark applies a small rank limit before the shuffle too, so a large product sends only `n` rows per task.
-    """
-    window = Window.partitionBy("product_id", *per).orderBy(*_time_order(newest_first))
-    return of_product(sales).withColumn(name, F.row_number().over(window)).where(F.col(name) <= n)
+        return whole.unionByName(in_blocks.drop("_position", "_block"))
+
+    def counted_back(self) -> DataFrame:
+        """All rows, counted from each product's newest backwards.
+
+        Adds `position` from 1, the `running_total` of units sold up to it, and the product's `n_rows`.
+        """
+        order = _time_order(newest_first=True)
+        series = Window.partitionBy("product_id").orderBy(*order)
+        start = Window.unboundedPreceding
+        whole = self.ordinary.withColumns(
+            {
+                "position": F.row_number().over(series),
+                "running_total": F.sum("qty_sold").over(series.rowsBetween(start, Window.currentRow)),
+                "n_rows": F.count("*").over(series.rowsBetween(start, Window.unboundedFollowing)),
+            }
+        )
+        if self.oversized is None:
+            return whole
+        return whole.unionByName(running_totals(self.oversized, "product_id", order, "qty_sold"))

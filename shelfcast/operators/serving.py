@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import demand, stock
+from shelfcast.operators.joins import join_lookup
 from shelfcast.sources.scratch import materialize
 
 # The read-only lookups that a request may name.
@@ -50,7 +51,7 @@ def answer_requests(
 ) -> DataFrame:
     """Answer each distinct request with the headline number of the lookup that it names.
 
-    Every product is looked up once however often it is asked for, and the history is read only for
+    Every product is looked up once however often it is asked for, and sales are put in order only for
     the products that need it. `status` is 'ok', 'not_found' or 'unknown_tool'.
     """
     windows = (
@@ -58,12 +59,11 @@ def answer_requests(
         .groupBy("product_id")
         .agg(F.collect_list(F.struct("n_months", "total_sold", "growth_rate")).alias("windows"))
     )
-    seasonal_sales = sales.join(_asked_products(requests, "seasonality_profile"), "product_id", "left_semi")
     by_product = _side_by_side(
         _asked_products(requests, *TOOLS),
         stock.current_stock(products, inventory).select("product_id", "current_stock"),
         stock.main_supplier(suppliers).select("product_id", "lead_time_days"),
-        demand.seasonality_profile(seasonal_sales).select("product_id", "overall_avg", "peak_index"),
+        demand.seasonality_profile(sales).select("product_id", "overall_avg", "peak_index"),
         windows,
     )
     critical = stock.stock_risk(products, inventory, suppliers, sales).where("risk = 'CRITICAL'")
@@ -83,17 +83,19 @@ def answer_requests(
     return (
         requests.select("request_id", "tool_name", "product_id", "category", "n_months")
         .distinct()
-        .join(by_product, "product_id", "left")
-        .join(by_category, "category", "left")
+        .transform(join_lookup, by_product, "product_id", "left")
+        .transform(join_lookup, by_category, "category", "left")
         .withColumn("found", answer)
         .select("request_id", "tool_name", status.alias("status"), F.col("found.value").alias("answer"))
     )
 
 
 def answer_stock_requests(requests: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Answer each distinct `current_stock` request in full."""
+    """Answer each distinct `current_stock` request in full. `requests` may be a stream."""
     status = F.when(F.col("current_stock").isNotNull(), "ok").otherwise("not_found")
-    asked = requests.where("tool_name = 'current_stock'").select("request_id", "requested_at", "product_id").distinct()
-    return asked.join(stock.current_stock(products, inventory), "product_id", "left").select(
-        *asked.columns, status.alias("status"), "product_name", "category", "current_stock"
+    asked = requests.where("tool_name = 'current_stock'").select("request_id", "requested_at", "product_id")
+    return (
+        asked.dropDuplicates(["request_id"])
+        .transform(join_lookup, stock.current_stock(products, inventory), "product_id", "left")
+        .select(*asked.columns, status.alias("status"), "product_name", "category", "current_stock")
     )

@@ -1,36 +1,39 @@
 """Dividing feature rows for training, testing and estimation."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_months_between, fixed_date
-from shelfcast.sources.scratch import broadcast_if_small
+from shelfcast.operators.joins import broadcast_if_small, join_lookup
 
 TRAIN_FRACTION = 0.8
 N_FOLDS = 3
 
 
-def is_train(rows: DataFrame, fraction: float = TRAIN_FRACTION) -> Column:
+def is_train(rows: DataFrame, fraction: float = TRAIN_FRACTION, weight: str | None = None) -> Column:
     """True up to the first day by which `fraction` of `rows` have occurred, so that no day is divided.
 
-    The day is found now. The exact percentile keeps one count per date, whatever the number of rows.
+    The day is found now, from one count per date. `weight` names a column by which rows stand for several.
     """
-    cutoff = F.expr(f"percentile_disc({float(fraction)}D) WITHIN GROUP (ORDER BY unix_date(sale_date))")
-    return F.col("sale_date") <= fixed_date(rows, F.date_from_unix_date(cutoff.cast("int")))
+    size = F.sum(weight) if weight else F.count("*")
+    rows_on = dict(sorted(rows.groupBy(F.unix_date("sale_date")).agg(size).collect()))
+    n_rows, rows_by = sum(rows_on.values()), zip(rows_on, accumulate(rows_on.values()))
+    cutoff = next((day for day, so_far in rows_by if so_far / n_rows >= fraction), 0)
+    return F.col("sale_date") <= F.date_from_unix_date(F.lit(cutoff))
 
 
 class MonthlyFolds:
     """Walk-forward folds over the last calendar months of `rows`, numbered from 1."""
 
-    def __init__(self, rows: DataFrame, n_folds: int = N_FOLDS):
-        self._rows, self._n_folds = rows, n_folds
-        last_day = fixed_date(rows, F.max("sale_date"))
-        self._own_fold = n_folds - calendar_months_between(F.col("sale_date"), last_day)
+    def __init__(self, rows: DataFrame, n_folds: int = N_FOLDS, dated_by: str = "sale_date"):
+        self._rows, self._n_folds, self._month = rows, n_folds, F.trunc(dated_by, "month")
+        self._own_fold = n_folds - calendar_months_between(F.col(dated_by), fixed_date(rows, F.max(dated_by)))
 
     def test_rows(self) -> DataFrame:
         """The rows of the tested months, with `fold` and `test_month`."""
-        labels = {"fold": self._own_fold, "test_month": F.trunc("sale_date", "month")}
-        return self._rows.withColumns(labels).where("fold >= 1")
+        return self._rows.withColumns({"fold": self._own_fold, "test_month": self._month}).where("fold >= 1")
 
     def train_rows(self) -> DataFrame:
         """Each row once for every `fold` that tests a later month."""
@@ -39,7 +42,7 @@ class MonthlyFolds:
 
 
 def sample_per_key(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """An even sample of exactly `size` rows per non-null key, or all if there are fewer, with the key's `n_rows`.
+    """An even sample of exactly `size` rows per key, or all if there are fewer, with the key's `n_rows`.
 
     The sample is the rows with the lowest hash of `sale_id`. Counting rows by the bit length of that
     hash shows how far to look, so only about twice `size` rows per key are shuffled and sorted.
@@ -55,7 +58,7 @@ def sample_per_key(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame
         .agg(F.sum("count").alias("n_rows"), F.max(F.when(F.col("is_needed"), F.col("_bits"))).alias("_max_bits"))
     )
     return (
-        drawn.join(broadcast_if_small(reach), key)
+        join_lookup(drawn, broadcast_if_small(reach), key)
         .where("_bits <= _max_bits")
         .withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy("_draw", "sale_id")))
         .where(F.col("_place") <= size)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import timestamp_text
 from shelfcast.functions.risk import days_of_stock, may_run_out, risk_class, urgency
 from shelfcast.operators.demand import demand_totals
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.series import of_product
 
@@ -32,7 +33,7 @@ def main_supplier(suppliers: DataFrame, product_id: str | None = None) -> DataFr
 
 def stock_position(products: DataFrame, inventory: DataFrame, suppliers: DataFrame) -> DataFrame:
     """A row per supplier, with the product and its stock."""
-    return products.join(inventory, "product_id").join(suppliers, "product_id")
+    return join_lookup(suppliers, products.join(inventory, "product_id"), "product_id")
 
 
 def with_risk(positions: DataFrame) -> DataFrame:
@@ -65,14 +66,12 @@ def rank_within_category(risks: DataFrame) -> DataFrame:
     each category's starting number is then subtracted.
     """
     ranked = number_rows(risks, ["category", urgency(F.col("risk")), "product_id", "supplier_id"], "position")
-    groups = ranked.groupBy(F.col("category").alias("group")).agg(
+    groups = ranked.groupBy("category").agg(
         F.min("position").alias("first_position"),
         F.count_distinct(F.when(may_run_out(F.col("risk")), F.col("product_id"))).alias("n_at_risk"),
     )
     rank_no = F.col("position") - F.col("first_position") + 1
-    return ranked.join(groups, F.col("category").eqNullSafe(F.col("group"))).select(
-        *risks.columns, rank_no.alias("rank_no"), "n_at_risk"
-    )
+    return join_lookup(ranked, groups, "category").select(*risks.columns, rank_no.alias("rank_no"), "n_at_risk")
 
 
 def low_stock_report(products: DataFrame, inventory: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -9,48 +9,53 @@ from shelfcast.functions.dates import fixed_date
 from shelfcast.operators import encoders, features, normalize, splits
 from shelfcast.operators.demand import WEEK
 from shelfcast.operators.features import MATRIX_COLUMNS
-from shelfcast.operators.series import of_product
+from shelfcast.operators.series import ProductSeries, of_product
 from shelfcast.session import in_parallel
-from shelfcast.sources.scratch import broadcast_if_small, materialize
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store, Version
 from shelfcast.sources.tables import Tables
 
 MATRIX = "feature_matrix"
+PRODUCT_ENCODERS = "product_encoders"
 
 log = logging.getLogger(__name__)
 
 
-def enriched_sales(tables: Tables, product_id: str | None = None) -> DataFrame:
-    return features.enrich(of_product(tables.sales, product_id), tables.context, tables.products)
-
-
-def lagged_history(tables: Tables) -> DataFrame:
-    return features.lagged_history(tables.sales, tables.context, tables.products)
+def feature_rows(tables: Tables) -> DataFrame:
+    """The rows of the training table, with labels in place of the two codes."""
+    return features.complete_rows(features.lagged_history(tables.sales, tables.context, tables.products))
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with the day's weather, promotion flag and price, and the product's category."""
-    return enriched_sales(Tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return features.enrich(tables.sales, tables.context, tables.products)
 
 
 def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its calendar columns, lags and rolling values, which are null while it warms up."""
-    return features.with_lags(Tables(spark, data_dir).sales)
+    sales = Tables(spark, data_dir).sales
+    return features.with_lags(ProductSeries.of(sales)).select(
+        *sales.columns, "month", "week_of_year", "lag_1_week", "lag_4_week", "rolling_avg_4w", "rolling_std_4w"
+    )
 
 
 def feature_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, how many sales never reach the feature matrix, and why."""
     tables = Tables(spark, data_dir)
-    return features.drop_report(tables.sales, lagged_history(tables))
+    return features.drop_report(tables.sales, features.lagged_history(tables.sales, tables.context, tables.products))
 
 
 def chronological_split(spark: SparkSession, data_dir: str, train_fraction: float = splits.TRAIN_FRACTION) -> DataFrame:
     """Mark the earliest feature rows 'train' and the rest 'test', never dividing a day."""
-    rows = features.complete_rows(lagged_history(Tables(spark, data_dir)))
-    keys = materialize(rows.select("sale_id", "product_id", "sale_date"))
+    keys = materialize(feature_rows(Tables(spark, data_dir)).select("sale_id", "product_id", "sale_date"))
     return keys.withColumn("split", F.when(splits.is_train(keys, train_fraction), "train").otherwise("test"))
 
 
+def _matrix(history: DataFrame, codes: DataFrame) -> DataFrame:
+    return encoders.encode(features.complete_rows(history), codes).select(*MATRIX_COLUMNS)
+
+
 def _publish_matrix(version: Version) -> Version:
     matrix = version.read(MATRIX)
     version.notes[MATRIX] = {"n_rows": matrix.count(), "columns": matrix.columns}
@@ -59,33 +64,42 @@ def _publish_matrix(version: Version) -> Version:
     return version
 
 
-def save_matrix(store: Store, enriched: DataFrame, lengths_from: DataFrame) -> Version:
-    """Fit the encoders on all of `enriched`, and publish them together with the matrix that they coded."""
-    codes = encoders.fit(enriched)
-    matrix = encoders.encode(features.complete_rows(features.with_lags(enriched, lengths_from)), codes)
+def _save_matrix(store: Store, series: ProductSeries, products: DataFrame, codes: DataFrame) -> Version:
+    matrix = _matrix(features.with_lags(series.join_products(features.categories(products))), codes)
     version = store.current()
-    in_parallel(
-        store.spark,
-        [lambda: version.replace(MATRIX, matrix.select(*MATRIX_COLUMNS)), lambda: encoders.save(version, codes)],
-    )
+    in_parallel(store.spark, [lambda: version.replace(MATRIX, matrix), lambda: encoders.save(version, codes)])
     return _publish_matrix(version)
 
 
+def build_matrix(tables: Tables, output_dir: str | None, product_id: str | None = None) -> Version:
+    """Fit the encoders on the stored history, and publish them together with the matrix that they coded."""
+    sales, context, products = of_product(tables.sales, product_id), tables.context, tables.products
+    series, codes = in_parallel(
+        tables.spark,
+        [
+            lambda: features.series_with_context(sales, context),
+            lambda: encoders.fit(features.with_context(sales, context), products),
+        ],
+    )
+    return _save_matrix(Store(tables.spark, output_dir), series, products, codes)
+
+
 def feature_matrix_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, product_id: str | None = None
 ) -> DataFrame:
     """Publish the training table as Parquet and its encoders as JSON, replacing earlier ones."""
-    tables = Tables(spark, data_dir)
-    return save_matrix(Store(spark, output_dir), enriched_sales(tables, product_id), tables.sales).read(MATRIX)
+    return build_matrix(Tables(spark, data_dir), output_dir, product_id).read(MATRIX)
 
 
 def feed_to_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the training table and its encoders straight from store reports."""
     feed = Tables(spark, data_dir).feed
     days = normalize.product_days(feed).select(*normalize.DAY_KEY, "qty_sold", *features.CONTEXT_COLUMNS)
-    catalogue = normalize.products(feed).select("product_id", "category")
-    sales, products = in_parallel(spark, [lambda: normalize.with_sale_ids(days), lambda: broadcast_if_small(catalogue)])
-    return save_matrix(Store(spark, output_dir), sales.join(products, "product_id"), sales).read(MATRIX)
+    catalogue = features.categories(normalize.products(feed))
+    sales, products = in_parallel(spark, [lambda: normalize.with_sale_ids(days), lambda: materialize(catalogue)])
+    # These sales have one row per product and day, so no product can be oversized.
+    series = ProductSeries(sales)
+    return _save_matrix(Store(spark, output_dir), series, products, encoders.fit(sales, products)).read(MATRIX)
 
 
 def features_per_product(
@@ -93,11 +107,12 @@ def features_per_product(
 ) -> DataFrame:
     """The matrix that each product would get by itself. Its own encoders are published as `product_encoders`."""
     tables = Tables(spark, data_dir)
-    enriched = enriched_sales(tables, product_id)
-    codes = encoders.fit(enriched, per=["product_id"])
-    Store(spark, output_dir).publish("product_encoders", codes)
-    rows = features.complete_rows(features.with_lags(enriched, tables.sales))
-    return encoders.encode(rows, codes, per=["product_id"]).select(*MATRIX_COLUMNS)
+    sales = of_product(tables.sales, product_id)
+    fitted = encoders.fit_per_product(features.with_context(sales, tables.context), tables.products)
+    classes = Store(spark, output_dir).publish(PRODUCT_ENCODERS, fitted)
+    series = features.series_with_context(sales, tables.context).join_products(classes)
+    history = features.with_lags(series.transform(encoders.encode_per_product))
+    return features.complete_rows(history).select(*MATRIX_COLUMNS)
 
 
 def feature_matrix_append(
@@ -109,22 +124,22 @@ def feature_matrix_append(
     already stored are left as they are, so a rerun adds nothing.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
-    enriched = materialize(enriched_sales(tables))
+    sales, products = materialize(features.with_context(tables.sales, tables.context)), tables.products
     cutoff = fixed_date(tables.sales, F.date_sub(F.max("sale_date"), n_days))
     is_new = F.col("sale_date") > cutoff
 
     version = store.current()
     if MATRIX not in version:
-        version = save_matrix(store, enriched.where(~is_new), tables.sales)
-    rows = encoders.encode(features.rows_after(enriched, cutoff, tables.sales), encoders.load(version))
-    unsaved = rows.join(version.read(MATRIX).where(is_new), "sale_id", "left_anti")
-    version.append(MATRIX, unsaved.select(*MATRIX_COLUMNS))
+        earlier = sales.where(~is_new)
+        version = _save_matrix(store, ProductSeries.of(earlier), products, encoders.fit(earlier, products))
+    rows = _matrix(features.history_after(sales, products, cutoff), encoders.load(version))
+    version.append(MATRIX, rows.join(version.read(MATRIX).where(is_new), "sale_id", "left_anti"))
     return _publish_matrix(version).read(MATRIX).withColumn("is_appended", is_new)
 
 
 def _export_encoders(tables: Tables, store: Store) -> Version:
     version = store.current()
-    encoders.save(version, encoders.fit(enriched_sales(tables)))
+    encoders.save(version, encoders.fit(features.with_context(tables.sales, tables.context), tables.products))
     version.publish()
     return version
 

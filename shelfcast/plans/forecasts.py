@@ -8,53 +8,57 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import latest_date
 from shelfcast.models import forecasting, registry
-from shelfcast.operators import demand, encoders, explanations, features, narration, splits
-from shelfcast.plans.feature_sets import enriched_sales, lagged_history
+from shelfcast.models.registry import DemandModel
+from shelfcast.models.scoring import ATTRIBUTION_COLUMNS
+from shelfcast.operators import demand, explanations, features, narration, splits
+from shelfcast.plans.feature_sets import feature_rows
 from shelfcast.schemas import FEATURES
 from shelfcast.session import in_parallel
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import Tables
 
 BAND_COLUMNS = ("confidence_low", "confidence_high")
-ATTRIBUTION_COLUMNS = ("prediction", "base_value", *[f"c_{name}" for name in FEATURES])
 
 
 def next_day_rows(tables: Tables) -> DataFrame:
-    return features.next_day_rows(enriched_sales(tables), latest_date(tables.sales))
+    """Each product's uncoded feature row for the day after the history ends."""
+    sales = features.with_context(tables.sales, tables.context)
+    return features.next_day_rows(sales, tables.products, latest_date(tables.sales))
 
 
-def _feature_rows(tables: Tables) -> DataFrame:
-    return features.complete_rows(lagged_history(tables))
+def _history_and_model(tables: Tables, model_dir: str | None) -> tuple[DataFrame, DemandModel]:
+    return tuple(in_parallel(tables.spark, [lambda: feature_rows(tables), lambda: registry.load(tables, model_dir)]))
 
 
 def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's feature row for the day after the history ends, coded for the imported model."""
-    rows = encoders.encode_fixed(next_day_rows(Tables(spark, data_dir)), registry.IMPORTED_MODEL_LABELS)
+    rows = registry.encode_for_imported(next_day_rows(Tables(spark, data_dir)))
     return rows.select("product_id", "forecast_date", *FEATURES)
 
 
 def saved_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predicted against actual sales over the whole history."""
-    tables = Tables(spark, data_dir)
-    scores = forecasting.score(_feature_rows(tables), registry.load(tables, model_dir))
+    scores = forecasting.score(*_history_and_model(Tables(spark, data_dir), model_dir))
     return scores.select("sale_id", "product_id", "category", "sale_date", "target", "prediction", "residual")
 
 
 def _lead_time_forecasts(tables: Tables, model_dir: str | None, explain: bool) -> DataFrame:
-    # The history feeds the split, the residuals and the next-day rows, so it is joined and windowed once.
-    history, model = in_parallel(
-        tables.spark, [lambda: materialize(lagged_history(tables)), lambda: registry.load(tables, model_dir)]
-    )
-    rows = features.complete_rows(history)
-    errors = forecasting.error_profile(forecasting.score(rows, model), splits.is_train(rows))
-    next_day = features.next_day_rows(history, latest_date(tables.sales))
-    predicted = model.explain(next_day) if explain else model.predict(next_day)
+    rows, model = _history_and_model(tables, model_dir)
+
+    def next_day() -> DataFrame:
+        upcoming = next_day_rows(tables)
+        if not explain:
+            return materialize(model.predict(upcoming).select("product_id", "category", "prediction"))
+        explained = explanations.with_factors(model.explain(upcoming), tables.templates)
+        return materialize(explained.select("product_id", "category", "prediction", "reasons"))
+
+    predicted, errors = in_parallel(tables.spark, [next_day, lambda: forecasting.error_profile(rows, model)])
     return forecasting.over_lead_time(predicted, tables.suppliers, errors)
 
 
 def explained_forecasts(tables: Tables, model_dir: str | None) -> DataFrame:
     """Lead-time forecasts with their `reasons`, both from the same feature row."""
-    forecasts = explanations.with_factors(_lead_time_forecasts(tables, model_dir, explain=True), tables.templates)
+    forecasts = _lead_time_forecasts(tables, model_dir, explain=True)
     return forecasts.select("product_id", "daily_demand", "predicted_demand", *BAND_COLUMNS, "reasons")
 
 
@@ -76,16 +80,15 @@ def recursive_daily_forecast(
 
 def model_error_by_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The held-out error after each tree, which shows whether a category wants more trees or fewer."""
-    tables = Tables(spark, data_dir)
-    rows = materialize(_feature_rows(tables))
-    return forecasting.error_by_trees(rows.where(~splits.is_train(rows)), registry.load(tables, model_dir))
+    rows, model = _history_and_model(Tables(spark, data_dir), model_dir)
+    rows = materialize(rows.drop("product_id"))
+    return forecasting.error_by_trees(rows.where(~splits.is_train(rows)), model)
 
 
 def feature_attribution(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every prediction over the history, split into the exact Shapley contribution of each feature."""
-    tables = Tables(spark, data_dir)
-    explained = registry.load(tables, model_dir).explain(_feature_rows(tables))
-    return explained.select("sale_id", "product_id", *ATTRIBUTION_COLUMNS)
+    rows, model = _history_and_model(Tables(spark, data_dir), model_dir)
+    return model.explain(rows).select("sale_id", "product_id", *ATTRIBUTION_COLUMNS)
 
 
 def top_factors(
@@ -99,17 +102,17 @@ def top_factors(
 
 def global_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The features ranked by their mean absolute contribution, per category and overall."""
-    tables = Tables(spark, data_dir)
-    return explanations.importance(registry.load(tables, model_dir).explain(_feature_rows(tables)))
+    rows, model = _history_and_model(Tables(spark, data_dir), model_dir)
+    return explanations.importance(model.explain(rows))
 
 
 def global_importance_approx(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, sample_rows: int = 5000, seed: int = 42
 ) -> DataFrame:
     """Feature importance per category, estimated from an even, repeatable sample of its rows."""
-    tables = Tables(spark, data_dir)
-    model = registry.load(tables, model_dir)
-    sample = splits.sample_per_key(materialize(model.encode(_feature_rows(tables))), "category", sample_rows, seed)
+    rows, model = _history_and_model(Tables(spark, data_dir), model_dir)
+    coded = materialize(model.encode(rows).select("sale_id", "category", *FEATURES))
+    sample = splits.sample_per_key(coded, "category", sample_rows, seed)
     return explanations.estimated_importance(model.trees.explain(sample))
 
 

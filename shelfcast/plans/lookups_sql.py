@@ -40,7 +40,7 @@ WITH placed AS (
     FROM placed GROUP BY product_id, n_months, n
 )
 SELECT product_id, n_months,
-       CASE WHEN earlier = 0 THEN 0 ELSE round_even((later - earlier) / earlier * 100 * 100, 0) / 100 END AS growth_rate,
+       if(earlier = 0, 0, round_even((later - earlier) / earlier * 100 * 100, 0) / 100) AS growth_rate,
        round_even(earlier * 100, 0) / 100 AS avg_first_half,
        round_even(later * 100, 0) / 100 AS avg_second_half,
        round_even(last_week * 100, 0) / 100 AS ma7_latest

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import constraints, demand, feed, normalize
+from shelfcast.operators import constraints, csv_parsing, demand, feed, normalize
 from shelfcast.plans.warehouse import REJECTED_LINES, REJECTED_ROWS
 from shelfcast.sources import csv_exports
 from shelfcast.sources.store import Store
@@ -33,8 +33,8 @@ def feed_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the unreadable lines of the captured CSV exports, so that stores can resend them."""
-    parsed = csv_exports.parse_lines(csv_exports.captured_lines(Tables(spark, data_dir).csv_lines))
-    return Store(spark, output_dir).publish(REJECTED_LINES, csv_exports.rejected_lines(parsed))
+    parsed = csv_parsing.parse_lines(csv_exports.captured_lines(Tables(spark, data_dir).csv_lines))
+    return Store(spark, output_dir).publish(REJECTED_LINES, csv_parsing.rejected_lines(parsed))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

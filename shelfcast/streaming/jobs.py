@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.numeric import percentage_error, total
 from shelfcast.functions.risk import may_run_out
-from shelfcast.operators import encoders, features, normalize, serving, stock
+from shelfcast.operators import csv_parsing, encoders, features, normalize, serving, stock
 from shelfcast.operators.accuracy import MAPE_TARGET
+from shelfcast.operators.demand import FOUR_WEEKS
 from shelfcast.operators.normalize import DAY_KEY
-from shelfcast.operators.series import TIME_ORDER, of_product
+from shelfcast.operators.series import TIME_ORDER, first_rows, of_product
 from shelfcast.sources import csv_exports
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store, Version
@@ -38,9 +39,9 @@ def ingest_csv(lines: DataFrame, store: Store, every: str | None = None) -> Stre
     """Append each landed file's typed rows to `csv_rows` and its unreadable lines to `csv_rejects`."""
 
     def write(version: Version, batch: DataFrame) -> None:
-        parsed = materialize(csv_exports.parse_lines(csv_exports.in_read_order(batch)))
-        version.append(CSV_ROWS, csv_exports.accepted_rows(parsed).drop("row_id"))
-        version.append(CSV_REJECTS, csv_exports.rejected_lines(parsed))
+        parsed = materialize(csv_parsing.parse_lines(csv_exports.in_read_order(batch)))
+        version.append(CSV_ROWS, csv_parsing.accepted_rows(parsed).drop("row_id"))
+        version.append(CSV_REJECTS, csv_parsing.rejected_lines(parsed))
 
     return publish_batches(lines, store, CSV_ROWS, write, every)
 
@@ -116,22 +117,21 @@ def track_lag_features(sales: DataFrame, store: Store, every: str | None = None)
     The table's `recent` column holds the product's 28 newest sales, which is all that a later or an
     out-of-order sale has to be merged with.
     """
-    sale = [*TIME_ORDER, "qty_sold"]
 
     def write(version: Version, batch: DataFrame) -> None:
-        rows = batch.select("product_id", *sale)
-        counts = rows.groupBy("product_id").agg(F.count("*").alias("n_rows"))
+        counts = batch.groupBy("product_id").agg(F.count("*").alias("n_rows"))
+        tails = first_rows(batch, FOUR_WEEKS, newest_first=True).groupBy("product_id")
+        parts = counts.join(tails.agg(F.collect_list(F.struct(*TIME_ORDER, "qty_sold")).alias("recent")), "product_id")
         if LAG_FEATURES in version:
-            known = version.read(LAG_FEATURES, matching=counts.select("product_id"))
-            rows = rows.unionByName(known.select("product_id", F.inline("recent")))
-            counts = counts.unionByName(known.select(counts.columns))
-        tails = features.last_rows(rows).groupBy("product_id").agg(
-            F.max("sale_date").alias("last_date"),
-            *features.upcoming_lags(),
-            F.sort_array(F.collect_list(F.struct(*sale))).alias("recent"),
+            parts = parts.union(version.read(LAG_FEATURES, matching=counts.select("product_id")).select(parts.columns))
+        recent = features.newest_four_weeks(F.flatten(F.collect_list("recent")))
+        merged = (
+            parts.groupBy("product_id")
+            .agg(F.sum("n_rows").alias("n_rows"), recent.alias("recent"))
+            .withColumn("last_date", F.array_max("recent.sale_date"))
+            .withColumns(features.upcoming_lags(F.col("recent.qty_sold")))
         )
-        totals = counts.groupBy("product_id").agg(F.sum("n_rows").alias("n_rows"))
-        version.upsert(LAG_FEATURES, totals.join(tails, "product_id"), ["product_id"])
+        version.upsert(LAG_FEATURES, merged, ["product_id"])
 
     return publish_batches(of_product(sales), store, LAG_FEATURES, write, every)
 
@@ -140,18 +140,13 @@ def answer_stock_requests(
     requests: DataFrame, store: Store, products: DataFrame, inventory: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append one answer per stock request to `stock_answers`, however often and late it is delivered."""
+    answers = serving.answer_stock_requests(requests, products, inventory)
+    return publish_batches(answers, store, STOCK_ANSWERS, lambda to, rows: to.append(STOCK_ANSWERS, rows), every)
 
-    def write(version: Version, batch: DataFrame) -> None:
-        answers = serving.answer_stock_requests(batch, products, inventory)
-        if STOCK_ANSWERS in version:
-            answered = version.read(STOCK_ANSWERS, matching=batch.select("request_id").distinct())
-            answers = answers.join(answered, "request_id", "left_anti")
-        version.append(STOCK_ANSWERS, answers)
-
-    return publish_batches(requests, store, STOCK_ANSWERS, write, every)
 
-
-def track_forecast_error(feed: DataFrame, store: Store, products: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_forecast_error(
+    feed: DataFrame, store: Store, products: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the weekly percentage error of the stores' forecasts per category in `forecast_error`.
 
     A batch is summed per product before it meets the catalogue, and its sums are added to the stored ones.

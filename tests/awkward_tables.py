@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfcast.operators.csv_parsing import HEADER_NAMES
 from shelfcast.schemas import FEATURES, SCHEMAS
-from shelfcast.sources.csv_exports import HEADER_NAMES
 
 LAST_DAY = date(2020, 5, 30)
 
@@ -68,7 +68,7 @@ def _sales(rng: random.Random) -> list[dict]:
     sales = [
         {
             "product_id": product_id,
-            "sale_date": LAST_DAY - timedelta(rng.choice([3, rng.randrange(40), rng.randrange(130), rng.randrange(460)])),
+            "sale_date": LAST_DAY - timedelta(rng.choice([3, *map(rng.randrange, (40, 130, 460))])),
             "qty_sold": constant.get(product_id, rng.randint(-2, 20)),
         }
         for product_id in [*PRODUCT_IDS, "unlisted", None]
@@ -105,8 +105,9 @@ def _feed(rng: random.Random) -> list[dict]:
 
 def _csv_lines(rng: random.Random, feed: list[dict]) -> list[dict]:
     def line(fields: list[str], quote_all: bool) -> str:
-        quoted = ['"' + text.replace('"', '""') + '"' if quote_all or set(text) & set(',"') else text for text in fields]
-        return ",".join(quoted)
+        return ",".join(
+            '"' + text.replace('"', '""') + '"' if quote_all or set(text) & set(',"') else text for text in fields
+        )
 
     lines, line_ids = [], count(-5, 9001)
     for index, file_name in enumerate(["a.csv.1", "a.csv", "_b +%41.csv", "c/é.csv", ""]):
@@ -185,7 +186,8 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "model_trees": [
             {"tree_id": tree_id, "category": category, "nodes": random_tree(rng, depth)}
             for tree_id, (category, depth) in zip(
-                rng.sample(range(99), 99), [(name, depth) for name in ("Groceries", "Toys", "") for depth in (0, 2, 5, 5)]
+                rng.sample(range(99), 99),
+                [(name, depth) for name in ("Groceries", "Toys", "") for depth in (0, 2, 5, 5)],
             )
         ],
         "factor_templates": [
