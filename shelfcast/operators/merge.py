@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import fixed_date
+from shelfcast.functions.dates import fixed_date, latest_date
 from shelfcast.functions.numeric import total
 from shelfcast.operators import normalize
 from shelfcast.operators.constraints import is_too_long
@@ -90,3 +90,23 @@ def merge_inventory(stored: DataFrame, feed: DataFrame) -> DataFrame:
         .withColumn("merged", F.when(is_newer, new).otherwise(old))
         .select("product_id", "merged.*", _outcome(old.isNotNull(), is_newer))
     )
+
+
+def reconcile_sales(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per product, how the feed's daily totals compare with the stored ones in the period that both cover."""
+
+    def in_period_of(rows: DataFrame) -> Column:
+        return F.col("sale_date").between(rows.select(F.min("sale_date")).scalar(), latest_date(rows))
+
+    stored_rows = stored.where(in_period_of(feed)).select(*DAY_KEY, F.col("qty_sold").alias("stored"))
+    reports = feed.where(in_period_of(stored)).select(*DAY_KEY, F.zeroifnull("units_sold").alias("reported"))
+    both = stored_rows.unionByName(reports, allowMissingColumns=True)
+    days = normalize.by_product_day(both).agg(F.sum("stored").alias("stored"), F.sum("reported").alias("reported"))
+    return days.groupBy("product_id").agg(
+        F.count_if(F.col("stored") == F.col("reported")).alias("n_equal"),
+        F.count_if(F.col("stored") != F.col("reported")).alias("n_different"),
+        F.count_if(F.isnull("reported")).alias("n_only_stored"),
+        F.count_if(F.isnull("stored")).alias("n_only_reported"),
+        total("stored").alias("stored_units"),
+        total("reported").alias("reported_units"),
+    )

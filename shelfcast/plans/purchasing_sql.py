@@ -61,3 +61,25 @@ RECOMMENDATIONS = f"""
 SELECT orders.*, if(forecast_source = 'model', coalesce(reasons, []), []) AS reasons
 FROM ({ORDERS_TEMPLATE.format(forecasts=BEST_FORECASTS)}) orders LEFT JOIN ({REASONS}) USING (product_id)
 """
+
+SERVICE_LEVELS = f"""
+WITH span AS (SELECT max(sale_date) AS last_day, (max(sale_date) - to_months(3))::DATE AS cutoff FROM product_sales),
+known AS (FROM product_sales WHERE sale_date <= (SELECT cutoff FROM span)),
+plans AS (
+    WITH product_sales AS (FROM known)
+    SELECT product_id, category, lead_time_days, coalesce(daily_demand, 0) * lead_time_days + safety_stock AS cover
+    FROM ({SAFETY_STOCK}) JOIN ({EXPECTED_DEMAND}) USING (product_id) WHERE lead_time_days > 0
+), periods AS (
+    SELECT *, (SELECT cutoff + 1 FROM span)
+              + lead_time_days * unnest(range((SELECT last_day - cutoff FROM span) // lead_time_days))::INT AS first_day
+    FROM plans
+), trials AS (
+    SELECT category, sum(qty_sold) - cover < 1e-6 AS is_covered
+    FROM periods JOIN product_sales USING (product_id)
+    WHERE sale_date >= first_day AND sale_date < first_day + lead_time_days
+    GROUP BY product_id, first_day, category, cover
+)
+SELECT category, count(*) AS n_periods, count(*) FILTER (is_covered) AS n_covered,
+       n_covered / n_periods AS service_level
+FROM trials GROUP BY category
+"""

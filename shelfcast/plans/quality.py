@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import constraints, csv_parsing, demand, feed, normalize
+from shelfcast.operators import constraints, csv_parsing, demand, feed, merge, normalize
 from shelfcast.plans.warehouse import REJECTED_LINES, REJECTED_ROWS
 from shelfcast.sources import csv_exports
 from shelfcast.sources.store import Store
@@ -31,6 +31,12 @@ def feed_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.latest_reports(Tables(spark, data_dir).feed)
 
 
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the feed disagrees with the stored sales on the days that it restates, to review before a merge."""
+    tables = Tables(spark, data_dir)
+    return merge.reconcile_sales(tables.sales, tables.feed)
+
+
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the unreadable lines of the captured CSV exports, so that stores can resend them."""
     parsed = csv_parsing.parse_lines(csv_exports.captured_lines(Tables(spark, data_dir).csv_lines))

@@ -25,6 +25,19 @@ WINDOW report AS (PARTITION BY store_id, product_id, sale_date)
 QUALIFY row_number() OVER (report ORDER BY received_at DESC, row_id DESC) = 1
 """
 
+RECONCILIATION = f"""
+SELECT product_id, count(*) FILTER (old.qty_sold = new.qty_sold) AS n_equal,
+       count(*) FILTER (old.qty_sold <> new.qty_sold) AS n_different,
+       count(*) - count(new.qty_sold) AS n_only_stored, count(*) - count(old.qty_sold) AS n_only_reported,
+       coalesce(sum(old.qty_sold), 0)::BIGINT AS stored_units, coalesce(sum(new.qty_sold), 0)::BIGINT AS reported_units
+FROM (SELECT product_id, sale_date, sum(qty_sold) AS qty_sold FROM product_sales GROUP BY ALL) old
+FULL JOIN ({FEED_SALES}) new USING (product_id, sale_date)
+WHERE product_id IS NOT NULL
+  AND sale_date BETWEEN (SELECT min(sale_date) FROM store_feed) AND (SELECT max(sale_date) FROM store_feed)
+  AND sale_date BETWEEN (SELECT min(sale_date) FROM product_sales) AND (SELECT max(sale_date) FROM product_sales)
+GROUP BY product_id
+"""
+
 PARSED_LINES = r"""
 WITH fielded AS (
     SELECT *, list_transform(

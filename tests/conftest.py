@@ -3,8 +3,9 @@ import os
 import pytest
 
 from shelfcast import settings
-from shelfcast.session import build_session, session_settings
+from shelfcast.session import build_session
 from tests import awkward_tables
+from tests.helpers import session_with
 
 # Bounds so low that even tiny tables take the routes meant for oversized products, lookups and models.
 LOW_BOUNDS = {
@@ -25,10 +26,9 @@ def spark():
     return session
 
 
-@pytest.fixture
-def low_bounds(spark):
-    with session_settings(spark, LOW_BOUNDS):
-        yield
+@pytest.fixture(scope="session")
+def cramped_spark(spark):
+    return session_with(spark, LOW_BOUNDS)
 
 
 @pytest.fixture(scope="session")
@@ -46,20 +46,16 @@ def awkward_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), **awkward_tables.generate(seed=7))
 
 
-@pytest.fixture
-def oversized_dir(awkward_dir, low_bounds):
-    return awkward_dir
-
-
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["small", "awkward", "oversized", "empty"])
-def data_dir(request):
-    """Ordinary tables, awkward ones by both execution routes, and tables without rows."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="module", params=["small", "awkward", "oversized", "empty"])
+def scenario(request):
+    """A session and a folder: ordinary tables, awkward ones by both execution routes, and tables without rows."""
+    names = ("cramped_spark", "awkward_dir") if request.param == "oversized" else ("spark", f"{request.param}_dir")
+    return tuple(map(request.getfixturevalue, names))
 
 
 @pytest.fixture

@@ -1,15 +1,41 @@
-"""Comparing results regardless of row order and floating-point noise."""
+"""Running jobs, and comparing their results regardless of row order and floating-point noise."""
 
 import math
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.schemas import SCHEMAS
 
 
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return session
+
+
+@contextmanager
+def side_by_side(jobs: Iterable[Callable], *arguments) -> Iterator[dict[Callable, Future]]:
+    """The future Arrow table of each job. On small tables, one job alone keeps hardly a core busy."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {job: pool.submit(lambda job=job: job(*arguments).toArrow()) for job in jobs}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request, parameter: str) -> list:
+    """The values that `parameter` takes in those tests of the requesting module that are going to run."""
+    calls = [item.callspec for item in request.session.items if item.path == request.path and hasattr(item, "callspec")]
+    return list(dict.fromkeys(call.params[parameter] for call in calls if parameter in call.params))
+
+
 def query(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in SCHEMAS:
@@ -51,7 +77,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, query(sql, data_dir))
 
 

@@ -20,7 +20,7 @@ from shelfcast.plans import (
     reports,
     reports_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, selected, side_by_side
 
 SQL_OF_JOB = {
     loads.full_refresh: loads_sql.REFRESH_TOTALS,
@@ -34,6 +34,7 @@ SQL_OF_JOB = {
     quality.feed_profile: quality_sql.FEED_PROFILE,
     quality.feed_validation: quality_sql.REJECTED_ROWS,
     quality.feed_latest_reports: quality_sql.LATEST_REPORTS,
+    quality.feed_reconciliation: quality_sql.RECONCILIATION,
     quality.csv_rejected_lines: quality_sql.REJECTED_LINES,
     quality.constraint_violations: quality_sql.CONSTRAINT_VIOLATIONS,
     quality.table_row_counts: quality_sql.ROW_COUNTS,
@@ -78,11 +79,19 @@ SQL_OF_JOB = {
     purchasing.reorder_quantity: purchasing_sql.REORDER_QUANTITY,
     purchasing.purchase_budget: purchasing_sql.BUDGET,
     purchasing.purchase_recommendation: purchasing_sql.RECOMMENDATIONS,
+    purchasing.service_level_backtest: purchasing_sql.SERVICE_LEVELS,
     modelling.baseline_backtest: modelling_sql.BASELINE_ERRORS,
     modelling.forecast_mape: modelling_sql.STORE_FORECAST_ERROR,
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, scenario):
+    with side_by_side(selected(request, "job"), *scenario) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_states(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+def test_job_returns_what_its_sql_states(scenario, results, job):
+    _, data_dir = scenario
+    assert_matches_sql(results[job].result(), SQL_OF_JOB[job], data_dir)
