@@ -41,7 +41,10 @@ def in_read_order(text: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every file under `folder`, which may also be a single file."""
     require_input(spark, folder)
-    return in_read_order(with_origin(spark.read.options(**TEXT_OPTIONS).text(folder), folder))
+    text = spark.read.options(**TEXT_OPTIONS).text(folder)
+    if text.isEmpty():
+        raise FileNotFoundError(f"No CSV exports in {folder}")
+    return in_read_order(with_origin(text, folder))
 
 
 def captured_lines(csv_lines: DataFrame) -> DataFrame:

@@ -27,10 +27,13 @@ BAD_FIELDS = [
 ]
 
 
+def write_table(path, name: str, rows: list[dict]) -> None:
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), path)
+
+
 def write(folder, **tables: list[dict]) -> str:
-    for name, schema in SCHEMAS.items():
-        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
-        pq.write_table(table, folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 

@@ -4,9 +4,18 @@ import pytest
 
 from shelfcast import settings
 from shelfcast.session import build_session
+from shelfcast.sources.scratch import CHECKPOINT_SETTING
+from shelfcast.sources.store import Store
 from tests import awkward_tables
 from tests.helpers import session_with
 
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # Jobs on tiny tables end long before the JVM's optimising compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 # Bounds so low that even tiny tables take the routes meant for oversized products, lookups and models.
 LOW_BOUNDS = {
     settings.SERIES_ROWS.key: 60,
@@ -20,8 +29,8 @@ LOW_BOUNDS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    session = build_session("local[*]", {**LOCAL_SETTINGS, CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -62,3 +71,8 @@ def scenario(request):
 def tables_dir(tmp_path_factory):
     """Writes the given rows as a folder of tables. Tables and columns that aren't given are empty."""
     return lambda **tables: awkward_tables.write(tmp_path_factory.mktemp("tables"), **tables)
+
+
+@pytest.fixture
+def store(spark, tmp_path_factory):
+    return Store(spark, str(tmp_path_factory.mktemp("store")))

@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, timedelta
+from decimal import Decimal
+from operator import itemgetter
 
 import duckdb
 import pyarrow as pa
@@ -47,9 +49,9 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
-def by_key(rows: DataFrame | pa.Table, key: str) -> dict:
+def by_key(rows: DataFrame | pa.Table, *key: str) -> dict:
     listed = records(rows)
-    keyed = {row[key]: row for row in listed}
+    keyed = {itemgetter(*key)(row): row for row in listed}
     assert len(keyed) == len(listed), f"{key} repeats"
     return keyed
 
@@ -87,3 +89,13 @@ def daily_sales(quantities, product_id: str = "A", first_day: date = date(2023,
         {"sale_id": first_id + n, "product_id": product_id, "sale_date": first_day + timedelta(n), "qty_sold": quantity}
         for n, quantity in enumerate(quantities)
     ]
+
+
+def linked_tables(sales: list[dict]) -> dict[str, list[dict]]:
+    """`sales` with a plain context for every row and a catalogue entry for every product."""
+    context = {"weather_condition": "Sunny", "is_holiday_promo": False, "price_at_sale": Decimal(1)}
+    return {
+        "product_sales": sales,
+        "sales_context": [{"sale_id": sale["sale_id"], **context} for sale in sales],
+        "products": [{"product_id": name, "category": "Toys"} for name in {sale["product_id"] for sale in sales}],
+    }
