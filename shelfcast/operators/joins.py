@@ -13,7 +13,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     """Join `rows` to a lookup with at most one row per key. A null key matches the lookup's null key, if it has one.
 
     Adaptive execution won't split a hot key in a join that shares its shuffle with the step before or
-    after it. A null-safe join never shares one, so it can always be split, and costs no more when broadcast.
+    after it. A null-safe join shares none with plain joins, windows or aggregates, so it stays splittable.
     """
     keys = {name: f"_lookup_{name}" for name in ([on] if isinstance(on, str) else on)}
     matches = [F.col(name).eqNullSafe(F.col(renamed)) for name, renamed in keys.items()]

@@ -18,8 +18,8 @@ from shelfcast.sources.scratch import materialize
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": place_in_partition()}))
+    places = {"_slice": F.spark_partition_id(), "_place": place_in_partition()}
+    return materialize(rows.sort(*order).withColumns(places))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

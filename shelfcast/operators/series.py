@@ -68,7 +68,7 @@ class ProductSeries:
 
         def join_oversized(rows: DataFrame) -> DataFrame:
             needed = broadcast_if_small(lookup.join(self.oversized_ids, "product_id", "left_semi"))
-            return join_lookup(rows, needed, "product_id")
+            return rows.join(needed, "product_id")
 
         return self.transform(lambda rows: rows.join(lookup, "product_id"), join_oversized)
 

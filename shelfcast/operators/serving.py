@@ -90,12 +90,9 @@ def answer_requests(
     )
 
 
-def answer_stock_requests(requests: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Answer each distinct `current_stock` request in full. `requests` may be a stream."""
+def with_stock_answers(requests: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Add a `status` to each request for a `product_id`, and that product's name, category and stock."""
     status = F.when(F.col("current_stock").isNotNull(), "ok").otherwise("not_found")
-    asked = requests.where("tool_name = 'current_stock'").select("request_id", "requested_at", "product_id")
-    return (
-        asked.dropDuplicates(["request_id"])
-        .transform(join_lookup, stock.current_stock(products, inventory), "product_id", "left")
-        .select(*asked.columns, status.alias("status"), "product_name", "category", "current_stock")
+    return join_lookup(requests, stock.current_stock(products, inventory), "product_id", "left").select(
+        *requests.columns, status.alias("status"), "product_name", "category", "current_stock"
     )

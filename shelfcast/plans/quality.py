@@ -19,10 +19,17 @@ def feed_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.monthly_profile(Tables(spark, data_dir).feed)
 
 
-def feed_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the feed rows that can't be loaded, whole and with their reasons, and list them."""
-    _, rejected = feed.validate(Tables(spark, data_dir).feed)
+def feed_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, kept_dir: str | None = None
+) -> DataFrame:
+    """Quarantine the feed rows that can't be loaded, whole and with their reasons, and list them.
+
+    With `kept_dir`, the other rows are handed on as that folder's `store_feed`, for any job to read.
+    """
+    kept, rejected = feed.validate(Tables(spark, data_dir).feed)
     quarantine = Store(spark, output_dir).publish(REJECTED_ROWS, rejected)
+    if kept_dir:
+        Store(spark, kept_dir).publish("store_feed", kept)
     return quarantine.select("row_id", "product_id", "sale_date", "reason")
 
 

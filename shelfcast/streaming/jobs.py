@@ -139,8 +139,20 @@ def track_lag_features(sales: DataFrame, store: Store, every: str | None = None)
 def answer_stock_requests(
     requests: DataFrame, store: Store, products: DataFrame, inventory: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append one answer per stock request to `stock_answers`, however often and late it is delivered."""
-    answers = serving.answer_stock_requests(requests, products, inventory)
+    """Append one answer per stock request to `stock_answers`, however often and late it is delivered.
+
+    `dropDuplicates` would send all copies of a request to one task, whereas an aggregate merges them
+    before the shuffle. A request is new if the first batch that held it is also the last.
+    """
+    new_requests = (
+        requests.where("tool_name = 'current_stock'")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("request_id", "requested_at", "product_id")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    answers = serving.with_stock_answers(new_requests, products, inventory)
     return publish_batches(answers, store, STOCK_ANSWERS, lambda to, rows: to.append(STOCK_ANSWERS, rows), every)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import normalize
 from shelfcast.operators.constraints import ConstraintError
 from shelfcast.operators.feed import validate
-from shelfcast.plans import loads, loads_sql, lookups, warehouse
+from shelfcast.plans import loads, loads_sql, lookups, quality, warehouse
 from shelfcast.schemas import CONTEXT, SALES, STORED_TABLES, SUPPLIERS
 from shelfcast.sources.database import Database
 from shelfcast.sources.store import Store
@@ -61,9 +61,11 @@ def test_a_rerun_on_reshuffled_rows_leaves_the_same_tables(cramped_spark, awkwar
     assert_same_tables(warehouse.read_stored(again), warehouse.read_stored(whole_load))
 
 
-def test_every_feed_row_is_either_kept_or_quarantined_whole(feed, whole_load):
-    kept, _ = validate(feed)
-    assert_same_rows(kept.unionByName(whole_load.read(warehouse.REJECTED_ROWS).drop("reason")), feed)
+def test_every_feed_row_is_either_handed_on_or_quarantined_whole(spark, awkward_dir, feed, store, whole_load):
+    quality.feed_validation(spark, awkward_dir, output_dir=store.root, kept_dir=store.root)
+    rejected = store.read(warehouse.REJECTED_ROWS)
+    assert_same_rows(Tables(spark, store.root).feed.unionByName(rejected.drop("reason")), feed)
+    assert_same_rows(whole_load.read(warehouse.REJECTED_ROWS), rejected)
 
 
 def test_a_load_that_stopped_halfway_through_its_context_is_finished(feed, store, whole_load):
