@@ -75,6 +75,7 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser("shelfcast", description="Retail stock and demand analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
@@ -105,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)

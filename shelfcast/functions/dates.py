@@ -23,10 +23,12 @@ def fixed_date(rows: DataFrame, aggregate: Column) -> Column:
 
 
 def month_name(month: Column, names: Sequence[str] = MONTH_NAMES) -> Column:
+    """The label of a month number from 1 to 12."""
     return F.element_at(F.lit(list(names)), month)
 
 
 def calendar_features(day: Column) -> dict[str, Column]:
+    """The month and the ISO week of a day."""
     return {"month": F.month(day), "week_of_year": F.weekofyear(day)}
 
 

@@ -36,4 +36,5 @@ def urgency(risk: Column) -> Column:
 
 
 def may_run_out(risk: Column) -> Column:
+    """Whether a risk class calls for an order."""
     return risk.isin("CRITICAL", "WARNING")

@@ -34,6 +34,7 @@ class Forest(NamedTuple):
 
     @property
     def depth(self) -> int:
+        """The number of splits from the root to a leaf."""
         return self.feature.shape[1].bit_length()
 
     @classmethod
@@ -103,4 +104,5 @@ class Forest(NamedTuple):
         return values
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of all trees for each row of a (rows, features) matrix."""
         return self.leaf_values(rows).sum(axis=1)

@@ -32,9 +32,11 @@ class DemandModel:
     encode: Callable[[DataFrame], DataFrame]
 
     def predict(self, rows: DataFrame, keep_unmodelled: bool = False) -> DataFrame:
+        """Add the codes and `prediction`."""
         return self.trees.predict(self.encode(rows), keep_unmodelled)
 
     def explain(self, rows: DataFrame) -> DataFrame:
+        """Add the codes, `prediction` and its Shapley contributions."""
         return self.trees.explain(self.encode(rows))
 
 

@@ -24,7 +24,7 @@ from shelfcast.session import in_parallel
 from shelfcast.settings import TRAINING_ROWS
 from shelfcast.sources.scratch import scratch_path, shared_folder
 
-# More partitions than cores make it unlikely that two large models hash to the same task.
+# With this many key ranges per core, a model of any weight gets a task to itself and small ones share evenly.
 PARTITIONS_PER_CORE = 8
 MLLIB_PARTITION_ROWS = 250_000
 
@@ -54,7 +54,7 @@ def _fit_in_tasks(rows: DataFrame, key: str, params: BoostingParams) -> DataFram
     )
     return (
         rows.select(key, "sale_id", feature_vector().alias("features"), F.col("target").cast("double"))
-        .repartition(n_partitions, key)
+        .repartitionByRange(n_partitions, key)
         .groupBy(key)
         .applyInArrow(fit, StructType().add("tree_id", BIGINT).add(key, TEXT).add("nodes", TREE_NODES))
     )

@@ -10,13 +10,13 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegerType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, StructField, StructType
 
 from shelfcast.functions.numeric import total
 from shelfcast.functions.windows import PLACE_BITS
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.ordering import number_rows
-from shelfcast.schemas import STORE_FEED
+from shelfcast.schemas import STORE_FEED, TEXT
 
 # The header name of each feed column that the exports carry.
 HEADER_NAMES = {
@@ -34,6 +34,9 @@ HEADER_NAMES = {
     "seasonality": "Seasonality",
 }
 
+ROW_SCHEMA = StructType([StructField("file_name", TEXT), *[STORE_FEED[name] for name in HEADER_NAMES]])
+REJECT_SCHEMA = StructType([StructField(name, TEXT) for name in ("file_name", "line_text", "reason")])
+
 # Field contents that mean "no value".
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
@@ -126,11 +129,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select("row_id", "file_name", *HEADER_NAMES)
+    """The lines that could be read, as feed rows."""
+    return parsed.where(F.col("reason").isNull()).select("row_id", *ROW_SCHEMA.names)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_text", "reason")
+    """The lines that couldn't be read, unchanged and with their reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(REJECT_SCHEMA.names)
 
 
 def file_summary(accepted: DataFrame, rejected: DataFrame) -> DataFrame:

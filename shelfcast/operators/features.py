@@ -24,6 +24,7 @@ def with_context(sales: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def categories(products: DataFrame) -> DataFrame:
+    """The part of the catalogue that features need."""
     return products.select("product_id", "category")
 
 

@@ -22,20 +22,22 @@ DEFAULT_SEED = 42
 
 
 class SupplyPolicy(NamedTuple):
+    """The terms that a category's suppliers may have."""
+
     shortest_lead_time: int
     longest_lead_time: int
-    minimum_orders: tuple[int, ...]
+    minimum_orders: list[int]
 
 
 # Lead times in days, both ends included, and the minimum orders that suppliers of each category ask for.
 SUPPLY_POLICIES = {
-    "Groceries": SupplyPolicy(3, 7, (10, 20, 50)),
-    "Toys": SupplyPolicy(7, 14, (5, 10, 20)),
-    "Electronics": SupplyPolicy(14, 21, (1, 5, 10)),
-    "Furniture": SupplyPolicy(14, 21, (1, 2, 5)),
-    "Clothing": SupplyPolicy(7, 14, (10, 20, 50)),
+    "Groceries": SupplyPolicy(3, 7, [10, 20, 50]),
+    "Toys": SupplyPolicy(7, 14, [5, 10, 20]),
+    "Electronics": SupplyPolicy(14, 21, [1, 5, 10]),
+    "Furniture": SupplyPolicy(14, 21, [1, 2, 5]),
+    "Clothing": SupplyPolicy(7, 14, [10, 20, 50]),
 }
-OTHER_SUPPLY_POLICY = SupplyPolicy(7, 14, (10,))
+OTHER_SUPPLY_POLICY = SupplyPolicy(7, 14, [10])
 
 
 def conform(rows: DataFrame, table: StoredTable) -> DataFrame:
@@ -61,6 +63,7 @@ def products(feed: DataFrame) -> DataFrame:
 
 
 def by_product_day(feed: DataFrame) -> GroupedData:
+    """Group the rows that have both a product and a day."""
     return feed.where("product_id IS NOT NULL AND sale_date IS NOT NULL").groupBy(*DAY_KEY)
 
 
@@ -114,20 +117,21 @@ def with_supplier(catalogue: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     A draw is a hash of the seed and the product id, so it survives retries and any repartitioning.
     """
 
-    def draw(purpose: str, options: range | tuple[int, ...]) -> Column:
+    def constant(policy: SupplyPolicy) -> Column:
+        return F.struct([F.lit(value).alias(name) for name, value in policy._asdict().items()])
+
+    def draw(purpose: str, options: Column) -> Column:
         digest = F.md5(F.concat(F.lit(f"{seed}:{purpose}:"), "product_id"))
         number = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-        return F.get(F.lit(list(options)), (number % len(options)).cast("int"))
-
-    def terms(policy: SupplyPolicy) -> Column:
-        lead_time = draw("lead", range(policy.shortest_lead_time, policy.longest_lead_time + 1))
-        return F.struct(lead_time.alias("lead_time_days"), draw("moq", policy.minimum_orders).alias("min_order_qty"))
+        return F.get(options, (number % F.size(options)).cast("int"))
 
-    by_category = [F.when(F.col("category") == name, terms(policy)) for name, policy in SUPPLY_POLICIES.items()]
+    known = [F.when(F.col("category") == name, constant(policy)) for name, policy in SUPPLY_POLICIES.items()]
     return (
         number_rows(catalogue, ["product_id"], "supplier_id")
-        .withColumn("terms", F.coalesce(*by_category, terms(OTHER_SUPPLY_POLICY)))
-        .select(*catalogue.columns, "supplier_id", "terms.*")
+        .withColumn("policy", F.coalesce(*known, constant(OTHER_SUPPLY_POLICY)))
+        .withColumn("lead_time_days", draw("lead", F.sequence("policy.shortest_lead_time", "policy.longest_lead_time")))
+        .withColumn("min_order_qty", draw("moq", F.col("policy.minimum_orders")))
+        .drop("policy")
     )
 
 

@@ -56,6 +56,7 @@ def stock_risk(products: DataFrame, inventory: DataFrame, suppliers: DataFrame,
 
 
 def rank_by_risk(risks: DataFrame) -> DataFrame:
+    """Add `rank_no` over all rows, the most urgent class first."""
     return number_rows(risks, [urgency(F.col("risk")), "product_id", "supplier_id"], "rank_no")
 
 
@@ -75,6 +76,7 @@ def rank_within_category(risks: DataFrame) -> DataFrame:
 
 
 def low_stock_report(products: DataFrame, inventory: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Stock beside each supplier's terms, ranked from the lowest stock."""
     positions = stock_position(products, inventory, suppliers)
     report = positions.select(*POSITION_COLUMNS, "lead_time_days", "min_order_qty")
     return number_rows(report, ["current_stock", "product_id", "supplier_id"], "rank_no")

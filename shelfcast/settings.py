@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Bound:
+    """A whole-number Spark setting with a default."""
+
     key: str
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The value in force in a session."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 

@@ -15,6 +15,7 @@ CAPTURED_BLOCK_BITS = 20
 
 
 def require_input(spark: SparkSession, folder: str) -> None:
+    """Raise `FileNotFoundError` unless `folder` exists."""
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"No CSV exports at {folder}")
 
@@ -41,10 +42,7 @@ def in_read_order(text: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every file under `folder`, which may also be a single file."""
     require_input(spark, folder)
-    text = spark.read.options(**TEXT_OPTIONS).text(folder)
-    if text.isEmpty():
-        raise FileNotFoundError(f"No CSV exports in {folder}")
-    return in_read_order(with_origin(text, folder))
+    return in_read_order(with_origin(spark.read.options(**TEXT_OPTIONS).text(folder), folder))
 
 
 def captured_lines(csv_lines: DataFrame) -> DataFrame:

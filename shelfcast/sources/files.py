@@ -11,6 +11,7 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
 
@@ -30,6 +31,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.open(hadoop_path)
     try:
@@ -62,5 +64,6 @@ class TemporaryFolder:
         self._file_system.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:
+        """Remove the folder now."""
         self._file_system.delete(self._hadoop_path, True)
         self._file_system.cancelDeleteOnExit(self._hadoop_path)

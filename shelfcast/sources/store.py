@@ -44,9 +44,11 @@ class Version:
 
     @property
     def names(self) -> list[str]:
+        """The tables in this version."""
         return list(self._tables)
 
     def paths(self, name: str) -> list[str]:
+        """The folders and files that make up a table."""
         if name not in self:
             raise FileNotFoundError(f"No table '{name}' has been published under {self.root}")
         table = self._tables[name]
@@ -57,7 +59,8 @@ class Version:
         paths, table = self.paths(name), self._tables[name]
         rows = self.spark.read.load(paths, table["format"], StructType.fromJson(table["schema"]))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+            # Null-safe equality gives the join a shuffle of its own, in which a hot key can be split.
+            rows = rows.join(matching, [rows[key].eqNullSafe(matching[key]) for key in matching.columns], "left_semi")
         if "keys" not in table:
             return rows
         if len(paths) > 1:
@@ -66,14 +69,17 @@ class Version:
         return rows.where(~F.col("_deleted")).drop("_age", "_write_no", "_deleted")
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
+        """Write `rows` to a new folder, which becomes the whole table."""
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.write.save(f"{self.root}/{folder}", file_format)
         self._tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": [folder]}
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them side by side."""
         in_parallel(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
     def append(self, name: str, rows: DataFrame) -> None:
+        """Write `rows` to a new folder, which joins the table's earlier ones."""
         earlier = self._tables.get(name)
         self.replace(name, rows)
         if earlier:
@@ -117,6 +123,7 @@ class Version:
         self._write_manifest(DRAFT)
 
     def publish(self) -> None:
+        """Show all writes so far to readers, at once."""
         self._write_manifest(PUBLISHED)
 
     def _write_manifest(self, suffix: str) -> None:
@@ -147,6 +154,7 @@ class Store:
         return self._load(manifests[-1], manifests) if manifests and manifests[-1].endswith(DRAFT) else None
 
     def read(self, name: str) -> DataFrame:
+        """A table of the latest published version."""
         return self.current().read(name)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
@@ -156,6 +164,15 @@ class Store:
         version.publish()
         return version.read(name)
 
+    def create_missing(self, schemas: Mapping[str, StructType]) -> None:
+        """Publish those of the tables that don't exist yet as empty ones, so that they can be read at once."""
+        version = self.current()
+        missing = [name for name in schemas if name not in version]
+        for name in missing:
+            version.adopt(name, [], schemas[name])
+        if missing:
+            version.publish()
+
     def _manifests(self) -> list[str]:
         names = files.list_names(self.spark, f"{self.root}/_versions")
         return sorted(name for name in names if name.endswith((PUBLISHED, DRAFT)))

@@ -5,7 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.schemas import SCHEMAS, STORED_TABLES
-from shelfcast.sources.store import Store
+from shelfcast.sources import files
+from shelfcast.sources.store import Store, Version
+
+CATALOG_PREFIX = "catalog:"
 
 
 def _table(name: str) -> cached_property:
@@ -13,7 +16,11 @@ def _table(name: str) -> cached_property:
 
 
 class Tables:
-    """Finds each table among those that a load published at `location`, or else at `<location>/<name>.parquet`."""
+    """The tables at a location.
+
+    In a folder, a table is the one that a job published there, or else `<name>.parquet`. A location such
+    as `catalog:retail` names a database in Spark's catalog instead.
+    """
 
     feed = _table("store_feed")
     csv_lines = _table("csv_lines")
@@ -28,18 +35,29 @@ class Tables:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._published = Store(spark, location).current()
-
-    def paths(self, name: str) -> list[str]:
-        if name in self._published:
-            return self._published.paths(name)
-        return [f"{self._published.root}/{name}.parquet"]
+        self._namespace = location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None
+        self._published = None if self._namespace else Store(spark, location).current()
 
     def read(self, name: str) -> DataFrame:
+        """One of the declared tables. Any other name is refused."""
         if name not in SCHEMAS:
             raise ValueError(f"Unknown table '{name}'; choose from {', '.join(SCHEMAS)}")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*self.paths(name))
+        if self._namespace:
+            return self.spark.table(f"{self._namespace}.{name}").to(SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
 
     def stored(self) -> dict[str, DataFrame]:
         """The five linked tables, by name."""
         return {table.name: self.read(table.name) for table in STORED_TABLES}
+
+    def copy_into(self, version: Version, name: str) -> None:
+        """Give `version` a table's present rows. Files are shared, and a folder without the table gives no rows."""
+        if self._namespace:
+            version.replace(name, self.read(name))
+        else:
+            version.adopt(name, [path for path in self._paths(name) if files.exists(self.spark, path)], SCHEMAS[name])
+
+    def _paths(self, name: str) -> list[str]:
+        if name in self._published:
+            return self._published.paths(name)
+        return [f"{self._published.root}/{name}.parquet"]

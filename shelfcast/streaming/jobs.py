@@ -37,6 +37,7 @@ DAYS_TO_REPORT = 1
 
 def ingest_csv(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each landed file's typed rows to `csv_rows` and its unreadable lines to `csv_rejects`."""
+    store.create_missing({CSV_ROWS: csv_parsing.ROW_SCHEMA, CSV_REJECTS: csv_parsing.REJECT_SCHEMA})
 
     def write(version: Version, batch: DataFrame) -> None:
         parsed = materialize(csv_parsing.parse_lines(csv_exports.in_read_order(batch)))
@@ -152,8 +153,11 @@ def answer_stock_requests(
         .where("is_new")
         .drop("is_new")
     )
-    answers = serving.with_stock_answers(new_requests, products, inventory)
-    return publish_batches(answers, store, STOCK_ANSWERS, lambda to, rows: to.append(STOCK_ANSWERS, rows), every)
+
+    def write(version: Version, batch: DataFrame) -> None:
+        version.append(STOCK_ANSWERS, serving.with_stock_answers(batch, products, inventory))
+
+    return publish_batches(new_requests, store, STOCK_ANSWERS, write, every)
 
 
 def track_forecast_error(

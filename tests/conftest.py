@@ -30,7 +30,8 @@ LOW_BOUNDS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", {**LOCAL_SETTINGS, CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))})
+    folders = {key: str(tmp_path_factory.mktemp("shared")) for key in (CHECKPOINT_SETTING, "spark.sql.warehouse.dir")}
+    session = build_session("local[*]", LOCAL_SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast import settings
 from shelfcast.operators.joins import broadcast_if_small, join_lookup
 from shelfcast.operators.ordering import number_rows, running_totals
-from shelfcast.plans import feature_sets, forecasts, lookups, purchasing, reports
+from shelfcast.plans import feature_sets, forecasts, loads, lookups, purchasing, reports
 from tests.helpers import assert_same_rows, daily_sales, linked_tables, session_with
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -77,6 +77,14 @@ def test_the_catalogue_join_and_all_windows_share_one_shuffle(spark, small_dir,
     assert (plan.count("Exchange hashpartitioning(product_id"), plan.count("ArrowEvalPython")) == (2, 1)
 
 
+def test_bucketed_sales_meet_their_context_without_a_shuffle(spark, awkward_dir, plan_of):
+    session = session_with(spark, NO_BROADCASTS)
+    loads.load_catalog(session, awkward_dir, "retail", n_buckets=3)
+    enriched = feature_sets.sales_enriched(session, "catalog:retail")
+    assert "Exchange hashpartitioning(sale_id" not in plan_of(enriched)
+    assert_same_rows(enriched, feature_sets.sales_enriched(spark, awkward_dir))
+
+
 def test_only_the_last_rows_of_a_product_are_shuffled_for_its_next_day(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* 28, Partial", plan_of(forecasts.next_day_features(spark, small_dir)))
 

@@ -13,7 +13,7 @@ from shelfcast.sources.tables import Tables
 from shelfcast.streaming import jobs
 from shelfcast.streaming.runner import landed_lines, landed_rows
 from tests.awkward_tables import write_table
-from tests.helpers import daily_sales, records
+from tests.helpers import daily_sales, records, session_with
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -26,10 +26,11 @@ def report(row_id: int, store_id: str = "S1", sale_date: date = MONDAY, product_
 @pytest.fixture
 def deliver(spark, store, tmp_path):
     """Lands rows as a new file, and runs a job until it has caught up."""
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 2})
 
     def run(job, rows, *static, table="store_feed"):
         write_table(tmp_path / f"{len(list(tmp_path.iterdir()))}.parquet", table, rows)
-        job(landed_rows(spark, str(tmp_path), table), store, *static).awaitTermination()
+        job(landed_rows(session, str(tmp_path), table), store, *static).awaitTermination()
 
     return run
 
