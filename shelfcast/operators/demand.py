@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import MONTH_NAMES, calendar_months_between, latest_date, month_name, months_to_reach
 from shelfcast.functions.numeric import percent_change, round_scaled
 from shelfcast.functions.windows import moving_mean
+from shelfcast.operators.joins import join_context
 from shelfcast.operators.ordering import number_rows
 from shelfcast.operators.series import TIME_ORDER, ProductSeries, first_rows, of_product
 
@@ -186,7 +187,7 @@ def monthly_change(sales: DataFrame, context: DataFrame) -> DataFrame:
         .withColumn("latest", latest_date(sales))
         .withColumn("months_ago", calendar_months_between(F.col("sale_date"), F.col("latest")))
         .where(F.col("months_ago").isin(now, before, now_last_year, before_last_year))
-        .join(context, "sale_id", "left")
+        .transform(join_context, context, "left")
         .groupBy("product_id")
         .agg(
             mean_in(now, "qty_sold").alias("avg_now"),
@@ -235,7 +236,7 @@ def leaderboard(sales: DataFrame) -> DataFrame:
 
 def context_preview(sales: DataFrame, context: DataFrame, n_rows: int = 5) -> DataFrame:
     """Each product's first sales beside their context."""
-    return first_rows(sales.join(context, "sale_id"), n_rows).select(
+    return first_rows(join_context(sales, context), n_rows).select(
         "sale_id", "product_id", "row_no", "sale_date", "qty_sold", "weather_condition", "is_holiday_promo"
     )
 

@@ -10,7 +10,7 @@ from shelfcast.functions.dates import calendar_features
 from shelfcast.functions.numeric import WIDE_INTEGER, sample_deviation
 from shelfcast.functions.windows import frame_sum, frame_sum_of_squares
 from shelfcast.operators.demand import FOUR_WEEKS, WEEK, demand_totals
-from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.joins import join_context, join_lookup
 from shelfcast.operators.series import TIME_ORDER, ProductSeries, first_rows
 from shelfcast.schemas import FEATURES
 
@@ -20,7 +20,7 @@ MATRIX_COLUMNS = ("sale_id", "product_id", "sale_date", *FEATURES, "target")
 
 def with_context(sales: DataFrame, context: DataFrame) -> DataFrame:
     """The sales that have a context, with its weather, promotion flag and price."""
-    return sales.join(context.select("sale_id", *CONTEXT_COLUMNS), "sale_id")
+    return join_context(sales, context.select("sale_id", *CONTEXT_COLUMNS))
 
 
 def categories(products: DataFrame) -> DataFrame:

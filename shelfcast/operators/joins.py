@@ -1,4 +1,4 @@
-"""Joins of many rows to a lookup table, where one key may hold a large share of the rows."""
+"""Joins that stay distributed when tables are large and one key holds much of the rows."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,15 @@ from shelfcast.settings import BROADCAST_BYTES
 from shelfcast.sources.scratch import materialize
 
 
+def join_context(sales: DataFrame, context: DataFrame, how: str = "inner") -> DataFrame:
+    """Join sales to their context, one to one.
+
+    Both compress to a byte or two per row, so their file sizes would tempt Spark to broadcast many
+    millions of rows. The hint rules that out.
+    """
+    return sales.join(context.hint("merge"), "sale_id", how)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a lookup with at most one row per key. A null key matches the lookup's null key, if it has one.
 

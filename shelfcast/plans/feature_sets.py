@@ -9,6 +9,7 @@ from shelfcast.functions.dates import fixed_date
 from shelfcast.operators import encoders, features, normalize, splits
 from shelfcast.operators.demand import WEEK
 from shelfcast.operators.features import MATRIX_COLUMNS
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.series import ProductSeries, of_product
 from shelfcast.session import in_parallel
 from shelfcast.sources.scratch import materialize
@@ -52,6 +53,14 @@ def chronological_split(spark: SparkSession, data_dir: str, train_fraction: floa
     return keys.withColumn("split", F.when(splits.is_train(keys, train_fraction), "train").otherwise("test"))
 
 
+def _sales_and_context(tables: Tables, product_id: str | None) -> tuple[DataFrame, DataFrame]:
+    """For a single product, the context is narrowed to its sales before anything is shuffled."""
+    sales = of_product(tables.sales, product_id)
+    if product_id is None:
+        return sales, tables.context
+    return sales, tables.context.join(broadcast_if_small(sales.select("sale_id")), "sale_id", "left_semi")
+
+
 def _matrix(history: DataFrame, codes: DataFrame) -> DataFrame:
     return encoders.encode(features.complete_rows(history), codes).select(*MATRIX_COLUMNS)
 
@@ -73,15 +82,15 @@ def _save_matrix(store: Store, series: ProductSeries, products: DataFrame, codes
 
 def build_matrix(tables: Tables, output_dir: str | None, product_id: str | None = None) -> Version:
     """Fit the encoders on the stored history, and publish them together with the matrix that they coded."""
-    sales, context, products = of_product(tables.sales, product_id), tables.context, tables.products
+    sales, context = _sales_and_context(tables, product_id)
     series, codes = in_parallel(
         tables.spark,
         [
             lambda: features.series_with_context(sales, context),
-            lambda: encoders.fit(features.with_context(sales, context), products),
+            lambda: encoders.fit(features.with_context(sales, context), tables.products),
         ],
     )
-    return _save_matrix(Store(tables.spark, output_dir), series, products, codes)
+    return _save_matrix(Store(tables.spark, output_dir), series, tables.products, codes)
 
 
 def feature_matrix_build(
@@ -107,10 +116,10 @@ def features_per_product(
 ) -> DataFrame:
     """The matrix that each product would get by itself. Its own encoders are published as `product_encoders`."""
     tables = Tables(spark, data_dir)
-    sales = of_product(tables.sales, product_id)
-    fitted = encoders.fit_per_product(features.with_context(sales, tables.context), tables.products)
+    sales, context = _sales_and_context(tables, product_id)
+    fitted = encoders.fit_per_product(features.with_context(sales, context), tables.products)
     classes = Store(spark, output_dir).publish(PRODUCT_ENCODERS, fitted)
-    series = features.series_with_context(sales, tables.context).join_products(classes)
+    series = features.series_with_context(sales, context).join_products(classes)
     history = features.with_lags(series.transform(encoders.encode_per_product))
     return features.complete_rows(history).select(*MATRIX_COLUMNS)
 

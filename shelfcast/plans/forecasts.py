@@ -30,6 +30,12 @@ def _history_and_model(tables: Tables, model_dir: str | None) -> tuple[DataFrame
     return tuple(in_parallel(tables.spark, [lambda: feature_rows(tables), lambda: registry.load(tables, model_dir)]))
 
 
+def _wordings(tables: Tables) -> explanations.Wordings:
+    if "factor_templates" in tables:
+        return explanations.read_wordings(tables.templates)
+    return explanations.DEFAULT_WORDINGS
+
+
 def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's feature row for the day after the history ends, coded for the imported model."""
     rows = registry.encode_for_imported(next_day_rows(Tables(spark, data_dir)))
@@ -49,7 +55,7 @@ def _lead_time_forecasts(tables: Tables, model_dir: str | None, explain: bool) -
         upcoming = next_day_rows(tables)
         if not explain:
             return materialize(model.predict(upcoming).select("product_id", "category", "prediction"))
-        explained = explanations.with_factors(model.explain(upcoming), tables.templates)
+        explained = explanations.with_factors(model.explain(upcoming), _wordings(tables))
         return materialize(explained.select("product_id", "category", "prediction", "reasons"))
 
     predicted, errors = in_parallel(tables.spark, [next_day, lambda: forecasting.error_profile(rows, model)])
@@ -97,7 +103,7 @@ def top_factors(
     """The strongest influences on each product's next-day forecast, in plain words."""
     tables = Tables(spark, data_dir)
     explained = registry.load(tables, model_dir).explain(next_day_rows(tables))
-    return explanations.factor_rows(explanations.with_factors(explained, tables.templates, n_factors))
+    return explanations.factor_rows(explanations.with_factors(explained, _wordings(tables), n_factors))
 
 
 def global_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

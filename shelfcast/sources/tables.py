@@ -38,6 +38,11 @@ class Tables:
         self._namespace = location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None
         self._published = None if self._namespace else Store(spark, location).current()
 
+    def __contains__(self, name: str) -> bool:
+        if self._namespace:
+            return self.spark.catalog.tableExists(f"{self._namespace}.{name}")
+        return name in self._published or files.exists(self.spark, *self._paths(name))
+
     def read(self, name: str) -> DataFrame:
         """One of the declared tables. Any other name is refused."""
         if name not in SCHEMAS:
@@ -51,11 +56,13 @@ class Tables:
         return {table.name: self.read(table.name) for table in STORED_TABLES}
 
     def copy_into(self, version: Version, name: str) -> None:
-        """Give `version` a table's present rows. Files are shared, and a folder without the table gives no rows."""
-        if self._namespace:
+        """Give `version` a table's present rows, or none if there is no such table. A folder's files are shared."""
+        if name not in self:
+            version.adopt(name, [], SCHEMAS[name])
+        elif self._namespace:
             version.replace(name, self.read(name))
         else:
-            version.adopt(name, [path for path in self._paths(name) if files.exists(self.spark, path)], SCHEMAS[name])
+            version.adopt(name, self._paths(name), SCHEMAS[name])
 
     def _paths(self, name: str) -> list[str]:
         if name in self._published:

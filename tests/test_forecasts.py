@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import narration, replenishment
+from shelfcast.operators.explanations import DEFAULT_WORDINGS
 from shelfcast.plans import forecasts, forecasts_sql, lookups_sql, purchasing
 from shelfcast.sources.tables import Tables
 from tests import brute_force
@@ -66,6 +67,16 @@ def test_an_order_is_rounded_up_and_never_below_the_minimum(spark, tables_dir):
     assert {row.current_stock: (row.needs_order, row.reorder_qty) for row in plan.collect()} == expected
 
 
+def test_built_in_wordings_serve_where_there_is_no_table_of_templates(spark, awkward_dir, store):
+    version = store.current()
+    for name in ("product_sales", "sales_context", "products", "model_trees"):
+        Tables(spark, awkward_dir).copy_into(version, name)
+    version.publish()
+    factors = records(forecasts.top_factors(spark, store.root))
+    assert factors
+    assert all(row["wording"] == DEFAULT_WORDINGS[row["feature"]][row["contribution"] < 0] for row in factors)
+
+
 def test_a_draft_lists_its_reasons_and_then_only_the_forecast_numbers(scenario):
     explained = forecasts.trend_explanation(*scenario).toArrow()
     assert_matches_sql(explained.drop_columns("draft"), forecasts_sql.TREND_WITH_REASONS, scenario[1])
