@@ -86,6 +86,38 @@ def _block_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_typed_columns(lines: DataFrame) -> DataFrame:
+    """Pick each feed column from `fields` as `<name>_text`, and cast it to `<name>`. A bad value becomes null."""
+    fields, places, markers = F.col("fields"), F.col("places"), [F.lit(marker) for marker in MISSING_MARKERS]
+
+    def text(index: int) -> Column:
+        field = F.get(fields, places[index])
+        return F.when(~field.isin(markers), field)
+
+    def value(name: str) -> Column:
+        written, data_type = F.col(f"{name}_text"), STORE_FEED[name].dataType
+        if data_type == TEXT:
+            return written
+        return F.when(written.rlike(FORMATS[type(data_type)]), written.try_cast(data_type))
+
+    texts = {f"{name}_text": text(index) for index, name in enumerate(HEADER_NAMES)}
+    return lines.withColumns(texts).withColumns({name: value(name) for name in HEADER_NAMES})
+
+
+def _reject_reason() -> Column:
+    def has_bad(*types: type) -> Column:
+        names = [name for name in HEADER_NAMES if isinstance(STORE_FEED[name].dataType, types)]
+        return reduce(or_, [F.isnotnull(f"{name}_text") & F.isnull(name) for name in names])
+
+    n_quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    return (
+        F.when(n_quotes % 2 == 1, "open_quote")
+        .when(F.size("fields") != F.col("n_fields"), "field_count")
+        .when(has_bad(DateType), "bad_date")
+        .when(has_bad(IntegerType, DecimalType), "bad_number")
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type every data line by its own file's header.
 
@@ -93,36 +125,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     read and is null otherwise; only such lines keep their `line_text`.
     """
     line = F.col("line_text")
-    data_lines = (
-        lines.join(broadcast_if_small(_block_layouts(lines)), ["file_name", "block"])
-        .where((line != "") & ~F.col("line_no").eqNullSafe(F.col("header_line_no")))
-        .withColumn("fields", _fields(line))
-    )
-
-    texts, values, is_bad = {}, {}, {}
-    for index, name in enumerate(HEADER_NAMES):
-        text = F.get("fields", F.col("places")[index])
-        texts[f"{name}_text"] = F.when(~text.isin(*MISSING_MARKERS), text)
-        text, data_type = F.col(f"{name}_text"), STORE_FEED[name].dataType
-        values[name] = text
-        if type(data_type) in FORMATS:
-            values[name] = F.when(text.rlike(FORMATS[type(data_type)]), text.try_cast(data_type))
-            is_bad[name] = text.isNotNull() & F.col(name).isNull()
-
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    reason = (
-        F.when(n_quotes % 2 == 1, "open_quote")
-        .when(F.size("fields") != F.col("n_fields"), "field_count")
-        .when(is_bad.pop("sale_date"), "bad_date")
-        .when(reduce(or_, is_bad.values()), "bad_number")
-    )
     row_id = F.shiftleft("block_no", PLACE_BITS) + F.col("line_no")
     # Unpacking a one-element array keeps later filters above the parse, which Spark would otherwise
     # repeat inside the filter for every column that the filter mentions.
-    parsed = F.inline(F.array(F.struct(*HEADER_NAMES, reason.alias("reason"))))
+    parsed = F.inline(F.array(F.struct(*HEADER_NAMES, _reject_reason().alias("reason"))))
     return (
-        data_lines.withColumns(texts)
-        .withColumns(values)
+        lines.join(broadcast_if_small(_block_layouts(lines)), ["file_name", "block"])
+        .where((line != "") & ~F.col("line_no").eqNullSafe(F.col("header_line_no")))
+        .withColumn("fields", _fields(line))
+        .transform(_with_typed_columns)
         .select(row_id.alias("row_id"), "file_name", parsed, "line_text")
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
     )

@@ -1,5 +1,6 @@
 """The reports stated in DuckDB SQL, which the tests compare the jobs with."""
 
+from shelfcast.plans.feature_sets_sql import ENRICHED_SALES
 from shelfcast.plans.loads_sql import FEED_DAYS, TABLES_FROM_FEED
 from shelfcast.plans.lookups_sql import RECENT_SALES_TEMPLATE, RISK_CLASS_TEMPLATE, RISK_RANKING, SUPPLIER_LEADTIME
 
@@ -60,6 +61,10 @@ LEFT JOIN (FROM months WHERE months_ago = 12) old_n USING (product_id)
 LEFT JOIN (FROM months WHERE months_ago = 13) old_b USING (product_id)
 """
 
+SORTED_QUANTITIES = f"""
+SELECT category, is_holiday_promo, list(qty_sold ORDER BY qty_sold) AS sold FROM ({ENRICHED_SALES}) GROUP BY ALL
+"""
+
 DAILY_POSITIONS = f"""
 SELECT product_id, sale_date, current_stock, lead_time_days,
        (sum(qty_sold) OVER so_far)::DOUBLE / count(*) OVER so_far AS avg_daily

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.windows import place_in_partition
 from shelfcast.sources import files
+from shelfcast.sources.scratch import materialize
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 CAPTURED_BLOCK_BITS = 20
@@ -33,10 +34,14 @@ def with_origin(text: DataFrame, folder: str) -> DataFrame:
 
 
 def in_read_order(text: DataFrame) -> DataFrame:
-    """Add `line_no` to rows that come straight from `with_origin`, and drop the CR of a CRLF ending."""
+    """Add `line_no` to rows that come straight from `with_origin`, and drop the CR of a CRLF ending.
+
+    The numbered lines are written out. How files are cut into blocks depends on the size of the cluster
+    at the time, so a second pass over the files themselves might number them differently.
+    """
     line = F.col("line_text")
     without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.withColumns({"line_no": place_in_partition(), "line_text": without_ending})
+    return materialize(text.withColumns({"line_no": place_in_partition(), "line_text": without_ending}))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,14 @@ def test_a_file_that_many_tasks_read_comes_back_exactly_and_in_order(spark, tmp_
     assert in_file_order(session, tmp_path / "large.csv", "category", "units_sold") == rows
 
 
+def test_no_line_is_lost_when_the_cluster_changes_size_after_the_headers_were_read(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("\n".join(["Units Sold", *map(str, range(5000))]))
+    session = session_with(spark, {"spark.sql.files.openCostInBytes": 1, "spark.sql.leafNodeDefaultParallelism": 7})
+    rows = loads.read_csv_exports(session, str(tmp_path))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 3)
+    assert [row.units_sold for row in rows.sort("row_id").collect()] == list(range(5000))
+
+
 def test_a_rejected_line_gets_the_first_reason_that_applies(spark, tmp_path):
     header = "Date,Units Sold,Discount"
     reasons = {

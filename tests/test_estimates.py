@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import splits
-from shelfcast.plans import feature_sets_sql, forecasts, quality, quality_sql, reports
+from shelfcast.plans import forecasts, quality, quality_sql, reports, reports_sql
 from tests.helpers import by_key, query, records
 
 
@@ -26,12 +26,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    quantities = f"""
-        SELECT category, is_holiday_promo, list(qty_sold ORDER BY qty_sold) AS sold
-        FROM ({feature_sets_sql.ENRICHED_SALES}) GROUP BY ALL
-    """
     estimated = by_key(reports.demand_quantiles_approx(spark, data_dir), "category", "is_holiday_promo")
-    exact = by_key(query(quantities, data_dir), "category", "is_holiday_promo")
+    exact = by_key(query(reports_sql.SORTED_QUANTITIES, data_dir), "category", "is_holiday_promo")
     assert estimated.keys() == exact.keys()
     for group, row in estimated.items():
         sold = exact[group]["sold"]
