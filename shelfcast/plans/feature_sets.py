@@ -129,18 +129,21 @@ def feature_matrix_append(
 ) -> DataFrame:
     """Add the last `n_days` of sales to the saved matrix, coded by its saved encoders, and return all of it.
 
-    Where no matrix is saved yet, one is first built from the sales before those days. Rows that are
-    already stored are left as they are, so a rerun adds nothing.
+    A matrix that ends earlier is caught up from its own last day. Where none is saved yet, one is first
+    built from the sales before those days. Stored rows are left as they are, so a rerun adds nothing.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
     sales, products = materialize(features.with_context(tables.sales, tables.context)), tables.products
     cutoff = fixed_date(tables.sales, F.date_sub(F.max("sale_date"), n_days))
-    is_new = F.col("sale_date") > cutoff
 
     version = store.current()
-    if MATRIX not in version:
-        earlier = sales.where(~is_new)
+    if MATRIX in version:
+        cutoff = F.least(cutoff, fixed_date(version.read(MATRIX), F.max("sale_date")))
+    else:
+        earlier = sales.where(F.col("sale_date") <= cutoff)
         version = _save_matrix(store, ProductSeries.of(earlier), products, encoders.fit(earlier, products))
+
+    is_new = F.col("sale_date") > cutoff
     rows = _matrix(features.history_after(sales, products, cutoff), encoders.load(version))
     version.append(MATRIX, rows.join(version.read(MATRIX).where(is_new), "sale_id", "left_anti"))
     return _publish_matrix(version).read(MATRIX).withColumn("is_appended", is_new)

@@ -69,6 +69,13 @@ def test_appending_twice_doubles_nothing_and_rewrites_nothing(spark, awkward_dir
     assert set(first.inputFiles()) <= set(second.inputFiles())
 
 
+def test_appending_after_missed_weeks_leaves_no_gap(spark, tables_dir, store):
+    sales = daily_sales(range(90))
+    feature_sets.feature_matrix_build(spark, tables_dir(**linked_tables(sales[:50])), store.root)
+    extended = feature_sets.feature_matrix_append(spark, tables_dir(**linked_tables(sales)), store.root)
+    assert sorted(extended.select("target", "lag_4_week").collect()) == [(n, n - 28) for n in range(28, 90)]
+
+
 def test_saved_encoders_are_applied_without_refitting(spark, tables_dir, store):
     feature_sets.encoder_export(spark, tables_dir(**linked_tables(daily_sales([1]))), store.root)
     labels = [("Sunny", "Toys"), ("Hail", "Toys"), ("Sunny", None)]
