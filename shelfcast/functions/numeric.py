@@ -31,6 +31,7 @@ def mean_of_hundredths(summed: Column, count: Column, data_type: DecimalType) ->
     count = F.nullif(count, F.lit(0))
     remainder = F.pmod(summed, count)
     lower = F.call_function("div", summed - remainder, count)
+    # More than half goes up, and an odd lower neighbour tips an exact half.
     goes_up = 2 * remainder + F.pmod(lower, 2) > count
     return ((lower + goes_up.cast("long")).cast("decimal(12,0)") * F.expr("0.01")).cast(data_type)
 

@@ -26,7 +26,10 @@ from shelfcast.sources.scratch import scratch_path, shared_folder
 
 # With this many key ranges per core, a model of any weight gets a task to itself and small ones share evenly.
 PARTITIONS_PER_CORE = 8
-MLLIB_PARTITION_ROWS = 250_000
+
+# MLlib's many short passes go fastest as one wave of tasks, as long as each gets a number of rows in this range.
+MIN_PARTITION_ROWS = 50_000
+MAX_PARTITION_ROWS = 1_000_000
 
 
 def fit_models(rows: DataFrame, key: str, params: BoostingParams) -> DataFrame:
@@ -64,11 +67,12 @@ def _fit_on_cluster(rows: DataFrame, key: str, value: str, n_rows: int, params:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    one_wave = min(spark.sparkContext.defaultParallelism, n_rows // MIN_PARTITION_ROWS)
     # MLlib takes no nulls. A code below all others goes left at every split, just as a null does.
     examples = (
         rows.where(F.col(key) == value)
         .fillna(-1, list(ENCODED_COLUMNS.values()))
-        .repartition(math.ceil(n_rows / MLLIB_PARTITION_ROWS), "sale_id")
+        .repartition(max(one_wave, math.ceil(n_rows / MAX_PARTITION_ROWS)), "sale_id")
         .sortWithinPartitions("sale_id")
         .select(array_to_vector(feature_vector()).alias("features"), F.col("target").cast("double").alias("label"))
     )
