@@ -93,8 +93,8 @@ def daily_context(feed: DataFrame) -> DataFrame:
 
 
 def product_days(feed: DataFrame) -> DataFrame:
-    """Each product-day's units sold and context, from one pass over the feed."""
-    return by_product_day(feed).agg(*_totals(), *_context()).drop("current_stock")
+    """Each product-day's totals and context, from one pass over the feed."""
+    return by_product_day(feed).agg(*_totals(), *_context())
 
 
 def with_sale_ids(days: DataFrame) -> DataFrame:
@@ -102,13 +102,15 @@ def with_sale_ids(days: DataFrame) -> DataFrame:
     return number_rows(days, DAY_KEY, "sale_id")
 
 
+def _stock_on(day: Column, days: DataFrame, load_time: datetime | None) -> DataFrame:
+    stamp = (load_time or datetime.now(timezone.utc)).replace(tzinfo=None)
+    last_updated = F.lit(stamp.isoformat()).cast(STAMP).alias("last_updated")
+    return days.where(F.col("sale_date") == day).select("product_id", "current_stock", last_updated)
+
+
 def inventory(feed: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Stock over all stores on the feed's last day, stamped with `load_time` or the present time in UTC."""
-    stamp = (load_time or datetime.now(timezone.utc)).replace(tzinfo=None)
-    last_day = of_product(feed).where(F.col("sale_date") == latest_date(feed))
-    return last_day.groupBy("product_id").agg(
-        total("inventory_level").alias("current_stock"), F.lit(stamp.isoformat()).cast(STAMP).alias("last_updated")
-    )
+    return _stock_on(latest_date(feed), daily_totals(feed), load_time)
 
 
 def with_supplier(catalogue: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -135,16 +137,20 @@ def with_supplier(catalogue: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     )
 
 
-def stored_tables(feed: DataFrame, load_time: datetime | None = None, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
-    """All five tables in their declared types, by name."""
-    days, catalogue = in_parallel(
-        feed.sparkSession, [lambda: with_sale_ids(product_days(feed)), lambda: with_supplier(products(feed), seed)]
+def stored_tables(
+    feed: DataFrame,
+    catalogue: DataFrame,
+    load_time: datetime | None = None,
+    seed: int = DEFAULT_SEED,
+    stock_day: Column | None = None,
+) -> dict[str, DataFrame]:
+    """All five tables in their declared types, by name, from the feed's `products` and one more pass over it.
+
+    Stock is taken on `stock_day`, or else on the last day that any product was reported.
+    """
+    days, supplied = in_parallel(
+        feed.sparkSession, [lambda: with_sale_ids(product_days(feed)), lambda: with_supplier(catalogue, seed)]
     )
-    sources = [
-        (PRODUCTS, catalogue),
-        (SALES, days),
-        (INVENTORY, inventory(feed, load_time)),
-        (SUPPLIERS, catalogue),
-        (CONTEXT, days),
-    ]
+    stock = _stock_on(latest_date(days) if stock_day is None else stock_day, days, load_time)
+    sources = [(PRODUCTS, supplied), (SALES, days), (INVENTORY, stock), (SUPPLIERS, supplied), (CONTEXT, days)]
     return {table.name: conform(rows, table) for table, rows in sources}

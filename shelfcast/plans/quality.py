@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.dates import latest_date
 from shelfcast.operators import constraints, csv_parsing, demand, feed, merge, normalize
 from shelfcast.plans.warehouse import REJECTED_LINES, REJECTED_ROWS
 from shelfcast.sources import csv_exports
@@ -26,7 +27,7 @@ def feed_validation(
 
     With `kept_dir`, the other rows are handed on as that folder's `store_feed`, for any job to read.
     """
-    kept, rejected = feed.validate(Tables(spark, data_dir).feed)
+    kept, _, rejected = feed.validate(Tables(spark, data_dir).feed)
     quarantine = Store(spark, output_dir).publish(REJECTED_ROWS, rejected)
     if kept_dir:
         Store(spark, kept_dir).publish("store_feed", kept)
@@ -53,7 +54,8 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken rules in the stored tables, now and if the feed's tables were appended to them."""
     tables = Tables(spark, data_dir)
-    return constraints.violations({"n_stored": tables.stored(), "n_after_append": normalize.stored_tables(tables.feed)})
+    appended = normalize.stored_tables(tables.feed, normalize.products(tables.feed), stock_day=latest_date(tables.feed))
+    return constraints.violations({"n_stored": tables.stored(), "n_after_append": appended})
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,7 @@ def database(spark):
 
 def test_a_database_is_reloaded_wholly_or_not_at_all(database, feed, whole_load):
     expected = warehouse.read_stored(whole_load)
-    warehouse.load_database(database, validate(feed)[0], LOAD_TIME)
+    warehouse.load_database(database, validate(feed), LOAD_TIME)
     assert_same_tables({table.name: database.read(table) for table in STORED_TABLES}, expected)
 
     # A task that is retried writes its rows to the staging table twice.
