@@ -16,6 +16,7 @@ from shelfcast.sources.tables import Tables
 TREES = "trained_trees"
 METADATA = "model_metadata"
 MODEL_ENCODERS = "model_encoders"
+ERROR_PROFILE = "error_profile"
 
 # The labels that the `model_trees` input table was trained on, in the order of their codes.
 IMPORTED_MODEL_LABELS = {
@@ -26,10 +27,11 @@ IMPORTED_MODEL_LABELS = {
 
 @dataclass(frozen=True)
 class DemandModel:
-    """Trees by category, and the step that codes uncoded feature rows for them."""
+    """Trees by category, the step that codes feature rows for them, and their error profile if one is saved."""
 
     trees: TreeModels
     encode: Callable[[DataFrame], DataFrame]
+    saved_errors: DataFrame | None = None
 
     def predict(self, rows: DataFrame, keep_unmodelled: bool = False) -> DataFrame:
         """Add the codes and `prediction`."""
@@ -51,6 +53,7 @@ def load_trained(version: Version) -> DemandModel:
     return DemandModel(
         TreeModels(version.read(TREES)),
         lambda rows: encoders.encode(rows, codes).withColumn("category", encoders.label("category")),
+        version.read(ERROR_PROFILE) if ERROR_PROFILE in version else None,
     )
 
 
@@ -74,4 +77,5 @@ def publish(version: Version, results: DataFrame, params: BoostingParams) -> Non
     )
     version.replace(METADATA, metadata, "json")
     version.copy(encoders.ENCODERS, MODEL_ENCODERS)
+    version.drop(ERROR_PROFILE)
     version.publish()

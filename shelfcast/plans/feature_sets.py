@@ -53,8 +53,8 @@ def chronological_split(spark: SparkSession, data_dir: str, train_fraction: floa
     return keys.withColumn("split", F.when(splits.is_train(keys, train_fraction), "train").otherwise("test"))
 
 
-def _sales_and_context(tables: Tables, product_id: str | None) -> tuple[DataFrame, DataFrame]:
-    """For a single product, the context is narrowed to its sales before anything is shuffled."""
+def sales_and_context(tables: Tables, product_id: str | None) -> tuple[DataFrame, DataFrame]:
+    """Both tables. For a single product, the context is narrowed to its sales before anything is shuffled."""
     sales = of_product(tables.sales, product_id)
     if product_id is None:
         return sales, tables.context
@@ -82,7 +82,7 @@ def _save_matrix(store: Store, series: ProductSeries, products: DataFrame, codes
 
 def build_matrix(tables: Tables, output_dir: str | None, product_id: str | None = None) -> Version:
     """Fit the encoders on the stored history, and publish them together with the matrix that they coded."""
-    sales, context = _sales_and_context(tables, product_id)
+    sales, context = sales_and_context(tables, product_id)
     series, codes = in_parallel(
         tables.spark,
         [
@@ -116,7 +116,7 @@ def features_per_product(
 ) -> DataFrame:
     """The matrix that each product would get by itself. Its own encoders are published as `product_encoders`."""
     tables = Tables(spark, data_dir)
-    sales, context = _sales_and_context(tables, product_id)
+    sales, context = sales_and_context(tables, product_id)
     fitted = encoders.fit_per_product(features.with_context(sales, context), tables.products)
     classes = Store(spark, output_dir).publish(PRODUCT_ENCODERS, fitted)
     series = features.series_with_context(sales, context).join_products(classes)

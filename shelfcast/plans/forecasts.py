@@ -11,18 +11,19 @@ from shelfcast.models import forecasting, registry
 from shelfcast.models.registry import DemandModel
 from shelfcast.models.scoring import ATTRIBUTION_COLUMNS
 from shelfcast.operators import demand, explanations, features, narration, splits
-from shelfcast.plans.feature_sets import feature_rows
+from shelfcast.plans.feature_sets import feature_rows, sales_and_context
 from shelfcast.schemas import FEATURES
 from shelfcast.session import in_parallel
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.store import Store
 from shelfcast.sources.tables import Tables
 
 BAND_COLUMNS = ("confidence_low", "confidence_high")
 
 
-def next_day_rows(tables: Tables) -> DataFrame:
+def next_day_rows(tables: Tables, product_id: str | None = None) -> DataFrame:
     """Each product's uncoded feature row for the day after the history ends."""
-    sales = features.with_context(tables.sales, tables.context)
+    sales = features.with_context(*sales_and_context(tables, product_id))
     return features.next_day_rows(sales, tables.products, latest_date(tables.sales))
 
 
@@ -48,29 +49,45 @@ def saved_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None
     return scores.select("sale_id", "product_id", "category", "sale_date", "target", "prediction", "residual")
 
 
-def _lead_time_forecasts(tables: Tables, model_dir: str | None, explain: bool) -> DataFrame:
-    rows, model = _history_and_model(tables, model_dir)
+def save_error_profile(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Save the errors of trained models beside them, so that forecasts needn't score the history for their band.
+
+    The profile is used until the models are trained again.
+    """
+    errors = forecasting.error_profile(*_history_and_model(Tables(spark, data_dir), model_dir))
+    return Store(spark, model_dir).publish(registry.ERROR_PROFILE, errors)
+
+
+def _lead_time_forecasts(tables: Tables, model_dir: str | None, product_id: str | None, explain: bool) -> DataFrame:
+    model = registry.load(tables, model_dir)
 
     def next_day() -> DataFrame:
-        upcoming = next_day_rows(tables)
+        upcoming = next_day_rows(tables, product_id)
         if not explain:
             return materialize(model.predict(upcoming).select("product_id", "category", "prediction"))
         explained = explanations.with_factors(model.explain(upcoming), _wordings(tables))
         return materialize(explained.select("product_id", "category", "prediction", "reasons"))
 
-    predicted, errors = in_parallel(tables.spark, [next_day, lambda: forecasting.error_profile(rows, model)])
+    def error_profile() -> DataFrame:
+        if model.saved_errors is not None:
+            return model.saved_errors
+        return forecasting.error_profile(feature_rows(tables), model)
+
+    predicted, errors = in_parallel(tables.spark, [next_day, error_profile])
     return forecasting.over_lead_time(predicted, tables.suppliers, errors)
 
 
-def explained_forecasts(tables: Tables, model_dir: str | None) -> DataFrame:
+def explained_forecasts(tables: Tables, model_dir: str | None, product_id: str | None) -> DataFrame:
     """Lead-time forecasts with their `reasons`, both from the same feature row."""
-    forecasts = _lead_time_forecasts(tables, model_dir, explain=True)
+    forecasts = _lead_time_forecasts(tables, model_dir, product_id, explain=True)
     return forecasts.select("product_id", "daily_demand", "predicted_demand", *BAND_COLUMNS, "reasons")
 
 
-def lead_time_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def lead_time_forecast(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, product_id: str | None = None
+) -> DataFrame:
     """Demand over each product's lead time, with a confidence band and the model's held-out error."""
-    forecasts = _lead_time_forecasts(Tables(spark, data_dir), model_dir, explain=False)
+    forecasts = _lead_time_forecasts(Tables(spark, data_dir), model_dir, product_id, explain=False)
     return forecasts.where(F.col("period_days").isNotNull()).select(
         "product_id", "period_days", "daily_demand", "predicted_demand", "residual_std", *BAND_COLUMNS, "model_mape"
     )
@@ -122,14 +139,16 @@ def global_importance_approx(
     return explanations.estimated_importance(model.trees.explain(sample))
 
 
-def trend_explanation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def trend_explanation(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, product_id: str | None = None
+) -> DataFrame:
     """Each product's recent trend, its forecast, and a plain-language draft of the reasons."""
     tables = Tables(spark, data_dir)
     growth = F.col("growth_rate")
     direction = F.when(growth > 0, "up").when(growth < 0, "down").when(growth == 0, "flat")
     return (
-        demand.demand_trend(tables.sales)
-        .join(explained_forecasts(tables, model_dir), "product_id", "left")
+        demand.demand_trend(tables.sales, product_id=product_id)
+        .join(explained_forecasts(tables, model_dir, product_id), "product_id", "left")
         .withColumns({"direction": direction, "reasons": F.coalesce("reasons", F.array())})
         .select("product_id", "growth_rate", "ma7_latest", "direction", "predicted_demand", *BAND_COLUMNS, "reasons")
         .withColumn("draft", narration.forecast_draft())

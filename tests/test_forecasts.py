@@ -67,6 +67,13 @@ def test_an_order_is_rounded_up_and_never_below_the_minimum(spark, tables_dir):
     assert {row.current_stock: (row.needs_order, row.reorder_qty) for row in plan.collect()} == expected
 
 
+@pytest.mark.parametrize("job", [purchasing.purchase_recommendation, forecasts.trend_explanation])
+def test_asking_about_one_product_gives_its_row_of_the_whole_answer(spark, awkward_dir, job):
+    own = job(spark, awkward_dir, product_id="hot").toArrow()
+    assert own.num_rows == 1
+    assert_same_rows(own, job(spark, awkward_dir).where("product_id = 'hot'"))
+
+
 def test_built_in_wordings_serve_where_there_is_no_table_of_templates(spark, awkward_dir, store):
     version = store.current()
     for name in ("product_sales", "sales_context", "products", "model_trees"):

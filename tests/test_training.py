@@ -65,6 +65,19 @@ def test_reloaded_models_predict_the_same(spark, medium_dir, trained):
     assert [scores[row["sale_id"]]["prediction"] for row in rows] == [row["prediction"] for row in rows]
 
 
+def test_a_saved_error_profile_sets_the_band_until_the_next_training(spark, awkward_dir, tables_dir, store):
+    modelling.train_demand_models(spark, awkward_dir, store.root, SMALL_MODEL)
+    profile = by_key(forecasts.save_error_profile(spark, awkward_dir, store.root), "category")["Toys"]
+    assert profile["model_mape"] == pytest.approx(by_key(store.read(registry.METADATA), "category")["Toys"]["mape"])
+
+    supplier = {"supplier_id": 1, "product_id": "A", "lead_time_days": 3}
+    other_dir = tables_dir(**linked_tables(daily_sales([5] * 28)), suppliers=[supplier])
+    assert forecasts.lead_time_forecast(spark, other_dir, store.root).first().residual_std == profile["residual_std"]
+
+    modelling.train_on_saved_matrix(store.current(), SMALL_MODEL)
+    assert registry.ERROR_PROFILE not in store.current()
+
+
 def test_a_category_too_large_for_one_task_is_fitted_across_the_cluster(spark, tables_dir, store):
     # Every week repeats the one before, and some thresholds fall exactly on values that occur.
     weeks = [row for n in range(4) for row in daily_sales([n, 10, 20, 30, 40, 50, 90] * 20, f"P{n}", first_id=200 * n)]
