@@ -32,20 +32,24 @@ MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 1_000_000
 
 
-def fit_models(rows: DataFrame, key: str, params: BoostingParams) -> DataFrame:
-    """Fit `target` on the ten features for every non-null text `key`. Returns `tree_id`, `key` and `nodes`.
+def fit_models(rows: DataFrame, key: str, params: BoostingParams, min_rows: int = 1) -> DataFrame:
+    """Fit `target` on the ten features for every non-null text `key` that has `min_rows`.
 
-    `rows` is read several times, so it should be a stored table. Write the result before using it.
+    Returns `tree_id`, `key` and `nodes`, to be written before use. `rows` is read several times, so it
+    should be a stored table.
     """
     spark = rows.sparkSession
-    large = dict(rows.groupBy(key).count().where(F.col("count") > TRAINING_ROWS.of(spark)).collect())
+    is_large = F.col("count") >= max(TRAINING_ROWS.of(spark) + 1, min_rows)
+    large = dict(rows.groupBy(key).count().where(is_large).collect())
     on_cluster = [partial(_fit_on_cluster, rows, key, value, n_rows, params) for value, n_rows in large.items()]
-    in_tasks = _fit_in_tasks(rows.where(~F.col(key).isin(list(large))), key, params)
+    in_tasks = _fit_in_tasks(rows.where(~F.col(key).isin(list(large))), key, params, min_rows)
     return reduce(DataFrame.unionByName, in_parallel(spark, on_cluster), in_tasks)
 
 
-def _fit_in_tasks(rows: DataFrame, key: str, params: BoostingParams) -> DataFrame:
+def _fit_in_tasks(rows: DataFrame, key: str, params: BoostingParams, min_rows: int) -> DataFrame:
     def fit(group: pa.Table) -> pa.Table:
+        if group.num_rows < min_rows:
+            return pa.table({})
         group = group.sort_by("sale_id")
         forest = fit_forest(to_matrix(group["features"].combine_chunks()), group["target"].to_numpy(), params)
         keys = pa.repeat(group[key][0], params.n_trees)

@@ -53,9 +53,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and return them as read back."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` now, once, and return them as read back by their own session or by `spark`."""
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

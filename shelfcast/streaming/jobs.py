@@ -155,7 +155,9 @@ def answer_stock_requests(
     )
 
     def write(version: Version, batch: DataFrame) -> None:
-        version.append(STOCK_ANSWERS, serving.with_stock_answers(batch, products, inventory))
+        # A stateful stream's own session has no adaptive execution, which a much-requested product needs.
+        asked = materialize(batch, store.spark)
+        version.append(STOCK_ANSWERS, serving.with_stock_answers(asked, products, inventory))
 
     return publish_batches(new_requests, store, STOCK_ANSWERS, write, every)
 
