@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.boosting import BoostingParams
@@ -27,12 +27,21 @@ IMPORTED_MODEL_LABELS = {
 
 @dataclass(frozen=True)
 class DemandModel:
-    """Trees by category, the step that codes feature rows for them, and their error profile if one is saved."""
+    """Trees by category, with what it takes to apply them.
+
+    `add_codes` gives feature rows the label codes that the trees were trained on, and `category` names
+    a row's model. `saved_errors` is the models' error profile, if one was saved.
+    """
 
     trees: TreeModels
-    encode: Callable[[DataFrame], DataFrame]
+    add_codes: Callable[[DataFrame], DataFrame]
+    category: Column
     saved_errors: DataFrame | None = None
 
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Make uncoded feature rows ready for `trees`."""
+        return self.add_codes(rows).withColumn("category", self.category)
+
     def predict(self, rows: DataFrame, keep_unmodelled: bool = False) -> DataFrame:
         """Add the codes and `prediction`."""
         return self.trees.predict(self.encode(rows), keep_unmodelled)
@@ -52,7 +61,8 @@ def load_trained(version: Version) -> DemandModel:
     codes = encoders.load(version, MODEL_ENCODERS)
     return DemandModel(
         TreeModels(version.read(TREES)),
-        lambda rows: encoders.encode(rows, codes).withColumn("category", encoders.label("category")),
+        lambda rows: encoders.encode(rows, codes),
+        encoders.label("category"),
         version.read(ERROR_PROFILE) if ERROR_PROFILE in version else None,
     )
 
@@ -61,7 +71,7 @@ def load(tables: Tables, model_dir: str | None = None) -> DemandModel:
     """The models published in `model_dir`, or else the imported ones in the `model_trees` table."""
     if model_dir:
         return load_trained(Store(tables.spark, model_dir).current())
-    return DemandModel(TreeModels(tables.model_trees), encode_for_imported)
+    return DemandModel(TreeModels(tables.model_trees), encode_for_imported, F.col("category"))
 
 
 def publish(version: Version, results: DataFrame, params: BoostingParams) -> None:

@@ -1,12 +1,14 @@
 """Dividing feature rows for training, testing and estimation."""
 
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_months_between, fixed_date
+from shelfcast.functions.numeric import total
 from shelfcast.operators.joins import broadcast_if_small, join_lookup
+from shelfcast.sources.scratch import materialize
 
 TRAIN_FRACTION = 0.8
 N_FOLDS = 3
@@ -41,26 +43,27 @@ class MonthlyFolds:
         return self._rows.withColumn("fold", folds).where(F.col("fold") > self._own_fold)
 
 
-def sample_per_key(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+def sample_per_key(rows: DataFrame, key: str, size: int, seed: int, expected: DataFrame) -> DataFrame:
     """An even sample of exactly `size` rows per key, or all if there are fewer, with the key's `n_rows`.
 
-    The sample is the rows with the lowest hash of `sale_id`. Counting rows by the bit length of that
-    hash shows how far to look, so only about twice `size` rows per key are shuffled and sorted.
+    The sample is the rows with the lowest hash of `sale_id`. `expected` holds a guess at each key's `n_rows`,
+    so that one pass can count all rows while keeping only about twice `size`. If it keeps too few, it is
+    repeated with the true counts. The guess therefore affects the cost, but never the sample.
     """
-    drawn = rows.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "sale_id"), 1))
-    drawn = drawn.withColumn("_bits", F.length(F.bin("_draw")))
-    up_to_bits = F.sum("count").over(Window.partitionBy(key).orderBy("_bits"))
-    reach = (
-        drawn.groupBy(key, "_bits")
-        .count()
-        .withColumn("is_needed", up_to_bits - F.col("count") < size)
-        .groupBy(key)
-        .agg(F.sum("count").alias("n_rows"), F.max(F.when(F.col("is_needed"), F.col("_bits"))).alias("_max_bits"))
-    )
+    draw = F.xxhash64(F.lit(seed), "sale_id") / 2.0**64 + 0.5
+    n_drawn = total(F.when(F.col("row").isNotNull(), F.col("count")))
+    sizes = broadcast_if_small(expected)
+    for margin in count(2):
+        is_candidate = draw * F.col("n_rows") <= margin * size
+        sized = join_lookup(rows, sizes.select(key, "n_rows"), key, "left")
+        drawn = materialize(sized.groupBy(key, F.when(is_candidate, F.struct(rows.columns)).alias("row")).count())
+        counts = drawn.groupBy(key).agg(F.sum("count").alias("n_rows"), n_drawn.alias("n_drawn"))
+        sizes = broadcast_if_small(counts)
+        if sizes.where(F.col("n_drawn") < F.least("n_rows", F.lit(size))).isEmpty():
+            break
     return (
-        join_lookup(drawn, broadcast_if_small(reach), key)
-        .where("_bits <= _max_bits")
-        .withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy("_draw", "sale_id")))
-        .where(F.col("_place") <= size)
+        join_lookup(drawn.where(F.col("row").isNotNull()).select("row.*"), sizes, key)
+        .withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(draw, "sale_id")))
+        .where(F.col("place") <= size)
         .select(*rows.columns, "n_rows")
     )

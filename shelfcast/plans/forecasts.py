@@ -133,9 +133,12 @@ def global_importance_approx(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, sample_rows: int = 5000, seed: int = 42
 ) -> DataFrame:
     """Feature importance per category, estimated from an even, repeatable sample of its rows."""
-    rows, model = _history_and_model(Tables(spark, data_dir), model_dir)
-    coded = materialize(model.encode(rows).select("sale_id", "category", *FEATURES))
-    sample = splits.sample_per_key(coded, "category", sample_rows, seed)
+    tables = Tables(spark, data_dir)
+    rows, model = _history_and_model(tables, model_dir)
+    per_product = demand.demand_totals(tables.sales).join(tables.products, "product_id")
+    n_sales = per_product.groupBy(model.category.alias("category")).agg(F.sum("n_rows").alias("n_rows"))
+    coded = model.encode(rows).select("sale_id", "category", *FEATURES)
+    sample = splits.sample_per_key(coded, "category", sample_rows, seed, expected=n_sales)
     return explanations.estimated_importance(model.trees.explain(sample))
 
 

@@ -49,12 +49,14 @@ def test_sampled_importance_is_close_and_exact_where_all_rows_fit(spark, data_di
         assert row["importance"] == pytest.approx(exact[key]["importance"], **tolerance)
 
 
-def test_a_sample_depends_on_its_seed_but_not_on_row_order(spark):
+def test_a_sample_depends_on_its_seed_but_not_on_row_order_or_the_guessed_sizes(spark):
     rows = spark.range(3000).select(F.col("id").alias("sale_id"), (F.col("id") < 20).alias("is_rare"))
+    sizes = rows.groupBy("is_rare").agg(F.count("*").alias("n_rows"))
+    bad_guess = sizes.where("NOT is_rare").withColumn("n_rows", F.lit(10**9))
 
-    def sample(rows, seed):
-        return {row["sale_id"] for row in records(splits.sample_per_key(rows, "is_rare", 100, seed))}
+    def sample(rows, seed, expected=sizes):
+        return {row["sale_id"] for row in records(splits.sample_per_key(rows, "is_rare", 100, seed, expected))}
 
     chosen = sample(rows, seed=1)
     assert len(chosen) == 120
-    assert chosen == sample(rows.repartition(3), seed=1) != sample(rows, seed=2)
+    assert chosen == sample(rows.repartition(3), seed=1) == sample(rows, 1, bad_guess) != sample(rows, seed=2)
