@@ -68,15 +68,15 @@ def _fill_sequences(lengths: list[int], n_sequences: int, params: PackingParams)
 def place(lengths: np.ndarray, params: PackingParams) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and offset of every piece, given their descending lengths.
 
-    A round opens just enough sequences for its tokens. The pieces that fit nowhere make up the next round,
-    which leaves the shorter ones after them to fill the gaps.
+    A pass opens sequences for half of its tokens, so there are more than enough pieces to fill every gap.
+    Those that fit nowhere make up the next pass.
     """
     if len(lengths) and lengths[0] > params.capacity:
         raise ValueError(f"A piece of {lengths[0]} tokens can't fit in a sequence of {params.capacity}")
     sequences, offsets = np.empty((2, len(lengths)), np.int64)
     unplaced, n_opened = np.arange(len(lengths)), 0
     while len(unplaced):
-        n_sequences = max(1, math.ceil(lengths[unplaced].sum() / params.capacity))
+        n_sequences = max(1, math.ceil(lengths[unplaced].sum() / (2 * params.capacity)))
         chosen, offsets[unplaced] = np.array(list(_fill_sequences(lengths[unplaced].tolist(), n_sequences, params))).T
         sequences[unplaced] = n_opened + chosen
         unplaced, n_opened = unplaced[chosen < 0], n_opened + n_sequences
