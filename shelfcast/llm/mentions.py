@@ -37,14 +37,15 @@ class ContextWeights:
     window: int = 5
     quote_window: int = 60
     plain: float = 3.0
-    quoted: float = -5.0
+    quoted: float = -6.0
     reported: float = -2.5
     addressed: float = 2.0
 
 
 class Mentions(NamedTuple):
-    """For each matched word: its text and code points there, its closest term, and the chance that it is abuse."""
+    """Each matched word's number, its text and code points there, its closest term, and the chance of abuse."""
 
+    word: np.ndarray
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -88,7 +89,7 @@ class FoldedWords:
         cues = weights.quoted * is_quoted + weights.reported * is_reported + weights.addressed * is_addressed
         text = self.runs.text[hits]
         start, end = (border[hits] - self.source.offsets[text] for border in (self.runs.starts, self.runs.ends))
-        return Mentions(text, start, end, term, distance, sigmoid(weights.plain + cues))
+        return Mentions(hits, text, start, end, term, distance, sigmoid(weights.plain + cues))
 
     def _is_near(self, hits: np.ndarray, cue_words: tuple[str, ...], window: int) -> np.ndarray:
         is_cue = np.zeros(self.vocabulary.n_texts, bool)

@@ -1,8 +1,11 @@
 """Scoring texts for toxicity with a lexicon that is learnt from labels and tolerates misspellings.
 
-Fitting takes three Spark passes over a bounded sample. The first proposes words that occur mostly in toxic
-texts. The second measures how far each can be misspelled before it starts to match clean texts. The third
-gathers every text's mentions, weighted by their context, for a logistic regression that weighs the terms.
+A text is judged by its worst window of words: the one whose mentions weigh most, each by its term, its
+spelling and its context. So abuse isn't diluted in a long text, and chance matches don't add up.
+
+Fitting counts the words of a bounded sample with Spark. Those that occur mostly in toxic texts are matched
+against all others, to see how far each can be misspelled before it starts to match clean texts. A logistic
+regression on the sample's worst windows then corrects the terms' weights.
 """
 
 from collections.abc import Iterator
@@ -13,60 +16,126 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import in_chunks, list_array, ranges, sigmoid, struct_array, text_slices, totals
+from shelfcast.llm.arrays import in_chunks, list_array, offsets_of, ranges, sigmoid, struct_array, text_slices, totals
 from shelfcast.llm.labelled import Adam, labelled_sample
 from shelfcast.llm.lexicon import MAX_EDITS, MAX_TERM_LENGTH, Lexicon
 from shelfcast.llm.mentions import ContextWeights, FoldedWords, Mentions
+from shelfcast.llm.words import Chunk
+from shelfcast.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
 # The trie is walked once per chunk, so larger chunks than usual pay off.
 MATCHING_CHUNK_BYTES = 2 << 20
 
-# A term of at least this many letters may have one edit, and two.
+# A term of at least this many letters may have one edit, and two. Each edit leaves a share of a mention's weight.
 LENGTHS_FOR_EDITS = (4, 6)
-
-# Each edit leaves this share of a mention's weight.
 EDIT_DISCOUNT = 0.8
 
-# Without any evidence a text has these log-odds, so a model without labels rejects nothing.
-PRIOR_LOG_ODDS = -2.0
-PRIOR_PULL = 0.1
-REGRESSION_STEPS = 600
+# The least weight of a term that the caller supplies, as a log of how much likelier it is in toxic texts.
+SEED_WEIGHT = 4.0
+
+# Mentions count for more in a text that is shorter than the window. It is measured as this many words longer.
+EXTRA_WORDS = 20
+
+# What the regression's parameters are without evidence, and how firmly they are held there.
+PRIORS = {"bias": (-2.0, 0.1), "scale": (0.5, 1.0), "corrections": (0.0, 4.0), "brevity": (0.5, 4.0)}
+REGRESSION_STEPS = 400
+
+COUNTS = ("n_texts", "n_toxic", "n_uses")
 
 
 @dataclass(frozen=True)
 class ToxicityParams:
-    """The bounds of a fit, and what it takes for a word to become a term.
+    """The bounds of a fit, what it takes for a word to become a term, and the window that a text is judged by.
 
-    The fit sees up to `max_documents` labelled texts, each whole. At least `min_precision` of those that
-    match a term must be toxic, and chance must be `exp(min_surprise)` times less likely to explain them.
+    The fit sees up to `max_documents` labelled texts, each whole. At least `min_precision` of a term's matches
+    must be in toxic texts, and chance must be `exp(min_surprise)` times less likely to explain them.
     `seed_terms` are always in the lexicon.
     """
 
     max_documents: int = 20_000
     max_candidates: int = 4000
-    max_terms: int = 500
-    min_precision: float = 0.9
-    min_surprise: float = 8.0
+    max_terms: int = 1000
+    min_precision: float = 0.6
+    min_surprise: float = 9.0
+    window_words: int = 400
     seed_terms: tuple[str, ...] = ()
     context: ContextWeights = ContextWeights()
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A lexicon with a weight for each term. Texts need the more evidence the longer they are, by `length_weight`."""
+class WeightedLexicon:
+    """A lexicon, and for each term the log of how much likelier its matches are in toxic texts."""
 
     lexicon: Lexicon
-    context: ContextWeights
-    term_weights: np.ndarray
-    length_weight: float
-    bias: float
+    weights: np.ndarray
+    params: ToxicityParams
+
+    def read(self, texts: pa.Array) -> tuple[Mentions, pa.Table]:
+        """All mentions in non-null texts, and for each text's worst window its `terms`, `strengths` and `shortness`."""
+        words, width = FoldedWords(texts), self.params.window_words
+        found = words.mentions(self.lexicon, self.params.context)
+        strengths = self.weights[found.term] * EDIT_DISCOUNT**found.distance * found.abuse
+
+        firsts = np.arange(len(strengths))
+        stops = np.searchsorted(found.word, np.minimum(found.word + width, words.runs.firsts[found.text + 1]))
+        # Whole numbers add up exactly, so that other texts of the chunk can't tip a tie between windows.
+        weight_before = offsets_of((strengths * 2**20).astype(np.int64))
+        ranked = np.lexsort((weight_before[firsts] - weight_before[stops], found.text))
+        worst = ranked[np.diff(found.text[ranked], prepend=-1) > 0]
+        inside = ranges(worst, stops[worst] - worst)
+
+        n_inside = totals(found.text[inside], len(texts))
+        windows = {
+            "terms": list_array(found.term[inside], n_inside),
+            "strengths": list_array(strengths[inside], n_inside),
+            "shortness": np.log((width + EXTRA_WORDS) / (np.minimum(words.runs.counts, width) + EXTRA_WORDS)),
+        }
+        return found, pa.table(windows)
+
+
+class _Windows:
+    """The worst windows of many texts, as the regression sees them."""
+
+    def __init__(self, windows: pa.Table):
+        terms = windows["terms"].combine_chunks()
+        self.text, self.term = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
+        self.strength = windows["strengths"].combine_chunks().flatten().to_numpy()
+        self.shortness = windows["shortness"].to_numpy()
+
+    def evidence(self, weights: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each mention's strength in view of its text's length, and what they add to each text's log-odds."""
+        stressed = self.strength * np.exp(weights["brevity"] * self.shortness[self.text])
+        factors = (weights["scale"] + weights["corrections"][self.term]).clip(0)
+        return stressed, np.bincount(self.text, stressed * factors, len(self.shortness))
+
+    def regress(self, labels: np.ndarray, n_terms: int) -> dict[str, np.ndarray]:
+        """The likeliest weights, given the labels and `PRIORS`."""
+        weights = {name: np.full(n_terms if name == "corrections" else 1, mean) for name, (mean, _) in PRIORS.items()}
+        optimiser = Adam(weights, learning_rate=0.05)
+        for _ in range(REGRESSION_STEPS):
+            stressed, evidence = self.evidence(weights)
+            errors = sigmoid(weights["bias"] + evidence) - labels
+            by_term = np.bincount(self.term, stressed * errors[self.text], n_terms)
+            by_brevity = (errors * evidence) @ self.shortness
+            slopes = {"bias": errors.sum(), "scale": by_term.sum(), "corrections": by_term, "brevity": by_brevity}
+            optimiser.step({name: slopes[name] + pull * (weights[name] - mean) for name, (mean, pull) in PRIORS.items()})
+            weights["brevity"].clip(0, 1, out=weights["brevity"])
+        return weights
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A weighted lexicon, and the regression that turns a text's worst window into a score."""
+
+    terms: WeightedLexicon
+    regression: dict[str, np.ndarray]
 
     def score(self, text: Column | str) -> Column:
-        """A struct of a whole text's `score`, from 0 to 1, and its `mentions` with their code points.
+        """A struct of a whole text's `score`, from 0 to 1, and all its `mentions` with their code points.
 
-        A null or empty text has no mentions, and the score of any such text without words.
+        A null or empty text scores like any other without mentions.
         """
         mention = "struct<term: string, start: long, end: long, distance: long, abuse: double>"
 
@@ -77,127 +146,72 @@ class ToxicityModel:
         return score_toxicity(text)
 
     def _score_chunk(self, texts: pa.Array) -> pa.StructArray:
-        words = FoldedWords(texts)
-        mentions = words.mentions(self.lexicon, self.context)
-        evidence = np.bincount(mentions.text, _strength(mentions) * self.term_weights[mentions.term], len(texts))
-        fields = {name: getattr(mentions, name) for name in ("start", "end", "distance", "abuse")}
-        listed = struct_array({"term": pa.array(self.lexicon.terms, pa.string()).take(mentions.term), **fields})
-        scores = sigmoid(self.bias + evidence - self.length_weight * np.log1p(words.runs.counts))
-        return struct_array({"score": scores, "mentions": list_array(listed, totals(mentions.text, len(texts)))})
-
-
-def _strength(mentions: Mentions) -> np.ndarray:
-    return mentions.abuse * EDIT_DISCOUNT**mentions.distance
+        found, windows = self.terms.read(texts)
+        scores = sigmoid(self.regression["bias"] + _Windows(windows).evidence(self.regression)[1])
+        fields = {name: getattr(found, name) for name in ("start", "end", "distance", "abuse")}
+        listed = struct_array({"term": pa.array(self.terms.lexicon.terms, pa.string()).take(found.term), **fields})
+        return struct_array({"score": scores, "mentions": list_array(listed, totals(found.text, len(texts)))})
 
 
-def _labelled_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[FoldedWords, pa.RecordBatch]]:
-    for batch in batches:
-        for rows in text_slices(batch["text"], MATCHING_CHUNK_BYTES):
-            yield FoldedWords(batch["text"][rows]), batch[rows]
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], MATCHING_CHUNK_BYTES))
 
 
-def _word_text_pairs(words: FoldedWords) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a vocabulary word and a text that has it, ordered by word."""
-    pairs = np.sort(words.numbers << 32 | words.runs.text)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """A stored table of every `word`, with how many texts have it, how many toxic ones, and how often it is used."""
 
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _chunks(batches):
+            words = FoldedWords(rows["text"])
+            pairs, size = np.sort(words.numbers << 32 | words.runs.text), words.vocabulary.n_texts
+            word, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+            counts = totals(word, size), totals(word, size, rows["label"].to_numpy()[text]), totals(words.numbers, size)
+            yield pa.record_batch([words.vocabulary.strings(), *counts], ["word", *COUNTS])
 
-def _propose(sample: DataFrame, params: ToxicityParams) -> list[str]:
-    """The words that are in the most toxic texts while being in hardly any others."""
+    by_chunk = sample.mapInArrow(count_words, "word string, n_texts long, n_toxic long, n_uses long")
+    return materialize(by_chunk.groupBy("word").agg(*[F.sum(name).alias(name) for name in COUNTS]))
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, rows in _labelled_chunks(batches):
-            (word, text), size = _word_text_pairs(words), words.vocabulary.n_texts
-            n_toxic = totals(word, size, rows["label"].to_numpy()[text])
-            columns = [words.vocabulary.strings(), totals(word, size), n_toxic, totals(words.numbers, size)]
-            yield pa.record_batch(columns, ["word", "n_texts", "n_toxic", "n_uses"])
 
-    counts = (
-        sample.mapInArrow(count_texts, "word string, n_texts long, n_toxic long, n_uses long")
-        .where(F.length("word") <= MAX_TERM_LENGTH)
-        .groupBy("word")
-        .agg(*[F.sum(name).alias(name) for name in ("n_texts", "n_toxic", "n_uses")])
-    )
-    precise = counts.where(F.col("n_toxic") >= params.min_precision * F.col("n_texts"))
-    ranked = precise.orderBy(F.desc("n_toxic"), F.desc("n_uses"), "word")
-    return [row.word for row in ranked.take(params.max_candidates)]
+def _counts_in_reach(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """By term and radius, the summed `n_texts` and `n_toxic` of all words within that radius of the term."""
 
+    def match_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, term, distance = lexicon.match(Chunk.of_code_points(batch["word"]))
+            columns = [term, distance, batch["n_texts"].take(word), batch["n_toxic"].take(word)]
+            yield pa.record_batch(columns, ["term", "distance", "n_texts", "n_toxic"])
 
-def _texts_in_reach(sample: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """By label, term and radius: how many texts have a word within that radius of the term."""
+    matches = counts.mapInArrow(match_words, "term long, distance long, n_texts long, n_toxic long")
+    summed = np.zeros((2, len(lexicon.terms), MAX_EDITS + 1))
+    for term, distance, *sums in matches.groupBy("term", "distance").sum("n_texts", "n_toxic").collect():
+        summed[:, term, distance] = sums
+    return summed.cumsum(axis=2)
 
-    def closest_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, rows in _labelled_chunks(batches):
-            (word, text), matches = _word_text_pairs(words), lexicon.match(words.vocabulary)
-            first, stop = np.searchsorted(word, [matches.word, matches.word + 1])
-            term, distance = (np.repeat(column, stop - first) for column in (matches.term, matches.distance))
-            pairs = pa.table({"text": text[ranges(first, stop - first)], "term": term, "distance": distance})
-            closest = pairs.group_by(["text", "term"], use_threads=False).aggregate([("distance", "min")])
-            yield from closest.append_column("label", rows["label"].take(closest["text"])).drop("text").to_batches()
 
-    closest = sample.mapInArrow(closest_matches, "term long, distance_min long, label int")
-    counts = np.zeros((2, len(lexicon.terms), MAX_EDITS + 1))
-    for label, term, distance, count in closest.groupBy("label", "term", "distance_min").count().collect():
-        counts[label, term, distance] = count
-    return counts.cumsum(axis=2)
-
-
-def _learn_lexicon(sample: DataFrame, params: ToxicityParams) -> Lexicon:
+def _learn_lexicon(counts: DataFrame, params: ToxicityParams) -> WeightedLexicon:
     """Give each candidate the radius at which it is most telling, the widest if several are, and keep the best."""
+    is_precise = F.col("n_toxic") >= params.min_precision * F.col("n_texts")
+    margin = 2 * F.col("n_toxic") - F.col("n_texts")
+    promising = counts.where(is_precise & (F.length("word") <= MAX_TERM_LENGTH))
+    candidates = promising.orderBy(margin.desc(), F.desc("n_uses"), "word").take(params.max_candidates)
     seeds = list(dict.fromkeys(term.lower() for term in params.seed_terms))
-    terms = list(dict.fromkeys(seeds + _propose(sample, params)))
+    terms = list(dict.fromkeys(seeds + [row.word for row in candidates]))
     widest = np.searchsorted(LENGTHS_FOR_EDITS, list(map(len, terms)), side="right")
-    n_clean, n_toxic = _texts_in_reach(sample, Lexicon(terms, widest))
+    n_texts, n_toxic = _counts_in_reach(counts, Lexicon(terms, widest))
 
-    toxic_share = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    precision = np.where(n_clean > 0, n_toxic / np.maximum(n_toxic + n_clean, 1), 1)
-    surprise = n_toxic * np.log(precision.clip(1e-9) / toxic_share)
-    surprise += n_clean * np.log((1 - precision).clip(1e-9) / (1 - toxic_share))
-    surprise[(precision < params.min_precision) | (np.arange(MAX_EDITS + 1) > widest[:, None])] = -1
+    all_texts, all_toxic = counts.agg(F.zeroifnull(F.sum("n_texts")), F.zeroifnull(F.sum("n_toxic"))).first()
+    usual, precision = (all_toxic + 1) / (all_texts + 2), np.where(n_texts > n_toxic, n_toxic / n_texts.clip(1), 1)
+    surprise = n_toxic * np.log(precision.clip(1e-9) / usual)
+    surprise += (n_texts - n_toxic) * np.log((1 - precision).clip(1e-9) / (1 - usual))
+    surprise[(precision < max(params.min_precision, usual)) | (np.arange(MAX_EDITS + 1) > widest[:, None])] = -1
+    weights = np.log((n_toxic / usual + 2) / ((n_texts - n_toxic) / (1 - usual) + 2))
 
     best = surprise.max(axis=1)
     radii = np.where(best >= 0, MAX_EDITS - surprise[:, ::-1].argmax(axis=1), 0)
-    best[: len(seeds)] = np.inf
+    best[: len(seeds)], weights[: len(seeds)] = np.inf, weights[: len(seeds)].clip(SEED_WEIGHT)
     ranked = np.argsort(-best, kind="stable")[: len(seeds) + params.max_terms]
-    chosen = ranked[best[ranked] >= params.min_surprise]
-    return Lexicon([terms[number] for number in chosen], radii[chosen])
-
-
-def _evidence(sample: DataFrame, lexicon: Lexicon, context: ContextWeights) -> pa.Table:
-    """A row per text with its `terms` and their summed `strengths`, so at most texts times terms numbers."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, rows in _labelled_chunks(batches):
-            mentions = words.mentions(lexicon, context)
-            pairs, pair_of = np.unique(mentions.text << 32 | mentions.term, return_inverse=True)
-            text, term = np.divmod(pairs, 1 << 32)
-            strength, n_terms = np.bincount(pair_of, _strength(mentions)).astype(float), totals(text, len(rows))
-            added = [words.runs.counts, list_array(term, n_terms), list_array(strength, n_terms)]
-            yield pa.record_batch([rows["draw"], rows["label"], *added], names)
-
-    names = ["draw", "label", "n_words", "terms", "strengths"]
-    schema = "draw long, label int, n_words long, terms array<long>, strengths array<double>"
-    return sample.mapInArrow(summarise, schema).toArrow().sort_by("draw")
-
-
-def _regress(evidence: pa.Table, n_terms: int) -> tuple[np.ndarray, float, float]:
-    """Term weights, length weight and bias. No weight is negative, and terms that go together share theirs."""
-    terms = evidence["terms"].combine_chunks()
-    text, term = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
-    strength = evidence["strengths"].combine_chunks().flatten().to_numpy()
-    labels, length = evidence["label"].to_numpy(), np.log1p(evidence["n_words"].to_numpy())
-    weights = {"terms": np.ones(n_terms), "length": np.zeros(1), "bias": np.full(1, PRIOR_LOG_ODDS)}
-    priors = {name: values.copy() for name, values in weights.items()}
-    optimiser = Adam(weights, learning_rate=0.1)
-    for _ in range(REGRESSION_STEPS):
-        summed = np.bincount(text, strength * weights["terms"][term], len(labels))
-        errors = sigmoid(weights["bias"] + summed - weights["length"] * length) - labels
-        slopes = {"terms": np.bincount(term, strength * errors[text], n_terms), "length": -errors @ length}
-        slopes["bias"] = errors.sum()
-        optimiser.step({name: slopes[name] + PRIOR_PULL * (weights[name] - priors[name]) for name in weights})
-        for name in ("terms", "length"):
-            weights[name].clip(0, out=weights[name])
-    return weights["terms"], weights["length"].item(), weights["bias"].item()
+    kept = ranked[best[ranked] >= params.min_surprise]
+    return WeightedLexicon(Lexicon([terms[number] for number in kept], radii[kept]), weights[kept, radii[kept]], params)
 
 
 def fit(docs: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityParams()) -> ToxicityModel:
@@ -206,9 +220,16 @@ def fit(docs: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityPar
     Without labels the lexicon has only the seed terms, and texts that don't use them score about 0.12.
     """
     sample = labelled_sample(docs, labels, params.max_documents)
-    lexicon = _learn_lexicon(sample, params)
-    weights = _regress(_evidence(sample, lexicon, params.context), len(lexicon.terms))
-    return ToxicityModel(lexicon, params.context, *weights)
+    terms = _learn_lexicon(_word_counts(sample), params)
+
+    def worst_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _chunks(batches):
+            _, windows = terms.read(rows["text"])
+            yield from windows.append_column("draw", rows["draw"]).append_column("label", rows["label"]).to_batches()
+
+    schema = "terms array<long>, strengths array<double>, shortness double, draw long, label int"
+    table = sample.mapInArrow(worst_windows, schema).toArrow().sort_by("draw")
+    return ToxicityModel(terms, _Windows(table).regress(table["label"].to_numpy(), len(terms.weights)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
