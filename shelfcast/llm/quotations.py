@@ -92,7 +92,8 @@ def without_quotations(text: Column | str) -> Column:
 def _quoted_messages(numbered: DataFrame) -> DataFrame:
     """For each `node` with a traceable quotation, the `quoted` node of its outermost one, and all its `quotes`."""
     found = materialize(numbered.select("conv_id", "node", "turn", F.inline_outer(passages("text"))))
-    originals = found.where("level = 0").groupBy("conv_id", "digest").agg(F.min(F.struct("node", "turn")).alias("source"))
+    first_writer = F.min(F.struct("node", "turn")).alias("source")
+    originals = found.where("level = 0").groupBy("conv_id", "digest").agg(first_writer)
     votes = (
         join_lookup(found.where("level > 0"), originals, ["conv_id", "digest"])
         .where(F.col("source.node") < F.col("node"))

@@ -120,7 +120,8 @@ class _Windows:
             by_term = np.bincount(self.term, stressed * errors[self.text], n_terms)
             by_brevity = (errors * evidence) @ self.shortness
             slopes = {"bias": errors.sum(), "scale": by_term.sum(), "corrections": by_term, "brevity": by_brevity}
-            optimiser.step({name: slopes[name] + pull * (weights[name] - mean) for name, (mean, pull) in PRIORS.items()})
+            pulls = {name: firmness * (weights[name] - mean) for name, (mean, firmness) in PRIORS.items()}
+            optimiser.step({name: slopes[name] + pulls[name] for name in weights})
             weights["brevity"].clip(0, 1, out=weights["brevity"])
         return weights
 

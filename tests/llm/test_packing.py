@@ -33,7 +33,8 @@ def plain_ids(path):
 @pytest.mark.parametrize("name", [jobs.BYTE_BPE_FILE, "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 3000)
-    encoder, tokenizer, rng = TokenEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name)), random.Random(2)
+    encoder, tokenizer = TokenEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    rng = random.Random(2)
     parts = [*"ab é1.\n\t\x1c\x85 　漢'", "  ", " ", " ", "'s", " the", "<|endoftext|>"]
     noise = [["".join(rng.choices(parts, k=rng.randrange(80))) for _ in range(200)] for _ in range(4)]
     for texts in [[""], ODD_TEXTS[1:], ODD_TEXTS[1:], *noise, [prose(3, 5000)]]:
@@ -63,7 +64,8 @@ def test_unpacking_the_sequences_restores_every_document(spark, path, plain_ids)
     for row in records(packing.build_sequences(packing.cut_pieces(documents(spark, texts), path, SMALL), SMALL)):
         assert len(row["input_ids"]) == row["n_tokens"] == sum(row["lengths"]) <= SMALL.capacity
         assert row["cost"] == pytest.approx(sum(map(SMALL.cost, row["lengths"])))
-        for doc_id, start, length, end in zip(row["doc_ids"], row["starts"], row["lengths"], accumulate(row["lengths"])):
+        ends = accumulate(row["lengths"])
+        for doc_id, start, length, end in zip(row["doc_ids"], row["starts"], row["lengths"], ends):
             restored[doc_id][start] = row["input_ids"][end - length : end]
     joined = [sum((ids for _, ids in sorted(restored[doc_id].items())), []) for doc_id in range(len(texts))]
     assert joined == list(map(plain_ids, texts))
@@ -71,12 +73,13 @@ def test_unpacking_the_sequences_restores_every_document(spark, path, plain_ids)
 
 def test_the_plan_does_not_depend_on_partitioning(spark, path):
     docs = documents(spark, [prose(seed % 30, 9) for seed in range(90)])
-    plans = [packing.assign_sequences(packing.cut_pieces(rows, path, SMALL), SMALL) for rows in (docs, docs.repartition(3))]
-    assert_same_rows(*plans)
+    pieces = [packing.cut_pieces(rows, path, SMALL) for rows in (docs, docs.repartition(3))]
+    assert_same_rows(*[packing.assign_sequences(rows, SMALL) for rows in pieces])
 
 
 def test_identical_rows_are_all_packed_and_do_not_crowd_one_shard(spark, path):
-    shards = Counter(row.shard for row in packing.cut_pieces(documents(spark, ["a"] * 300, [None] * 300), path, SMALL).collect())
+    pieces = packing.cut_pieces(documents(spark, ["a"] * 300, [None] * 300), path, SMALL)
+    shards = Counter(row.shard for row in pieces.collect())
     assert shards.total() == 300 and max(shards.values()) < 3 * SMALL.shard_documents
 
 

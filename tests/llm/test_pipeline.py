@@ -26,7 +26,7 @@ ROW_PER_DOCUMENT = [
 ALL_JOBS = [corpus_pipeline.run, jobs.packing_plan, jobs.sampled_segmentations, *ROW_PER_DOCUMENT]
 
 # Names that the operators use for their own results and working columns.
-CLASHING = ("row", "digest", "group", "fingerprint", "score", "label", "kept", "count", "shard", "seed", "result", "a.b")
+CLASHING = "row digest group fingerprint score label kept count shard seed result a.b".split()
 
 
 def write_corpus(spark, folder, texts: list, toxic: dict, ids: list | None = None) -> str:
@@ -46,7 +46,8 @@ def test_each_stage_catches_its_planted_cases_and_nothing_else(spark, tmp_path):
     texts = [prose(seed, 60) + " you dunderfop, you mudwit" * (seed < 20) for seed in range(100)]
     labels = {doc_id: int(doc_id < 20) for doc_id in range(100)}
     original = prose(100, 3000)
-    texts += ["spam and eggs " * 50, None, original, original, original + " more", f"{prose(101)} token = {'0a1b' * 10}"]
+    texts += ["spam and eggs " * 50, None, original, original, original + " more"]
+    texts.append(f"{prose(101)} token = {'0a1b' * 10}")
     folder = write_corpus(spark, tmp_path, texts, labels)
 
     docs = source = jobs.read_table(spark, folder)

@@ -1,7 +1,7 @@
 """Quotation linking. All messages are made up for the tests."""
 
 import random
-import textwrap
+from textwrap import fill, indent
 
 from shelfcast.llm import quotations
 from tests.helpers import by_key, records
@@ -20,7 +20,8 @@ def test_a_thread_is_linked_ordered_and_cleaned(spark):
         "> Words that nobody here wrote.\nA > B, as she wrote:",
     ]
     other = [(2, 0, "user", "> Friday suits me.\nAnother thread.")]
-    ordered = quotations.order_replies(frame(spark, MESSAGES, [(1, n, "user", text) for n, text in enumerate(texts)] + other))
+    thread = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    ordered = quotations.order_replies(frame(spark, MESSAGES, thread + other))
     rows = sorted(ordered.collect())
     assert [(row.turn, row.reply_to, row.text, row.quotes) for row in rows] == [
         (0, None, texts[0], []),
@@ -43,21 +44,22 @@ def test_random_reply_trees_are_recovered_from_rewrapped_nested_quotations(cramp
         own = [prose(1000 * conv_id + turn, 25) for turn in range(size)]
         for turn, parent in enumerate(parents):
             quoted = {"> > ": None if parent is None else parents[parent], "> ": parent}
-            blocks = [textwrap.indent(textwrap.fill(own[at], 40), mark) for mark, at in quoted.items() if at is not None]
+            blocks = [indent(fill(own[at], 40), mark) for mark, at in quoted.items() if at is not None]
             messages.append((conv_id, turn, "user", "\n".join([*blocks, own[turn]])))
         pending = [0]
         while pending:
             turn = pending.pop()
             expected.append((conv_id, turn, own[turn]))
             pending += [child for child in reversed(range(size)) if parents[child] == turn]
-    rows = sorted(quotations.order_replies(frame(cramped_spark, MESSAGES, rng.sample(messages, len(messages)))).collect())
+    rng.shuffle(messages)
+    rows = sorted(quotations.order_replies(frame(cramped_spark, MESSAGES, messages)).collect())
     assert [(row.conv_id, row.turn, row.text) for row in rows] == expected
     assert [row.position for row in rows if row.conv_id == 4] == list(range(120))
 
 
 def test_nulls_ties_and_repeated_rows(spark):
     long_text = prose(1, 30_000)
-    rows = [(None, None, None, None), (None, 0, "a", long_text), (None, 0, "a", long_text), (1, 0, "a", "x"), (1, 0, "b", "")]
+    rows = [(None, None, None, None), *[(None, 0, "a", long_text)] * 2, (1, 0, "a", "x"), (1, 0, "b", "")]
     messages = frame(spark, MESSAGES, rows).selectExpr("*", "1 AS node", "2 AS position")
     parts = by_key(quotations.transcripts(quotations.order_replies(messages), "%s:%s;"), "conv_id")
     assert (parts[None]["turns"], parts[None]["transcript"]) == ([0, None], f"a:{long_text};unknown:;")

@@ -47,7 +47,8 @@ def test_measures_equal_a_literal_count(spark, rules):
     stutters = ["".join(rng.choices(["a ", "bé ", "c\n", "\n"], k=rng.randrange(200))) for _ in range(60)]
     long_text = " ".join(prose(seed % 70, 2000) for seed in range(90)).replace("\n", " ")
     texts = [*ODD_TEXTS, *stutters, long_text, prose(1), prose(1)]
-    assert per_text(spark, texts, repetition.measure("text", rules)) == [literal_measures(text, rules) for text in texts]
+    measured = per_text(spark, texts, repetition.measure("text", rules))
+    assert measured == [literal_measures(text, rules) for text in texts]
 
 
 def test_coverage_rejects_what_the_base_rules_let_through(spark):

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from shelfcast.llm import covering, jobs, simhash
 from shelfcast.llm.components import connected_components
 from tests.helpers import records
-from tests.llm.corpus import ODD_TEXTS, documents, frame, per_text, prose
+from tests.llm.corpus import ODD_TEXTS, frame, per_text, prose
 
 
 def literal_fingerprint(text: str | None) -> int:
@@ -39,7 +39,9 @@ def test_every_word_is_within_one_bit_of_an_anchor(n_bits):
     assert all(covering.CoveringCode(n_bits).flips_to_anchors(1))
 
 
-@pytest.mark.parametrize(("distance", "n_blocks", "anchor_rows"), [(4, 3, 4096), (4, 2, 4096), (4, 3, 5), (1, 3, 9), (7, 4, 50)])
+@pytest.mark.parametrize(
+    ("distance", "n_blocks", "anchor_rows"), [(4, 3, 4096), (4, 2, 4096), (4, 3, 5), (1, 3, 9), (7, 4, 50)]
+)
 def test_anchors_lose_no_link(spark, distance, n_blocks, anchor_rows):
     rng, values = random.Random(7), {0, 2**63, 2**64 - 1}
     for size in [2] * 300 + [80]:
@@ -71,6 +73,7 @@ def test_the_groups_of_a_corpus_equal_those_of_all_pairs(spark, medium_dir):
 
 def test_exactly_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = prose(1, 3000), prose(2), prose(3)
-    rows = [(5, first), (4, first + " more"), (None, first), (4, second), (4, second), (None, third), (8, ""), (7, None)]
+    rows = [(5, first), (4, first + " more"), (None, first), (4, second), (4, second), (None, third)]
+    rows += [(8, ""), (7, None)]
     kept = records(simhash.drop_near_duplicates(frame(spark, "doc_id long, text string", rows)))
     assert sorted(rows.index(tuple(row.values())) for row in kept) == [1, 3, 5, 7]
