@@ -1,36 +1,48 @@
 """Fitting one boosted-tree model per key, on all of the key's rows.
 
-Rows per key are counted first. Keys up to `TRAINING_ROWS` are fitted side by side, a task each, in a
-single shuffle. A larger key is fitted across the cluster by MLlib, which costs a pass per tree level.
-Both routes produce the same table of trees, so nothing downstream depends on the route.
+A key's rows are spread over the cluster in blocks, and each tree level is one pass in which Spark adds up the
+blocks' histograms, for many keys at once. Keys of up to `TRAINING_ROWS`, such as products, are one block each
+and need no passes: a task runs the same learner on it. The trees are the same either way, to the last bit.
 """
 
 import math
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import accumulate
+from operator import add
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.models.boosting import BoostingParams, fit_forest
+from shelfcast.models.boosting import Block, BoostingParams, Learner, Summary, fit_forest, histograms, subtract_tree
+from shelfcast.models.forest import Forest
 from shelfcast.models.scoring import feature_vector, to_matrix
-from shelfcast.operators.encoders import ENCODED_COLUMNS
 from shelfcast.schemas import BIGINT, FEATURES, TEXT, TREE_NODES
-from shelfcast.session import in_parallel
 from shelfcast.settings import TRAINING_ROWS
-from shelfcast.sources.scratch import scratch_path, shared_folder
+from shelfcast.sources.files import TemporaryFolder
+from shelfcast.sources.scratch import materialize, shared_folder
 
 # With this many key ranges per core, a model of any weight gets a task to itself and small ones share evenly.
 PARTITIONS_PER_CORE = 8
 
-# MLlib's many short passes go fastest as one wave of tasks, as long as each gets a number of rows in this range.
-MIN_PARTITION_ROWS = 50_000
+# The many short passes go fastest as one wave of tasks, as long as that gives each no more rows than this.
 MAX_PARTITION_ROWS = 1_000_000
 
+# The keys that share their passes, and the partial sums that one task adds up. Each is up to 256 KB per key.
+KEYS_PER_PASS = 32
+MERGE_WIDTH = 32
+
+TREES_PER_CHECKPOINT = 20
+
+TREE_TABLE = StructType().add("tree_id", BIGINT).add("key", TEXT).add("nodes", TREE_NODES)
+
+T = TypeVar("T")
+
 
 def fit_models(rows: DataFrame, key: str, params: BoostingParams, min_rows: int = 1) -> DataFrame:
     """Fit `target` on the ten features for every non-null text `key` that has `min_rows`.
@@ -38,79 +50,160 @@ def fit_models(rows: DataFrame, key: str, params: BoostingParams, min_rows: int
     Returns `tree_id`, `key` and `nodes`, to be written before use. `rows` is read several times, so it
     should be a stored table.
     """
-    spark = rows.sparkSession
-    is_large = F.col("count") >= max(TRAINING_ROWS.of(spark) + 1, min_rows)
-    large = dict(rows.groupBy(key).count().where(is_large).collect())
-    on_cluster = [partial(_fit_on_cluster, rows, key, value, n_rows, params) for value, n_rows in large.items()]
-    in_tasks = _fit_in_tasks(rows.where(~F.col(key).isin(list(large))), key, params, min_rows)
-    return reduce(DataFrame.unionByName, in_parallel(spark, on_cluster), in_tasks)
+    examples = rows.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"),
+        feature_vector().alias("features"),
+        F.col("target").cast("double"),
+        F.xxhash64("sale_id").alias("draw"),
+    )
+    is_large = F.col("count") >= max(TRAINING_ROWS.of(rows.sparkSession) + 1, min_rows)
+    large = sorted(examples.groupBy("key").count().where(is_large).collect())
+    together = [dict(large[first : first + KEYS_PER_PASS]) for first in range(0, len(large), KEYS_PER_PASS)]
+    in_tasks = _fit_in_tasks(examples.where(~F.col("key").isin(list(dict(large)))), params, min_rows)
+    trees = reduce(DataFrame.union, [_fit_in_passes(examples, sizes, params) for sizes in together], in_tasks)
+    return trees.withColumnRenamed("key", key)
 
 
-def _fit_in_tasks(rows: DataFrame, key: str, params: BoostingParams, min_rows: int) -> DataFrame:
+def _arrays(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return to_matrix(examples["features"].combine_chunks()), examples["target"].to_numpy(), examples["draw"].to_numpy()
+
+
+def _tree_rows(key: str, forest: Forest) -> pa.Table:
+    nodes = forest.to_nodes()
+    return pa.table({"tree_id": np.arange(1, len(nodes) + 1), "key": pa.repeat(key, len(nodes)), "nodes": nodes})
+
+
+def _fit_in_tasks(examples: DataFrame, params: BoostingParams, min_rows: int) -> DataFrame:
     def fit(group: pa.Table) -> pa.Table:
         if group.num_rows < min_rows:
             return pa.table({})
-        group = group.sort_by("sale_id")
-        forest = fit_forest(to_matrix(group["features"].combine_chunks()), group["target"].to_numpy(), params)
-        keys = pa.repeat(group[key][0], params.n_trees)
-        return pa.table({"tree_id": np.arange(1, params.n_trees + 1), key: keys, "nodes": forest.to_nodes()})
+        return _tree_rows(group["key"][0].as_py(), fit_forest(*_arrays(group), params))
 
-    spark = rows.sparkSession
+    spark = examples.sparkSession
     n_partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
     )
-    return (
-        rows.select(key, "sale_id", feature_vector().alias("features"), F.col("target").cast("double"))
-        .repartitionByRange(n_partitions, key)
-        .groupBy(key)
-        .applyInArrow(fit, StructType().add("tree_id", BIGINT).add(key, TEXT).add("nodes", TREE_NODES))
+    return examples.repartitionByRange(n_partitions, "key").groupBy("key").applyInArrow(fit, TREE_TABLE)
+
+
+def _deal_out(examples: DataFrame, sizes: dict[str, int]) -> RDD:
+    """Pairs of a key and the arrays of one of its blocks. Every key has several, in different partitions."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        arrays = [values.tobytes() for values in _arrays(block)]
+        return block.select(["key", "block"])[:1].append_column("arrays", pa.array([arrays], pa.list_(pa.binary())))
+
+    def unpack(row: Row) -> tuple[str, tuple]:
+        matrix, target, draws = map(np.frombuffer, row.arrays, (float, float, np.int64))
+        return row.key, (matrix.reshape(-1, len(FEATURES)), target, draws)
+
+    spark, n_rows = examples.sparkSession, sum(sizes.values())
+    one_wave = min(spark.sparkContext.defaultParallelism, n_rows // max(TRAINING_ROWS.of(spark), 1))
+    n_partitions = max(2, one_wave, math.ceil(n_rows / MAX_PARTITION_ROWS))
+    n_blocks = [max(2, math.ceil(size * n_partitions / n_rows)) for size in sizes.values()]
+    place = F.array_position(F.lit(list(sizes)), F.col("key")).cast("int") - 1
+    block = F.get(F.lit(list(accumulate(n_blocks, initial=0))), place) + F.pmod("draw", F.get(F.lit(n_blocks), place))
+    packed = (
+        examples.where(F.col("key").isin(list(sizes)))
+        .withColumn("block", block)
+        .groupBy("block")
+        .applyInArrow(pack, "key string, block long, arrays array<binary>")
     )
+    return packed.repartitionById(n_partitions, (F.col("block") % n_partitions).cast("int")).rdd.map(unpack)
 
 
-def _fit_on_cluster(rows: DataFrame, key: str, value: str, n_rows: int, params: BoostingParams) -> DataFrame:
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    one_wave = min(spark.sparkContext.defaultParallelism, n_rows // MIN_PARTITION_ROWS)
-    # MLlib takes no nulls. A code below all others goes left at every split, just as a null does.
-    examples = (
-        rows.where(F.col(key) == value)
-        .fillna(-1, list(ENCODED_COLUMNS.values()))
-        .repartition(max(one_wave, math.ceil(n_rows / MAX_PARTITION_ROWS)), "sale_id")
-        .sortWithinPartitions("sale_id")
-        .select(array_to_vector(feature_vector()).alias("features"), F.col("target").cast("double").alias("label"))
-    )
-    regressor = GBTRegressor(
-        maxIter=params.n_trees,
-        maxDepth=params.max_depth,
-        # MLlib's gradient is twice the residual.
-        stepSize=params.learning_rate / 2,
-        subsamplingRate=params.row_fraction,
-        featureSubsetStrategy=str(float(params.column_fraction)),
-        minInstancesPerNode=params.min_leaf_rows,
-        maxBins=params.max_bins,
-        seed=params.seed,
-    )
-    return _export_trees(spark, regressor.fit(examples)).withColumn(key, F.lit(value))
-
-
-def _export_trees(spark: SparkSession, model: GBTRegressionModel) -> DataFrame:
-    """Reshape the node table that MLlib saves into a row per tree."""
-    path = scratch_path(spark, "mllib")
-    model.save(path)
-    node = F.col("nodeData")
-    is_split = node.leftChild >= 0
-    # MLlib sends a value equal to its threshold left, so the threshold moves just above it.
-    highest_left = node["split"].leftCategoriesOrThreshold[0]
-    threshold = highest_left + F.greatest(F.abs(highest_left) * math.ulp(1.0), F.lit(math.ulp(0.0)))
-    fields = F.struct(
-        F.when(is_split, F.get(F.lit(list(FEATURES)), node["split"].featureIndex)).alias("feature"),
-        F.when(is_split, threshold).alias("threshold"),
-        F.when(is_split, node.leftChild).alias("left_node"),
-        F.when(is_split, node.rightChild).alias("right_node"),
-        F.when(~is_split, node.prediction * F.get(F.lit(list(model.treeWeights)), "treeID")).alias("leaf_value"),
-        node.rawCount.alias("cover"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(node.id, fields.alias("node")))).node
-    saved_nodes = spark.read.parquet(f"{path}/data")
-    return saved_nodes.groupBy((F.col("treeID") + 1).cast("long").alias("tree_id")).agg(in_order.alias("nodes"))
+def _merged_by_key(pairs: RDD, merge: Callable[[T, T], T]) -> dict[str, T]:
+    """Merge all values of each key, within partitions and then in a tree of tasks."""
+
+    def gather(merged: dict, items: Iterable[tuple[str, T]]) -> dict:
+        for key, value in items:
+            merged[key] = merge(merged[key], value) if key in merged else value
+        return merged
+
+    def of_partition(items: Iterator[tuple[str, T]]) -> list[dict]:
+        return [gather({}, items)]
+
+    depth = max(1, math.ceil(math.log(pairs.getNumPartitions(), MERGE_WIDTH)))
+    return pairs.mapPartitions(of_partition).treeReduce(lambda merged, other: gather(merged, other.items()), depth)
+
+
+class _Blocks:
+    """The binned rows of several keys on the executors, where their residuals are updated from tree to tree.
+
+    They are an RDD because a fit makes thousands of passes, each too short to be planned as a query. Every
+    few trees they are written to the shared folder, which bounds what a lost executor's blocks cost to redo.
+    """
+
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        self._spark, self._folder, self._cached = spark, None, []
+        self._blocks = blocks.mapValues(lambda block: (tuple(block), []))
+        self.checkpoint()
+
+    def histograms(self, learners: dict[str, Learner], params: BoostingParams) -> dict[str, np.ndarray]:
+        """Answer every learner's question in one pass."""
+        questions = {key: learner.question for key, learner in learners.items()}
+
+        def count(pair: tuple) -> tuple[str, np.ndarray]:
+            key, (arrays, _) = pair
+            return key, histograms(Block(*arrays), questions[key], params)
+
+        return _merged_by_key(self._blocks.map(count), add)
+
+    def subtract(self, trees: dict[str, tuple]) -> None:
+        """Take each key's new tree off its residuals, as part of the next pass."""
+
+        def update(pair: tuple) -> tuple:
+            key, (arrays, covers) = pair
+            block, cover = subtract_tree(Block(*arrays), *trees[key])
+            return key, (tuple(block), np.append(covers, cover).astype(np.int64))
+
+        self._uncache(keep=1)
+        self._cache(self._blocks.map(update))
+
+    def covers(self) -> dict[str, np.ndarray]:
+        """The number of all rows, sampled or not, in each leaf of one tree after the other."""
+        return _merged_by_key(self._blocks.mapValues(lambda state: state[1]), add)
+
+    def checkpoint(self) -> None:
+        """Go on from a written copy of the blocks, in place of the copy before."""
+        folder = TemporaryFolder(self._spark, shared_folder(self._spark))
+        self._blocks.saveAsPickleFile(f"{folder.path}/blocks", batchSize=1)
+        self.release()
+        self._folder, n_partitions = folder, self._blocks.getNumPartitions()
+        self._cache(self._spark.sparkContext.pickleFile(f"{folder.path}/blocks", 1).coalesce(n_partitions))
+
+    def release(self) -> None:
+        """Free the cached blocks and remove their written copy."""
+        self._uncache(keep=0)
+        if self._folder:
+            self._folder.remove()
+
+    def _cache(self, blocks: RDD) -> None:
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(self._blocks)
+
+    def _uncache(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+
+
+def _fit_in_passes(examples: DataFrame, sizes: dict[str, int], params: BoostingParams) -> DataFrame:
+    spark, raw = examples.sparkSession, _deal_out(examples, sizes)
+    summaries = _merged_by_key(raw.mapValues(lambda arrays: Summary.of(*arrays[:2])), Summary.merge)
+    learners = {key: Learner(summary, params) for key, summary in summaries.items()}
+    binnings = {key: learner.binning for key, learner in learners.items()}
+
+    blocks = _Blocks(spark, raw.map(lambda pair: (pair[0], binnings[pair[0]].block(*pair[1]))))
+    try:
+        for tree_no in range(1, params.n_trees + 1):
+            for _ in range(params.max_depth):
+                for key, counted in blocks.histograms(learners, params).items():
+                    learners[key].answer(counted)
+            blocks.subtract({key: learner.finish_tree() for key, learner in learners.items()})
+            if tree_no % TREES_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
+        covers = blocks.covers()
+    finally:
+        blocks.release()
+    trees = [_tree_rows(key, learners[key].forest(covers[key].reshape(params.n_trees, -1))) for key in learners]
+    return materialize(spark.createDataFrame(pa.concat_tables(trees), TREE_TABLE))

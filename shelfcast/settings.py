@@ -32,5 +32,8 @@ BROADCAST_NODES = Bound("spark.shelfcast.maxBroadcastNodes", 1_000_000)
 # The rows that one task scores at a time when models are shuffled to their rows.
 SCORING_ROWS = Bound("spark.shelfcast.maxScoringRows", 200_000)
 
-# A model with more training rows than this is fitted across the cluster instead of in one task.
-TRAINING_ROWS = Bound("spark.shelfcast.maxTaskTrainingRows", 2_000_000)
+# The training rows of a larger model than this are spread over the cluster instead of being gathered in one task.
+TRAINING_ROWS = Bound("spark.shelfcast.maxTaskTrainingRows", 50_000)
+
+# The partitions into which a new stream's tables divide the products. A batch rewrites those that it touches.
+PRODUCT_BUCKETS = Bound("spark.shelfcast.productBuckets", 32)

@@ -5,14 +5,16 @@ from datetime import date
 from statistics import correlation, mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import settings
-from shelfcast.models import registry, report
+from shelfcast.models import registry, report, training
 from shelfcast.models.boosting import BoostingParams
 from shelfcast.models.scoring import ATTRIBUTION_COLUMNS
 from shelfcast.plans import feature_sets, forecasts, forecasts_sql, modelling, modelling_sql, purchasing_sql
 from shelfcast.schemas import FEATURES
 from shelfcast.sources.store import Store
+from shelfcast.sources.tables import Tables
 from tests import brute_force
 from tests.helpers import assert_matches_sql, by_key, daily_sales, linked_tables, query, records, session_with
 
@@ -86,8 +88,25 @@ def test_a_category_too_large_for_one_task_is_fitted_across_the_cluster(spark, t
     explained = modelling.trained_model_attribution(session, data_dir, store.root, replace(SMALL_MODEL, n_trees=12))
     rows = beside_baselines(explained, modelling_sql.CATEGORY_HELD_OUT, data_dir)
     assert mae(rows, "prediction") < 0.05 * mae(rows, "mean_train_target")
-    assert rows[0]["base_value"] == pytest.approx(rows[0]["mean_train_target"], rel=0.1)
-    assert store.read(registry.TREES).count() == 12
+    assert rows[0]["base_value"] == pytest.approx(rows[0]["mean_train_target"], rel=0.001)
+    n_train = store.read(registry.METADATA).first().n_train
+    assert [tree["nodes"][0]["cover"] for tree in records(store.read(registry.TREES))] == [n_train] * 12
+
+
+def test_the_trees_are_the_same_however_the_rows_are_divided(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(training, "TREES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(training, "KEYS_PER_PASS", 3)
+    version = feature_sets.build_matrix(Tables(spark, awkward_dir), None)
+    params = BoostingParams(n_trees=5, max_bins=16)
+
+    def trees(max_task_rows: int) -> dict:
+        session = session_with(spark, {settings.TRAINING_ROWS.key: max_task_rows})
+        # Fractional targets, as the residuals of tuning are.
+        columns = {"model": F.col("category_encoded").cast("string"), "target": F.col("target") / 7}
+        rows = Store(session, version.root).read(feature_sets.MATRIX).withColumns(columns)
+        return by_key(training.fit_models(rows, "model", params), "model", "tree_id")
+
+    assert trees(max_task_rows=10) == trees(max_task_rows=10**9) != {}
 
 
 def test_attributions_of_trained_models_are_their_shapley_values(cramped_spark, awkward_dir, store):
@@ -130,6 +149,15 @@ def test_the_report_states_the_errors_of_the_backtest(spark, awkward_dir, store)
     assert store.read(report.EXAMPLES).select("product_id").distinct().count() == report.N_EXAMPLE_PRODUCTS
 
 
+def test_the_report_lists_every_category_however_many_there_are(spark, store):
+    errors = spark.sql("SELECT 'category' scope, 'c|' || id category, id n_rows, id / 8 mape FROM range(150)")
+    importance = spark.sql("SELECT 'overall' AS scope, 1 AS rank_no, 'price' AS feature, NULL + 0d AS importance")
+    predictions = spark.sql("SELECT 'A' AS product_id, DATE '2024-01-03' AS sale_date, 1d AS prediction, 2 AS target")
+    lines = [row.value for row in report.publish(store, errors, importance, predictions).read(report.DIGEST).collect()]
+    assert lines[6:156] == [f"| category | c\\|{n} | {n} | {n / 8:.3f} |" for n in reversed(range(150))]
+    assert {"| A | 2024-01-01 | 1.000 | 2 |", "| 1 | price |  |"} <= set(lines)
+
+
 def test_tuning_adds_trees_only_while_the_target_is_missed(spark, small_dir, store):
     results = modelling.tune_demand_models(spark, small_dir, store.root).toArrow()
     assert_matches_sql(results.select(["category", "n_fit", "n_validation"]), modelling_sql.TUNING_SIZES, small_dir)

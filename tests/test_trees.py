@@ -20,6 +20,10 @@ def forest_of(trees: list[list[dict]]) -> Forest:
     return Forest.from_table(pa.table({"tree_id": range(len(trees)), "nodes": nodes}))
 
 
+def fit(rows: np.ndarray, target: np.ndarray, params: BoostingParams) -> Forest:
+    return fit_forest(rows, target, np.random.default_rng(0).integers(2**64, size=len(rows), dtype=np.uint64), params)
+
+
 def random_examples(seed: int, n_rows: int = 300) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(seed)
     rows = rng.integers(0, 9, (n_rows, len(FEATURES))).astype(float)
@@ -54,13 +58,13 @@ def test_boosting_without_sampling_equals_an_exhaustive_search(seed):
     expected = np.full(len(target), target.mean())
     for _ in range(params.n_trees):
         expected += params.learning_rate * exhaustive_tree(rows, target - expected, 4, params.min_leaf_rows)
-    assert fit_forest(rows, target, params).predict(rows) == pytest.approx(expected)
+    assert fit(rows, target, params).predict(rows) == pytest.approx(expected)
 
 
 def test_fitted_trees_survive_the_node_table_with_true_covers():
     rows, target = random_examples(9)
     rows[::7, 3] = np.nan
-    forest = fit_forest(rows, target, BoostingParams(n_trees=10, max_bins=4))
+    forest = fit(rows, target, BoostingParams(n_trees=10, max_bins=4))
     trees = forest.to_nodes().to_pylist()
     named = [{name: None if np.isnan(value) else value for name, value in zip(FEATURES, row)} for row in rows]
     assert np.array_equal(forest_of(trees).predict(rows), forest.predict(rows))
@@ -71,7 +75,7 @@ def test_fitted_trees_survive_the_node_table_with_true_covers():
 @pytest.mark.parametrize("n_rows", [1, 5, 200])
 def test_a_constant_target_is_predicted_exactly(n_rows):
     rows, _ = random_examples(1, n_rows)
-    assert set(fit_forest(rows, np.full(n_rows, 7.0), BoostingParams(n_trees=5)).predict(rows)) == {7.0}
+    assert set(fit(rows, np.full(n_rows, 7.0), BoostingParams(n_trees=5)).predict(rows)) == {7.0}
 
 
 @pytest.mark.parametrize("setting", [{"max_depth": 9}, {"max_bins": 257}, {"n_trees": 0}])
