@@ -1,8 +1,8 @@
 """Typing the lines of CSV exports.
 
 Spark's CSV reader binds one header to all files and can't say why a line failed. These exports differ
-in their columns from file to file, so their lines are split with SQL expressions instead. Lines meet
-their header block by block, so a huge file is never gathered in one task.
+in their columns from file to file, so their lines are split with SQL expressions instead. A huge file
+is never gathered in one task.
 """
 
 from functools import reduce
@@ -14,9 +14,10 @@ from pyspark.sql.types import DateType, DecimalType, IntegerType, StructField, S
 
 from shelfcast.functions.numeric import total
 from shelfcast.functions.windows import PLACE_BITS
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.joins import broadcast_if_small, join_lookup
 from shelfcast.operators.ordering import number_rows
 from shelfcast.schemas import STORE_FEED, TEXT
+from shelfcast.sources.scratch import materialize
 
 # The header name of each feed column that the exports carry.
 HEADER_NAMES = {
@@ -63,26 +64,24 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _block_layouts(lines: DataFrame) -> DataFrame:
-    """For each block: its place among all blocks, and where its file's header puts each column."""
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.min("line_no").alias("first_line_no"), F.min_by("line_text", "line_no").alias("first_line")
-    )
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    names = _fields(F.regexp_replace(F.first("first_line").over(in_file), "\\A\ufeff", ""))
+def _file_layouts(lines: DataFrame) -> DataFrame:
+    """For each file: how many fields its header has, and where it puts each column."""
+    header = F.min_by("line_text", F.struct("block", "line_no"))
+    places = F.array([F.array_position("names", name) - 1 for name in HEADER_NAMES.values()]).cast("array<int>")
     return (
-        number_rows(blocks, ["file_name", "block"], "block_no")
-        .withColumn("names", names)
-        .select(
-            "file_name",
-            "block",
-            "block_no",
-            F.when(F.row_number().over(in_file) == 1, F.col("first_line_no")).alias("header_line_no"),
-            F.size("names").alias("n_fields"),
-            F.array([F.array_position("names", name) - 1 for name in HEADER_NAMES.values()])
-            .cast("array<int>")
-            .alias("places"),
-        )
+        lines.where("may_be_header")
+        .groupBy("file_name")
+        .agg(_fields(F.regexp_replace(header, "\\A\ufeff", "")).alias("names"))
+        .select("file_name", F.size("names").alias("n_fields"), places.alias("places"))
+    )
+
+
+def _block_numbers(lines: DataFrame) -> DataFrame:
+    """For each block: its place among all blocks, and the number of the header line if it has that."""
+    blocks = lines.groupBy("file_name", "block").agg(F.min("line_no").alias("first_line_no"))
+    is_first = F.row_number().over(Window.partitionBy("file_name").orderBy("block")) == 1
+    return number_rows(blocks, ["file_name", "block"], "block_no").select(
+        "file_name", "block", "block_no", F.when(is_first, F.col("first_line_no")).alias("header_line_no")
     )
 
 
@@ -119,24 +118,28 @@ def _reject_reason() -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type every data line by its own file's header.
+    """Type every data line by its own file's header. The result is stored, so it can be read several times.
 
     `row_id` rises in file order, by file name and then by line. `reason` says why a line can't be
-    read and is null otherwise; only such lines keep their `line_text`.
+    read and is null otherwise; only such lines keep their `line_text`. Headers are found by file name
+    alone, so it doesn't matter if the pass that parses the lines numbers them differently.
     """
     line = F.col("line_text")
-    row_id = F.shiftleft("block_no", PLACE_BITS) + F.col("line_no")
-    # Unpacking a one-element array keeps later filters above the parse, which Spark would otherwise
-    # repeat inside the filter for every column that the filter mentions.
-    parsed = F.inline(F.array(F.struct(*HEADER_NAMES, _reject_reason().alias("reason"))))
-    return (
-        lines.join(broadcast_if_small(_block_layouts(lines)), ["file_name", "block"])
-        .where((line != "") & ~F.col("line_no").eqNullSafe(F.col("header_line_no")))
+    # Unpacking a one-element array keeps Spark from repeating the parse wherever `reason` is used.
+    typed = F.inline(F.array(F.struct(*HEADER_NAMES, _reject_reason().alias("reason"))))
+    parsed = materialize(
+        join_lookup(lines, broadcast_if_small(_file_layouts(lines)), "file_name")
         .withColumn("fields", _fields(line))
         .transform(_with_typed_columns)
-        .select(row_id.alias("row_id"), "file_name", parsed, "line_text")
+        .select("file_name", "block", "line_no", (line != "").alias("has_text"), typed, "line_text")
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
     )
+    row_id = F.shiftleft("block_no", PLACE_BITS) + F.col("line_no")
+    return (
+        parsed.join(broadcast_if_small(_block_numbers(parsed)), ["file_name", "block"])
+        .where(F.col("has_text") & ~F.col("line_no").eqNullSafe(F.col("header_line_no")))
+        .select(row_id.alias("row_id"), "file_name", *HEADER_NAMES, "reason", "line_text")
+    )
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

@@ -20,6 +20,13 @@ from shelfcast.session import in_parallel
 DAY_KEY = ["product_id", "sale_date"]
 DEFAULT_SEED = 42
 
+# The feed columns that a day's context averages, with the name and type of each mean.
+MEAN_COLUMNS = {
+    "price": ("price_at_sale", MONEY),
+    "discount": ("discount_pct", PERCENT),
+    "competitor_pricing": ("competitor_pricing", MONEY),
+}
+
 
 class SupplyPolicy(NamedTuple):
     """The terms that a category's suppliers may have."""
@@ -42,7 +49,7 @@ OTHER_SUPPLY_POLICY = SupplyPolicy(7, 14, [10])
 
 def conform(rows: DataFrame, table: StoredTable) -> DataFrame:
     """Select and cast a table's columns. An absent column takes its default, or null."""
-    absent = {name: F.lit(table.defaults.get(name)) for name in table.schema.names if name not in rows.columns}
+    absent = {name: F.expr(table.defaults.get(name, "NULL")) for name in table.schema.names if name not in rows.columns}
     return rows.withColumns(absent).select([F.col(field.name).cast(field.dataType) for field in table.schema])
 
 
@@ -71,13 +78,15 @@ def _totals() -> list[Column]:
     return [total("units_sold").alias("qty_sold"), total("inventory_level").alias("current_stock")]
 
 
+def _is_promotion() -> Column:
+    return (F.zeroifnull(F.max("holiday_promo")) != 0).alias("is_holiday_promo")
+
+
 def _context() -> list[Column]:
     return [
         F.mode("weather_condition", deterministic=True).alias("weather_condition"),
-        (F.zeroifnull(F.max("holiday_promo")) != 0).alias("is_holiday_promo"),
-        exact_mean("price", MONEY).alias("price_at_sale"),
-        exact_mean("discount", PERCENT).alias("discount_pct"),
-        exact_mean("competitor_pricing", MONEY).alias("competitor_pricing"),
+        _is_promotion(),
+        *[exact_mean(name, data_type).alias(mean) for name, (mean, data_type) in MEAN_COLUMNS.items()],
         earliest("seasonality", F.col("row_id")).alias("seasonality"),
     ]
 
@@ -88,10 +97,47 @@ def daily_totals(feed: DataFrame) -> DataFrame:
 
 
 def daily_context(feed: DataFrame) -> DataFrame:
-    """Each product-day's commonest weather, promotion flag, mean prices and first season. Works on a stream too."""
+    """Each product-day's commonest weather, promotion flag, mean prices and first season."""
     return by_product_day(feed).agg(*_context())
 
 
+def context_tallies(feed: DataFrame) -> DataFrame:
+    """Each report as a tally: the counts and sums from which a day's context can be kept current."""
+    return feed.dropna(subset=DAY_KEY).select(
+        *DAY_KEY,
+        "weather_condition",
+        "holiday_promo",
+        F.when(F.col("seasonality").isNotNull(), F.struct("row_id", "seasonality")).alias("first_season"),
+        F.lit(1).cast("long").alias("n_reports"),
+        *[hundredths(name).alias(f"sum_{name}") for name in MEAN_COLUMNS],
+        *[F.col(name).isNotNull().cast("long").alias(f"n_{name}") for name in MEAN_COLUMNS],
+    )
+
+
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally for each product, day and weather."""
+    sums = [F.sum(name).alias(name) for name in tallies.columns if name.startswith(("n_", "sum_"))]
+    return tallies.groupBy(*DAY_KEY, "weather_condition").agg(
+        F.max("holiday_promo").alias("holiday_promo"), F.min("first_season").alias("first_season"), *sums
+    )
+
+
+def context_from_tallies(merged: DataFrame) -> DataFrame:
+    """The `daily_context` of the reports that were tallied and merged."""
+    weather = F.col("weather_condition")
+    commonest_first = F.when(weather.isNotNull(), F.struct(-F.col("n_reports"), weather))
+    means = [
+        mean_of_hundredths(F.sum(f"sum_{name}"), F.sum(f"n_{name}"), data_type).alias(mean)
+        for name, (mean, data_type) in MEAN_COLUMNS.items()
+    ]
+    return merged.groupBy(*DAY_KEY).agg(
+        F.min_by(weather, commonest_first).alias("weather_condition"),
+        _is_promotion(),
+        *means,
+        F.min("first_season").seasonality.alias("seasonality"),
+    )
+
+
 def product_days(feed: DataFrame) -> DataFrame:
     """Each product-day's totals and context, from one pass over the feed."""
     return by_product_day(feed).agg(*_totals(), *_context())

@@ -9,6 +9,8 @@ from shelfcast.sources import csv_exports
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import Tables
 
+KEPT_ROWS = "kept_rows"
+
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct products, distinct stores and date range of the feed."""
@@ -25,13 +27,16 @@ def feed_validation(
 ) -> DataFrame:
     """Quarantine the feed rows that can't be loaded, whole and with their reasons, and list them.
 
-    With `kept_dir`, the other rows are handed on as that folder's `store_feed`, for any job to read.
+    The other rows are handed on as `kept_rows`, published together with the quarantine. With `kept_dir` they
+    also become that folder's `store_feed`, for any job to read.
     """
     kept, _, rejected = feed.validate(Tables(spark, data_dir).feed)
-    quarantine = Store(spark, output_dir).publish(REJECTED_ROWS, rejected)
+    version = Store(spark, output_dir).current()
+    version.replace_all({KEPT_ROWS: kept, REJECTED_ROWS: rejected})
+    version.publish()
     if kept_dir:
-        Store(spark, kept_dir).publish("store_feed", kept)
-    return quarantine.select("row_id", "product_id", "sale_date", "reason")
+        Store(spark, kept_dir).publish("store_feed", version.read(KEPT_ROWS))
+    return version.read(REJECTED_ROWS).select("row_id", "product_id", "sale_date", "reason")
 
 
 def feed_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,13 +34,16 @@ def _columns(**types: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A stored table. Its first column is its key, and it links to `parent` through the parent's key."""
+    """A stored table. Its first column is its key, and it links to `parent` through the parent's key.
+
+    `defaults` are written in SQL that both Spark and a relational database understand.
+    """
 
     name: str
     schema: StructType
     required: tuple[str, ...]
     parent: "StoredTable | None" = None
-    defaults: dict[str, object] = field(default_factory=dict)
+    defaults: dict[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> str:
@@ -63,13 +66,14 @@ INVENTORY = StoredTable(
     _columns(product_id=TEXT, current_stock=BIGINT, last_updated=STAMP),
     required=("current_stock",),
     parent=PRODUCTS,
+    defaults={"last_updated": "CURRENT_TIMESTAMP"},
 )
 SUPPLIERS = StoredTable(
     "suppliers",
     _columns(supplier_id=BIGINT, product_id=TEXT, lead_time_days=INT, min_order_qty=INT),
     required=("lead_time_days",),
     parent=PRODUCTS,
-    defaults={"min_order_qty": 1},
+    defaults={"min_order_qty": "1"},
 )
 CONTEXT = StoredTable(
     "sales_context",
@@ -84,7 +88,7 @@ CONTEXT = StoredTable(
     ),
     required=("is_holiday_promo",),
     parent=SALES,
-    defaults={"is_holiday_promo": False},
+    defaults={"is_holiday_promo": "FALSE"},
 )
 
 # Parents come before their children.

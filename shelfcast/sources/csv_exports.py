@@ -2,23 +2,35 @@
 
 Lines are a frame of `file_name`, `block`, `line_no` and `line_text`. A block is a stretch of a file of
 bounded size, and `(block, line_no)` is the order within the file. A huge file is thus read by many tasks.
+`may_be_header` is false for lines that are known not to be their file's first.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.windows import place_in_partition
 from shelfcast.sources import files
-from shelfcast.sources.scratch import materialize
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 CAPTURED_BLOCK_BITS = 20
 
+# Hidden paths that hold no finished export: the markers of writers and file systems, and uploads in progress.
+HOUSEKEEPING = re.compile(r"/(?:_SUCCESS|_temporary|_spark_metadata|\.DS_Store)(?:/|$)|\.(?:crc|tmp|partial)$")
+
 
 def require_input(spark: SparkSession, folder: str) -> None:
-    """Raise `FileNotFoundError` unless `folder` exists."""
+    """Raise `FileNotFoundError` unless `folder` exists, and `ValueError` if Spark would pass over exports in it.
+
+    Spark reads no file or folder whose name starts with `_` or `.`.
+    """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"No CSV exports at {folder}")
+    root = files.qualified(spark, folder)
+    hidden = [path for path in files.hidden_paths(spark, folder) if not HOUSEKEEPING.search(path, len(root))]
+    if hidden:
+        raise ValueError(f"Rename or remove {len(hidden)} hidden path(s) that can't be read, such as {hidden[0]}")
 
 
 def with_origin(text: DataFrame, folder: str) -> DataFrame:
@@ -34,20 +46,25 @@ def with_origin(text: DataFrame, folder: str) -> DataFrame:
 
 
 def in_read_order(text: DataFrame) -> DataFrame:
-    """Add `line_no` to rows that come straight from `with_origin`, and drop the CR of a CRLF ending.
+    """Add `line_no` and `may_be_header` to rows that come straight from `with_origin`, and drop the CR of a CRLF.
 
-    The numbered lines are written out. How files are cut into blocks depends on the size of the cluster
-    at the time, so a second pass over the files themselves might number them differently.
+    How files are cut into blocks depends on the size of the cluster at the time, so two passes over them
+    give the lines in the same order, but not always under the same numbers.
     """
     line = F.col("line_text")
     without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return materialize(text.withColumns({"line_no": place_in_partition(), "line_text": without_ending}))
+    return text.withColumns(
+        {"line_no": place_in_partition(), "line_text": without_ending, "may_be_header": F.col("block") == 0}
+    )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every file under `folder`, which may also be a single file."""
+def read_lines(spark: SparkSession, folder: str, allow_empty: bool = False) -> DataFrame:
+    """The lines of every file under `folder`, or of a single file. Without `allow_empty` there must be some."""
     require_input(spark, folder)
-    return in_read_order(with_origin(spark.read.options(**TEXT_OPTIONS).text(folder), folder))
+    text = spark.read.options(**TEXT_OPTIONS).text(folder)
+    if not allow_empty and text.isEmpty():
+        raise FileNotFoundError(f"No CSV exports in {folder}")
+    return in_read_order(with_origin(text, folder))
 
 
 def captured_lines(csv_lines: DataFrame) -> DataFrame:
@@ -58,4 +75,5 @@ def captured_lines(csv_lines: DataFrame) -> DataFrame:
         F.shiftright(line_id, CAPTURED_BLOCK_BITS).alias("block"),
         F.pmod(line_id, F.lit(1 << CAPTURED_BLOCK_BITS)).alias("line_no"),
         "line_text",
+        F.lit(True).alias("may_be_header"),
     )

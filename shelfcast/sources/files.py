@@ -1,5 +1,6 @@
 """Small-file access on whatever file system a Spark path names."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,7 +28,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = _resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    return [path.rpartition("/")[2] for path in _paths_of(spark, file_system.listStatus(hadoop_path))]
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders at any depth below `folder` that Spark's readers pass over because of their names."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    pattern, hidden = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", hadoop_path.toString()), []
+    while paths := _paths_of(spark, file_system.globStatus(_resolve(spark, pattern := f"{pattern}/*")[1])):
+        hidden += [path for path in paths if path.rpartition("/")[2].startswith(("_", "."))]
+    return hidden
+
+
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    """The paths in a Java array of file statuses, fetched in one call however many there are."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -4,6 +4,8 @@ Plain Parquet has no transactions, so nothing is overwritten in place. Every wri
 folder, and a numbered JSON manifest, written last, says which folders make up each table:
 
     <root>/<table>/<write id>/part-*.parquet
+    <root>/<table>/<write id>/partition=<number>/part-*.parquet     rewritten partitions
+    <root>/<table>/<series id>/<number>/part-*.parquet              appended batches
     <root>/_versions/00000007.json      a published version
     <root>/_versions/00000008.draft     saved work that readers don't see
 
@@ -12,11 +14,10 @@ A job that fails leaves the last published version as it was.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.session import in_parallel
@@ -25,9 +26,6 @@ from shelfcast.sources.scratch import scratch_path
 
 PUBLISHED, DRAFT = ".json", ".draft"
 
-# An upserted table is rewritten as one folder once it is spread over this many.
-MAX_UPSERT_FOLDERS = 16
-
 
 class Version:
     """The tables of one version, and the writes that will make up the next.
@@ -47,26 +45,21 @@ class Version:
         """The tables in this version."""
         return list(self._tables)
 
-    def paths(self, name: str) -> list[str]:
-        """The folders and files that make up a table."""
+    def paths(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders and files that make up a table, or only some partitions of it."""
         if name not in self:
             raise FileNotFoundError(f"No table '{name}' has been published under {self.root}")
         table = self._tables[name]
-        return table.get("adopted", []) + [f"{self.root}/{folder}" for folder in table["folders"]]
-
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """Read a table, or only its rows that match `matching` in all of that frame's key columns."""
-        paths, table = self.paths(name), self._tables[name]
-        rows = self.spark.read.load(paths, table["format"], StructType.fromJson(table["schema"]))
-        if matching is not None:
-            # Null-safe equality gives the join a shuffle of its own, in which a hot key can be split.
-            rows = rows.join(matching, [rows[key].eqNullSafe(matching[key]) for key in matching.columns], "left_semi")
-        if "keys" not in table:
-            return rows
-        if len(paths) > 1:
-            newest_first = Window.partitionBy(*table["keys"]).orderBy(F.desc("_write_no"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(~F.col("_deleted")).drop("_age", "_write_no", "_deleted")
+        parts = {int(number): folder for number, folder in table.get("partitions", {}).items()}
+        folders = table["folders"] + [parts[n] for n in (parts if partitions is None else partitions) if n in parts]
+        if series := table.get("appended"):
+            folders += [f"{series['folder']}/{n}" for n in range(series["count"]) if n not in series["abandoned"]]
+        return table.get("adopted", []) + [f"{self.root}/{folder}" for folder in folders]
+
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """Read a table, or only some partitions of it."""
+        paths, table = self.paths(name, partitions), self._tables[name]
+        return self.spark.read.load(paths, table["format"], StructType.fromJson(table["schema"]))
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Write `rows` to a new folder, which becomes the whole table."""
@@ -79,31 +72,39 @@ class Version:
         in_parallel(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Write `rows` to a new folder, which joins the table's earlier ones."""
-        earlier = self._tables.get(name)
-        self.replace(name, rows)
-        if earlier:
-            self._tables[name] = {**earlier, "folders": earlier["folders"] + self._tables[name]["folders"]}
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], delete_where: Column | None = None) -> DataFrame:
-        """Write only the changed rows, at most one per key, and return them. Reading keeps each key's newest."""
-
-        def stamped(changes: DataFrame, write_no: int, deleted: Column | None = None) -> DataFrame:
-            deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-            return changes.withColumns({"_write_no": F.lit(write_no), "_deleted": deleted})
-
-        if name in self and len(self.paths(name)) >= MAX_UPSERT_FOLDERS:
-            self.replace(name, stamped(self.read(name), 0))
-        self.append(name, stamped(rows, len(self.paths(name)) if name in self else 0, delete_where))
-        self._tables[name]["keys"] = list(keys)
-        return self.spark.read.schema(rows.schema).parquet(self.paths(name)[-1])
-
-    def replace_document(self, name: str, text: str) -> None:
-        """Write a short text file. Read as a table, it has a row per line."""
-        folder = f"documents/{uuid.uuid4().hex}/{name}"
-        files.create_text(self.spark, f"{self.root}/{folder}", text)
-        schema = StructType().add("value", "string")
-        self._tables[name] = {"format": "text", "schema": schema.jsonValue(), "folders": [folder]}
+        """Add `rows` to a table. Appended folders are numbered, so the manifest only has to count them.
+
+        A number that an unpublished write has used up is noted as abandoned.
+        """
+        if name not in self:
+            self.adopt(name, [], rows.schema)
+        table = self._tables[name]
+        series = table.get("appended", {"folder": f"{name}/{uuid.uuid4().hex}", "count": 0, "abandoned": []})
+        number = series["count"]
+        while files.exists(self.spark, path := f"{self.root}/{series['folder']}/{number}"):
+            number += 1
+        rows.write.parquet(path)
+        abandoned = [*series["abandoned"], *range(series["count"], number)]
+        self._tables[name] = table | {"appended": series | {"count": number + 1, "abandoned": abandoned}}
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition: Column, replaced: Collection[int]) -> None:
+        """Make `rows` the whole contents of the `replaced` partitions, which `partition` numbers. Others stay."""
+        if name not in self:
+            self.adopt(name, [], rows.schema)
+        folder = f"{name}/{uuid.uuid4().hex}"
+        numbered = rows.withColumn("partition", partition).hint("rebalance", "partition")
+        numbered.write.partitionBy("partition").parquet(f"{self.root}/{folder}")
+        parts = dict(self._tables[name].get("partitions", {}))
+        for number in replaced:
+            parts.pop(str(number), None)
+        for written in files.list_names(self.spark, f"{self.root}/{folder}"):
+            if written.startswith("partition="):
+                parts[written.removeprefix("partition=")] = f"{folder}/{written}"
+        self._tables[name] = self._tables[name] | {"partitions": parts}
+
+    def narrow(self, name: str, schema: StructType) -> None:
+        """Show readers only those columns of a table's files that `schema` has."""
+        self._tables[name] = self._tables[name] | {"schema": schema.jsonValue()}
 
     def copy(self, name: str, new_name: str) -> None:
         """Keep a table's present contents under a second name, whatever becomes of the first."""

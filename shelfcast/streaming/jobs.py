@@ -1,10 +1,15 @@
 """Streaming jobs. Each starts a query that keeps its tables in a store of its own current.
 
-None uses a watermark: a report counts however late it comes. Running a job again with the same store
-goes on where it stopped. `every` is the trigger interval; without it the query ends when it has caught up.
+None uses a watermark: a report counts however late it comes. The stored tables are the jobs' memory. They are
+partitioned by day or by a bucket of products, and a batch reads and rewrites only the partitions that it touches.
+
+Running a job again with the same store goes on where it stopped. `every` is the trigger interval; without it
+the query ends when it has caught up.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +20,7 @@ from shelfcast.operators.accuracy import MAPE_TARGET
 from shelfcast.operators.demand import FOUR_WEEKS
 from shelfcast.operators.normalize import DAY_KEY
 from shelfcast.operators.series import TIME_ORDER, first_rows, of_product
+from shelfcast.settings import PRODUCT_BUCKETS
 from shelfcast.sources import csv_exports
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store, Version
@@ -23,6 +29,7 @@ from shelfcast.streaming.runner import publish_batches
 CSV_ROWS = "csv_rows"
 CSV_REJECTS = "csv_rejects"
 DAILY_SALES = "daily_sales"
+CONTEXT_TALLIES = "context_tallies"
 DAILY_CONTEXT = "daily_context"
 STORE_COUNTS = "store_counts"
 LIVE_STOCK = "live_stock"
@@ -35,12 +42,37 @@ FORECAST_ERROR = "forecast_error"
 DAYS_TO_REPORT = 1
 
 
+def _product_bucket(store: Store) -> Column:
+    """A product's partition. The number of buckets is fixed when a store is first used."""
+    version = store.current()
+    if "product_buckets" not in version.notes:
+        version.notes["product_buckets"] = PRODUCT_BUCKETS.of(store.spark)
+        version.publish()
+    return F.pmod(F.xxhash64("product_id"), F.lit(version.notes["product_buckets"]))
+
+
+def _merge(
+    version: Version, name: str, changes: DataFrame, partition: Column, combine: Callable[[DataFrame], DataFrame]
+) -> list[int]:
+    """Replace the partitions that `changes` touch by what `combine` makes of them and those changes, and list them."""
+    rows = materialize(changes, version.spark)
+    touched = rows.agg(F.collect_set(partition)).first()[0]
+    if name in version:
+        rows = rows.union(version.read(name, touched).select(rows.columns))
+    version.replace_partitions(name, combine(rows), partition, touched)
+    return touched
+
+
+def _sums(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in key])
+
+
 def ingest_csv(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each landed file's typed rows to `csv_rows` and its unreadable lines to `csv_rejects`."""
     store.create_missing({CSV_ROWS: csv_parsing.ROW_SCHEMA, CSV_REJECTS: csv_parsing.REJECT_SCHEMA})
 
     def write(version: Version, batch: DataFrame) -> None:
-        parsed = materialize(csv_parsing.parse_lines(csv_exports.in_read_order(batch)))
+        parsed = csv_parsing.parse_lines(csv_exports.in_read_order(batch))
         version.append(CSV_ROWS, csv_parsing.accepted_rows(parsed).drop("row_id"))
         version.append(CSV_REJECTS, csv_parsing.rejected_lines(parsed))
 
@@ -50,48 +82,62 @@ def ingest_csv(lines: DataFrame, store: Store, every: str | None = None) -> Stre
 def track_daily_sales(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep units sold per product and day in `daily_sales`, correcting old days as late reports come."""
     is_late = F.datediff(F.col("received_at").cast("date"), "sale_date") > DAYS_TO_REPORT
-    days = normalize.by_product_day(feed).agg(
-        total("units_sold").alias("qty_sold"), F.count("*").alias("n_reports"), F.count_if(is_late).alias("n_late")
-    )
-    return publish_batches(days, store, DAILY_SALES, lambda to, rows: to.upsert(DAILY_SALES, rows, DAY_KEY), every)
+
+    def write(version: Version, batch: DataFrame) -> None:
+        days = normalize.by_product_day(batch).agg(
+            total("units_sold").alias("qty_sold"), F.count("*").alias("n_reports"), F.count_if(is_late).alias("n_late")
+        )
+        _merge(version, DAILY_SALES, days, F.unix_date("sale_date"), lambda rows: _sums(rows, DAY_KEY))
+
+    return publish_batches(feed.select(*DAY_KEY, "units_sold", "received_at"), store, DAILY_SALES, write, every)
 
 
 def track_daily_context(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each product-day's weather, promotion flag, prices and season in `daily_context`."""
-    days = normalize.daily_context(feed)
-    return publish_batches(days, store, DAILY_CONTEXT, lambda to, rows: to.upsert(DAILY_CONTEXT, rows, DAY_KEY), every)
+    """Keep each product-day's weather, promotion flag, prices and season in `daily_context`.
+
+    The counts and sums behind them are kept in `context_tallies`.
+    """
+    day = F.unix_date("sale_date")
+
+    def write(version: Version, batch: DataFrame) -> None:
+        days = _merge(version, CONTEXT_TALLIES, normalize.merge_tallies(batch), day, normalize.merge_tallies)
+        context = normalize.context_from_tallies(version.read(CONTEXT_TALLIES, days))
+        version.replace_partitions(DAILY_CONTEXT, context, day, days)
+
+    return publish_batches(normalize.context_tallies(feed), store, DAILY_CONTEXT, write, every)
 
 
-def _standing_counts(feed: DataFrame) -> DataFrame:
+def _stock_counts(feed: DataFrame) -> DataFrame:
+    return feed.select("product_id", "store_id", "sale_date", "row_id", "inventory_level").dropna()
+
+
+def _standing_counts(counts: DataFrame) -> DataFrame:
     """Each store's newest count of each product."""
-    count = ["sale_date", "row_id", "inventory_level"]
-    return (
-        feed.dropna(subset=["product_id", "store_id", *count])
-        .groupBy("product_id", "store_id")
-        .agg(F.max(F.struct(*count)).alias("newest"))
-        .select("product_id", "store_id", "newest.sale_date", "newest.inventory_level")
-    )
+    newest = F.max(F.struct("sale_date", "row_id", "inventory_level")).alias("newest")
+    return counts.groupBy("product_id", "store_id").agg(newest).select("product_id", "store_id", "newest.*")
 
 
-def _restated_stock(version: Version, changed_counts: DataFrame) -> DataFrame:
-    """Store the changed counts, and total all stores' counts for the products that they concern."""
-    changed = version.upsert(STORE_COUNTS, changed_counts, ["product_id", "store_id"])
-    counts = version.read(STORE_COUNTS, matching=changed.select("product_id").distinct())
-    return counts.groupBy("product_id").agg(
+def _restated_stock(version: Version, counts: DataFrame, bucket: Column) -> tuple[DataFrame, list[int]]:
+    """Store a batch of counts. Returns the stock over all stores in the product buckets that it touches, and those."""
+    buckets = _merge(version, STORE_COUNTS, _standing_counts(counts), bucket, _standing_counts)
+    totals = version.read(STORE_COUNTS, buckets).groupBy("product_id").agg(
         F.sum("inventory_level").alias("current_stock"),
         F.count("*").alias("n_stores"),
         F.min("sale_date").alias("oldest_count"),
         F.max("sale_date").alias("newest_count"),
     )
+    return totals, buckets
 
 
 def track_stock(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each product's stock over all stores in `live_stock`."""
+    bucket = _product_bucket(store)
 
-    def write(version: Version, changed_counts: DataFrame) -> None:
-        version.upsert(LIVE_STOCK, _restated_stock(version, changed_counts), ["product_id"])
+    def write(version: Version, counts: DataFrame) -> None:
+        totals, buckets = _restated_stock(version, counts, bucket)
+        version.replace_partitions(LIVE_STOCK, totals, bucket, buckets)
 
-    return publish_batches(_standing_counts(feed), store, LIVE_STOCK, write, every)
+    return publish_batches(_stock_counts(feed), store, LIVE_STOCK, write, every)
 
 
 def track_risk_alerts(
@@ -99,17 +145,20 @@ def track_risk_alerts(
 ) -> StreamingQuery:
     """Keep the products that may run out in `risk_alerts`, and take them off again when they recover.
 
-    Names, lead times and demand are read once, when the query starts.
+    Names, lead times and demand are read once, when the query starts, and set aside in the same buckets.
     """
     supplied = products.join(stock.main_supplier(suppliers), "product_id")
-    terms = materialize(stock.with_demand(supplied.select("product_id", "product_name", "lead_time_days"), sales))
+    terms = stock.with_demand(supplied.select("product_id", "product_name", "lead_time_days"), sales)
+    bucket, scratch = _product_bucket(store), Store(store.spark).current()
+    scratch.replace_partitions("terms", terms, bucket, [])
 
-    def write(version: Version, changed_counts: DataFrame) -> None:
-        judged = stock.with_risk(_restated_stock(version, changed_counts).join(terms, "product_id"))
+    def write(version: Version, counts: DataFrame) -> None:
+        totals, buckets = _restated_stock(version, counts, bucket)
+        judged = stock.with_risk(totals.join(scratch.read("terms", buckets), "product_id"))
         alerts = judged.select("product_id", "product_name", "current_stock", "days_of_stock", "lead_time_days", "risk")
-        version.upsert(RISK_ALERTS, alerts, ["product_id"], delete_where=~may_run_out(F.col("risk")))
+        version.replace_partitions(RISK_ALERTS, alerts.where(may_run_out(F.col("risk"))), bucket, buckets)
 
-    return publish_batches(_standing_counts(feed), store, RISK_ALERTS, write, every)
+    return publish_batches(_stock_counts(feed), store, RISK_ALERTS, write, every)
 
 
 def track_lag_features(sales: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -118,21 +167,22 @@ def track_lag_features(sales: DataFrame, store: Store, every: str | None = None)
     The table's `recent` column holds the product's 28 newest sales, which is all that a later or an
     out-of-order sale has to be merged with.
     """
+    bucket = _product_bucket(store)
 
-    def write(version: Version, batch: DataFrame) -> None:
-        counts = batch.groupBy("product_id").agg(F.count("*").alias("n_rows"))
-        tails = first_rows(batch, FOUR_WEEKS, newest_first=True).groupBy("product_id")
-        parts = counts.join(tails.agg(F.collect_list(F.struct(*TIME_ORDER, "qty_sold")).alias("recent")), "product_id")
-        if LAG_FEATURES in version:
-            parts = parts.union(version.read(LAG_FEATURES, matching=counts.select("product_id")).select(parts.columns))
+    def combine(parts: DataFrame) -> DataFrame:
         recent = features.newest_four_weeks(F.flatten(F.collect_list("recent")))
-        merged = (
+        return (
             parts.groupBy("product_id")
             .agg(F.sum("n_rows").alias("n_rows"), recent.alias("recent"))
             .withColumn("last_date", F.array_max("recent.sale_date"))
             .withColumns(features.upcoming_lags(F.col("recent.qty_sold")))
         )
-        version.upsert(LAG_FEATURES, merged, ["product_id"])
+
+    def write(version: Version, batch: DataFrame) -> None:
+        counts = batch.groupBy("product_id").agg(F.count("*").alias("n_rows"))
+        tails = first_rows(batch, FOUR_WEEKS, newest_first=True).groupBy("product_id")
+        parts = counts.join(tails.agg(F.collect_list(F.struct(*TIME_ORDER, "qty_sold")).alias("recent")), "product_id")
+        _merge(version, LAG_FEATURES, parts, bucket, combine)
 
     return publish_batches(of_product(sales), store, LAG_FEATURES, write, every)
 
@@ -169,8 +219,14 @@ def track_forecast_error(
 
     A batch is summed per product before it meets the catalogue, and its sums are added to the stored ones.
     """
-    key, sums = ["category", "week_start"], ["n_rows", "n_zero", "error_sum"]
-    actual = F.col("units_sold")
+    key, actual = ["category", "week_start"], F.col("units_sold")
+
+    def combine(weeks: DataFrame) -> DataFrame:
+        return (
+            _sums(weeks, key)
+            .withColumn("mape", F.try_divide("error_sum", F.col("n_rows") - F.col("n_zero")))
+            .withColumn("misses_target", F.round(F.zeroifnull("mape"), 6) > MAPE_TARGET)
+        )
 
     def write(version: Version, batch: DataFrame) -> None:
         by_product = batch.groupBy("product_id", F.trunc("sale_date", "week").alias("week_start")).agg(
@@ -178,18 +234,9 @@ def track_forecast_error(
             F.count_if(actual == 0).alias("n_zero"),
             F.sum(percentage_error(actual, F.col("demand_forecast"))).alias("error_sum"),
         )
-        weeks = by_product.join(products, "product_id", "left").withColumn("category", encoders.label("category"))
-        weeks = weeks.select(*key, *sums, F.lit(True).alias("has_changed"))
-        if FORECAST_ERROR in version:
-            weeks = weeks.unionByName(version.read(FORECAST_ERROR).select(*key, *sums), allowMissingColumns=True)
-        errors = (
-            weeks.groupBy(*key)
-            .agg(*[F.sum(name).alias(name) for name in sums], F.bool_or("has_changed").alias("has_changed"))
-            .where("has_changed")
-            .select(*key, *sums, F.try_divide("error_sum", F.col("n_rows") - F.col("n_zero")).alias("mape"))
-            .withColumn("misses_target", F.round(F.zeroifnull("mape"), 6) > MAPE_TARGET)
-        )
-        version.upsert(FORECAST_ERROR, errors, key)
+        weeks = by_product.join(features.categories(products), "product_id", "left").drop("product_id")
+        weeks = _sums(weeks.withColumn("category", encoders.label("category")), key)
+        _merge(version, FORECAST_ERROR, weeks, F.unix_date("week_start"), combine)
 
     measured = ["sale_date", "units_sold", "demand_forecast"]
     reports = feed.select("product_id", *measured).dropna(subset=measured)

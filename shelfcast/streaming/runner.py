@@ -14,7 +14,7 @@ from shelfcast.sources.store import Store, Version
 # A backlog is worked off in batches of about this size.
 BATCH_BYTES = 8 * 1024**3
 
-# No report is ever too late, so state is never evicted and has to live on disk instead of the heap.
+# A request may be delivered again at any time, so its state is never evicted and has to live on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

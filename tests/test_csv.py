@@ -11,6 +11,7 @@ import pytest
 from shelfcast.operators import csv_parsing
 from shelfcast.plans import loads
 from shelfcast.sources import csv_exports
+from shelfcast.streaming.runner import landed_lines
 from tests.helpers import records, session_with
 
 
@@ -73,3 +74,17 @@ def test_missing_input_fails_before_anything_is_replaced(spark, tmp_path, store,
     with pytest.raises(FileNotFoundError, match="No CSV exports"):
         loads.load_csv_exports(spark, str(tmp_path / folder), store.root)
     assert store.current().names == []
+    with pytest.raises(FileNotFoundError, match="No CSV exports"):
+        loads.read_csv_exports(spark, str(tmp_path / folder))
+
+
+@pytest.mark.parametrize("hidden", ["_b.csv", "late/.b.csv", "_late/b.csv"])
+def test_exports_that_spark_would_pass_over_are_refused(spark, tmp_path, hidden):
+    for name in ("a.csv", "_SUCCESS", "late/.c.csv.tmp", hidden):
+        if name == hidden:
+            csv_exports.require_input(spark, str(tmp_path))
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("Units Sold\n1\n")
+    for read in (loads.read_csv_exports, landed_lines):
+        with pytest.raises(ValueError, match="1 hidden path"):
+            read(spark, str(tmp_path))

@@ -1,7 +1,7 @@
 """Whole loads and merges: reruns, stops, failures and quarantines."""
 
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
@@ -12,11 +12,11 @@ from shelfcast.operators import normalize
 from shelfcast.operators.constraints import ConstraintError
 from shelfcast.operators.feed import validate
 from shelfcast.plans import loads, loads_sql, lookups, quality, warehouse
-from shelfcast.schemas import CONTEXT, SALES, STORED_TABLES, SUPPLIERS
+from shelfcast.schemas import CONTEXT, INVENTORY, SALES, STORED_TABLES, SUPPLIERS
 from shelfcast.sources.database import Database
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import Tables
-from tests.helpers import assert_matches_sql, assert_same_rows, by_key, records
+from tests.helpers import assert_matches_sql, assert_same_rows, by_key, records, session_with
 
 LOAD_TIME = datetime(2020, 7, 1, 6, 30)
 
@@ -68,6 +68,12 @@ def test_every_feed_row_is_either_handed_on_or_quarantined_whole(spark, awkward_
     assert_same_rows(whole_load.read(warehouse.REJECTED_ROWS), rejected)
 
 
+def test_kept_rows_are_handed_on_by_default_without_hiding_the_feed(spark, awkward_dir, feed, store):
+    quality.feed_validation(spark, awkward_dir, output_dir=store.root)
+    assert sorted(store.current().names) == [quality.KEPT_ROWS, warehouse.REJECTED_ROWS]
+    assert_same_rows(store.read(quality.KEPT_ROWS).union(store.read(warehouse.REJECTED_ROWS).drop("reason")), feed)
+
+
 def test_a_load_that_stopped_halfway_through_its_context_is_finished(feed, store, whole_load):
     draft, context = warehouse.start_load(store, feed, LOAD_TIME)
     warehouse.append_context(draft, context.where("sale_id <= 100"))
@@ -111,6 +117,8 @@ def test_absent_columns_take_their_defaults(spark):
     one = spark.range(1)
     assert normalize.conform(one.toDF("supplier_id"), SUPPLIERS).first() == (0, None, None, 1)
     assert normalize.conform(one.toDF("sale_id"), CONTEXT).first().is_holiday_promo is False
+    stamp = normalize.conform(one.toDF("product_id"), INVENTORY).first().last_updated
+    assert abs(stamp.replace(tzinfo=timezone.utc) - datetime.now(timezone.utc)) < timedelta(minutes=5)
 
 
 @pytest.mark.parametrize("merge", [loads.sales_upsert, loads.products_upsert, loads.inventory_upsert])
@@ -119,6 +127,7 @@ def test_merging_the_same_feed_again_changes_nothing(spark, awkward_dir, store,
     assert set(first["outcome"].to_pylist()) == {"inserted", "updated", "kept"}
     assert set(second["outcome"].to_pylist()) == {"kept"}
     assert_same_rows(second.drop_columns("outcome"), first.drop_columns("outcome"))
+    assert_same_rows(store.read(*store.current().names), first.drop_columns("outcome"))
 
 
 def test_products_that_cannot_be_stored_are_reported(spark, tables_dir, store):
@@ -149,3 +158,15 @@ def test_a_database_is_reloaded_wholly_or_not_at_all(database, feed, whole_load)
     with pytest.raises(Exception, match="foreign key"):
         database.insert({CONTEXT.name: expected[CONTEXT.name]}, empty_all_first=True)
     assert {table.name: database.count(table) for table in STORED_TABLES} == whole_load.notes["row_counts"]
+
+
+def test_lookups_read_a_database_through_sparks_catalog(spark, database, feed, whole_load):
+    warehouse.load_database(database, validate(feed), LOAD_TIME)
+    catalog = {
+        "spark.sql.catalog.shop": "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog",
+        "spark.sql.catalog.shop.url": database.url,
+        "spark.sql.catalog.shop.preferTimestampNTZ": True,
+    }
+    session = session_with(spark, catalog)
+    for job in (lookups.current_stock, lookups.demand_trend):
+        assert_same_rows(job(session, "catalog:shop.APP"), job(spark, whole_load.root))

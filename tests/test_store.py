@@ -1,14 +1,14 @@
 """Publishing tables, and scratch space."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shelfcast.session import in_parallel
-from shelfcast.sources import store as store_module
-from shelfcast.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
+from shelfcast.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from shelfcast.sources.tables import Tables
 
 
@@ -39,15 +39,32 @@ def test_the_second_of_two_concurrent_writers_is_refused(spark, store):
     assert store.read("numbers").count() == 2
 
 
-def test_upserts_and_deletes_hold_across_a_rewrite(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 3)
+def test_replacing_partitions_changes_and_empties_only_those(spark, store):
     version, expected = store.current(), {}
-    for changes in [{1: 10, 2: 20}, {2: 21, 3: 30}, {1: None}, {3: 31}, {1: 12, 2: None}]:
-        rows = spark.createDataFrame(list(changes.items()), "key int, value int").coalesce(1)
-        version.upsert("pairs", rows, ["key"], delete_where=F.isnull("value"))
+    for changes in [{1: 10, -2: 20}, {-2: 21, 3: 30}, {1: None}, {3: 31}, {1: 12, -2: None}]:
+        rows = spark.createDataFrame(list(changes.items()), "key int, value int").coalesce(1).dropna()
+        version.replace_partitions("pairs", rows, F.col("key"), list(changes))
+        version.publish()
         expected = {key: value for key, value in {**expected, **changes}.items() if value is not None}
-        assert dict(version.read("pairs").collect()) == expected
-        assert len(version.paths("pairs")) <= 3
+        assert dict(store.read("pairs").collect()) == expected
+    assert store.current().read("pairs", [3, 4]).collect() == [(3, 31)]
+
+
+def test_appending_does_not_lengthen_the_manifest_and_skips_what_a_failed_job_wrote(spark, store):
+    for number in range(6):
+        version = store.current()
+        version.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        if number != 1:
+            version.publish()
+    assert sorted(row.id for row in store.read("numbers").collect()) == [0, 2, 3, 4, 5]
+    assert len({path.stat().st_size for path in sorted(Path(store.root).glob("_versions/*.json"))[1:]}) == 1
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(cluster)
 
 
 def test_only_declared_tables_can_be_read(spark, small_dir):

@@ -41,6 +41,33 @@ def test_a_late_report_corrects_its_day(deliver, store):
     assert sorted(store.read(jobs.DAILY_SALES).collect()) == [("A", MONDAY, 3, 2, 1), ("A", TUESDAY, 0, 1, 0)]
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (jobs.track_daily_sales, [jobs.DAILY_SALES]),
+        (jobs.track_daily_context, [jobs.CONTEXT_TALLIES, jobs.DAILY_CONTEXT]),
+        (jobs.track_stock, [jobs.STORE_COUNTS, jobs.LIVE_STOCK]),
+    ],
+)
+def test_a_batch_reads_and_writes_only_the_partitions_that_it_touches(deliver, store, monkeypatch, job, tables):
+    def stored_files() -> set[str]:
+        return {path for name in tables for path in store.read(name).inputFiles()}
+
+    def recorded_read(version, *arguments):
+        rows = read(version, *arguments)
+        files_read.update(rows.inputFiles())
+        return rows
+
+    deliver(job, [report(1, inventory_level=1), report(2, "S1", TUESDAY, "B", inventory_level=2)])
+    before, read, files_read = stored_files(), Version.read, set()
+    with monkeypatch.context() as patch:
+        patch.setattr(Version, "read", recorded_read)
+        deliver(job, [report(3, "S2", inventory_level=3)])
+    untouched = before & stored_files()
+    assert len(untouched) == len(stored_files() - before) == len(tables)
+    assert files_read and not files_read & untouched
+
+
 def test_context_is_condensed_over_all_deliveries(deliver, store):
     deliver(jobs.track_daily_context, [report(9, weather_condition="Sunny", price=Decimal("0.02"), seasonality="Late")])
     deliver(jobs.track_daily_context, [report(1, weather_condition="Rainy", price=Decimal("0.03"), seasonality="Dry")])
