@@ -17,6 +17,7 @@ TREES = "trained_trees"
 METADATA = "model_metadata"
 MODEL_ENCODERS = "model_encoders"
 ERROR_PROFILE = "error_profile"
+PROFILE_INPUTS = ("model_trees", "product_sales", "sales_context", "products")
 
 # The labels that the `model_trees` input table was trained on, in the order of their codes.
 IMPORTED_MODEL_LABELS = {
@@ -30,13 +31,12 @@ class DemandModel:
     """Trees by category, with what it takes to apply them.
 
     `add_codes` gives feature rows the label codes that the trees were trained on, and `category` names
-    a row's model. `saved_errors` is the models' error profile, if one was saved.
+    a row's model.
     """
 
     trees: TreeModels
     add_codes: Callable[[DataFrame], DataFrame]
     category: Column
-    saved_errors: DataFrame | None = None
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Make uncoded feature rows ready for `trees`."""
@@ -58,22 +58,42 @@ def encode_for_imported(rows: DataFrame) -> DataFrame:
 
 def load_trained(version: Version) -> DemandModel:
     """Models that this library trained. Products without a category use the model named 'unknown'."""
-    codes = encoders.load(version, MODEL_ENCODERS)
-    return DemandModel(
-        TreeModels(version.read(TREES)),
-        lambda rows: encoders.encode(rows, codes),
-        encoders.label("category"),
-        version.read(ERROR_PROFILE) if ERROR_PROFILE in version else None,
-    )
+    trees, codes = TreeModels(version.read(TREES)), encoders.load(version, MODEL_ENCODERS)
+    return DemandModel(trees, lambda rows: encoders.encode(rows, codes), encoders.label("category"))
 
 
-def load(tables: Tables, model_dir: str | None = None) -> DemandModel:
-    """The models published in `model_dir`, or else the imported ones in the `model_trees` table."""
-    if model_dir:
-        return load_trained(Store(tables.spark, model_dir).current())
+def _load_imported(tables: Tables) -> DemandModel:
     return DemandModel(TreeModels(tables.model_trees), encode_for_imported, F.col("category"))
 
 
+def load(tables: Tables, model_dir: str | None = None) -> DemandModel:
+    """The models trained in `model_dir`. Without it, or if it holds only their error profile, the imported ones."""
+    version = Store(tables.spark, model_dir).current() if model_dir else None
+    if version is None or TREES not in version and ERROR_PROFILE in version:
+        return _load_imported(tables)
+    return load_trained(version)
+
+
+def save_errors(tables: Tables, model_dir: str, measure: Callable[[DemandModel], DataFrame]) -> DataFrame:
+    """Publish the error profile that `measure` gives for the models in `model_dir`, or else for the imported ones."""
+    version = Store(tables.spark, model_dir).current()
+    if TREES not in version:
+        version.notes[ERROR_PROFILE] = tables.files_digest(*PROFILE_INPUTS)
+    version.replace(ERROR_PROFILE, measure(load_trained(version) if TREES in version else _load_imported(tables)))
+    version.publish()
+    return version.read(ERROR_PROFILE)
+
+
+def saved_errors(tables: Tables, model_dir: str | None) -> DataFrame | None:
+    """The error profile in `model_dir`, unless it is that of the imported models and their inputs have changed."""
+    version = Store(tables.spark, model_dir).current() if model_dir else None
+    if version is None or ERROR_PROFILE not in version:
+        return None
+    made_from = version.notes.get(ERROR_PROFILE)
+    is_current = TREES in version or made_from is not None and made_from == tables.files_digest(*PROFILE_INPUTS)
+    return version.read(ERROR_PROFILE) if is_current else None
+
+
 def publish(version: Version, results: DataFrame, params: BoostingParams) -> None:
     """Publish the trees already written to `version`, with its present encoders and a JSON line per category.
 

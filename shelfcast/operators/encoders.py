@@ -6,10 +6,11 @@ one JSON document that maps each column to its `classes` and their `mapping`.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import broadcast_if_small, join_lookup
+from shelfcast.operators.ordering import number_rows
 from shelfcast.sources.store import Version
 
 ENCODED_COLUMNS = {"weather_condition": "weather_encoded", "category": "category_encoded"}
@@ -35,19 +36,28 @@ def _labels_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     return sales.select("product_id", "weather_condition").distinct().join(products, "product_id")
 
 
+def _with_codes(labels: DataFrame) -> DataFrame:
+    """Number distinct rows from 0 by `label`, within each value of their other columns, however many there are."""
+    keys = [name for name in labels.columns if name != "label"]
+    numbered = number_rows(labels, [*keys, "label"], "number")
+    firsts = numbered.groupBy(keys).agg(F.min("number").alias("first"))
+    code = (F.col("number") - F.col("first")).cast("int")
+    return join_lookup(numbered, firsts, keys).select(*labels.columns, code.alias("code"))
+
+
 def fit(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Number the labels of the listed products' sales, which have their context, from 0 in code point order."""
     by_column = _row_per_column(label={name: label(name) for name in ENCODED_COLUMNS})
     labels = _labels_by_product(sales, products).select(by_column).distinct()
-    code = F.row_number().over(Window.partitionBy("column_name").orderBy("label")) - 1
-    return broadcast_if_small(labels.withColumn("code", code))
+    return broadcast_if_small(_with_codes(labels))
 
 
 def encode(rows: DataFrame, encoders: DataFrame) -> DataFrame:
-    """Add both codes. A label that the encoders lack gets a null code."""
+    """Add both codes, from shared encoders or each product's own. A label that they lack gets a null code."""
+    keys = [name for name in ("product_id", "label") if name in encoders.columns]
     for name, encoded in ENCODED_COLUMNS.items():
-        codes = encoders.where(F.col("column_name") == name).select("label", F.col("code").alias(encoded))
-        rows = join_lookup(rows.withColumn("label", label(name)), codes, "label", "left").drop("label")
+        codes = encoders.where(F.col("column_name") == name).select(*keys, F.col("code").alias(encoded))
+        rows = join_lookup(rows.withColumn("label", label(name)), codes, keys, "left").drop("label")
     return rows
 
 
@@ -69,15 +79,9 @@ def encode_by_place(rows: DataFrame, classes: Mapping[str, Column]) -> DataFrame
 
 
 def fit_per_product(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product's own encoders: `classes` holds its sorted labels for each encoded column."""
-    classes = [F.sort_array(F.collect_set(label(name))).alias(name) for name in ENCODED_COLUMNS]
-    labels = _labels_by_product(sales, products)
-    return labels.groupBy("product_id", "category").agg(F.struct(*classes).alias("classes"))
-
-
-def encode_per_product(rows: DataFrame) -> DataFrame:
-    """Replace the `classes` that rows got from `fit_per_product` with both codes."""
-    return encode_by_place(rows, {name: F.col("classes")[name] for name in ENCODED_COLUMNS}).drop("classes")
+    """Every product's own encoders, as rows of `product_id`, `column_name`, `label` and `code`."""
+    by_column = _row_per_column(label={name: label(name) for name in ENCODED_COLUMNS})
+    return _with_codes(_labels_by_product(sales, products).select("product_id", by_column).distinct())
 
 
 def save(version: Version, encoders: DataFrame) -> None:

@@ -61,14 +61,14 @@ def with_lags(series: ProductSeries) -> DataFrame:
     return series.with_trailing_columns(FOUR_WEEKS, _add_lags).withColumns(calendar_features(F.col("sale_date")))
 
 
-def series_with_context(sales: DataFrame, context: DataFrame) -> ProductSeries:
-    """Products are sized before the join, which needs only one column of the sales."""
-    return ProductSeries.of(sales).transform(lambda rows: with_context(rows, context))
+def catalogued_history(series: ProductSeries, products: DataFrame) -> DataFrame:
+    """The rows of the listed products with their category and lags, warm-up rows included."""
+    return with_lags(series.join_products(categories(products)))
 
 
 def lagged_history(sales: DataFrame, context: DataFrame, products: DataFrame) -> DataFrame:
-    """Every enriched sale with its lags, warm-up rows included."""
-    return with_lags(series_with_context(sales, context).join_products(categories(products)))
+    """Every enriched sale with its lags. Products are sized before the join, from one column of the sales."""
+    return catalogued_history(ProductSeries.of(sales).transform(lambda rows: with_context(rows, context)), products)
 
 
 def complete_rows(history: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def history_after(sales: DataFrame, products: DataFrame, cutoff: Column) -> Data
     is_new = F.col("sale_date") > cutoff
     run_up = first_rows(sales.where(~is_new), FOUR_WEEKS, newest_first=True).drop("row_no")
     series = ProductSeries.of(run_up.unionByName(sales.where(is_new)), sized_by=sales.where(is_new))
-    return with_lags(series.join_products(categories(products))).where(is_new)
+    return catalogued_history(series, products).where(is_new)
 
 
 def newest_four_weeks(sales: Column) -> Column:

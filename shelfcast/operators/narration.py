@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 # A signed number that isn't part of a word or an id.
 NUMBER = r"(?<![\p{L}\p{N}])(-?[0-9]+(?:[.,][0-9]+)*)"
 
+# Such a number with the word before it, if there is one.
+PHRASE = rf"(?:\p{{L}}+[^\p{{L}}\p{{N}}]+?)?{NUMBER}"
+
+CHECK_COLUMNS = ("lost_numbers", "added_numbers", "moved_numbers", "numbers_intact")
+
 # The figures of a recommendation that its text must state, where they aren't null.
 STATED_FIGURES = (
     "current_stock",
@@ -67,28 +72,47 @@ def _recommendation_text() -> Column:
     )
 
 
+def _found(pattern: str, name: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(pattern), 0)
+
+
+def _surplus(values: Column, others: Column) -> Column:
+    """The elements of one array that the other doesn't have, or not as many times."""
+
+    def n_times(value: Column, among: Column) -> Column:
+        return F.size(F.filter(among, lambda element: element == value))
+
+    return F.filter(values, lambda value, at: n_times(value, F.slice(values, 1, at + 1)) > n_times(value, others))
+
+
 def narrate(recommendations: DataFrame, reword: Callable[[Column], Column] | None = None) -> DataFrame:
     """Tell each recommendation in a few sentences, and check the text against its figures.
 
     `reword` may pass the text through any column function, such as a UDF that calls a language model.
-    `lost_numbers` are figures that the final text lacks, and `added_numbers` are numbers in it that
-    the plain text didn't have. A changed number shows up in both.
+    `lost_numbers` are figures that the final text states less often than the plain one, and `added_numbers`
+    are numbers that it states more often; a changed number shows up in both. If there are none of either,
+    `moved_numbers` are figures that changed places without taking the word before them along.
     """
+    figures = F.array_compact(F.array([_units(name) for name in STATED_FIGURES]))
+    before, after = F.col("figures_before"), F.col("figures_after")
+    are_all_there = F.size("lost_numbers") + F.size("added_numbers") == 0
 
-    def numbers(name: str) -> Column:
-        return F.regexp_extract_all(F.coalesce(name, F.lit("")), F.lit(NUMBER))
+    def stated(name: str) -> Column:
+        return F.filter(_found(NUMBER, name), lambda number: F.array_contains(figures, number))
+
+    def has_moved(figure: Column, at: Column) -> Column:
+        has_new_word = F.exists("new_phrases", lambda phrase: F.regexp_extract(phrase, f"{NUMBER}$", 1) == figure)
+        return are_all_there & (F.get(before, at) != figure) & has_new_word
 
-    figures = F.array_compact(F.array([_units(name) for name in STATED_FIGURES]))
     return (
         recommendations.withColumn("plain_text", _recommendation_text())
         .withColumn("narrative", reword(F.col("plain_text")) if reword else F.col("plain_text"))
-        .select(
-            "product_id",
-            "needs_order",
-            "reorder_qty",
-            "narrative",
-            F.array_except(figures, numbers("narrative")).alias("lost_numbers"),
-            F.array_except(numbers("narrative"), numbers("plain_text")).alias("added_numbers"),
-        )
-        .withColumn("numbers_intact", F.size("lost_numbers") + F.size("added_numbers") == 0)
+        .withColumns({"figures_before": stated("plain_text"), "figures_after": stated("narrative")})
+        .withColumns({"numbers_before": _found(NUMBER, "plain_text"), "numbers_after": _found(NUMBER, "narrative")})
+        .withColumn("new_phrases", F.array_except(_found(PHRASE, "narrative"), _found(PHRASE, "plain_text")))
+        .withColumn("lost_numbers", _surplus(before, after))
+        .withColumn("added_numbers", _surplus(F.col("numbers_after"), F.col("numbers_before")))
+        .withColumn("moved_numbers", F.filter(after, has_moved))
+        .withColumn("numbers_intact", are_all_there & (F.size("moved_numbers") == 0))
+        .select("product_id", "needs_order", "reorder_qty", "narrative", *CHECK_COLUMNS)
     )

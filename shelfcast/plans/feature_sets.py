@@ -2,15 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import fixed_date
 from shelfcast.operators import encoders, features, normalize, splits
-from shelfcast.operators.demand import WEEK
+from shelfcast.operators.demand import FOUR_WEEKS, WEEK
 from shelfcast.operators.features import MATRIX_COLUMNS
-from shelfcast.operators.joins import broadcast_if_small
-from shelfcast.operators.series import ProductSeries, of_product
+from shelfcast.operators.joins import broadcast_if_small, join_lookup
+from shelfcast.operators.series import ProductSeries, first_rows, of_product
 from shelfcast.session import in_parallel
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import Store, Version
@@ -19,12 +19,18 @@ from shelfcast.sources.tables import Tables
 MATRIX = "feature_matrix"
 PRODUCT_ENCODERS = "product_encoders"
 
+# Enough days for 28 sales of a product that misses a day now and then.
+RUN_UP_DAYS = 42
+
 log = logging.getLogger(__name__)
 
 
-def feature_rows(tables: Tables) -> DataFrame:
-    """The rows of the training table, with labels in place of the two codes."""
-    return features.complete_rows(features.lagged_history(tables.sales, tables.context, tables.products))
+def feature_rows(tables: Tables, product_id: str | None = None) -> DataFrame:
+    """The rows of the training table, or one product's, with labels in place of the two codes."""
+    if product_id is None:
+        return features.complete_rows(features.lagged_history(tables.sales, tables.context, tables.products))
+    series = ProductSeries.of(sales_with_context(tables, product_id), sized_by=of_product(tables.sales, product_id))
+    return features.complete_rows(features.catalogued_history(series, tables.products))
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +59,16 @@ def chronological_split(spark: SparkSession, data_dir: str, train_fraction: floa
     return keys.withColumn("split", F.when(splits.is_train(keys, train_fraction), "train").otherwise("test"))
 
 
-def sales_and_context(tables: Tables, product_id: str | None) -> tuple[DataFrame, DataFrame]:
-    """Both tables. For a single product, the context is narrowed to its sales before anything is shuffled."""
-    sales = of_product(tables.sales, product_id)
-    if product_id is None:
-        return sales, tables.context
-    return sales, tables.context.join(broadcast_if_small(sales.select("sale_id")), "sale_id", "left_semi")
+def _few_with_context(sales: DataFrame, context: DataFrame) -> DataFrame:
+    """Join a small part of the sales to their context, which is narrowed to them before anything is shuffled."""
+    sale_ids = broadcast_if_small(sales.select("sale_id"))
+    return features.with_context(sales, context.join(sale_ids, "sale_id", "left_semi"))
+
+
+def sales_with_context(tables: Tables, product_id: str | None = None) -> DataFrame:
+    """The sales of one product or of all that have a context, with its weather, promotion flag and price."""
+    join = features.with_context if product_id is None else _few_with_context
+    return join(of_product(tables.sales, product_id), tables.context)
 
 
 def _matrix(history: DataFrame, codes: DataFrame) -> DataFrame:
@@ -74,23 +84,22 @@ def _publish_matrix(version: Version) -> Version:
 
 
 def _save_matrix(store: Store, series: ProductSeries, products: DataFrame, codes: DataFrame) -> Version:
-    matrix = _matrix(features.with_lags(series.join_products(features.categories(products))), codes)
+    matrix = _matrix(features.catalogued_history(series, products), codes)
     version = store.current()
     in_parallel(store.spark, [lambda: version.replace(MATRIX, matrix), lambda: encoders.save(version, codes)])
     return _publish_matrix(version)
 
 
+def _build_from(joined: DataFrame, products: DataFrame, store: Store) -> Version:
+    """The join is the job's largest shuffle, so it is stored for the encoders and the matrix to share."""
+    sales = materialize(joined)
+    series, codes = in_parallel(store.spark, [lambda: ProductSeries.of(sales), lambda: encoders.fit(sales, products)])
+    return _save_matrix(store, series, products, codes)
+
+
 def build_matrix(tables: Tables, output_dir: str | None, product_id: str | None = None) -> Version:
     """Fit the encoders on the stored history, and publish them together with the matrix that they coded."""
-    sales, context = sales_and_context(tables, product_id)
-    series, codes = in_parallel(
-        tables.spark,
-        [
-            lambda: features.series_with_context(sales, context),
-            lambda: encoders.fit(features.with_context(sales, context), tables.products),
-        ],
-    )
-    return _save_matrix(Store(tables.spark, output_dir), series, tables.products, codes)
+    return _build_from(sales_with_context(tables, product_id), tables.products, Store(tables.spark, output_dir))
 
 
 def feature_matrix_build(
@@ -116,12 +125,23 @@ def features_per_product(
 ) -> DataFrame:
     """The matrix that each product would get by itself. Its own encoders are published as `product_encoders`."""
     tables = Tables(spark, data_dir)
-    sales, context = sales_and_context(tables, product_id)
-    fitted = encoders.fit_per_product(features.with_context(sales, context), tables.products)
-    classes = Store(spark, output_dir).publish(PRODUCT_ENCODERS, fitted)
-    series = features.series_with_context(sales, context).join_products(classes)
-    history = features.with_lags(series.transform(encoders.encode_per_product))
-    return features.complete_rows(history).select(*MATRIX_COLUMNS)
+    sales = materialize(sales_with_context(tables, product_id))
+    codes = Store(spark, output_dir).publish(PRODUCT_ENCODERS, encoders.fit_per_product(sales, tables.products))
+    return _matrix(features.catalogued_history(ProductSeries.of(sales), tables.products), broadcast_if_small(codes))
+
+
+def _new_sales_with_run_up(tables: Tables, cutoff: Column) -> DataFrame:
+    """The sales after `cutoff` with their context, and at least the 28 such sales before it of the same products.
+
+    Those mostly lie within a few weeks of the cutoff. Only products that lack some are looked up further back.
+    """
+    sales, day, start = of_product(tables.sales), F.col("sale_date"), F.date_sub(cutoff, RUN_UP_DAYS)
+    recent = materialize(_few_with_context(sales.where(day > start), tables.context))
+    lacks_run_up = (F.count_if(day <= cutoff) < FOUR_WEEKS) & F.bool_or(day > cutoff)
+    short = recent.groupBy("product_id").agg(lacks_run_up.alias("is_short")).where("is_short").select("product_id")
+    older = join_lookup(sales.where(day <= start), broadcast_if_small(short), "product_id", "left_semi")
+    run_up = first_rows(_few_with_context(older, tables.context), FOUR_WEEKS, newest_first=True)
+    return recent.unionByName(run_up.drop("row_no"))
 
 
 def feature_matrix_append(
@@ -133,18 +153,17 @@ def feature_matrix_append(
     built from the sales before those days. Stored rows are left as they are, so a rerun adds nothing.
     """
     tables, store = Tables(spark, data_dir), Store(spark, output_dir)
-    sales, products = materialize(features.with_context(tables.sales, tables.context)), tables.products
     cutoff = fixed_date(tables.sales, F.date_sub(F.max("sale_date"), n_days))
 
     version = store.current()
     if MATRIX in version:
         cutoff = F.least(cutoff, fixed_date(version.read(MATRIX), F.max("sale_date")))
     else:
-        earlier = sales.where(F.col("sale_date") <= cutoff)
-        version = _save_matrix(store, ProductSeries.of(earlier), products, encoders.fit(earlier, products))
+        version = _build_from(sales_with_context(tables).where(F.col("sale_date") <= cutoff), tables.products, store)
 
     is_new = F.col("sale_date") > cutoff
-    rows = _matrix(features.history_after(sales, products, cutoff), encoders.load(version))
+    history = features.history_after(_new_sales_with_run_up(tables, cutoff), tables.products, cutoff)
+    rows = _matrix(history, encoders.load(version))
     version.append(MATRIX, rows.join(version.read(MATRIX).where(is_new), "sale_id", "left_anti"))
     return _publish_matrix(version).read(MATRIX).withColumn("is_appended", is_new)
 

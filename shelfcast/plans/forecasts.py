@@ -1,6 +1,6 @@
 """Scores, forecasts and explanations from saved models.
 
-Every job uses the `model_trees` table, or with `model_dir` the models that a training job published there.
+Every job uses the models that a training job published in `model_dir`, or else those of the `model_trees` table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,11 @@ from shelfcast.models import forecasting, registry
 from shelfcast.models.registry import DemandModel
 from shelfcast.models.scoring import ATTRIBUTION_COLUMNS
 from shelfcast.operators import demand, explanations, features, narration, splits
-from shelfcast.plans.feature_sets import feature_rows, sales_and_context
+from shelfcast.operators.series import ProductSeries, of_product
+from shelfcast.plans.feature_sets import feature_rows, sales_with_context
 from shelfcast.schemas import FEATURES
 from shelfcast.session import in_parallel
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.store import Store
 from shelfcast.sources.tables import Tables
 
 BAND_COLUMNS = ("confidence_low", "confidence_high")
@@ -23,12 +23,14 @@ BAND_COLUMNS = ("confidence_low", "confidence_high")
 
 def next_day_rows(tables: Tables, product_id: str | None = None) -> DataFrame:
     """Each product's uncoded feature row for the day after the history ends."""
-    sales = features.with_context(*sales_and_context(tables, product_id))
-    return features.next_day_rows(sales, tables.products, latest_date(tables.sales))
+    return features.next_day_rows(sales_with_context(tables, product_id), tables.products, latest_date(tables.sales))
 
 
-def _history_and_model(tables: Tables, model_dir: str | None) -> tuple[DataFrame, DemandModel]:
-    return tuple(in_parallel(tables.spark, [lambda: feature_rows(tables), lambda: registry.load(tables, model_dir)]))
+def _history_and_model(
+    tables: Tables, model_dir: str | None, product_id: str | None = None
+) -> tuple[DataFrame, DemandModel]:
+    steps = [lambda: feature_rows(tables, product_id), lambda: registry.load(tables, model_dir)]
+    return tuple(in_parallel(tables.spark, steps))
 
 
 def _wordings(tables: Tables) -> explanations.Wordings:
@@ -37,9 +39,9 @@ def _wordings(tables: Tables) -> explanations.Wordings:
     return explanations.DEFAULT_WORDINGS
 
 
-def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_features(spark: SparkSession, data_dir: str, product_id: str | None = None) -> DataFrame:
     """Each product's feature row for the day after the history ends, coded for the imported model."""
-    rows = registry.encode_for_imported(next_day_rows(Tables(spark, data_dir)))
+    rows = registry.encode_for_imported(next_day_rows(Tables(spark, data_dir), product_id))
     return rows.select("product_id", "forecast_date", *FEATURES)
 
 
@@ -50,31 +52,41 @@ def saved_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def save_error_profile(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Save the errors of trained models beside them, so that forecasts needn't score the history for their band.
+    """Save the models' errors in `model_dir`, so that forecasts needn't score the history for their band.
 
-    The profile is used until the models are trained again.
+    The profile of models trained there is used until they are trained again. In any other folder, the profile
+    is that of the imported models, and is used for as long as the files that it was made from are unchanged.
     """
-    errors = forecasting.error_profile(*_history_and_model(Tables(spark, data_dir), model_dir))
-    return Store(spark, model_dir).publish(registry.ERROR_PROFILE, errors)
+    tables = Tables(spark, data_dir)
+    return registry.save_errors(tables, model_dir, lambda model: forecasting.error_profile(feature_rows(tables), model))
 
 
 def _lead_time_forecasts(tables: Tables, model_dir: str | None, product_id: str | None, explain: bool) -> DataFrame:
-    model = registry.load(tables, model_dir)
+    saved_errors = registry.saved_errors(tables, model_dir)
+
+    def joined_sales() -> DataFrame:
+        """Scoring the history takes all sales, and then shares their join with the forecast."""
+        if saved_errors is None:
+            return materialize(sales_with_context(tables))
+        return sales_with_context(tables, product_id)
+
+    sales, model = in_parallel(tables.spark, [joined_sales, lambda: registry.load(tables, model_dir)])
 
     def next_day() -> DataFrame:
-        upcoming = next_day_rows(tables, product_id)
+        upcoming = features.next_day_rows(of_product(sales, product_id), tables.products, latest_date(tables.sales))
         if not explain:
             return materialize(model.predict(upcoming).select("product_id", "category", "prediction"))
         explained = explanations.with_factors(model.explain(upcoming), _wordings(tables))
         return materialize(explained.select("product_id", "category", "prediction", "reasons"))
 
     def error_profile() -> DataFrame:
-        if model.saved_errors is not None:
-            return model.saved_errors
-        return forecasting.error_profile(feature_rows(tables), model)
+        if saved_errors is not None:
+            return saved_errors
+        history = features.catalogued_history(ProductSeries.of(sales), tables.products)
+        return forecasting.error_profile(features.complete_rows(history), model)
 
     predicted, errors = in_parallel(tables.spark, [next_day, error_profile])
-    return forecasting.over_lead_time(predicted, tables.suppliers, errors)
+    return forecasting.over_lead_time(predicted, of_product(tables.suppliers, product_id), errors)
 
 
 def explained_forecasts(tables: Tables, model_dir: str | None, product_id: str | None) -> DataFrame:
@@ -108,18 +120,24 @@ def model_error_by_trees(spark: SparkSession, data_dir: str, model_dir: str | No
     return forecasting.error_by_trees(rows.where(~splits.is_train(rows)), model)
 
 
-def feature_attribution(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def feature_attribution(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, product_id: str | None = None
+) -> DataFrame:
     """Every prediction over the history, split into the exact Shapley contribution of each feature."""
-    rows, model = _history_and_model(Tables(spark, data_dir), model_dir)
+    rows, model = _history_and_model(Tables(spark, data_dir), model_dir, product_id)
     return model.explain(rows).select("sale_id", "product_id", *ATTRIBUTION_COLUMNS)
 
 
 def top_factors(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, n_factors: int = explanations.N_FACTORS
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    n_factors: int = explanations.N_FACTORS,
+    product_id: str | None = None,
 ) -> DataFrame:
     """The strongest influences on each product's next-day forecast, in plain words."""
     tables = Tables(spark, data_dir)
-    explained = registry.load(tables, model_dir).explain(next_day_rows(tables))
+    explained = registry.load(tables, model_dir).explain(next_day_rows(tables, product_id))
     return explanations.factor_rows(explanations.with_factors(explained, _wordings(tables), n_factors))
 
 

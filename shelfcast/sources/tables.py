@@ -1,8 +1,11 @@
 """The input tables under one location, read with their declared types."""
 
 from functools import cached_property
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.schemas import SCHEMAS, STORED_TABLES
 from shelfcast.sources import files
@@ -55,6 +58,14 @@ class Tables:
         """The five linked tables, by name."""
         return {table.name: self.read(table.name) for table in STORED_TABLES}
 
+    def files_digest(self, *names: str) -> int | None:
+        """A hash of the paths, sizes and times of the tables' files, or `None` if a table has no files."""
+        paths = [self.read(name).inputFiles() for name in names]
+        if not all(paths):
+            return None
+        listing = self.spark.read.format("binaryFile").load([unquote(path) for path in chain(*paths)])
+        return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def copy_into(self, version: Version, name: str) -> None:
         """Give `version` a table's present rows, or none if there is no such table. A folder's files are shared."""
         if name not in self:

@@ -7,9 +7,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 
 from shelfcast.operators import encoders, splits
 from shelfcast.plans import feature_sets, forecasts
+from shelfcast.sources.scratch import CHECKPOINT_SETTING
 from shelfcast.sources.tables import Tables
 from tests.helpers import assert_same_rows, by_key, daily_sales, linked_tables, records
 
@@ -76,6 +78,28 @@ def test_appending_after_missed_weeks_leaves_no_gap(spark, tables_dir, store):
     assert sorted(extended.select("target", "lag_4_week").collect()) == [(n, n - 28) for n in range(28, 90)]
 
 
+def test_an_append_reaches_back_over_a_gap_but_stores_no_copy_of_the_history(spark, tables_dir, store):
+    def scratch_files() -> set[Path]:
+        return set(Path(spark.conf.get(CHECKPOINT_SETTING)).rglob("*.parquet"))
+
+    paused = daily_sales(range(40), "B", first_id=5000) + daily_sales([7], "B", date(2025, 9, 26), first_id=6000)
+    data_dir = tables_dir(**linked_tables(daily_sales(range(1000)) + paused))
+    feature_sets.feature_matrix_append(spark, data_dir, store.root)
+    before = scratch_files()
+    appended = feature_sets.feature_matrix_append(spark, data_dir, store.root).where("is_appended")
+    last_week = [(n, n - 28) for n in range(993, 1000)]
+    assert sorted(appended.select("target", "lag_4_week").collect()) == [(7, 12), *last_week]
+    assert sum(parquet.read_metadata(path).num_rows for path in scratch_files() - before) < 200
+
+
+def test_many_labels_are_numbered_without_a_gap(cramped_spark):
+    sales = cramped_spark.range(5000).selectExpr("'A' AS product_id", "string(id) AS weather_condition")
+    products = cramped_spark.sql("SELECT 'A' AS product_id, 'Toys' AS category")
+    codes = encoders.fit(sales, products).sort("code").collect()
+    assert [row.label for row in codes if row.column_name != "category"] == sorted(map(str, range(5000)))
+    assert [row.code for row in codes] == [0, *range(5000)]
+
+
 def test_saved_encoders_are_applied_without_refitting(spark, tables_dir, store):
     feature_sets.encoder_export(spark, tables_dir(**linked_tables(daily_sales([1]))), store.root)
     labels = [("Sunny", "Toys"), ("Hail", "Toys"), ("Sunny", None)]

@@ -3,17 +3,21 @@
 import re
 from datetime import timedelta
 from itertools import accumulate
+from shutil import copytree
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models import forecasting
 from shelfcast.operators import narration, replenishment
 from shelfcast.operators.explanations import DEFAULT_WORDINGS
 from shelfcast.plans import forecasts, forecasts_sql, lookups_sql, purchasing
 from shelfcast.sources.tables import Tables
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_same_rows, by_key, query, records
+from tests.awkward_tables import write_table
+from tests.helpers import assert_matches_sql, assert_same_rows, by_key, daily_sales, query, records
 
 
 @pytest.fixture(scope="module")
@@ -67,13 +71,47 @@ def test_an_order_is_rounded_up_and_never_below_the_minimum(spark, tables_dir):
     assert {row.current_stock: (row.needs_order, row.reorder_qty) for row in plan.collect()} == expected
 
 
-@pytest.mark.parametrize("job", [purchasing.purchase_recommendation, forecasts.trend_explanation])
-def test_asking_about_one_product_gives_its_row_of_the_whole_answer(spark, awkward_dir, job):
+@pytest.mark.parametrize(
+    "job",
+    [
+        purchasing.purchase_recommendation,
+        purchasing.reorder_quantity,
+        purchasing.safety_stock,
+        forecasts.trend_explanation,
+        forecasts.top_factors,
+        forecasts.feature_attribution,
+        forecasts.next_day_features,
+    ],
+)
+def test_asking_about_one_product_gives_its_rows_of_the_whole_answer(spark, awkward_dir, job):
     own = job(spark, awkward_dir, product_id="hot").toArrow()
-    assert own.num_rows == 1
+    assert own.num_rows > 0
     assert_same_rows(own, job(spark, awkward_dir).where("product_id = 'hot'"))
 
 
+def test_a_new_product_borrows_from_its_own_category_also_when_asked_about_alone(spark, tables_dir):
+    categories = {"new": None, "peer": None, "stranger": "Toys"}
+    rows = [
+        {"product_id": name, "category": category, "supplier_id": len(name), "current_stock": 0, "lead_time_days": 10}
+        for name, category in categories.items()
+    ]
+    sales = daily_sales([8], "new") + daily_sales([4] * 3, "peer") + daily_sales([99] * 30, "stranger")
+    data_dir = tables_dir(products=rows, inventory=rows, suppliers=rows, product_sales=sales)
+    assert purchasing.reorder_quantity(spark, data_dir, "new").first().forecasted_demand == 50
+
+
+def test_a_saved_error_profile_spares_scoring_the_history_until_that_changes(spark, awkward_dir, tmp_path, monkeypatch):
+    data_dir, model_dir = str(copytree(awkward_dir, tmp_path / "all tables")), str(tmp_path / "profile")
+    expected = purchasing.purchase_recommendation(spark, data_dir).where("product_id = 'hot'")
+    forecasts.save_error_profile(spark, data_dir, model_dir)
+    monkeypatch.setattr(forecasting, "error_profile", Mock(side_effect=TimeoutError))
+    assert_same_rows(purchasing.purchase_recommendation(spark, data_dir, model_dir, "hot"), expected)
+
+    write_table(tmp_path / "all tables" / "product_sales.parquet", "product_sales", daily_sales([1]))
+    with pytest.raises(TimeoutError):
+        purchasing.purchase_recommendation(spark, data_dir, model_dir, "hot")
+
+
 def test_built_in_wordings_serve_where_there_is_no_table_of_templates(spark, awkward_dir, store):
     version = store.current()
     for name in ("product_sales", "sales_context", "products", "model_trees"):
@@ -102,15 +140,19 @@ def test_every_recommendation_is_told_with_its_numbers_intact(spark, awkward_dir
 
 
 @pytest.mark.parametrize(
-    ("old", "new", "lost", "added"),
+    ("old", "new", "lost", "added", "moved"),
     [
-        ("We recommend", "Consider", [], []),
-        ("100", "120", ["100"], ["120"]),
-        ("35 units", "few units", ["35"], []),
-        ("14 days", "14.5 days", ["14"], ["14.5"]),
+        ("We recommend", "Consider", [], [], []),
+        ("has 35", "holds 35", [], [], []),
+        ("(.*) (We recommend.*)", "$2 $1", [], [], []),
+        ("ordering 110", "ordering 120", ["110"], ["120"], []),
+        ("ordering 110", "ordering 14", ["110"], ["14"], []),
+        ("35 units", "few units", ["35"], [], []),
+        ("14 days", "14.5 days", ["14"], ["14.5"], []),
+        ("has 35(.*)ordering 110", "has 110$1ordering 35", [], [], ["110", "35"]),
     ],
 )
-def test_rewording_that_touches_a_number_is_flagged(spark, old, new, lost, added):
+def test_rewording_that_touches_a_number_is_flagged(spark, old, new, lost, added, moved):
     recommendation = {
         "product_id": "P1",
         "product_name": "Pack of 6",
@@ -122,9 +164,10 @@ def test_rewording_that_touches_a_number_is_flagged(spark, old, new, lost, added
         "confidence_high": 125.4,
         "safety_stock": 24.8,
         "needs_order": True,
-        "reorder_qty": 100,
+        "reorder_qty": 110,
         "reasons": ["Recent weeks were busy"],
     }
     rows = spark.createDataFrame(pa.Table.from_pylist([recommendation]))
-    told = narration.narrate(rows, reword=lambda text: F.replace(text, F.lit(old), F.lit(new))).first()
-    assert (told.lost_numbers, told.added_numbers, told.numbers_intact) == (lost, added, not lost and not added)
+    told = narration.narrate(rows, reword=lambda text: F.regexp_replace(text, old, new)).first()
+    assert (told.lost_numbers, told.added_numbers, told.moved_numbers) == (lost, added, moved)
+    assert told.numbers_intact == (not lost + added + moved)
