@@ -1,9 +1,11 @@
 """A SentencePiece vocabulary, and the lattice of all the ways in which it can spell a chunk of texts.
 
-No piece reaches from one word into the next, so a text's lattice is the chain of its words' lattices, and
-each distinct word's is built once. Nodes are byte positions and edges are pieces.
+Texts are cut into words between any two bytes that no piece has side by side. A text's lattice is then the chain
+of its words' lattices, and each distinct word's is built once. Nodes are byte positions and edges are pieces.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,8 +34,8 @@ class Vocabulary:
             for piece, byte, special in zip(model.id_to_piece(all_ids), is_byte, is_special)
         ]
         normal_ids = np.flatnonzero(~is_byte & ~is_special)
-        if is_byte.sum() != 256 or any(b" " in pieces[piece_id].lstrip(b" ") for piece_id in normal_ids):
-            raise ValueError("The model needs byte fallback, and no piece may reach across a space")
+        if is_byte.sum() != 256:
+            raise ValueError(f"{model_path} has no byte fallback, so it can't spell every text")
 
         self.prefix = b" " if model.normalize("a").startswith(WORD_START) else b""
         self.pieces = pa.array(pieces, pa.large_binary())
@@ -45,6 +47,8 @@ class Vocabulary:
         scores[is_byte] = scores[normal_ids].min()
         self.log_probabilities = scores
         self.trie_levels = _trie_levels({pieces[piece_id]: piece_id for piece_id in normal_ids})
+        self.is_border = np.ones(1 << 16, bool)
+        self.is_border[[left << 8 | right for piece in pieces for left, right in pairwise(piece)]] = False
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that lists of ids spell. Control pieces and null ids spell nothing."""
@@ -76,7 +80,7 @@ class Lattice:
         if vocabulary.prefix:
             has_text = np.diff(offsets) > 0
             data, offsets = np.insert(data, offsets[:-1][has_text], SPACE), offsets + offsets_of(has_text)
-        self.words = Chunk(data, offsets).cut((data[:-1] != SPACE) & (data[1:] == SPACE))
+        self.words = Chunk(data, offsets).cut(vocabulary.is_border.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
         numbers, distinct = self.words.distinct()
         self._entries = distinct.offsets[numbers]
 

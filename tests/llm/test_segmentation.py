@@ -53,7 +53,8 @@ def test_draws_follow_sampling_without_replacement_and_inclusion_scores_unbias_t
 
 
 def test_samples_are_distinct_and_decode_to_their_texts(spark, path):
-    texts, model = [*ODD_TEXTS, prose(1), prose(2, 30_000)], SentencePieceProcessor(model_file=path)
+    texts = [*ODD_TEXTS, prose(1), prose(2, 30_000), "Unspaced " + "漢字かな" * 100_000]
+    model = SentencePieceProcessor(model_file=path)
     samples = segmentation.sample_segmentations(documents(spark, texts), path)
     by_text = defaultdict(set)
     for row in records(samples.withColumn("decoded", segmentation.decode("ids", path))):
