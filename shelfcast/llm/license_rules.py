@@ -4,6 +4,7 @@ Patterns are searched for in normalised sentences: lower-case words and numbers
 "licence" spelt "license". A version such as 2.0 therefore reads "2 0".
 """
 
+import re
 from typing import NamedTuple
 
 # Only sentences with one of these stems are looked at.
@@ -65,7 +66,7 @@ def _cc_notices() -> dict[str, str]:
     }
 
 
-# Sentences that name a licence, under its SPDX identifier.
+# Sentences that name a licence, under its SPDX identifier. An SPDX tag with that identifier counts as well.
 NOTICES = {
     "Apache-2.0": f"apache (?:software )?license{_version('2.0')}|apache{_version('2.0')} license",
     "MIT": r"\bmit license|licensed under (?:the )?mit\b",
@@ -82,7 +83,7 @@ NOTICES = {
 # Sentences of the licences' own texts, and those that change the meaning of a notice.
 CLAUSES = {
     "not": r"\b(?:not|never|no longer|isn t) (?:licensed|released|distributed|available|covered) (?:under|by)\b",
-    "or_later": r"license.{0,120}? or (?:at your option )?(?:any )?later\b",
+    "or_later": r"\bor (?:at your option )?(?:any )?later\b",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "copyright notice and this permission notice shall be included in all copies",
     "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
@@ -95,7 +96,10 @@ CLAUSES = {
     "rights_reserved": "all rights reserved",
 }
 
-SENTENCES = CLAUSES | NOTICES
+SENTENCES = CLAUSES | {
+    name: rf"{pattern}|spdx license identifier {re.sub('[.-]', ' ', name.lower())}\b(?! [0-9])"
+    for name, pattern in NOTICES.items()
+}
 
 
 def _category(name: str) -> str:

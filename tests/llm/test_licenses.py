@@ -38,6 +38,9 @@ CASES = {
         "You can redistribute it under the terms of the GNU General Public License as published by the Free"
         " Software Foundation; either version 2 of the License, or (at your option) any later version."
     ): ["GPL-2.0-or-later"],
+    "Licensed under GPLv3 or later": ["GPL-3.0-or-later"],
+    "// SPDX-License-Identifier: BSD-3-Clause\nint x;": ["BSD-3-Clause"],
+    "# SPDX-License-Identifier: AGPL-3.0-or-later": ["AGPL-3.0-or-later"],
     "Subject to the Mozilla Public License, v. 2.0. More text.": ["MPL-2.0"],
     "Take the Apache License 2.0 or the MIT license. The MIT license is shorter.": ["Apache-2.0", "MIT"],
     commented("Copyright 2020. All rights reserved.", *BSD): ["LicenseRef-all-rights-reserved", "BSD-3-Clause"],
