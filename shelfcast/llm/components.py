@@ -1,7 +1,7 @@
 """Connected components of a graph that no single task could hold.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which needs few
-rounds even for long chains. Each step is an aggregate and a join, so no node's neighbours are ever gathered.
+passes even for long chains. Each step is an aggregate and a join, so no node's neighbours are ever gathered.
 """
 
 from pyspark.sql import DataFrame, Observation

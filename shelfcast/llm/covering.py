@@ -30,6 +30,7 @@ COVERING_RADIUS = 1
 MAX_FINGERPRINTS_FOR_THREE_BLOCKS = 50_000_000
 
 MAX_ANCHOR_ROWS = 4096
+VISITORS_PER_ROW = 32
 COPIES_PER_TASK = 2_000_000
 ROWS_PER_GROUP = 100_000
 PAIRS_PER_STEP = 1 << 20
@@ -90,7 +91,9 @@ def _mean_copies(max_distance: int, n_blocks: int) -> float:
 
 def _in_tiles(copies: DataFrame, max_anchor_rows: int) -> DataFrame:
     """Add `tile`. A crowded anchor is split into parts, and every two of its parts meet in a tile of their own."""
-    sizes = copies.groupBy("anchor").agg(F.ceil(F.count("*") / max_anchor_rows).alias("n_parts"))
+    # Only rows at home are compared with the others, so visitors count for less, but never for nothing.
+    crowd = F.greatest(F.sqrt(F.count("*")) * F.sqrt(F.count_if("is_home")), F.count("*") / VISITORS_PER_ROW)
+    sizes = copies.groupBy("anchor").agg(F.ceil(crowd / max_anchor_rows).alias("n_parts"))
     n_parts = F.coalesce("n_parts", F.lit(1))
     part, other = F.pmod(F.xxhash64("fingerprint"), n_parts), F.col("other")
     return (

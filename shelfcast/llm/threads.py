@@ -2,7 +2,7 @@
 
 A walk around a tree enters and leaves every node once, and each of those steps knows the next from the node's
 first child, next sibling and parent. Pointer jumping then counts the entries that follow each step, in a
-number of rounds that is logarithmic in the size of the tree. A tree takes no part in rounds that it doesn't need.
+number of passes that is logarithmic in the size of the tree. A tree takes no part in passes that it doesn't need.
 """
 
 from functools import reduce
