@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 from shelfcast.llm.arrays import binary_array, bytes_of, in_chunks, list_array, offsets_of, ranges, struct_array
 from shelfcast.llm.tokens import TokenEncoder
 from shelfcast.operators.joins import broadcast_if_small, join_lookup
+from shelfcast.sources.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
 ENCODING_CHUNK_BYTES = 2 << 20
@@ -101,6 +102,16 @@ def _tokenized(tokenizer_path: str, params: PackingParams) -> Column:
     return tokenize_and_cut("text")
 
 
+def _with_salt(docs: DataFrame) -> DataFrame:
+    """Tell apart the rows of much-repeated ids. Those are stored, so that a retried task finds the same salts."""
+    unsalted = docs.withColumn("salt", F.lit(0).cast("long"))
+    hot_ids = broadcast_if_small(docs.groupBy("doc_id").count().where(F.col("count") > MAX_ROWS_PER_ID))
+    if hot_ids.isEmpty():
+        return unsalted
+    ordinary, hot = (join_lookup(unsalted, hot_ids, "doc_id", how) for how in ("left_anti", "left_semi"))
+    return ordinary.union(materialize(hot.withColumn("salt", F.monotonically_increasing_id())))
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, params: PackingParams = PackingParams()) -> DataFrame:
     """Tokenize `text`, add the end id, and cut only the documents that are longer than a sequence.
 
@@ -111,11 +122,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, params: PackingParams = Pac
     docs = docs.select("doc_id", "text")
     n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_shards = max(1, math.ceil(n_docs / params.shard_documents), math.ceil((n_bytes or 0) / params.shard_bytes))
-    hot_ids = broadcast_if_small(docs.groupBy("doc_id").count().where(F.col("count") > MAX_ROWS_PER_ID))
-    salt = F.when(F.col("count").isNotNull(), F.monotonically_increasing_id())
     return (
-        join_lookup(docs, hot_ids, "doc_id", "left")
-        .select("doc_id", salt.alias("salt"), _tokenized(tokenizer_path, params).alias("tokens"))
+        _with_salt(docs)
+        .select("doc_id", "salt", _tokenized(tokenizer_path, params).alias("tokens"))
         .select("doc_id", "salt", "tokens.n_tokens", F.posexplode_outer("tokens.pieces").alias("piece_no", "ids"))
         .select(
             "doc_id",
