@@ -20,12 +20,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     `labels` has `doc_id` and a `label` of 0 or 1. Null ids and labels are ignored, an id whose labels
     disagree is left out, and an id with several texts counts once, with the first in code point order.
     """
+    labels = labels.select("doc_id", "label", F.xxhash64("doc_id").alias("draw")).dropna()
+    # Draws far too high to be among the lowest are dropped before anything is shuffled.
+    is_in_reach = (F.col("draw") / 2.0**64 + 0.5) * labels.count() <= 4 * max_documents + 100
     chosen = (
-        labels.where(F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
+        labels.where(is_in_reach)
+        .groupBy("draw", "doc_id")
         .agg(F.avg(F.col("label").cast("int")).alias("label"))
         .where("label IN (0, 1)")
-        .withColumn("draw", F.xxhash64("doc_id"))
         .orderBy("draw", "doc_id")
         .limit(max_documents)
     )
