@@ -3,12 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
+from types import ModuleType
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+import shelfcast
 from shelfcast.plans import feature_sets, forecasts, loads, lookups, modelling, purchasing, quality, reports
 from shelfcast.session import build_session
 from shelfcast.sources.store import Store
@@ -42,23 +45,24 @@ def _options(job: Callable) -> dict[inspect.Parameter, Callable]:
 
 
 def _is_runnable(job: Callable) -> bool:
-    """Whether a session is all that the job needs besides its options."""
+    """Whether a function is public, returns rows, and needs only a session besides its options."""
+    if job.__name__.startswith("_") or inspect.signature(job).return_annotation is not DataFrame:
+        return False
     others = [parameter for parameter in inspect.signature(job).parameters.values() if parameter not in _options(job)]
     return [parameter.annotation for parameter in others if parameter.default is parameter.empty] == [SparkSession]
 
 
-def batch_jobs() -> dict[str, Callable]:
+def batch_jobs(modules: Sequence[ModuleType] = BATCH_MODULES) -> dict[str, Callable]:
     """Every batch job by the name of its subcommand."""
     return {
         name.replace("_", "-"): job
-        for module in BATCH_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and _is_runnable(job)
     }
 
 
-def _run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = batch_jobs()[arguments.job]
+def _run_batch(job: Callable, spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = job(spark, **{parameter.name: getattr(arguments, parameter.name) for parameter in _options(job)})
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -74,9 +78,11 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job(stream, Store(spark, arguments.output_dir), *tables, every=arguments.every).awaitTermination()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    package: ModuleType = shelfcast, modules: Sequence[ModuleType] = BATCH_MODULES, streams: Mapping = STREAMS
+) -> argparse.ArgumentParser:
     """A subcommand per job, described by the job's own docstring."""
-    parser = argparse.ArgumentParser("shelfcast", description="Retail stock and demand analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
     def add_command(name: str, job: Callable, run: Callable) -> argparse.ArgumentParser:
@@ -85,8 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for name, job in batch_jobs().items():
-        command = add_command(name, job, _run_batch)
+    for name, job in batch_jobs(modules).items():
+        command = add_command(name, job, partial(_run_batch, job))
         for parameter, read in _options(job).items():
             flag = f"--{parameter.name.replace('_', '-')}"
             if parameter.default is parameter.empty:
@@ -95,7 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
         command.add_argument("--save", help="a new folder for the whole result; without it the first rows are shown")
 
-    for name, (job, _, stored) in STREAMS.items():
+    for name, (job, _, stored) in streams.items():
         command = add_command(name, job, _run_stream)
         command.add_argument("--landing-dir", required=True, help="where new files arrive")
         command.add_argument("--output-dir", required=True, help="a folder that only this stream writes to")
@@ -105,9 +111,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     arguments.run(build_session(), arguments)
