@@ -127,7 +127,7 @@ def test_merging_the_same_feed_again_changes_nothing(spark, awkward_dir, store,
     assert set(first["outcome"].to_pylist()) == {"inserted", "updated", "kept"}
     assert set(second["outcome"].to_pylist()) == {"kept"}
     assert_same_rows(second.drop_columns("outcome"), first.drop_columns("outcome"))
-    assert_same_rows(store.read(*store.current().names), first.drop_columns("outcome"))
+    assert_same_rows(store.read(store.current().names[0]), first.drop_columns("outcome"))
 
 
 def test_products_that_cannot_be_stored_are_reported(spark, tables_dir, store):
