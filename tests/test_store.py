@@ -60,7 +60,7 @@ def test_appending_does_not_lengthen_the_manifest_and_skips_what_a_failed_job_wr
     assert len({path.stat().st_size for path in sorted(Path(store.root).glob("_versions/*.json"))[1:]}) == 1
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master.example.com:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
