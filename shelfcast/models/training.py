@@ -37,7 +37,7 @@ MAX_PARTITION_ROWS = 1_000_000
 KEYS_PER_PASS = 32
 MERGE_WIDTH = 32
 
-TREES_PER_CHECKPOINT = 20
+TREES_PER_CHECKPOINT = 10
 
 TREE_TABLE = StructType().add("tree_id", BIGINT).add("key", TEXT).add("nodes", TREE_NODES)
 
