@@ -1,7 +1,7 @@
 """A SentencePiece vocabulary, and the lattice of all the ways in which it can spell a chunk of texts.
 
 Texts are cut into words between any two bytes that no piece has side by side. A text's lattice is then the chain
-of its words' lattices, and each distinct word's is built once. Nodes are byte positions and edges are pieces.
+of its words' lattices, in which edges are pieces. A node is what remains of a word, so words share their endings.
 """
 
 from itertools import pairwise
@@ -11,11 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from shelfcast.llm.arrays import binary_array, bytes_of, mix, offsets_of
+from shelfcast.llm.arrays import binary_array, bytes_of, mix, offsets_of, ranges
 from shelfcast.llm.words import SPACE, Chunk
 
 WORD_START = "▁"
 
+# Knuth's multiplier for a 64-bit linear congruential generator.
+GENERATOR_MULTIPLIER = np.uint64(6364136223846793005)
+
 
 class Vocabulary:
     """The pieces of a SentencePiece model with byte fallback, and their log-probabilities.
@@ -39,7 +42,8 @@ class Vocabulary:
 
         self.prefix = b" " if model.normalize("a").startswith(WORD_START) else b""
         self.pieces = pa.array(pieces, pa.large_binary())
-        self.byte_ids = np.array(sorted(np.flatnonzero(is_byte), key=pieces.__getitem__))
+        self.byte_ids = np.array(sorted(np.flatnonzero(is_byte), key=pieces.__getitem__), np.int32)
+        self.lengths = np.array(list(map(len, pieces)), np.uint8)
         scores = np.array(model.get_score(all_ids))
         if np.array_equal(scores, scores.round()):
             zipf = 1 / np.arange(1, len(normal_ids) + 1)
@@ -58,12 +62,15 @@ class Vocabulary:
 
 
 def _trie_levels(id_of_piece: dict[bytes, int]) -> list[tuple[pa.Array, np.ndarray]]:
-    """For each depth, its nodes as 256 times their parent's number plus their byte, and their piece's id or -1."""
+    """For each depth, its nodes as 256 times their parent's number plus their byte, and their piece's id or -1.
+
+    The ids end with another -1, for the node number -1 of a walk that has left the trie.
+    """
     levels, parents = [], {b"": 0}
     for depth in range(1, max(map(len, id_of_piece)) + 1):
         prefixes = sorted({piece[:depth] for piece in id_of_piece if len(piece) >= depth})
         steps = pa.array([parents[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes], pa.int32())
-        levels.append((steps, np.array([id_of_piece.get(prefix, -1) for prefix in prefixes])))
+        levels.append((steps, np.array([id_of_piece.get(prefix, -1) for prefix in [*prefixes, None]], np.int32)))
         parents = {prefix: number for number, prefix in enumerate(prefixes)}
     return levels
 
@@ -82,80 +89,98 @@ class Lattice:
             data, offsets = np.insert(data, offsets[:-1][has_text], SPACE), offsets + offsets_of(has_text)
         self.words = Chunk(data, offsets).cut(vocabulary.is_border.take(data[:-1].astype(np.uint16) << 8 | data[1:]))
         numbers, distinct = self.words.distinct()
-        self._entries = distinct.offsets[numbers]
-
-        bytes_left = np.repeat(distinct.offsets[1:], np.diff(distinct.offsets)) - np.arange(len(distinct.units))
-        self.source, length, self.piece = _edges(vocabulary, distinct.units, bytes_left)
-        self.first_edge = offsets_of(np.bincount(self.source, minlength=len(bytes_left)))
-        self.target, self.ends_word = self.source + length, length == bytes_left[self.source]
-        self.log_step = self._normalised(alpha * vocabulary.log_probabilities[self.piece], bytes_left)
-
-    def _normalised(self, weight: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        """Sum the ways on from every node, back from the ends of all words at once, and scale the edges by that."""
-        source, log_rest = self.source, np.zeros(len(bytes_left) + 1)
-        onward, edge_left = np.where(self.ends_word, -1, self.target), bytes_left[source]
-        by_distance = np.argsort(edge_left.astype(np.min_scalar_type(edge_left.max(initial=0))), kind="stable")
-        for edges in np.split(by_distance, np.cumsum(np.bincount(edge_left)))[1:-1]:
-            nodes = source[edges]
-            firsts = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
-            log_rest[nodes[firsts]] = np.logaddexp.reduceat(weight[edges] + log_rest[onward[edges]], firsts)
-        return weight + log_rest[onward] - log_rest[source]
+        node_at, layers = _endings(distinct)
+        self._entries = node_at.take(distinct.offsets[:-1]).take(numbers)
+
+        position, bytes_left = np.empty(layers[-1], np.int64), np.arange(1, len(layers)).repeat(np.diff(layers))
+        position[node_at] = np.arange(len(node_at))
+        self.first_edge, self.piece = _edges(vocabulary, distinct.units, position, bytes_left)
+        self.source = np.arange(len(position)).repeat(np.diff(self.first_edge))
+        length = vocabulary.lengths.take(self.piece)
+        self.ends_word = length == bytes_left.take(self.source)
+        self.target = np.where(self.ends_word, -1, node_at.take(position.take(self.source) + length, mode="clip"))
+        self.log_step = self._normalised((alpha * vocabulary.log_probabilities).take(self.piece), layers)
+
+    def _normalised(self, weight: np.ndarray, layers: list[int]) -> np.ndarray:
+        """Sum the ways on from every node, the shortest endings first, and scale the edges by that."""
+        log_rest = np.zeros(layers[-1] + 1)
+        for start, stop in pairwise(layers):
+            edges = slice(self.first_edge[start], self.first_edge[stop])
+            ways = weight[edges] + log_rest.take(self.target[edges])
+            log_rest[start:stop] = np.logaddexp.reduceat(ways, self.first_edge[start:stop] - edges.start)
+        return weight + log_rest.take(self.target) - log_rest.take(self.source)
 
     def draw(self, seeds: np.ndarray, n_draws: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Independent walks through every text: their edges, and where each word's begin among them.
 
         A text's walks depend on nothing but the text and its seed.
         """
-        n_edges, thresholds = np.diff(self.first_edge), np.exp(self.log_step)
-        for rank in range(1, n_edges.max(initial=0)):
-            edges = self.first_edge[:-1][n_edges > rank] + rank
-            thresholds[edges] += thresholds[edges - 1]
-        thresholds[self.first_edge[1:] - 1] = 1
-        thresholds = (thresholds.clip(0, 1) * 2.0**63).astype(np.uint64)
-
-        place = (np.arange(len(self.words)) - self.words.firsts[self.words.text]).astype(np.uint64)
-        word_seeds = mix(seeds)[self.words.text] + (place << np.uint64(20))
-        return [self._walk(thresholds, word_seeds + np.uint64(number)) for number in range(n_draws)]
-
-    def _walk(self, thresholds: np.ndarray, randomness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        walking, nodes = np.arange(len(self.words)), self._entries
-        steps, n_steps = [], np.zeros(len(self.words), np.int64)
+        chances, is_last = np.exp(self.log_step), np.zeros(len(self.piece), bool)
+        is_last[self.first_edge[1:] - 1] = True
+        edges = self.first_edge[:-1]
+        while len(edges := edges.take(np.flatnonzero(~is_last.take(edges))) + 1):
+            chances[edges] += chances.take(edges - 1)
+        # An edge is taken by the random numbers up to its limit that no earlier edge of its node has taken.
+        limits = (chances.clip(0, 1 - 2**-53) * 2.0**63).astype(np.int64).view(np.uint64) << np.uint64(1)
+        limits[self.first_edge[1:] - 1] = 2**64 - 1
+        following = np.where(self.ends_word, -1, self.first_edge.take(self.target))
+
+        place = ranges(0, self.words.counts).view(np.uint64)
+        word_seeds = mix(seeds).take(self.words.text) + (place << np.uint64(20))
+        return [self._walk(limits, following, mix(word_seeds + np.uint64(number))) for number in range(n_draws)]
+
+    def _walk(self, limits: np.ndarray, following: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        walking, edges = np.arange(len(self.words)), self.first_edge.take(self._entries)
+        steps, n_steps = [], np.zeros(len(self.words), np.int32)
         while len(walking):
-            randomness, edges = mix(randomness), self.first_edge[nodes]
-            chance = randomness >> np.uint64(1)
-            undecided = np.flatnonzero(chance >= thresholds[edges])
+            undecided = np.flatnonzero(numbers > limits.take(edges))
             while len(undecided):
-                edges[undecided] += 1
-                undecided = undecided[chance[undecided] >= thresholds[edges[undecided]]]
+                edges[undecided] = tried = edges.take(undecided) + 1
+                undecided = undecided.take(np.flatnonzero(numbers.take(undecided) > limits.take(tried)))
             steps.append((walking, edges))
             n_steps[walking] = len(steps)
-            unfinished = np.flatnonzero(~self.ends_word[edges])
-            walking, nodes, randomness = walking[unfinished], self.target[edges[unfinished]], randomness[unfinished]
+            onward = following.take(edges)
+            unfinished = np.flatnonzero(onward >= 0)
+            walking, edges = walking.take(unfinished), onward.take(unfinished)
+            numbers = numbers.take(unfinished) * GENERATOR_MULTIPLIER + np.uint64(1)
         offsets = offsets_of(n_steps)
         path = np.empty(offsets[-1], np.int64)
         for number, (words, edges) in enumerate(steps):
-            path[offsets[words] + number] = edges
+            path[number:][offsets.take(words)] = edges
         return path, offsets
 
 
-def _edges(vocabulary: Vocabulary, data: np.ndarray, bytes_left: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The source, length and piece of every edge, by source and then longest first.
+def _endings(words: Chunk) -> tuple[np.ndarray, list[int]]:
+    """Number the distinct endings of words. Returns the one at each position, and where those of each length begin."""
+    node_at, layers = np.empty(len(words.units), np.int64), [0]
+    starts, positions, shorter = words.offsets[:-1], words.offsets[1:] - 1, np.zeros(words.n_texts, np.int64)
+    while len(positions):
+        encoded = pa.array(shorter * 256 + words.units.take(positions)).dictionary_encode()
+        node_at[positions] = nodes = encoded.indices.to_numpy() + np.int64(layers[-1])
+        layers.append(layers[-1] + len(encoded.dictionary))
+        longer = np.flatnonzero(positions > starts)
+        starts, positions, shorter = starts.take(longer), positions.take(longer) - 1, nodes.take(longer)
+    return node_at, layers
+
+
+def _edges(
+    vocabulary: Vocabulary, data: np.ndarray, position: np.ndarray, bytes_left: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each node's edges begin, and the piece of every edge, by node and then longest first.
 
-    The trie is walked from all positions at once. A position where no piece starts gets its byte's piece.
+    The trie is walked from all nodes at once. A node where no piece starts gets its first byte's piece.
     """
-    found, is_matched = [], np.zeros(len(data), bool)
-    starts, states = np.arange(len(data)), np.zeros(len(data), np.int32)
-    for length, (steps, piece_ids) in enumerate(vocabulary.trie_levels, 1):
-        states = pc.index_in(states * 256 + data[starts + length - 1], steps).fill_null(-1).to_numpy()
-        alive = np.flatnonzero(states >= 0)
-        starts, states = starts[alive], states[alive]
-        whole = np.flatnonzero(piece_ids[states] >= 0)
-        found.append((starts[whole], np.full(len(whole), length), piece_ids[states[whole]]))
-        is_matched[starts[whole]] = True
-        has_more = np.flatnonzero(bytes_left[starts] > length)
-        starts, states = starts[has_more], states[has_more]
-    unmatched = np.flatnonzero(~is_matched)
-    found.append((unmatched, np.ones(len(unmatched), np.int64), vocabulary.byte_ids[data[unmatched]]))
-    source, length, piece = map(np.concatenate, zip(*reversed(found)))
-    order = np.argsort(source, kind="stable")
-    return source[order], length[order], piece[order].astype(np.int32)
+    found, n_edges = [], np.zeros(len(position), np.int64)
+    nodes, states = np.arange(len(position)), np.zeros(len(position), np.int32)
+    for depth, (steps, piece_ids) in enumerate(vocabulary.trie_levels):
+        states = pc.index_in(states * 256 + data.take(position.take(nodes) + depth), steps).fill_null(-1).to_numpy()
+        whole = np.flatnonzero(piece_ids.take(states) >= 0)
+        n_edges[nodes[whole]] += 1
+        found.append((nodes[whole], n_edges[nodes[whole]], piece_ids[states[whole]]))
+        has_more = np.flatnonzero((states >= 0) & (bytes_left.take(nodes) > depth + 1))
+        nodes, states = nodes.take(has_more), states.take(has_more)
+    first_edge = offsets_of(n_edges.clip(1))
+    piece = vocabulary.byte_ids.take(data.take(position)).repeat(n_edges.clip(1))
+    for sources, from_last, pieces in found:
+        piece[first_edge[sources + 1] - from_last] = pieces
+    return first_edge, piece

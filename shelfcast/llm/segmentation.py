@@ -47,14 +47,16 @@ class SamplingParams:
 class _Region(NamedTuple):
     """The segmentations that share the first `depth` edges of `path`, which reach into word number `word`.
 
-    They go on by any edge but the `excluded` ones. With none excluded, they are all but `path` itself.
+    They go on by any edge but the `excluded` ones. With none excluded, they leave the path anywhere before
+    edge number `stop`. `log_prefix` and `log_stop` are the log-probabilities of the path up to both places.
     """
 
     path: np.ndarray
-    log_path: float
     depth: int
     word: int
     log_prefix: float
+    stop: int
+    log_stop: float
     excluded: tuple[int, ...] = ()
 
 
@@ -69,40 +71,42 @@ class _Search:
     def run(self) -> list[tuple[np.ndarray, float, float]]:
         """The edges, log-probability and log inclusion probability of one sample per walk, or of all there are."""
         best = self._walked(0, self._first_word)
-        everything = _Region(best, self._lattice.log_step[best].sum(), 0, self._first_word, 0.0)
-        found = [everything]
-        self._push(everything, self._gumbel(0.0, math.inf))
+        found = [_Region(best, 0, self._first_word, 0.0, len(best), self._log_probability(best))]
+        self._push(found[0], self._gumbel(0.0, math.inf))
         while self._queue and len(found) < len(self._walks):
             priority, _, region = heapq.heappop(self._queue)
-            if region.excluded:
-                found.append(self._dive(region, -priority, len(found)))
-            else:
-                self._split(region, -priority)
+            fork = region if region.excluded else self._split(region, -priority)
+            found.append(self._dive(fork, -priority, len(found)))
         runner_up = -self._queue[0][0] if self._queue else -math.inf
-        return [(sample.path, sample.log_path, _log_inclusion(sample.log_path - runner_up)) for sample in found]
-
-    def _split(self, region: _Region, score: float) -> None:
-        """Part those that leave the path now from those that leave it later. One part holds the region's best."""
-        now, later = region._replace(excluded=(region.path.item(region.depth),)), self._followed(region)
-        leaves_now = self._random.random() < math.exp(self._log_mass(now) - self._log_mass(region))
-        holder, other = (now, later) if leaves_now or self._log_mass(later) == -math.inf else (later, now)
-        self._push(holder, score, is_best=True)
-        self._push(other, score)
+        return [(sample.path, sample.log_stop, _log_inclusion(sample.log_stop - runner_up)) for sample in found]
+
+    def _split(self, region: _Region, score: float) -> _Region:
+        """Find where the region's best leaves the path. Those that leave it earlier or later are queued."""
+        log_staying = math.log1p(self._random.random() * math.expm1(region.log_stop - region.log_prefix))
+        fork, later = region, self._followed(region)
+        while later.log_prefix - region.log_prefix >= log_staying and self._log_mass(later) > -math.inf:
+            fork, later = later, self._followed(later)
+        self._push(region._replace(stop=fork.depth, log_stop=fork.log_prefix), score)
+        self._push(later, score)
+        return fork._replace(excluded=(fork.path.item(fork.depth),))
 
     def _dive(self, region: _Region, score: float, walk: int) -> _Region:
         """Find the region's best. The bound is exact, so that is a plain random walk; the rest is queued."""
-        lattice, options = self._lattice, self._options(region)
-        most = max(options.values())
-        edges = self._random.choices(list(options), [math.exp(value - most) for value in options.values()])
+        lattice, edges = self._lattice, [self._choose(self._options(region))]
         while not lattice.ends_word[edges[-1]]:
-            onward = self._edges_from(lattice.target[edges[-1]])
-            edges += self._random.choices(list(onward), list(map(math.exp, onward.values())))
+            edges.append(self._choose(self._edges_from(lattice.target[edges[-1]])))
         path = np.concatenate([region.path[: region.depth], edges, self._walked(walk, region.word + 1)])
-        sample = region._replace(path=path, log_path=lattice.log_step[path].sum())
+        sample = region._replace(path=path, stop=len(path), log_stop=self._log_probability(path))
         self._push(sample._replace(excluded=(*region.excluded, edges[0])), score)
         self._push(self._followed(sample), score)
         return sample
 
+    def _choose(self, chances: dict[int, float]) -> int:
+        return self._random.choices(list(chances), list(chances.values()))[0]
+
+    def _log_probability(self, path: np.ndarray) -> float:
+        return self._lattice.log_step.take(path).sum().item()
+
     def _walked(self, walk: int, from_word: int) -> np.ndarray:
         edges, offsets = self._walks[walk]
         return edges[offsets[from_word] : offsets[self._stop_word]]
@@ -110,22 +114,22 @@ class _Search:
     def _followed(self, region: _Region) -> _Region:
         edge = region.path[region.depth]
         word, log_step = region.word + self._lattice.ends_word.item(edge), self._lattice.log_step.item(edge)
-        return _Region(region.path, region.log_path, region.depth + 1, word, region.log_prefix + log_step)
+        return _Region(region.path, region.depth + 1, word, region.log_prefix + log_step, region.stop, region.log_stop)
 
     def _edges_from(self, node: int) -> dict[int, float]:
         first, stop = self._lattice.first_edge[node : node + 2].tolist()
-        return dict(enumerate(self._lattice.log_step[first:stop].tolist(), first))
+        return dict(enumerate(map(math.exp, self._lattice.log_step[first:stop].tolist()), first))
 
     def _options(self, region: _Region) -> dict[int, float]:
         siblings = self._edges_from(self._lattice.source[region.excluded[0]])
-        return {edge: log_step for edge, log_step in siblings.items() if edge not in region.excluded}
+        return {edge: chance for edge, chance in siblings.items() if edge not in region.excluded}
 
     def _log_mass(self, region: _Region) -> float:
         if region.excluded:
-            share = sum(map(math.exp, self._options(region).values()))
+            share = sum(self._options(region).values())
         else:
-            log_rest = region.log_path - region.log_prefix
-            share = -math.expm1(log_rest) if region.depth < len(region.path) and log_rest < LOG_CERTAIN else 0
+            log_rest = region.log_stop - region.log_prefix
+            share = -math.expm1(log_rest) if region.depth < region.stop and log_rest < LOG_CERTAIN else 0
         return region.log_prefix + math.log(share) if share else -math.inf
 
     def _gumbel(self, location: float, ceiling: float) -> float:
@@ -133,11 +137,10 @@ class _Search:
         free = location - math.log(self._random.expovariate(1) or math.ulp(0))
         return min(free, ceiling) - math.log1p(math.exp(-abs(free - ceiling)))
 
-    def _push(self, region: _Region, score: float, is_best: bool = False) -> None:
-        """Queue a region unless it is empty. It holds the best `score` so far, or else draws a lower one."""
+    def _push(self, region: _Region, ceiling: float) -> None:
+        """Queue a region, unless it is empty, under a best score that lies below that of the last sample."""
         if (log_mass := self._log_mass(region)) > -math.inf:
-            own_score = score if is_best else self._gumbel(log_mass, score)
-            heapq.heappush(self._queue, (-own_score, next(self._arrivals), region))
+            heapq.heappush(self._queue, (-self._gumbel(log_mass, ceiling), next(self._arrivals), region))
 
 
 def _log_inclusion(margin: float) -> float:
