@@ -19,6 +19,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
 
     `labels` has `doc_id` and a `label` of 0 or 1. Null ids and labels are ignored, an id whose labels
     disagree is left out, and an id with several texts counts once, with the first in code point order.
+    Copies of a text count once too, so that a large group of them can't outweigh all other texts.
     """
     labels = labels.select("doc_id", "label", F.xxhash64("doc_id").alias("draw")).dropna()
     # Draws far too high to be among the lowest are dropped before anything is shuffled.
@@ -32,8 +33,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
         .limit(max_documents)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = texts.groupBy("draw", "doc_id", "label").agg(F.min("text").alias("text"))
-    return materialize(sample.select("draw", F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int")))
+    by_id = texts.groupBy("draw", "doc_id", "label").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
+    by_text = by_id.groupBy("text", "label").agg(F.min("draw").alias("draw"))
+    return materialize(by_text.withColumn("label", F.col("label").cast("int")))
 
 
 class Adam:

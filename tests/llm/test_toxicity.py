@@ -81,9 +81,9 @@ def test_without_labels_only_seed_terms_count(spark):
     assert [row["score"] >= 0.5 for row in scored] == [True, False]
 
 
-def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
-    docs = documents(spark, ["b", "a", None, "c", "d", "e"], [1, 1, 2, 3, 4, None])
-    labels = frame(spark, LABELS, [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (None, 1)])
+def test_the_sample_is_bounded_and_ignores_copies_and_unusable_labels(spark):
+    docs = documents(spark, ["b", "a", None, "c", "d", "e", "a"], [1, 1, 2, 3, 4, None, 5])
+    labels = frame(spark, LABELS, [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (None, 1), (5, 1)])
     assert sorted(labelled_sample(docs, labels, 10).drop("draw").collect()) == [("", 0), ("a", 1)]
     assert labelled_sample(docs, labels, 1).count() == 1
 
