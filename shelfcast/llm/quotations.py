@@ -28,12 +28,13 @@ MESSAGE_TEMPLATE = "<|%s|>\n%s\n"
 
 QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 SENTENCE_END = re.compile(r"[.!?]\s")
-NOT_A_WORD = re.compile(r"[\W_]+")
+WORD = re.compile(r"[^\W_]+")
 
 # A line such as "On Monday, Sam wrote:" in English, German, French or Spanish.
 ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
 
-PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("digest", pa.int64()), ("n_chars", pa.int32())]))
+PASSAGE = pa.struct([("level", pa.int32()), ("digest", pa.int64()), ("n_chars", pa.int32())])
+PARSED = pa.struct([("text", pa.string()), ("passages", pa.list_(PASSAGE))])
 
 
 def _levelled_lines(text: str) -> list[tuple[int, str]]:
@@ -48,52 +49,40 @@ def _levelled_lines(text: str) -> list[tuple[int, str]]:
     return lines[::-1]
 
 
-def _passages(text: str) -> Iterator[tuple[int, int, int]]:
+def _passages(lines: list[tuple[int, str]]) -> Iterator[tuple[int, int, int]]:
     """Sentences are found again however a quotation was wrapped, and lines where only some of them are quoted."""
-    seen = set()
-    for level, block in groupby(_levelled_lines(text), key=itemgetter(0)):
-        lines = [content for _, content in block]
-        for passage in (*SENTENCE_END.split(" ".join(lines)), *lines):
-            normalised = NOT_A_WORD.sub(" ", passage.casefold()).strip()
-            if normalised and (level, normalised) not in seen:
-                seen.add((level, normalised))
+    for level, block in groupby(lines, key=itemgetter(0)):
+        contents = [content.casefold() for _, content in block]
+        for passage in (*SENTENCE_END.split(" ".join(contents)), *contents):
+            if normalised := " ".join(WORD.findall(passage)):
                 yield level, xxh64_intdigest(normalised) - 2**63, len(normalised)
 
 
-def _own_text(text: str) -> str:
+def _parse(text: str) -> tuple[str, list]:
     lines = _levelled_lines(text)
     own = [content for level, content in lines if level == 0]
-    return text if len(own) == len(lines) else "\n".join(own).strip("\r\n")
+    return text if len(own) == len(lines) else "\n".join(own).strip("\r\n"), list(dict.fromkeys(_passages(lines)))
 
 
-def passages(text: Column | str) -> Column:
-    """An array of a message's distinct passages: their quote `level`, 0 for its own, `digest` and `n_chars`."""
+def parse(text: Column | str) -> Column:
+    """A struct of what a message says itself, as `text`, and of all its distinct `passages`.
 
-    def parse_chunk(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_passages(text)) for text in python_strings(texts)], PASSAGES)
+    A passage has a quote `level`, 0 for the message's own, a `digest` and `n_chars`. A text without
+    quotations is unchanged, and a null one is empty.
+    """
 
-    @F.arrow_udf(from_arrow_type(PASSAGES))
+    @F.arrow_udf(from_arrow_type(PARSED))
     def parse_quotations(texts: pa.Array) -> pa.Array:
-        return in_chunks(parse_chunk, texts)
+        return in_chunks(lambda chunk: pa.array(list(map(_parse, python_strings(chunk))), PARSED), texts)
 
     return parse_quotations(text)
 
 
-def without_quotations(text: Column | str) -> Column:
-    """What a message says itself. A text without quotations is unchanged, and a null one is empty."""
-
-    @F.arrow_udf("string")
-    def drop_quotations(texts: pa.Array) -> pa.Array:
-        return in_chunks(lambda chunk: pa.array(list(map(_own_text, python_strings(chunk))), pa.string()), texts)
-
-    return drop_quotations(text)
-
-
-def _quoted_messages(numbered: DataFrame) -> DataFrame:
+def _quoted_messages(messages: DataFrame) -> DataFrame:
     """For each `node` with a traceable quotation, the `quoted` node of its outermost one, and all its `quotes`."""
-    found = materialize(numbered.select("conv_id", "node", "turn", F.inline_outer(passages("text"))))
-    first_writer = F.min(F.struct("node", "turn")).alias("source")
-    originals = found.where("level = 0").groupBy("conv_id", "digest").agg(first_writer)
+    found = messages.select("conv_id", "node", "turn", F.inline("passages"))
+    first_writer = F.struct(F.min("node").alias("node"), F.min("turn").alias("turn"))
+    originals = found.where("level = 0").groupBy("conv_id", "digest").agg(first_writer.alias("source"))
     votes = (
         join_lookup(found.where("level > 0"), originals, ["conv_id", "digest"])
         .where(F.col("source.node") < F.col("node"))
@@ -117,14 +106,20 @@ def order_replies(messages: DataFrame) -> DataFrame:
     Identical rows count once and other columns are ignored. Null turns come last, equal turns are ordered by
     a hash of their content, null texts are empty, and the rows with a null `conv_id` are one conversation.
     """
-    distinct = messages.select("conv_id", "turn", "role", "text").distinct()
-    content = F.xxhash64(F.col("role").isNull(), "role", "text")
-    numbered = number_rows(distinct, ["conv_id", F.asc_nulls_last("turn"), content], "node")
+    key = F.unhex(F.md5(F.to_json(F.struct("conv_id", "turn", "role", "text")))).alias("key")
+    keyed = messages.select(key, "conv_id", "turn", "role", parse("text").alias("parsed"))
+    parsed = materialize(keyed.select("key", "conv_id", "turn", "role", "parsed.*"))
+
+    def once(*columns: str) -> DataFrame:
+        """Only these columns are shuffled, so the texts stay where they are until the order is known."""
+        return parsed.select("key", *columns).dropDuplicates(["key"])
+
+    numbered = number_rows(once("conv_id", "turn"), ["conv_id", F.asc_nulls_last("turn"), "key"], "node")
     extents = numbered.groupBy("conv_id").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     previous = F.when(F.col("node") > F.col("first"), F.col("node") - 1)
     nodes = materialize(
         join_lookup(numbered.select("conv_id", "node"), extents, "conv_id")
-        .join(_quoted_messages(numbered), "node", "left")
+        .join(_quoted_messages(once("passages").join(numbered, "key")), "node", "left")
         .select("node", "first", "size", F.coalesce("quoted", previous).alias("parent"), "quotes")
     )
 
@@ -136,14 +131,8 @@ def order_replies(messages: DataFrame) -> DataFrame:
     parents = placed.select(F.col("node").alias("parent"), F.col("position").alias("reply_to"))
     # Each opening message looks up a parent of its own that doesn't exist, so that null isn't a hot key.
     linked = join_lookup(placed.withColumn("parent", F.coalesce("parent", -F.col("node"))), parents, "parent", "left")
-    return numbered.join(linked, "node").select(
-        "conv_id",
-        "position",
-        "turn",
-        "reply_to",
-        "role",
-        without_quotations("text").alias("text"),
-        F.coalesce("quotes", F.array()).alias("quotes"),
+    return once("role", "text").join(numbered.join(linked, "node"), "key").select(
+        "conv_id", "position", "turn", "reply_to", "role", "text", F.coalesce("quotes", F.array()).alias("quotes")
     )
 
 
