@@ -20,12 +20,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.session import in_parallel
+from shelfcast.session import in_parallel, session_settings
 from shelfcast.sources import files
 from shelfcast.sources.scratch import scratch_path
 
 PUBLISHED, DRAFT = ".json", ".draft"
 
+# Opening a file costs more than writing a small partition, so even small ones are shared among all cores.
+PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 class Version:
     """The tables of one version, and the writes that will make up the next.
@@ -93,7 +96,8 @@ class Version:
             self.adopt(name, [], rows.schema)
         folder = f"{name}/{uuid.uuid4().hex}"
         numbered = rows.withColumn("partition", partition).hint("rebalance", "partition")
-        numbered.write.partitionBy("partition").parquet(f"{self.root}/{folder}")
+        with session_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
+            numbered.write.partitionBy("partition").parquet(f"{self.root}/{folder}")
         parts = dict(self._tables[name].get("partitions", {}))
         for number in replaced:
             parts.pop(str(number), None)
