@@ -33,6 +33,7 @@ MAX_ANCHOR_ROWS = 4096
 VISITORS_PER_ROW = 32
 COPIES_PER_TASK = 2_000_000
 ROWS_PER_GROUP = 100_000
+GROUPS_PER_PARTITION = 16
 PAIRS_PER_STEP = 1 << 20
 
 
@@ -148,11 +149,11 @@ def near_links(
         return _spanning_links(tiles, max_distance)
 
     n_copies = n_fingerprints * _mean_copies(max_distance, n_blocks)
+    n_partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The copies far outweigh the stored fingerprints, so the tasks that make them are sized by their output.
-    spread = fingerprints.repartition(1 + int(n_copies / COPIES_PER_TASK), "fingerprint")
+    spread = fingerprints.repartition(max(n_partitions, int(n_copies / COPIES_PER_TASK)), "fingerprint")
     # Most anchors have few rows, so a task gets them in groups. Several groups per partition even out the tasks.
-    n_partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_groups = max(4 * n_partitions, int(n_copies / ROWS_PER_GROUP))
+    n_groups = max(GROUPS_PER_PARTITION * n_partitions, int(n_copies / ROWS_PER_GROUP))
     return (
         _in_tiles(replicate(spread, max_distance, n_blocks), max_anchor_rows)
         .withColumn("group", F.pmod(F.xxhash64("anchor", "tile"), F.lit(n_groups)))

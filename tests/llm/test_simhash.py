@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfcast.llm import covering, jobs, simhash
@@ -55,6 +56,13 @@ def test_anchors_lose_no_link(spark, distance, n_blocks, anchor_rows):
     assert lowest_reachable(signed, links) == lowest_reachable(signed, pairs)
 
 
+def test_a_dense_cloud_of_near_copies_is_compared_in_many_tasks_and_yields_few_links(cramped_spark):
+    cloud = [(sum(1 << bit for bit in bits),) for bits in combinations(range(60), 2)]
+    links = covering.near_links(frame(cramped_spark, "fingerprint long", cloud), 4, max_anchor_rows=200)
+    sizes = [row["count"] for row in links.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4 and sum(sizes) < 100 * len(cloud)
+
+
 def test_components_of_chains_stars_and_loops(cramped_spark):
     chain = random.Random(8).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *[(500, node) for node in range(300, 400)], (600, 601), (601, 600), (700, 700)]
