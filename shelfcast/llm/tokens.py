@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelfcast.llm.arrays import binary_array, offsets_of, ranges
-from shelfcast.llm.words import SPACE, Chunk, python_strings
+from shelfcast.llm.words import LINE_FEED, SPACE, Chunk, python_strings
 
 MAX_REMEMBERED_WORDS = 1 << 19
 WORDS_PER_STRING = 256
@@ -24,10 +24,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _is_token_border(data: np.ndarray) -> np.ndarray:
-    """Between which bytes a space follows a visible one- or two-byte character. No byte-level token spans that."""
-    is_visible = (data[:-1] > SPACE) & (data[:-1] < 0x7F)
+    """Between which bytes a byte-level tokenizer is sure to start a new token.
+
+    That is so before a space or line feed after a visible character of one or two bytes, and before a comma
+    or full stop after an ASCII letter.
+    """
+    before, after = data[:-1], data[1:]
+    is_visible = (before > SPACE) & (before < 0x7F)
     is_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return is_visible & (data[1:] == SPACE)
+    is_letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
+    is_blank, is_stop = (after == SPACE) | (after == LINE_FEED), (after == ord(",")) | (after == ord("."))
+    return is_visible & is_blank | is_letter & is_stop
 
 
 class TokenEncoder:
@@ -41,11 +48,12 @@ class TokenEncoder:
         with open(path, encoding="utf-8") as file:
             self._definition = file.read()
         definition = json.loads(self._definition)
-        splitter = definition["pre_tokenizer"] or {}
+        splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
         self._goes_by_words = (
             definition["normalizer"] is None
             and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
-            and not any(" " in new["content"] or new["lstrip"] or new["rstrip"] for new in definition["added_tokens"])
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            and not any(mark in token["content"] for token in added for mark in " \n,.")
         )
         self._remembered = pa.array([], pa.large_binary()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
@@ -95,7 +103,9 @@ class TokenEncoder:
     def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and the start and number of each word's ids in it."""
         known, ids, counts = self._remembered
-        places = pc.index_in(words, known).fill_null(-1).to_numpy().astype(np.int64)
+        # Arrow hashes its second argument anew in every call, so that should be the smaller one.
+        needed_as, places = pc.index_in(known, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        places[needed_as[needed_as >= 0]] = np.flatnonzero(needed_as >= 0)
         unknown = words.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(unknown))
         ids, counts = map(np.concatenate, zip((ids, counts), self._encode_words(unknown)))

@@ -35,7 +35,7 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 3000)
     encoder, tokenizer = TokenEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
     rng = random.Random(2)
-    parts = [*"ab é1.\n\t\x1c\x85 　漢'", "  ", " ", " ", "'s", " the", "<|endoftext|>"]
+    parts = [*"aZ é×1.,\n\t\x1c\x85 　漢'", "  ", " ", " ", "'s", " the", "<|endoftext|>"]
     noise = [["".join(rng.choices(parts, k=rng.randrange(80))) for _ in range(200)] for _ in range(4)]
     for texts in [[""], ODD_TEXTS[1:], ODD_TEXTS[1:], *noise, [prose(3, 5000)]]:
         ids, counts = encoder.encode(pa.array(texts))
