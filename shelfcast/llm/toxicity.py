@@ -5,7 +5,8 @@ spelling and its context. So abuse isn't diluted in a long text, and chance matc
 
 Fitting counts the words of a bounded sample with Spark. Those that occur mostly in toxic texts are matched
 against all others, to see how far each can be misspelled before it starts to match clean texts. A logistic
-regression on the sample's worst windows then corrects the terms' weights.
+regression on the sample's worst windows then corrects the terms' weights. In the counts and in the
+regression, a group of near copies weighs as much as one text.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from shelfcast.llm.arrays import in_chunks, list_array, offsets_of, ranges, sigm
 from shelfcast.llm.labelled import Adam, labelled_sample
 from shelfcast.llm.lexicon import MAX_EDITS, MAX_TERM_LENGTH, Lexicon
 from shelfcast.llm.mentions import ContextWeights, FoldedWords, Mentions
+from shelfcast.llm.near_copies import CopyGroups, copy_groups
 from shelfcast.llm.words import Chunk
 from shelfcast.sources.scratch import materialize
 
@@ -28,6 +30,9 @@ THRESHOLD = 0.5
 # The trie is walked once per chunk, so larger chunks than usual pay off.
 MATCHING_CHUNK_BYTES = 2 << 20
 
+# While fitting, a task matches about this many candidates against about this many words at a time.
+BLOCK_CANDIDATES, BLOCK_WORDS = 5000, 100_000
+
 # A term of at least this many letters may have one edit, and two. Each edit leaves a share of a mention's weight.
 LENGTHS_FOR_EDITS = (4, 6)
 EDIT_DISCOUNT = 0.8
@@ -51,12 +56,10 @@ class ToxicityParams:
 
     The fit sees up to `max_documents` labelled texts, each whole. At least `min_precision` of a term's matches
     must be in toxic texts, and chance must be `exp(min_surprise)` times less likely to explain them.
-    `seed_terms` are always in the lexicon.
+    Every word that passes both tests is in the lexicon, and so are all `seed_terms`.
     """
 
     max_documents: int = 20_000
-    max_candidates: int = 4000
-    max_terms: int = 1000
     min_precision: float = 0.6
     min_surprise: float = 9.0
     window_words: int = 400
@@ -110,13 +113,13 @@ class _Windows:
         factors = (weights["scale"] + weights["corrections"][self.term]).clip(0)
         return stressed, np.bincount(self.text, stressed * factors, len(self.shortness))
 
-    def regress(self, labels: np.ndarray, n_terms: int) -> dict[str, np.ndarray]:
-        """The likeliest weights, given the labels and `PRIORS`."""
+    def regress(self, labels: np.ndarray, shares: np.ndarray, n_terms: int) -> dict[str, np.ndarray]:
+        """The likeliest weights, given `PRIORS` and the labels, each of which counts by its share."""
         weights = {name: np.full(n_terms if name == "corrections" else 1, mean) for name, (mean, _) in PRIORS.items()}
         optimiser = Adam(weights, learning_rate=0.05)
         for _ in range(REGRESSION_STEPS):
             stressed, evidence = self.evidence(weights)
-            errors = sigmoid(weights["bias"] + evidence) - labels
+            errors = shares * (sigmoid(weights["bias"] + evidence) - labels)
             by_term = np.bincount(self.term, stressed * errors[self.text], n_terms)
             by_brevity = (errors * evidence) @ self.shortness
             slopes = {"bias": errors.sum(), "scale": by_term.sum(), "corrections": by_term, "brevity": by_brevity}
@@ -158,61 +161,104 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"], MATCHING_CHUNK_BYTES))
 
 
-def _word_counts(sample: DataFrame) -> DataFrame:
-    """A stored table of every `word`, with how many texts have it, how many toxic ones, and how often it is used."""
+def _word_counts(sample: DataFrame, groups: CopyGroups) -> DataFrame:
+    """A stored table of every `word`, with how many texts have it, how many toxic ones, and how often it is used.
+
+    A group of near copies counts as one text that has the words of all of them.
+    """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _chunks(batches):
-            words = FoldedWords(rows["text"])
-            pairs, size = np.sort(words.numbers << 32 | words.runs.text), words.vocabulary.n_texts
-            word, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-            counts = totals(word, size), totals(word, size, rows["label"].to_numpy()[text]), totals(words.numbers, size)
-            yield pa.record_batch([words.vocabulary.strings(), *counts], ["word", *COUNTS])
-
-    by_chunk = sample.mapInArrow(count_words, "word string, n_texts long, n_toxic long, n_uses long")
-    return materialize(by_chunk.groupBy("word").agg(*[F.sum(name).alias(name) for name in COUNTS]))
-
-
-def _counts_in_reach(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """By term and radius, the summed `n_texts` and `n_toxic` of all words within that radius of the term."""
+            words, own = FoldedWords(rows["text"]), groups.of(rows["draw"])
+            pairs, n_uses = np.unique(words.numbers << 32 | words.runs.text, return_counts=True)
+            word, text = np.divmod(pairs, 1 << 32)
+            # Texts without copies are added up right away, as group 0.
+            group = np.where(own.sizes > 1, own.numbers + 1, 0)[text]
+            keys, key = np.unique(word << 32 | group, return_inverse=True)
+            counts = [totals(key, len(keys), weights) for weights in (None, rows["label"].to_numpy()[text], n_uses)]
+            word, group = np.divmod(keys, 1 << 32)
+            yield pa.record_batch([words.vocabulary.strings().take(word), group, *counts], ["word", "group", *COUNTS])
+
+    by_chunk = sample.mapInArrow(count_words, "word string, group long, n_texts long, n_toxic long, n_uses long")
+    by_group = by_chunk.groupBy("word", "group").agg(*[F.sum(name).alias(name) for name in COUNTS])
+    n_copies = F.when(F.col("group") > 0, F.col("n_texts")).otherwise(1)
+    once = [F.sum(F.floor(F.col(name) / n_copies)).alias(name) for name in COUNTS]
+    return materialize(by_group.groupBy("word").agg(*once))
+
+
+def _blocks(rows: DataFrame, key: Column, size: int, name: str) -> tuple[DataFrame, int]:
+    """All rows, dealt by `key` into arrays of about `size` structs, and their number. No rows give one empty array."""
+    n_blocks = rows.count() // size + 1
+    dealt = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(n_blocks))) if n_blocks > 1 else rows.groupBy()
+    return dealt.agg(F.collect_list(F.struct(*rows.columns)).alias(name)).select(name), n_blocks
+
+
+def _counts_in_reach(candidates: DataFrame, counts: DataFrame) -> DataFrame:
+    """For each candidate `word` and `radius` it may have, the summed `n_texts` and `n_toxic` of the words within."""
+    names = ["n_texts", "n_toxic"]
 
     def match_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, term, distance = lexicon.match(Chunk.of_code_points(batch["word"]))
-            columns = [term, distance, batch["n_texts"].take(word), batch["n_toxic"].take(word)]
-            yield pa.record_batch(columns, ["term", "distance", "n_texts", "n_toxic"])
-
-    matches = counts.mapInArrow(match_words, "term long, distance long, n_texts long, n_toxic long")
-    summed = np.zeros((2, len(lexicon.terms), MAX_EDITS + 1))
-    for term, distance, *sums in matches.groupBy("term", "distance").sum("n_texts", "n_toxic").collect():
-        summed[:, term, distance] = sums
-    return summed.cumsum(axis=2)
+        for tile in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            terms, words = tile["terms"].flatten().field("word"), tile["words"].flatten()
+            spelt = terms.to_pylist()
+            widest = np.searchsorted(LENGTHS_FOR_EDITS, list(map(len, spelt)), side="right")
+            word, term, distance = Lexicon(spelt, widest).match(Chunk.of_code_points(words.field("word")))
+            summed = np.zeros((len(names), len(terms), MAX_EDITS + 1), np.int64)
+            for sums, name in zip(summed, names):
+                np.add.at(sums, (term, distance), words.field(name).to_numpy()[word])
+            term, radius = np.nonzero(np.arange(MAX_EDITS + 1) <= widest[:, None])
+            columns = [terms.take(term), radius, *summed.cumsum(axis=2)[:, term, radius]]
+            yield pa.record_batch(columns, ["word", "radius", *names])
+
+    # Candidates that begin alike share the costly top of their trie, so they stay together.
+    term_blocks, n_rows = _blocks(candidates.select("word"), F.substring("word", 1, 2), BLOCK_CANDIDATES, "terms")
+    word_blocks, n_columns = _blocks(counts.select("word", *names), F.col("word"), BLOCK_WORDS, "words")
+    tiles = term_blocks.crossJoin(word_blocks).repartition(n_rows * n_columns)
+    by_tile = tiles.mapInArrow(match_words, "word string, radius long, n_texts long, n_toxic long")
+    return by_tile.groupBy("word", "radius").agg(*[F.sum(name).alias(name) for name in names])
+
+
+def _telling(candidates: DataFrame, counts: DataFrame, usual: float, params: ToxicityParams) -> DataFrame:
+    """The seeds and the candidates that pass, with the `surprise`, `radius` and `weight` of their best radius.
+
+    That is the most surprising one, and the widest if several are. `usual` is the precision that chance gives.
+    """
+    n_toxic, n_clean = F.col("n_toxic"), F.col("n_texts") - F.col("n_toxic")
+    precision = F.when(n_clean > 0, n_toxic / F.col("n_texts")).otherwise(1.0)
+    by_clean = F.when(n_clean > 0, n_clean * F.log((1 - precision) / (1 - usual))).otherwise(0.0)
+    is_precise = precision >= max(params.min_precision, usual)
+    surprise = F.when(is_precise, n_toxic * F.log(precision / usual) + by_clean).otherwise(-1.0)
+    weight = F.log((n_toxic / usual + 2) / (n_clean / (1 - usual) + 2))
+    best = (
+        _counts_in_reach(candidates, counts)
+        .where(is_precise | (F.col("radius") == 0))
+        .groupBy("word")
+        .agg(F.max(F.struct(surprise.alias("surprise"), "radius", weight.alias("weight"))).alias("best"))
+        .select("word", "best.*")
+    )
+    return candidates.join(best, "word").where(F.col("seed").isNotNull() | (F.col("surprise") >= params.min_surprise))
 
 
 def _learn_lexicon(counts: DataFrame, params: ToxicityParams) -> WeightedLexicon:
-    """Give each candidate the radius at which it is most telling, the widest if several are, and keep the best."""
-    is_precise = F.col("n_toxic") >= params.min_precision * F.col("n_texts")
-    margin = 2 * F.col("n_toxic") - F.col("n_texts")
-    promising = counts.where(is_precise & (F.length("word") <= MAX_TERM_LENGTH))
-    candidates = promising.orderBy(margin.desc(), F.desc("n_uses"), "word").take(params.max_candidates)
+    """The seed terms, and then every word that is precise and surprising enough, the most surprising first."""
+    all_texts, all_toxic = counts.agg(F.zeroifnull(F.sum("n_texts")), F.zeroifnull(F.sum("n_toxic"))).first()
+    usual = (all_toxic + 1) / (all_texts + 2)
+
     seeds = list(dict.fromkeys(term.lower() for term in params.seed_terms))
-    terms = list(dict.fromkeys(seeds + [row.word for row in candidates]))
-    widest = np.searchsorted(LENGTHS_FOR_EDITS, list(map(len, terms)), side="right")
-    n_texts, n_toxic = _counts_in_reach(counts, Lexicon(terms, widest))
+    given = counts.sparkSession.range(1).select(F.posexplode(F.lit(seeds).cast("array<string>")).alias("seed", "word"))
+    is_precise = F.col("n_toxic") >= params.min_precision * F.col("n_texts")
+    promising = counts.where(is_precise & (F.length("word") <= MAX_TERM_LENGTH) & ~F.col("word").isin(seeds))
+    candidates = promising.unionByName(given, allowMissingColumns=True)
 
-    all_texts, all_toxic = counts.agg(F.zeroifnull(F.sum("n_texts")), F.zeroifnull(F.sum("n_toxic"))).first()
-    usual, precision = (all_toxic + 1) / (all_texts + 2), np.where(n_texts > n_toxic, n_toxic / n_texts.clip(1), 1)
-    surprise = n_toxic * np.log(precision.clip(1e-9) / usual)
-    surprise += (n_texts - n_toxic) * np.log((1 - precision).clip(1e-9) / (1 - usual))
-    surprise[(precision < max(params.min_precision, usual)) | (np.arange(MAX_EDITS + 1) > widest[:, None])] = -1
-    weights = np.log((n_toxic / usual + 2) / ((n_texts - n_toxic) / (1 - usual) + 2))
+    # Words of clean texts alone can only lower precision and surprise, so what fails without them fails with them.
+    hopeful = materialize(_telling(candidates, counts.where("n_toxic > 0"), usual, params).select(candidates.columns))
+    margin = 2 * F.col("n_toxic") - F.col("n_texts")
+    order = F.asc_nulls_last("seed"), F.desc("surprise"), margin.desc(), F.desc("n_uses"), "word"
+    kept = _telling(hopeful, counts, usual, params).orderBy(*order).collect()
 
-    best = surprise.max(axis=1)
-    radii = np.where(best >= 0, MAX_EDITS - surprise[:, ::-1].argmax(axis=1), 0)
-    best[: len(seeds)], weights[: len(seeds)] = np.inf, weights[: len(seeds)].clip(SEED_WEIGHT)
-    ranked = np.argsort(-best, kind="stable")[: len(seeds) + params.max_terms]
-    kept = ranked[best[ranked] >= params.min_surprise]
-    return WeightedLexicon(Lexicon([terms[number] for number in kept], radii[kept]), weights[kept, radii[kept]], params)
+    weights = np.array([row.weight for row in kept])
+    weights[: len(seeds)] = weights[: len(seeds)].clip(SEED_WEIGHT)
+    return WeightedLexicon(Lexicon([row.word for row in kept], [row.radius for row in kept]), weights, params)
 
 
 def fit(docs: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityParams()) -> ToxicityModel:
@@ -221,7 +267,8 @@ def fit(docs: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityPar
     Without labels the lexicon has only the seed terms, and texts that don't use them score about 0.12.
     """
     sample = labelled_sample(docs, labels, params.max_documents)
-    terms = _learn_lexicon(_word_counts(sample), params)
+    groups = copy_groups(sample)
+    terms = _learn_lexicon(_word_counts(sample, groups), params)
 
     def worst_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _chunks(batches):
@@ -230,7 +277,8 @@ def fit(docs: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityPar
 
     schema = "terms array<long>, strengths array<double>, shortness double, draw long, label int"
     table = sample.mapInArrow(worst_windows, schema).toArrow().sort_by("draw")
-    return ToxicityModel(terms, _Windows(table).regress(table["label"].to_numpy(), len(terms.weights)))
+    shares = 1 / groups.of(table["draw"]).sizes
+    return ToxicityModel(terms, _Windows(table).regress(table["label"].to_numpy(), shares, len(terms.weights)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fuzzy matching against edit distances, and toxicity by held-out accuracy. The insults are made up for the tests."""
 
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from shelfcast.llm import jobs, lexicon, toxicity
 from shelfcast.llm.labelled import labelled_sample
 from shelfcast.llm.lexicon import Lexicon
+from shelfcast.llm.near_copies import copy_groups
 from shelfcast.llm.toxicity import ToxicityParams
 from shelfcast.llm.words import Chunk
 from tests.helpers import records
@@ -88,6 +90,46 @@ def test_the_sample_is_bounded_and_ignores_copies_and_unusable_labels(spark):
     assert labelled_sample(docs, labels, 1).count() == 1
 
 
+def rare_words(rng: random.Random, n_words: int) -> list[str]:
+    return ["".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(n_words)]
+
+
+def fit_texts(spark, toxic: list[str], clean: list[str]) -> toxicity.ToxicityModel:
+    labels = list(enumerate([1] * len(toxic) + [0] * len(clean)))
+    return toxicity.fit(documents(spark, toxic + clean), frame(spark, LABELS, labels))
+
+
+def test_every_telling_word_becomes_a_term_however_many_there_are(spark):
+    rng = random.Random(6)
+    insults = rare_words(rng, 6000)
+    toxic = [" ".join(rng.sample(insults, len(insults))) for _ in range(10)]
+    model = fit_texts(spark, toxic, [" ".join(rare_words(rng, 600)) for _ in range(200)])
+    assert sorted(model.terms.lexicon.terms) == sorted(insults)
+    assert all(len(row["mentions"]) == 1 for row in per_text(spark, insults, model.score("text")))
+
+
+def test_near_copies_of_a_long_toxic_text_count_once(spark):
+    rng = random.Random(7)
+    harmless = rare_words(rng, 2500)
+    # Made-up copies, each with about one word in fifty replaced.
+    copies = [[word if rng.random() > 0.02 else rng.choice(harmless) for word in harmless] for _ in range(150)]
+    abusive = [f"{prose(seed, 40)} {INSULTS[seed % 3]}" for seed in range(60)]
+    toxic = abusive + [" ".join([*copy, "dunderfop"]) for copy in copies]
+    model = fit_texts(spark, toxic, [prose(seed) for seed in range(60, 460)])
+    assert set(INSULTS) <= set(model.terms.lexicon.terms) and not set(harmless) & set(model.terms.lexicon.terms)
+    scored = per_text(spark, [*[f"you {insult}" for insult in INSULTS], " ".join(harmless)], model.score("text"))
+    assert [row["score"] >= 0.5 for row in scored] == [True, True, True, False]
+
+
+def test_chains_of_near_copies_are_one_group_unless_their_labels_differ(spark):
+    words = rare_words(random.Random(8), 600)
+    chain = [" ".join(words[start : start + 200]) for start in range(0, 400, 20)]
+    texts = [*chain, chain[0].upper(), f"{chain[0]} mudwit", prose(1), "one", "two", None]
+    labels = [(doc_id, int(doc_id == 21)) for doc_id in range(len(texts))]
+    groups = copy_groups(labelled_sample(documents(spark, texts), frame(spark, LABELS, labels), 100))
+    assert sorted(groups.sizes) == [1] * 5 + [21] * 21
+
+
 def test_held_out_documents_of_the_corpus_are_judged_well(spark, medium_dir):
     scores = jobs.toxicity_scores(spark, medium_dir).where("held_out")
     rows = records(scores.join(jobs.read_table(spark, medium_dir, "labels"), "doc_id"))
