@@ -8,7 +8,9 @@ import re
 from typing import NamedTuple
 
 # Only sentences with one of these stems are looked at.
-LEGAL_CUES = r"licen[cs]|copyright|rights|warrant|permission|redistribut|domain|commons|gpl|cc(?:0|[^a-z0-9]+by)"
+LEGAL_CUES = (
+    r"licen[cs]|copyright|rights|warrant|permission|redistribut|domain|commons|gpl|cc(?:0|[^a-z0-9]+(?:by|attribution))"
+)
 
 # The GNU licences by family: the words that name it, and its versions.
 GNU_FAMILIES = {

@@ -5,6 +5,7 @@ import textwrap
 import pytest
 
 from shelfcast.llm import licenses
+from shelfcast.llm.license_rules import CC_VARIANTS, CC_VERSIONS, GNU_FAMILIES, NOTICES, SENTENCES
 from tests.helpers import by_key
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -31,6 +32,7 @@ CASES = {
     "Released under the MIT License.": ["MIT"],
     "junk*** |\nLicensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     "a Creative Commons Attribution-ShareAlike 3.0 Unported licence": ["CC-BY-SA-3.0"],
+    "Available under CC Attribution-ShareAlike 4.0.": ["CC-BY-SA-4.0"],
     "LICENSED UNDER THE APACHE LICENCE,\nVERSION 2.0": ["Apache-2.0"],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
     "Under the GNU Lesser General Public License v2.1 or later.": ["LGPL-2.1-or-later"],
@@ -73,6 +75,40 @@ def test_a_grant_outweighs_reserved_rights_and_unknown_sentences_are_shown(scann
     assert (scanned[None]["license"], scanned[None]["category"], scanned[None]["sentence_ids"]) == (None, None, [])
 
 
+def test_every_known_sentence_passes_the_filter_for_legal_cues(spark):
+    spelt = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    forms = [
+        *[(name, f"SPDX-License-Identifier: {name}") for name in NOTICES],
+        *[
+            (f"CC-{variant}-{version}", f"{publisher} {conditions} {version}")
+            for variant in CC_VARIANTS
+            for version in CC_VERSIONS
+            for publisher in ("CC", "(cc)", "Creative Commons")
+            for conditions in (variant, "-".join(map(spelt.get, variant.split("-"))))
+        ],
+        *[(f"{name}-{n}", f"Under the {name} {n}") for name, (_, versions) in GNU_FAMILIES.items() for n in versions],
+        *zip(("bsd_grant", "bsd_source", "bsd_binary", "bsd_endorse"), BSD),
+        *zip(("mit_grant", "mit_notice", "no_warranty"), MIT),
+        *[(name, f"{name} Licence") for name in ("Apache-2.0", "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")],
+        ("GPL-3.0", "GNU General Public License v3"),
+        ("MPL-2.0", "Mozilla Public License 2.0"),
+        ("CC0-1.0", "CC0"),
+        ("CC0-1.0", "Creative Commons Zero"),
+        ("Unlicense", "Under the Unlicense"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("isc_grant", "Permission to use, copy, modify, and distribute this software for any purpose with or without"),
+        ("no_warranty", "WITHOUT ANY WARRANTY"),
+        ("public_domain", "Dedicated to the public domain."),
+        ("rights_reserved", "All rights reserved."),
+        # These two only qualify a notice, which brings the cue.
+        ("not", "Not available under CC Attribution 4.0."),
+        ("or_later", "Under GPLv2 or later."),
+    ]
+    rows = by_key(licenses.scan_licenses(documents(spark, [text for _, text in forms])), "doc_id")
+    assert {name for name, _ in forms} == set(SENTENCES)
+    assert [text for doc_id, (name, text) in enumerate(forms) if name not in rows[doc_id]["sentence_ids"]] == []
+
+
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark, small_dir, capsys):
     licenses.scan_licenses(spark.read.parquet(f"{small_dir}/documents.parquet")).explain()
     plan = capsys.readouterr().out
