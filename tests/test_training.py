@@ -4,12 +4,14 @@ from dataclasses import replace
 from datetime import date
 from statistics import correlation, mean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import settings
-from shelfcast.models import registry, report, training
+from shelfcast.models import boosting, registry, report, training
 from shelfcast.models.boosting import BoostingParams
+from shelfcast.models.local_blocks import LocalBlock
 from shelfcast.models.scoring import ATTRIBUTION_COLUMNS
 from shelfcast.plans import feature_sets, forecasts, forecasts_sql, modelling, modelling_sql, purchasing_sql
 from shelfcast.schemas import FEATURES
@@ -109,6 +111,51 @@ def test_the_trees_are_the_same_however_the_rows_are_divided(spark, awkward_dir,
     assert trees(max_task_rows=10) == trees(max_task_rows=10**9) != {}
 
 
+def random_sample(n_rows: int, seed: int) -> tuple:
+    rng = np.random.default_rng(seed)
+    rows = rng.integers(20, size=(n_rows, len(FEATURES))).astype(float)
+    return rows, rows[:, 0] * rows[:, 1] + rng.normal(size=n_rows), rng.integers(2**64, size=n_rows, dtype=np.uint64)
+
+
+def test_passes_read_the_rows_once_and_again_only_where_a_copy_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(training, "TREES_PER_CHECKPOINT", 2)
+    sample, params, n_reads = random_sample(400, 1), BoostingParams(5, max_depth=2), spark.sparkContext.accumulator(0)
+    learner = boosting.Learner(boosting.Summary.of(*sample[:2]), params)
+    halves = [learner.binning.block(*(values[half::2].copy() for values in sample)) for half in range(2)]
+
+    def read(half: int) -> tuple:
+        n_reads.add(1)
+        return "A", (half, halves[half])
+
+    blocks = training._Blocks(spark.sparkContext.parallelize(range(2), 2).map(read))
+    for tree_no in range(params.n_trees):
+        if tree_no == 3:
+            assert n_reads.value == 2
+            blocks._copies.values().filter(lambda name: name.endswith("-1")).map(LocalBlock).foreach(LocalBlock.remove)
+        for _ in range(params.max_depth):
+            learner.answer(blocks.histograms({"A": learner}, params)["A"])
+        blocks.subtract({"A": learner.finish_tree()})
+    forest = learner.forest(blocks.covers()["A"].reshape(params.n_trees, -1))
+    folders = blocks._copies.values().map(lambda name: LocalBlock(name).folder).collect()
+    blocks.release()
+    assert n_reads.value == 3 and not any(folder.exists() for folder in folders)
+    assert forest.to_nodes() == boosting.fit_forest(*sample, params).to_nodes()
+
+
+def test_a_repeated_or_broken_off_pass_takes_no_tree_off_twice(tmp_path, monkeypatch):
+    monkeypatch.setenv("SPARK_LOCAL_DIRS", str(tmp_path))
+    block = boosting.Block(np.array([[0, 1, 1]], np.uint8), np.zeros(3), np.zeros(3, np.uint64))
+    copy, trees = LocalBlock("block").create(block), [([np.array([[0, 0]])], np.array([1.0, 10.0]))] * 2
+
+    def caught_up() -> tuple[list, list]:
+        current, covers = copy.catch_up(lambda n_trees: trees[n_trees:])
+        return current.residual.tolist(), covers.tolist()
+
+    assert caught_up() == caught_up() == ([-2, -20, -20], [1, 2, 1, 2])
+    (copy.folder / "2").rename(copy.folder / "changing-when-the-task-died")
+    assert caught_up() == ([-2, -20, -20], [1, 2, 1, 2])
+
+
 def test_attributions_of_trained_models_are_their_shapley_values(cramped_spark, awkward_dir, store):
     explained = modelling.trained_model_attribution(cramped_spark, awkward_dir, store.root, SMALL_MODEL)
     rows = beside_baselines(explained, modelling_sql.CATEGORY_HELD_OUT, awkward_dir)
