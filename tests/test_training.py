@@ -117,6 +117,16 @@ def random_sample(n_rows: int, seed: int) -> tuple:
     return rows, rows[:, 0] * rows[:, 1] + rng.normal(size=n_rows), rng.integers(2**64, size=n_rows, dtype=np.uint64)
 
 
+def test_small_models_share_their_array_operations_but_not_their_trees(monkeypatch):
+    samples, params = [random_sample(n_rows, n_rows) for n_rows in (1, 30, 200, 700)], modelling.PRODUCT_PARAMS
+    samples[1][0][:, 2:], samples[2][0][::3, 0] = 7, np.nan
+    alone = [boosting.fit_forest(*sample, params).to_nodes() for sample in samples]
+    search, searches = boosting._best_splits, []
+    monkeypatch.setattr(boosting, "_best_splits", lambda *arguments: searches.append(1) or search(*arguments))
+    assert [forest.to_nodes() for forest in boosting.fit_forests(samples, params)] == alone
+    assert len(searches) == params.n_trees * params.max_depth
+
+
 def test_passes_read_the_rows_once_and_again_only_where_a_copy_is_lost(spark, monkeypatch):
     monkeypatch.setattr(training, "TREES_PER_CHECKPOINT", 2)
     sample, params, n_reads = random_sample(400, 1), BoostingParams(5, max_depth=2), spark.sparkContext.accumulator(0)
