@@ -20,6 +20,9 @@ from shelfcast.session import in_parallel
 DAY_KEY = ["product_id", "sale_date"]
 DEFAULT_SEED = 42
 
+# Up to this many labels of the weather, and of the season, are each tallied in a number of their own.
+MAX_TALLIED_LABELS = 24
+
 # The feed columns that a day's context averages, with the name and type of each mean.
 MEAN_COLUMNS = {
     "price": ("price_at_sale", MONEY),
@@ -82,12 +85,42 @@ def _is_promotion() -> Column:
     return (F.zeroifnull(F.max("holiday_promo")) != 0).alias("is_holiday_promo")
 
 
-def _context() -> list[Column]:
+def _few_labels(feed: DataFrame, *names: str) -> list[list[Column]]:
+    """All labels of each column as constants in code point order, or none for a column that may have too many."""
+    most = (MAX_TALLIED_LABELS + 1) ** len(names)
+    found = feed.select([F.col(name).cast("binary") for name in names]).distinct().take(most + 1)
+    labels = [sorted({bytes(row[name]) for row in found if row[name] is not None}) for name in names]
+    complete = [own if len(found) <= most and len(own) <= MAX_TALLIED_LABELS else [] for own in labels]
+    return [[F.lit(label).cast("string") for label in own] for own in complete]
+
+
+def _commonest(name: str, labels: list[Column]) -> Column:
+    if not labels:
+        return F.mode(name, deterministic=True)
+    counts = F.array([F.count(F.when(F.col(name) == label, 1)) for label in labels])
+    highest = F.array_max(counts)
+    return F.when(highest > 0, F.get(F.array(labels), F.array_position(counts, highest).cast("int") - 1))
+
+
+def _first_reported(name: str, labels: list[Column]) -> Column:
+    if not labels:
+        return earliest(name, F.col("row_id"))
+    firsts = F.array([F.min(F.when(F.col(name) == label, F.col("row_id"))) for label in labels])
+    return F.get(F.array(labels), F.array_position(firsts, F.array_min(firsts)).cast("int") - 1)
+
+
+def _context(feed: DataFrame) -> list[Column]:
+    """The aggregates of a day's context. The feed's labels are looked up now.
+
+    With a number per label, Spark hashes the feed. Text aggregates give the same values for any number of labels,
+    but make it sort the feed and serialise a map for every product-day.
+    """
+    weathers, seasons = _few_labels(feed, "weather_condition", "seasonality")
     return [
-        F.mode("weather_condition", deterministic=True).alias("weather_condition"),
+        _commonest("weather_condition", weathers).alias("weather_condition"),
         _is_promotion(),
         *[exact_mean(name, data_type).alias(mean) for name, (mean, data_type) in MEAN_COLUMNS.items()],
-        earliest("seasonality", F.col("row_id")).alias("seasonality"),
+        _first_reported("seasonality", seasons).alias("seasonality"),
     ]
 
 
@@ -98,7 +131,7 @@ def daily_totals(feed: DataFrame) -> DataFrame:
 
 def daily_context(feed: DataFrame) -> DataFrame:
     """Each product-day's commonest weather, promotion flag, mean prices and first season."""
-    return by_product_day(feed).agg(*_context())
+    return by_product_day(feed).agg(*_context(feed))
 
 
 def context_tallies(feed: DataFrame) -> DataFrame:
@@ -140,7 +173,7 @@ def context_from_tallies(merged: DataFrame) -> DataFrame:
 
 def product_days(feed: DataFrame) -> DataFrame:
     """Each product-day's totals and context, from one pass over the feed."""
-    return by_product_day(feed).agg(*_totals(), *_context())
+    return by_product_day(feed).agg(*_totals(), *_context(feed))
 
 
 def with_sale_ids(days: DataFrame) -> DataFrame:

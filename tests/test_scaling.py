@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast import settings
+from shelfcast.operators import normalize
 from shelfcast.operators.joins import broadcast_if_small, join_lookup
 from shelfcast.operators.ordering import number_rows, running_totals
 from shelfcast.plans import feature_sets, forecasts, loads, lookups, purchasing, reports
@@ -101,3 +102,12 @@ def test_a_product_filter_and_the_needed_columns_reach_the_scan(spark, small_dir
 )
 def test_reports_need_neither_python_nor_pairwise_joins(cramped_spark, awkward_dir, plan_of, job):
     assert not re.search("Python|CartesianProduct|NestedLoopJoin", plan_of(job(cramped_spark, awkward_dir)))
+
+
+def test_a_days_context_is_hashed_and_equals_that_of_text_aggregates(spark, awkward_dir, plan_of, monkeypatch):
+    feed = spark.read.parquet(f"{awkward_dir}/store_feed.parquet")
+    tallied = normalize.product_days(feed)
+    assert not re.search("ObjectHashAggregate|SortAggregate", plan_of(tallied))
+    monkeypatch.setattr(normalize, "MAX_TALLIED_LABELS", 1)
+    assert "mode(" in plan_of(normalize.product_days(feed))
+    assert_same_rows(tallied, normalize.product_days(feed))
