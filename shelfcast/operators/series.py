@@ -1,14 +1,15 @@
 """Windows over each product's sales in time order, safe for products of any size."""
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import broadcast_if_small, join_lookup
 from shelfcast.operators.ordering import number_rows, running_totals
-from shelfcast.settings import SERIES_ROWS
+from shelfcast.settings import SERIES_ROWS, WINDOW_ROWS
 
 TIME_ORDER = ("sale_date", "sale_id")
 
@@ -40,28 +41,40 @@ class ProductSeries:
     A product normally has one row per day, so a plain window suits it. Nothing enforces that, though.
     The rows per product are therefore counted first, and products above `SERIES_ROWS` take a second
     route on which no step gathers them by product. Both routes give the same values.
+
+    The count also sets `n_tasks`. Adaptive execution sizes tasks by shuffled bytes, and sales compress so well that
+    it would have each one sort many millions of rows.
     """
 
     ordinary: DataFrame
     oversized: DataFrame | None = None
     oversized_ids: DataFrame | None = None
+    n_tasks: int = 0
 
     @classmethod
     def of(cls, sales: DataFrame, sized_by: DataFrame | None = None) -> "ProductSeries":
         """Count the rows per product now, in `sales` or in a cheaper table of about the same sizes."""
         sales = of_product(sales)
         lengths = (sales if sized_by is None else of_product(sized_by)).groupBy("product_id").count()
-        ids = lengths.where(F.col("count") > SERIES_ROWS.of(sales.sparkSession)).select("product_id")
-        if ids.isEmpty():
-            return cls(sales)
-        ids = broadcast_if_small(ids)
-        return cls(*(join_lookup(sales, ids, "product_id", how) for how in ("left_anti", "left_semi")), ids)
+        is_oversized = F.col("count") > SERIES_ROWS.of(sales.sparkSession)
+        n_oversized, n_rows = lengths.agg(F.count_if(is_oversized), F.sum("count")).first()
+        n_tasks = math.ceil((n_rows or 0) / WINDOW_ROWS.of(sales.sparkSession))
+        if not n_oversized:
+            return cls(sales, n_tasks=n_tasks)
+        ids = broadcast_if_small(lengths.where(is_oversized).select("product_id"))
+        return cls(*(join_lookup(sales, ids, "product_id", how) for how in ("left_anti", "left_semi")), ids, n_tasks)
+
+    def _spread(self) -> "ProductSeries":
+        """The series with its ordinary products dealt out to `n_tasks`, if that is more than one for each core."""
+        if self.n_tasks <= self.ordinary.sparkSession.sparkContext.defaultParallelism:
+            return self
+        return replace(self, ordinary=self.ordinary.repartition(self.n_tasks, "product_id"), n_tasks=0)
 
     def transform(self, step: Step, oversized_step: Step | None = None) -> "ProductSeries":
         """Apply a step that adds no rows, such as a filter or a join on `sale_id`."""
         if self.oversized is None:
-            return ProductSeries(step(self.ordinary))
-        return ProductSeries(step(self.ordinary), (oversized_step or step)(self.oversized), self.oversized_ids)
+            return replace(self, ordinary=step(self.ordinary))
+        return replace(self, ordinary=step(self.ordinary), oversized=(oversized_step or step)(self.oversized))
 
     def join_products(self, lookup: DataFrame) -> "ProductSeries":
         """Keep the products in `lookup` and add its columns. For ordinary ones the next window reuses the shuffle."""
@@ -70,7 +83,7 @@ class ProductSeries:
             needed = broadcast_if_small(lookup.join(self.oversized_ids, "product_id", "left_semi"))
             return rows.join(needed, "product_id")
 
-        return self.transform(lambda rows: rows.join(lookup, "product_id"), join_oversized)
+        return self._spread().transform(lambda rows: rows.join(lookup, "product_id"), join_oversized)
 
     def with_trailing_columns(
         self, lookback: int, add_columns: Callable[[DataFrame, WindowSpec], DataFrame]
@@ -79,7 +92,7 @@ class ProductSeries:
 
         Oversized series are cut into blocks, each of which borrows the last rows of the block before.
         """
-        whole = add_columns(self.ordinary, Window.partitionBy("product_id").orderBy(*TIME_ORDER))
+        whole = add_columns(self._spread().ordinary, Window.partitionBy("product_id").orderBy(*TIME_ORDER))
         if self.oversized is None:
             return whole
         block_rows = max(SERIES_ROWS.of(whole.sparkSession), lookback)
@@ -101,7 +114,7 @@ class ProductSeries:
         order = _time_order(newest_first=True)
         series = Window.partitionBy("product_id").orderBy(*order)
         start = Window.unboundedPreceding
-        whole = self.ordinary.withColumns(
+        whole = self._spread().ordinary.withColumns(
             {
                 "position": F.row_number().over(series),
                 "running_total": F.sum("qty_sold").over(series.rowsBetween(start, Window.currentRow)),

@@ -23,6 +23,9 @@ class Bound:
 # A product with more sales rows than this is cut into blocks before any window runs over it.
 SERIES_ROWS = Bound("spark.shelfcast.maxSeriesRows", 100_000)
 
+# Windows over more sales rows than this for each core get as many tasks as it takes to give each about this many.
+WINDOW_ROWS = Bound("spark.shelfcast.windowRowsPerTask", 500_000)
+
 # A lookup table larger than this is joined by shuffle instead of being broadcast.
 BROADCAST_BYTES = Bound("spark.shelfcast.maxBroadcastBytes", 32 * 1024 * 1024)
 

@@ -111,3 +111,13 @@ def test_a_days_context_is_hashed_and_equals_that_of_text_aggregates(spark, awkw
     monkeypatch.setattr(normalize, "MAX_TALLIED_LABELS", 1)
     assert "mode(" in plan_of(normalize.product_days(feed))
     assert_same_rows(tallied, normalize.product_days(feed))
+
+
+@pytest.mark.parametrize("job", [reports.monthly_growth, feature_sets.features_per_product])
+def test_windows_get_more_tasks_as_the_sales_grow(spark, tables_dir, job):
+    n_products = 3 * spark.sparkContext.defaultParallelism + 8
+    sales = [row for n in range(n_products) for row in daily_sales(range(40), f"P{n}", first_id=40 * n)]
+    data_dir = tables_dir(**linked_tables(sales))
+    spread = job(session_with(spark, {settings.WINDOW_ROWS.key: 40}), data_dir)
+    assert spread.rdd.getNumPartitions() == n_products
+    assert_same_rows(spread, job(spark, data_dir))
