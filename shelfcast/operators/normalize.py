@@ -7,7 +7,7 @@ Spark combines before the shuffle, so a product sold in every store costs no mor
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import latest_date
@@ -81,8 +81,8 @@ def _totals() -> list[Column]:
     return [total("units_sold").alias("qty_sold"), total("inventory_level").alias("current_stock")]
 
 
-def _is_promotion() -> Column:
-    return (F.zeroifnull(F.max("holiday_promo")) != 0).alias("is_holiday_promo")
+def _is_promotion(highest_flag: Column) -> Column:
+    return (F.zeroifnull(highest_flag) != 0).alias("is_holiday_promo")
 
 
 def _few_labels(feed: DataFrame, *names: str) -> list[list[Column]]:
@@ -118,7 +118,7 @@ def _context(feed: DataFrame) -> list[Column]:
     weathers, seasons = _few_labels(feed, "weather_condition", "seasonality")
     return [
         _commonest("weather_condition", weathers).alias("weather_condition"),
-        _is_promotion(),
+        _is_promotion(F.max("holiday_promo")),
         *[exact_mean(name, data_type).alias(mean) for name, (mean, data_type) in MEAN_COLUMNS.items()],
         _first_reported("seasonality", seasons).alias("seasonality"),
     ]
@@ -155,20 +155,31 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def context_from_tallies(merged: DataFrame) -> DataFrame:
-    """The `daily_context` of the reports that were tallied and merged."""
+def with_day_context(merged: DataFrame) -> DataFrame:
+    """Give one of each product-day's merged tallies a `context`: the `daily_context` of the reports behind them all."""
     weather = F.col("weather_condition")
+    in_order = Window.partitionBy(*DAY_KEY).orderBy(weather)
+    day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     commonest_first = F.when(weather.isNotNull(), F.struct(-F.col("n_reports"), weather))
+    sums = {f"_{part}_{name}": F.sum(f"{part}_{name}").over(day) for name in MEAN_COLUMNS for part in ("sum", "n")}
+    others = {
+        "_weather": F.min_by(weather, commonest_first).over(day),
+        "_promotion": F.max("holiday_promo").over(day),
+        "_season": F.min("first_season").over(day),
+        "_place": F.row_number().over(in_order),
+    }
     means = [
-        mean_of_hundredths(F.sum(f"sum_{name}"), F.sum(f"n_{name}"), data_type).alias(mean)
+        mean_of_hundredths(F.col(f"_sum_{name}"), F.col(f"_n_{name}"), data_type).alias(mean)
         for name, (mean, data_type) in MEAN_COLUMNS.items()
     ]
-    return merged.groupBy(*DAY_KEY).agg(
-        F.min_by(weather, commonest_first).alias("weather_condition"),
-        _is_promotion(),
+    context = F.struct(
+        F.col("_weather").alias("weather_condition"),
+        _is_promotion(F.col("_promotion")),
         *means,
-        F.min("first_season").seasonality.alias("seasonality"),
+        F.col("_season.seasonality").alias("seasonality"),
     )
+    once_a_day = F.when(F.col("_place") == 1, context).alias("context")
+    return merged.withColumns(sums | others).select(*merged.columns, once_a_day)
 
 
 def product_days(feed: DataFrame) -> DataFrame:

@@ -90,12 +90,19 @@ class Version:
         abandoned = [*series["abandoned"], *range(series["count"], number)]
         self._tables[name] = table | {"appended": series | {"count": number + 1, "abandoned": abandoned}}
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition: Column, replaced: Collection[int]) -> None:
-        """Make `rows` the whole contents of the `replaced` partitions, which `partition` numbers. Others stay."""
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition: Column, replaced: Collection[int], is_clustered: bool = False
+    ) -> None:
+        """Make `rows` the whole contents of the `replaced` partitions, which `partition` numbers. Others stay.
+
+        Rows are shuffled so that a partition gets few files, unless `is_clustered` says that they lie together.
+        """
         if name not in self:
             self.adopt(name, [], rows.schema)
         folder = f"{name}/{uuid.uuid4().hex}"
-        numbered = rows.withColumn("partition", partition).hint("rebalance", "partition")
+        numbered = rows.withColumn("partition", partition)
+        if not is_clustered:
+            numbered = numbered.hint("rebalance", "partition")
         with session_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
             numbered.write.partitionBy("partition").parquet(f"{self.root}/{folder}")
         parts = dict(self._tables[name].get("partitions", {}))

@@ -20,10 +20,11 @@ from shelfcast.operators.accuracy import MAPE_TARGET
 from shelfcast.operators.demand import FOUR_WEEKS
 from shelfcast.operators.normalize import DAY_KEY
 from shelfcast.operators.series import TIME_ORDER, first_rows, of_product
+from shelfcast.session import session_settings
 from shelfcast.settings import PRODUCT_BUCKETS
 from shelfcast.sources import csv_exports
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.store import Store, Version
+from shelfcast.sources.store import PARTITIONED_WRITE_SETTINGS, Store, Version
 from shelfcast.streaming.runner import publish_batches
 
 CSV_ROWS = "csv_rows"
@@ -51,14 +52,20 @@ def _product_bucket(store: Store) -> Column:
     return F.pmod(F.xxhash64("product_id"), F.lit(version.notes["product_buckets"]))
 
 
-def _merge(
-    version: Version, name: str, changes: DataFrame, partition: Column, combine: Callable[[DataFrame], DataFrame]
-) -> list[int]:
-    """Replace the partitions that `changes` touch by what `combine` makes of them and those changes, and list them."""
+def _with_stored(version: Version, name: str, changes: DataFrame, partition: Column) -> tuple[DataFrame, list[int]]:
+    """`changes` together with the stored rows of the partitions that they touch, and a list of those."""
     rows = materialize(changes, version.spark)
     touched = rows.agg(F.collect_set(partition)).first()[0]
     if name in version:
         rows = rows.union(version.read(name, touched).select(rows.columns))
+    return rows, touched
+
+
+def _merge(
+    version: Version, name: str, changes: DataFrame, partition: Column, combine: Callable[[DataFrame], DataFrame]
+) -> list[int]:
+    """Replace the partitions that `changes` touch by what `combine` makes of them and those changes, and list them."""
+    rows, touched = _with_stored(version, name, changes, partition)
     version.replace_partitions(name, combine(rows), partition, touched)
     return touched
 
@@ -95,14 +102,19 @@ def track_daily_sales(feed: DataFrame, store: Store, every: str | None = None) -
 def track_daily_context(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each product-day's weather, promotion flag, prices and season in `daily_context`.
 
-    The counts and sums behind them are kept in `context_tallies`.
+    The counts and sums behind them are kept in `context_tallies`. A batch shuffles the touched days' tallies once,
+    into ranges of days and products. Those suit the merge, the context and both writes, and split a crowded day.
     """
     day = F.unix_date("sale_date")
 
     def write(version: Version, batch: DataFrame) -> None:
-        days = _merge(version, CONTEXT_TALLIES, normalize.merge_tallies(batch), day, normalize.merge_tallies)
-        context = normalize.context_from_tallies(version.read(CONTEXT_TALLIES, days))
-        version.replace_partitions(DAILY_CONTEXT, context, day, days)
+        rows, days = _with_stored(version, CONTEXT_TALLIES, normalize.merge_tallies(batch), day)
+        tallies = normalize.merge_tallies(rows.repartitionByRange("sale_date", "product_id"))
+        with session_settings(version.spark, PARTITIONED_WRITE_SETTINGS):
+            merged = materialize(normalize.with_day_context(tallies))
+        context = merged.where(F.col("context").isNotNull()).select(*DAY_KEY, "context.*")
+        version.replace_partitions(CONTEXT_TALLIES, merged.drop("context"), day, days, is_clustered=True)
+        version.replace_partitions(DAILY_CONTEXT, context, day, days, is_clustered=True)
 
     return publish_batches(normalize.context_tallies(feed), store, DAILY_CONTEXT, write, every)
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from shelfcast.sources.store import Version
 from shelfcast.sources.tables import Tables
@@ -75,6 +76,19 @@ def test_context_is_condensed_over_all_deliveries(deliver, store):
     assert (day.weather_condition, day.price_at_sale, day.seasonality) == ("Rainy", Decimal("0.02"), "Dry")
 
 
+def test_stored_tallies_are_shuffled_once_per_batch(deliver, monkeypatch, capsys):
+    def explained_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    write = DataFrameWriter.parquet
+    deliver(jobs.track_daily_context, [report(1, weather_condition="Sunny")])
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    deliver(jobs.track_daily_context, [report(2, weather_condition="Rainy")])
+    # One shuffle tallies the batch, and one merges it with what is stored.
+    assert capsys.readouterr().out.count("Exchange ") == 2
+
+
 def test_an_older_count_never_replaces_a_newer_one(deliver, store):
     deliver(jobs.track_stock, [report(1, "S1", TUESDAY, inventory_level=10), report(2, "S2", inventory_level=200)])
     deliver(jobs.track_stock, [report(3, "S1", MONDAY, inventory_level=99), report(4, "S2", inventory_level=100)])
