@@ -166,6 +166,46 @@ def test_a_repeated_or_broken_off_pass_takes_no_tree_off_twice(tmp_path, monkeyp
     assert caught_up() == ([-2, -20, -20], [1, 2, 1, 2])
 
 
+def numbered_examples(spark, sizes: dict[str, int]):
+    """Rows for each `model`, with null prices among them, in a session that spreads models of over 100 rows."""
+    session = session_with(spark, {settings.TRAINING_ROWS.key: 100})
+    models = F.lit([key for key, n_rows in sizes.items() for _ in range(n_rows)])
+    columns = {name: F.pmod(F.xxhash64("id", F.lit(name)), 9) for name in (*FEATURES, "target")}
+    columns |= {"price": F.nullif(columns["price"], F.lit(3)), "sale_id": F.col("id"), "model": models[F.col("id")]}
+    return session.range(sum(sizes.values())).withColumns(columns)
+
+
+def test_large_models_shuffle_only_binned_rows_and_start_no_tasks_for_small_ones(spark, monkeypatch):
+    rows, shuffled = numbered_examples(spark, {"A": 500, "B": 300, "too small": 5}), []
+    deal = type(rows).repartitionById
+    monkeypatch.setattr(type(rows), "repartitionById", lambda dealt, *by: shuffled.append(dealt) or deal(dealt, *by))
+    monkeypatch.setattr(training, "_fit_in_tasks", lambda *_: pytest.fail("There is no small model to fit"))
+    trees = records(training.fit_models(rows, "model", BoostingParams(1, max_depth=1), min_rows=10))
+    assert {tree["model"]: tree["nodes"][0]["cover"] for tree in trees} == {"A": 500, "B": 300}
+    assert [dealt.agg(F.sum(F.length("rows"))).first()[0] for dealt in shuffled] == [26 * 800]
+
+
+def test_narrow_columns_share_a_histogram_and_still_get_their_own_sums(monkeypatch):
+    sample, params = random_sample(20_000, 3), BoostingParams(max_depth=4, column_fraction=1)
+    sample[0][:, 2:6] %= 3
+    learner = boosting.Learner(boosting.Summary.of(*sample[:2]), params)
+    block, bundles, made = learner.binning.block(*sample), boosting._bundles, []
+    monkeypatch.setattr(boosting, "_bundles", lambda *arguments: made.append(bundles(*arguments)) or made[-1])
+    node = np.zeros(20_000, int)
+    for _ in range(params.max_depth):
+        question = learner.question
+        counted, is_sampled = boosting.histograms(block, question, params), block.draws * question.salt < 0.8 * 2**64
+        for place, column in np.ndindex(counted.shape[1:3]):
+            is_own = is_sampled & (node == question.counted[place])
+            bins = block.bins[question.columns[column], is_own]
+            expected = [np.bincount(bins, weights, params.max_bins) for weights in (None, block.residual[is_own])]
+            assert np.array_equal(counted[:, place, column], expected)
+        learner.answer(counted)
+        feature, last_left = learner.question.levels[-1][node].T
+        node = 2 * node + (block.bins[feature, np.arange(len(node))] > last_left)
+    assert len(made[0]) == 4
+
+
 def test_attributions_of_trained_models_are_their_shapley_values(cramped_spark, awkward_dir, store):
     explained = modelling.trained_model_attribution(cramped_spark, awkward_dir, store.root, SMALL_MODEL)
     rows = beside_baselines(explained, modelling_sql.CATEGORY_HELD_OUT, awkward_dir)
