@@ -1,5 +1,6 @@
 """One model's trees as NumPy arrays, for use inside a task."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,8 +12,9 @@ from shelfcast.schemas import FEATURES
 # Memory doubles with every level, and the attribution tables grow fourfold.
 MAX_DEPTH = 8
 
-# Rows times trees per step, small enough to stay in the processor's cache.
-CHUNK_CELLS = 1 << 15
+# Rows times trees, and rows times conditions, per step: small enough to stay in the processor's cache.
+CHUNK_CELLS = 1 << 18
+CHUNK_TESTS = 1 << 16
 
 
 def interleave(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -89,20 +91,53 @@ class Forest(NamedTuple):
 
     def leaf_values(self, rows: np.ndarray) -> np.ndarray:
         """The value that each row reaches in each tree, with shape (rows, trees)."""
-        n_trees, n_splits = self.feature.shape
-        tree = np.arange(n_trees)
-        values = np.empty((len(rows), n_trees))
-        step = max(1, CHUNK_CELLS // n_trees)
-        for start in range(0, len(rows), step):
-            chunk = np.ascontiguousarray(rows[start : start + step])
-            row_start = np.arange(0, chunk.size, chunk.shape[1])[:, None]
-            node = np.zeros((len(chunk), n_trees), np.intp)
-            for _ in range(self.depth):
-                split = node + tree * n_splits
-                node = 2 * node + 1 + (chunk.take(row_start + self.feature.take(split)) >= self.threshold.take(split))
-            values[start : start + step] = self.value.take(node + (tree * (n_splits + 1) - n_splits))
-        return values
+        return np.vstack(list(Router(self).leaf_values(rows)))
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The sum of all trees for each row of a (rows, features) matrix."""
-        return self.leaf_values(rows).sum(axis=1)
+        return Router(self).predict(rows)
+
+
+class Router:
+    """Leads rows through all trees of a forest at once, eight rows to a byte.
+
+    Boosted trees repeat their conditions many times over, so each distinct one is tested only once for a row.
+    `condition` has the number of every split's condition.
+    """
+
+    def __init__(self, forest: Forest):
+        pairs = np.stack([forest.feature, forest.threshold], axis=2).ravel().view(complex)
+        distinct, numbers = np.unique(pairs, return_inverse=True)
+        self._forest, self.condition = forest, numbers.reshape(forest.feature.shape)
+        self._feature, self._threshold = distinct.real.astype(np.intp), distinct.imag[:, None]
+
+    def turns(self, rows: np.ndarray) -> np.ndarray:
+        """For each condition, the rows that it sends right, as packed bits."""
+        by_feature, step = np.ascontiguousarray(rows.T), 1 + CHUNK_TESTS // max(len(rows), 1)
+        parts = (slice(start, start + step) for start in range(0, len(self._feature), step))
+        return np.vstack([np.packbits(by_feature[self._feature[at]] >= self._threshold[at], axis=1) for at in parts])
+
+    def _leaves(self, rows: np.ndarray) -> np.ndarray:
+        turns, members = self.turns(rows), np.uint8(255)
+        leaf = np.zeros((len(self.condition), len(rows)), np.uint8)
+        for level in range(self._forest.depth):
+            right = turns.take(self.condition.T[(1 << level) - 1 : (2 << level) - 1], axis=0)
+            right &= members
+            leaf += leaf
+            leaf += np.unpackbits(np.bitwise_or.reduce(right), axis=1, count=len(rows))
+            if level + 1 < self._forest.depth:
+                members = np.hstack([members ^ right, right]).reshape(2 * len(right), *right.shape[1:])
+        return leaf
+
+    def leaf_values(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """The values reached by one chunk of the rows after the other, each with shape (rows, trees)."""
+        value = self._forest.value
+        step, first_leaves = max(8, CHUNK_CELLS // len(value)), np.arange(0, value.size, value.shape[1])
+        for chunk in np.split(rows, range(step, len(rows), step)):
+            leaves = self._leaves(chunk).T.astype(np.intp, order="C")
+            leaves += first_leaves
+            yield value.take(leaves)
+
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of all trees for each row."""
+        return np.concatenate([values.sum(axis=1) for values in self.leaf_values(rows)])

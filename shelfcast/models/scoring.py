@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from shelfcast.models.forest import Forest
+from shelfcast.models.forest import Forest, Router
 from shelfcast.models.shapley import explainer
 from shelfcast.operators.joins import join_lookup
 from shelfcast.schemas import DOUBLE, FEATURES
@@ -69,7 +69,8 @@ def _rows_by_key(keys: pa.Array) -> dict[str | None, np.ndarray]:
 
 
 def _predictor(forest: Forest) -> Callable[[np.ndarray], np.ndarray]:
-    return lambda inputs: forest.predict(inputs)[:, None]
+    router = Router(forest)
+    return lambda inputs: router.predict(inputs)[:, None]
 
 
 class TreeModels:

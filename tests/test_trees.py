@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfcast.models.boosting import BoostingParams, fit_forest
-from shelfcast.models.forest import Forest
+from shelfcast.models.forest import Forest, Router
 from shelfcast.models.shapley import explainer
 from shelfcast.schemas import FEATURES, TREE_NODES
 from tests import brute_force
@@ -39,6 +39,16 @@ def test_attributions_are_the_shapley_values(depth):
     assert explained == pytest.approx(np.array([brute_force.attribution(trees, row) for row in rows]), abs=1e-11)
 
 
+@pytest.mark.parametrize("depth", [0, 1, 5, 8])
+def test_a_condition_is_tested_once_however_many_trees_share_it(depth):
+    rng = random.Random(depth)
+    trees = [random_tree(rng, depth) for _ in range(3)]
+    named = [{name: rng.choice([None, *range(13)]) for name in FEATURES} for _ in range(1001)]
+    rows, repeated = np.array([list(row.values()) for row in named], float), forest_of(trees * 100)
+    assert np.array_equal(Router(repeated).turns(rows), Router(forest_of(trees)).turns(rows))
+    assert repeated.predict(rows) == pytest.approx([100 * brute_force.prediction(trees, row) for row in named])
+
+
 def exhaustive_tree(rows: np.ndarray, residual: np.ndarray, depth: int, min_rows: int) -> np.ndarray:
     """Each row's leaf mean in a tree that tries every split."""
     sides = [column < value for column in rows.T for value in np.unique(column)]
