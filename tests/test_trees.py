@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from shelfcast.models.boosting import BoostingParams, fit_forest
 from shelfcast.models.forest import Forest, Router
-from shelfcast.models.shapley import explainer
+from shelfcast.models.shapley import _contribution_tables, _lookups, explainer
 from shelfcast.schemas import FEATURES, TREE_NODES
 from tests import brute_force
 from tests.awkward_tables import random_tree
@@ -49,6 +49,18 @@ def test_a_condition_is_tested_once_however_many_trees_share_it(depth):
     assert repeated.predict(rows) == pytest.approx([100 * brute_force.prediction(trees, row) for row in named])
 
 
+@pytest.mark.parametrize(("depth", "n_lookups"), [(1, 1), (3, 1), (5, 4), (8, 64)])
+def test_a_large_batch_needs_fewer_lookups_and_gets_the_very_same_attributions(depth, n_lookups):
+    rows, target = random_examples(depth, 3000)
+    rows[::7, 3] = np.nan
+    forest = fit(rows, target, BoostingParams(n_trees=3, max_depth=depth))
+    _, lines = _lookups(_contribution_tables(forest)[0], np.zeros((2**depth - 1, len(rows)), np.uint8))
+    assert len(lines) == n_lookups
+    explain = explainer(forest)
+    for n_batches in (15, 300):
+        assert np.array_equal(explain(rows), np.vstack([explain(batch) for batch in np.split(rows, n_batches)]))
+
+
 def exhaustive_tree(rows: np.ndarray, residual: np.ndarray, depth: int, min_rows: int) -> np.ndarray:
     """Each row's leaf mean in a tree that tries every split."""
     sides = [column < value for column in rows.T for value in np.unique(column)]
