@@ -1,11 +1,14 @@
 """Trained models: held-out accuracy, no look ahead, and a faithful round trip through storage."""
 
+import os
+import socket
 from dataclasses import replace
 from datetime import date
 from statistics import correlation, mean
 
 import numpy as np
 import pytest
+from pyspark.cloudpickle import dumps
 from pyspark.sql import functions as F
 
 from shelfcast import settings
@@ -206,6 +209,25 @@ def test_narrow_columns_share_a_histogram_and_still_get_their_own_sums(monkeypat
     assert len(made[0]) == 4
 
 
+@pytest.mark.parametrize("merge_width", [2, 32])
+def test_passes_carry_no_library_code_and_give_the_trees_of_a_single_task(spark, monkeypatch, merge_width):
+    rows, params = numbered_examples(spark, {"A": 500, "B": 300, "C": 40}), BoostingParams(3, max_depth=2)
+    merged, shipped = training._merged, []
+    monkeypatch.setattr(training, "MERGE_WIDTH", merge_width)
+    monkeypatch.setattr(training, "_merged", lambda sums, how: shipped.append(dumps(sums.func)) or merged(sums, how))
+    in_passes = by_key(training.fit_models(rows, "model", params), "model", "tree_id")
+    assert len(shipped[1:]) == 7 and max(map(len, shipped[1:])) < 3000
+    rows.sparkSession.conf.set(settings.TRAINING_ROWS.key, 1000)
+    assert in_passes == by_key(training.fit_models(rows, "model", params), "model", "tree_id")
+
+
+def test_a_workers_connections_hold_no_small_message_back():
+    with socket.socket() as unconnected:
+        training._send_without_delay()
+        is_prompt = unconnected.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY)
+        assert is_prompt == hasattr(socket, "TCP_QUICKACK") and os.get_blocking(unconnected.fileno())
+
+
 def test_attributions_of_trained_models_are_their_shapley_values(cramped_spark, awkward_dir, store):
     explained = modelling.trained_model_attribution(cramped_spark, awkward_dir, store.root, SMALL_MODEL)
     rows = beside_baselines(explained, modelling_sql.CATEGORY_HELD_OUT, awkward_dir)
