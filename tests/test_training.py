@@ -221,6 +221,23 @@ def test_passes_carry_no_library_code_and_give_the_trees_of_a_single_task(spark,
     assert in_passes == by_key(training.fit_models(rows, "model", params), "model", "tree_id")
 
 
+def test_passes_carry_no_query_and_outlive_the_loss_of_all_that_is_cached(spark, monkeypatch):
+    rows, params = numbered_examples(spark, {"A": 500, "B": 300}), BoostingParams(2, max_depth=2)
+    merged, subtract, lineages = training._merged, training._Blocks.subtract, []
+
+    def lose_everything(blocks, trees: dict) -> None:
+        blocks._copies.values().map(LocalBlock).foreach(LocalBlock.remove)
+        for cached in (blocks._copies, blocks._anchors):
+            cached.unpersist(blocking=True).cache()
+        subtract(blocks, trees)
+
+    monkeypatch.setattr(training, "_merged", lambda rdd, how: lineages.append(rdd.toDebugString()) or merged(rdd, how))
+    undisturbed = by_key(training.fit_models(rows, "model", params), "model", "tree_id")
+    assert [b"Shuffled" in lineage for lineage in lineages[1:]] == [False] * 5
+    monkeypatch.setattr(training._Blocks, "subtract", lose_everything)
+    assert by_key(training.fit_models(rows, "model", params), "model", "tree_id") == undisturbed
+
+
 def test_a_workers_connections_hold_no_small_message_back():
     with socket.socket() as unconnected:
         training._send_without_delay()
