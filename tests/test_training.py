@@ -16,6 +16,7 @@ from shelfcast.models import boosting, registry, report, training
 from shelfcast.models.boosting import BoostingParams
 from shelfcast.models.local_blocks import LocalBlock
 from shelfcast.models.scoring import ATTRIBUTION_COLUMNS
+from shelfcast.operators import features
 from shelfcast.plans import feature_sets, forecasts, forecasts_sql, modelling, modelling_sql, purchasing_sql
 from shelfcast.schemas import FEATURES
 from shelfcast.sources.store import Store
@@ -337,6 +338,16 @@ def test_retraining_plans_orders_from_the_new_models_or_else_from_averages(spark
     assert correlation(*zip(*pairs)) >= 0.8
 
 
+def test_retraining_joins_the_sales_to_their_context_only_once(spark, tables_dir, monkeypatch):
+    stock = {"product_id": "A", "current_stock": 1}
+    supplier = {"supplier_id": 1, "product_id": "A", "lead_time_days": 3}
+    data_dir = tables_dir(**linked_tables(daily_sales([5] * 60)), inventory=[stock], suppliers=[supplier])
+    join, joins = features.with_context, []
+    monkeypatch.setattr(features, "with_context", lambda *both: joins.append(1) or join(*both))
+    (order,) = records(modelling.retrain_and_recommend(spark, data_dir, params=SMALL_MODEL))
+    assert (order["forecast_source"], order["forecasted_demand"], len(joins)) == ("model", 15, 1)
+
+
 @pytest.mark.parametrize(
     "job",
     [

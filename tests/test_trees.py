@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_type
 
-from shelfcast.models.boosting import BoostingParams, fit_forest
+from shelfcast.models.boosting import BoostingParams, _members, _places, fit_forest
 from shelfcast.models.forest import Forest, Router
 from shelfcast.models.shapley import _contribution_tables, _lookups, explainer
 from shelfcast.schemas import FEATURES, TREE_NODES
@@ -104,3 +104,15 @@ def test_a_constant_target_is_predicted_exactly(n_rows):
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
         BoostingParams(**setting)
+
+
+@pytest.mark.parametrize("n_rows", [1, 8, 1003])
+def test_training_rows_are_routed_eight_to_a_byte_at_every_depth(n_rows):
+    rng, levels, node = np.random.default_rng(n_rows), [], np.zeros(n_rows, int)
+    bins = rng.integers(256, size=(len(FEATURES), n_rows), dtype=np.uint8)
+    for depth in range(8):
+        levels.append(rng.integers([len(FEATURES), 256], size=(1 << depth, 2)))
+        feature, last_left = levels[-1][node].T
+        node, members = 2 * node + (bins[feature, np.arange(n_rows)] > last_left), _members(bins, levels)
+        assert members.shape == (2 << depth, (n_rows + 7) // 8)
+        assert _places(members, n_rows).tolist() == node.tolist()
