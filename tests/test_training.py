@@ -12,7 +12,7 @@ from pyspark.cloudpickle import dumps
 from pyspark.sql import functions as F
 
 from shelfcast import settings
-from shelfcast.models import boosting, registry, report, training
+from shelfcast.models import boosting, local_blocks, registry, report, training
 from shelfcast.models.boosting import BoostingParams
 from shelfcast.models.local_blocks import LocalBlock
 from shelfcast.models.scoring import ATTRIBUTION_COLUMNS
@@ -170,6 +170,25 @@ def test_a_repeated_or_broken_off_pass_takes_no_tree_off_twice(tmp_path, monkeyp
     assert caught_up() == ([-2, -20, -20], [1, 2, 1, 2])
 
 
+def test_a_trees_rows_are_drawn_once_and_their_order_and_strips_change_nothing(tmp_path, monkeypatch):
+    sample, params = random_sample(1003, 4), BoostingParams(3, max_depth=3)
+    expected = boosting.fit_forest(*sample, params).to_nodes()
+    monkeypatch.setenv("SPARK_LOCAL_DIRS", str(tmp_path))
+    monkeypatch.setattr(boosting, "STRIP_ROWS", 100)
+    learner, trees, drawn = boosting.Learner(boosting.Summary.of(*sample[:2]), params), [], []
+    monkeypatch.setattr(local_blocks, "draw_sample", lambda *asked: drawn.append(1) or boosting.draw_sample(*asked))
+    copy = LocalBlock("block").create(learner.binning.block(*sample).clustered())
+    for _ in range(params.n_trees):
+        block, _ = copy.catch_up(lambda n_trees: trees[n_trees:])
+        for _ in range(params.max_depth):
+            seen = copy.sample(block, learner.question.salt, params)
+            learner.answer(boosting.histograms(block, learner.question, params, seen))
+        trees.append(learner.finish_tree())
+    _, covers = copy.catch_up(lambda n_trees: trees[n_trees:])
+    assert learner.forest(covers.astype(np.int64).reshape(params.n_trees, -1)).to_nodes() == expected
+    assert len(drawn) == params.n_trees and len(list(copy.folder.glob("sample-*"))) == 1
+
+
 def numbered_examples(spark, sizes: dict[str, int]):
     """Rows for each `model`, with null prices among them, in a session that spreads models of over 100 rows."""
     session = session_with(spark, {settings.TRAINING_ROWS.key: 100})
