@@ -8,7 +8,9 @@ from pathlib import Path
 
 import pytest
 from pyarrow import parquet
+from pyspark.sql.types import ByteType
 
+from shelfcast.functions import windows
 from shelfcast.operators import encoders, splits
 from shelfcast.plans import feature_sets, forecasts
 from shelfcast.sources.scratch import CHECKPOINT_SETTING
@@ -39,6 +41,18 @@ def test_lags_use_only_earlier_rows_and_stay_exact_after_huge_quantities(request
             assert rows[place + 1][name] == (expected and pytest.approx(expected, rel=1e-14, abs=0))
 
 
+@pytest.mark.parametrize("largest", [2**24 - 1, 2**24, 2**31])
+def test_rolling_deviations_need_wide_decimals_only_for_huge_quantities(spark, tables_dir, monkeypatch, largest):
+    if largest < 2**24:
+        # Any use of the wide type now overflows.
+        monkeypatch.setattr(windows, "WIDE_INTEGER", ByteType())
+    quantities = [largest, 0] * 15 + [largest] * 30 + [largest - 1, 3]
+    data_dir = tables_dir(**linked_tables(daily_sales(quantities)))
+    rows = by_key(feature_sets.lag_rolling_features(spark, data_dir), "sale_id")
+    for place in range(7, len(quantities)):
+        assert rows[place + 1]["rolling_std_4w"] == pytest.approx(lags_after(quantities[:place])[3], rel=1e-14, abs=0)
+
+
 def test_the_matrix_starts_after_four_weeks_and_is_saved_with_its_encoders(spark, tables_dir, store):
     tables = linked_tables(daily_sales(range(1, 61)))
     tables["sales_context"][0]["weather_condition"] = None
