@@ -275,6 +275,15 @@ def test_models_that_take_turns_in_two_lanes_get_the_same_trees(spark, monkeypat
     assert sorted(lanes) == [["A"], ["B", "C"]]
 
 
+def test_two_lanes_share_one_reading_for_their_summaries(spark, monkeypatch):
+    rows, summarise, readings = numbered_examples(spark, {"A": 500, "B": 300}), training._summaries, []
+    monkeypatch.setattr(training, "TWO_LANE_ROWS", range(1000))
+    monkeypatch.setattr(training, "_summaries", lambda placed: readings.append(1) or summarise(placed))
+    trees = records(training.fit_models(rows, "model", BoostingParams(1, max_depth=1)))
+    assert {tree["model"]: tree["nodes"][0]["cover"] for tree in trees} == {"A": 500, "B": 300}
+    assert len(readings) == 1
+
+
 def test_attributions_of_trained_models_are_their_shapley_values(cramped_spark, awkward_dir, store):
     explained = modelling.trained_model_attribution(cramped_spark, awkward_dir, store.root, SMALL_MODEL)
     rows = beside_baselines(explained, modelling_sql.CATEGORY_HELD_OUT, awkward_dir)
